@@ -1,20 +1,18 @@
 """Predicting the rating and the popularity of new titles from their own attributes.
 
 Models learn from the titles that start before a year and are judged on the later ones, whose
-ratings and votes they never see. Features are hashed, so an unseen type or genre needs no refit.
+ratings and votes they never see.
 """
 
 import logging
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.models.profiles import PROFILE, ProfileModel, with_profile
 from starlens.reports.catalogue import MIN_VOTES
 from starlens.schemas import source
 from starlens.sources.scratch import materialize
@@ -24,27 +22,14 @@ log = logging.getLogger(__name__)
 
 FIRST_NEW_YEAR = 2020
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
-HASHED_FEATURES = 512
 RIDGE_PENALTY = 0.01
 
 # Predictions are rounded, so that the order in which tasks finish doesn't show in them.
-DECIMALS = 4
-
-# Runtime and year are coarse, so that many titles share a profile. Models train on the profiles.
-_PROFILE = {
-    "traits": """concat(
-        array(concat('type ', coalesce(title_type, '')),
-              concat('adult ', coalesce(string(is_adult), '')),
-              concat('timed ', coalesce(string(runtime_minutes > 0), 'false'))),
-        transform(array_sort(array_distinct(coalesce(genres, array()))), g -> concat('genre ', g)))
-    """,
-    "log_runtime": "IF(runtime_minutes > 0, round(ln(runtime_minutes / 60) * 4) / 4, 0D)",
-    "decade": "double(floor(start_year / 10) - 200)",
-}
+DECIMALS = 3
 
 
 class RatingForecast(NamedTuple):
-    """Predictions, with their error on the rated ones and that of always guessing the mean."""
+    """Predictions, with their error on the rated titles and that of always guessing the mean."""
 
     titles: DataFrame
     rmse: float | None
@@ -63,26 +48,26 @@ def predict_ratings(sources: SourceTables, first_new_year: int = FIRST_NEW_YEAR)
     old, new = _split(sources, first_new_year)
     profiles, size = materialize(
         old.where("average_rating IS NOT NULL")
-        .groupBy(*_PROFILE)
-        .agg(F.expr("count(*) AS weight"), F.expr("double(avg(average_rating)) AS label"))
+        .groupBy(*PROFILE)
+        .agg(F.expr("count(*) AS weight"), F.expr("avg(int(average_rating * 10)) / 10 AS label"))
     )
     if size:
         [[mean]] = profiles.selectExpr("sum(weight * label) / sum(weight)").collect()
         learner = LinearRegression(weightCol="weight", regParam=RIDGE_PENALTY, solver="normal")
-        scored = learner.fit(_with_features(profiles)).transform(_with_features(new))
+        guess = ProfileModel.fit(learner, profiles).score()
     else:
         mean = (LOWEST_RATING + HIGHEST_RATING) / 2
-        scored = new.withColumn("prediction", F.lit(mean))
+        guess = F.lit(mean)
 
-    on_scale = f"greatest({LOWEST_RATING}D, least({HIGHEST_RATING}D, prediction))"
+    on_scale = f"greatest({LOWEST_RATING}D, least({HIGHEST_RATING}D, guess))"
     titles = materialize(
-        scored.selectExpr(
+        new.withColumn("guess", guess).selectExpr(
             "tconst",
             "average_rating AS actual_rating",
             f"round({on_scale}, {DECIMALS}) AS predicted_rating",
         )
     ).rows
-    errors = (f"sqrt(avg(pow(actual_rating - {guess}, 2)))" for guess in ("predicted_rating", mean))
+    errors = (f"sqrt(avg(pow(actual_rating - {x}, 2)))" for x in ("predicted_rating", f"{mean}D"))
     forecast = RatingForecast(titles, *titles.selectExpr(*errors).first())
     log.info("Error on new rated titles: %s; of guessing the mean: %s", *forecast[1:])
     return forecast
@@ -95,40 +80,37 @@ def predict_popularity(
     old, new = _split(sources, first_new_year)
     popular = F.coalesce(F.col("num_votes") > min_votes, F.lit(False))
     label = popular.cast("double").alias("label")
-    profiles = materialize(old.groupBy(*_PROFILE, label).agg(F.expr("count(*) AS weight"))).rows
+    profiles = materialize(old.groupBy(*PROFILE, label).agg(F.expr("count(*) AS weight"))).rows
     [(lowest, highest)] = profiles.selectExpr("min(label)", "max(label)").collect()
     if lowest != highest:
         learner = LogisticRegression(weightCol="weight", regParam=RIDGE_PENALTY)
-        scored = learner.fit(_with_features(profiles)).transform(_with_features(new))
-        probability = F.round(vector_to_array(F.col("probability"))[1], DECIMALS)
+        chance = 1 / (1 + F.exp(-ProfileModel.fit(learner, profiles).score()))
     else:
-        scored, probability = new, F.lit(0.5 if lowest is None else lowest)
+        chance = F.lit(0.5 if lowest is None else lowest)
 
-    predictions = scored.select("tconst", popular.alias("popular"), probability.alias("probability"))
-    titles = materialize(predictions).rows
-    forecast = PopularityForecast(titles, area_under_roc(titles, "probability", "popular"))
+    probability = F.round(chance, DECIMALS).alias("probability")
+    titles = materialize(new.select("tconst", popular.alias("popular"), probability)).rows
+    forecast = PopularityForecast(titles, _area_under_roc(titles))
     log.info("Area under the ROC curve on new titles: %s", forecast.area_under_roc)
     return forecast
 
 
-def area_under_roc(rows: DataFrame, score: str, outcome: str) -> float | None:
-    """The chance that a positive row scores above a negative one, ties counting half."""
-    counts = rows.groupBy(score, F.col(outcome).cast("double").alias("label")).count()
-    if counts.select("label").distinct().count() < 2:
-        return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, weightCol="count", numBins=0)
-    return evaluator.evaluate(counts)
-
-
 def _split(sources: SourceTables, first_new_year: int) -> tuple[DataFrame, DataFrame]:
-    profile = (f"{sql} AS {name}" for name, sql in _PROFILE.items())
     titles = sources[source.TITLE_BASICS].join(sources[source.RATINGS], "tconst", "left")
-    profiled = titles.selectExpr("tconst", "start_year", "average_rating", "num_votes", *profile)
     is_new = F.col("start_year") >= first_new_year
-    return profiled.where(~is_new), profiled.where(is_new)
-
-
-def _with_features(profiles: DataFrame) -> DataFrame:
-    hashed = HashingTF(inputCol="traits", outputCol="hashed", numFeatures=HASHED_FEATURES)
-    assembled = VectorAssembler(inputCols=["hashed", "log_runtime", "decade"], outputCol="features")
-    return assembled.transform(hashed.transform(profiles))
+    return with_profile(titles.where(~is_new)), with_profile(titles.where(is_new))
+
+
+def _area_under_roc(titles: DataFrame) -> float | None:
+    """The chance that a popular title outscores another one, ties counting half.
+
+    Probabilities are rounded, so their histogram has at most 10^DECIMALS + 1 bars.
+    """
+    bars = titles.groupBy("probability").agg(F.count_if("popular"), F.expr("count_if(NOT popular)"))
+    wins = popular_so_far = others_so_far = 0
+    for _, popular, others in sorted(bars.collect()):
+        wins += popular * (others_so_far + others / 2)
+        popular_so_far += popular
+        others_so_far += others
+    pairs = popular_so_far * others_so_far
+    return wins / pairs if pairs else None
