@@ -5,7 +5,10 @@ control characters, and a backslash before anything else gives that character. S
 can't be set up for this: it skips empty lines and reads empty text as null.
 """
 
+from starlens.schemas.table import Table
+
 NULL_MARKER = r"\N"
+_OR_NULL = r"|\\N"
 
 # Code points that the escape letters stand for, besides `t`.
 _CONTROL_ESCAPES = {"b": 8, "f": 12, "n": 10, "r": 13, "v": 11}
@@ -17,22 +20,39 @@ _SPELLINGS = {
     "decimal(3,1)": r"[+-]?[0-9]+(\.[0-9]+)?",
 }
 
+# The usual spellings, which are in range whatever their digits.
+_PLAIN_SPELLINGS = {
+    "string": r"[^\t\\]*+",
+    "int": r"[0-9]{1,9}",
+    "boolean": r"[01]",
+    "decimal(3,1)": r"[0-9]{1,2}\.[0-9]",
+}
+
 
-def fields_sql(line: str) -> str:
-    """The array of a line's decoded fields."""
-    return rf"""
-        transform(split({line}, '\t'), field -> CASE
-            WHEN NOT contains(field, '\\') THEN field
-            WHEN field != r'{NULL_MARKER}' THEN {_unescape_sql("field")}
-        END)"""
+def is_null_sql(field: str) -> str:
+    """Whether a raw field stands for null."""
+    return f"{field} = r'{NULL_MARKER}'"
 
 
 def value_sql(field: str, sql_type: str) -> str:
-    """A decoded field as its type; null if it is misspelled or out of range."""
+    """A raw field as a value of its type; null also if it is misspelled or out of range."""
     if sql_type == "string":
-        return field
+        escaped = f"IF({is_null_sql(field)}, NULL, {_unescape_sql(field)})"
+        return rf"IF(contains({field}, '\\'), {escaped}, {field})"
+    # No escape letter or escaped backslash is part of a number, so they needn't be decoded.
+    text = rf"replace(replace({field}, '\\\\', '?'), '\\', '')"
     pattern = rf"\A *{_SPELLINGS[sql_type]} *\z"
-    return f"IF({field} RLIKE r'{pattern}', try_cast(trim({field}) AS {sql_type}), NULL)"
+    return f"IF({text} RLIKE r'{pattern}', try_cast(trim({text}) AS {sql_type}), NULL)"
+
+
+def plainly_good_sql(line: str, table: Table) -> str:
+    """A cheap test that nearly all good lines of a table pass, and no bad one."""
+    fields = (
+        f"(?:{_PLAIN_SPELLINGS[sql_type]}{'' if name in table.required else _OR_NULL})"
+        for name, sql_type in table.types.items()
+    )
+    pattern = r"\A" + r"\t".join(fields) + r"\z"
+    return f"{line} RLIKE r'{pattern}'"
 
 
 def _unescape_sql(field: str) -> str:

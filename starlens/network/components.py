@@ -1,25 +1,23 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
-
-from itertools import count
+"""Connected components by contraction."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.operators.joins import lookup
+from starlens.operators.joins import lookup, measured
 from starlens.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of two-column edges with a `component`, which is one of its nodes.
 
-    In each pass a node merges into whichever of itself and its neighbours has the least hash. Every
-    component loses a fixed share of its nodes per pass on average, so even a long chain takes only
-    a logarithmic number of passes, and each pass has fewer edges than the one before.
+    In each pass a node points to whichever of itself and its neighbours has the least hash, follows
+    that node's pointer too, and merges into where it ends up. A component with hubs collapses in a
+    few passes. As hashes are in random order, even a chain shrinks to about a third per pass.
     """
     edges = edges.toDF("a", "b")
     merges = []
-    for seed in count():
-        merges.append(materialize(_choose_leaders(edges, seed)).rows)
+    while True:
+        merges.append(materialize(_choose_leaders(edges)).rows)
         edges, remaining = materialize(_merge_nodes(edges, merges[-1]))
         if not remaining:
             break
@@ -31,13 +29,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.toDF("node", "component")
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lesser = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    return (
+def _choose_leaders(edges: DataFrame) -> DataFrame:
+    lesser = "IF(xxhash64(a) < xxhash64(b), a, b)"
+    pointers = measured(
         edges.selectExpr("explode(array(a, b)) AS node", f"{lesser} AS candidate")
         .groupBy("node")
-        .agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader"))
+        .agg(F.expr("min_by(candidate, xxhash64(candidate)) AS nearest"))
     )
+    return lookup(pointers, pointers.toDF("nearest", "leader"), "nearest").drop("nearest")
 
 
 def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starlens.operators.frames import union_all
-from starlens.operators.joins import lookup, measured
+from starlens.operators.joins import fits_broadcast, lookup, measured
 from starlens.sources.scratch import Materialized, materialize
 
 # Spent edges are dropped once a step starts from at least one person per this many edges.
@@ -27,7 +27,8 @@ def hop_distances(edges: Materialized, starts: DataFrame) -> DataFrame:
         own_edges = lookup(edges.rows, frontier.rows, "person", "left_semi")
         titles = measured(own_edges.select("title").distinct())
         met = lookup(edges.rows, titles, "title", "left_semi").select("person").distinct()
-        if frontier.size * EDGES_PER_PERSON_TO_PRUNE >= edges.size:
+        many_spent = frontier.size * EDGES_PER_PERSON_TO_PRUNE >= edges.size
+        if many_spent and not fits_broadcast(edges.rows):
             edges = materialize(lookup(edges.rows, titles, "title", "left_anti"))
         frontier = materialize(met.join(union_all(levels[-2:]), "person", "left_anti"))
         levels.append(frontier.rows)

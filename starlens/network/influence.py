@@ -42,15 +42,15 @@ def person_scores(
     degree = F.expr("count(*) AS degree")
     score = F.expr(f"{(1 - damping) * even_share}D + {damping}D * sum(share) AS score")
 
-    with _laid_out(edges, "person", "title") as outwards, _laid_out(edges, "title", "person") as back:
-        sides = [back if left % 2 else outwards for left in range(iterations, 0, -1)]
+    with _laid_out(edges, "person", "title") as forth, _laid_out(edges, "title", "person") as back:
+        sides = [back if left % 2 else forth for left in range(iterations, 0, -1)]
         first = sides[0].sender if sides else "person"
         scores = edges.groupBy(first).agg(degree, F.lit(even_share).alias("score"))
         for done, side in enumerate(sides):
             if done and done % ITERATIONS_PER_CHECKPOINT == 0:
                 scores = materialize(scores).rows
             shares = side.hubs.replicate(scores.selectExpr(side.sender, "score / degree AS share"))
-            sent = side.edges.join(shares, [SLOT, side.sender])
+            sent = side.edges.join(shares.hint("merge"), [SLOT, side.sender])
             scores = sent.groupBy(side.receiver).agg(degree, score)
         return materialize(scores).rows
 

@@ -1,7 +1,9 @@
 """Joins that hold up when one key has a large share of the rows.
 
 A table is broadcast only if its size is checked against `spark.sql.autoBroadcastJoinThreshold`.
-Beyond that the join shuffles, and the rows of hot keys are salted over many tasks.
+Beyond that the join shuffles, and the rows of hot keys are salted over many tasks. While each
+task's share of the table is within the same threshold it is hashed; otherwise both sides are
+sorted, which can spill.
 """
 
 from __future__ import annotations
@@ -17,7 +19,10 @@ from starlens.sources.scratch import materialize
 # A key is hot from this share of the rows on. Lesser skew is left to adaptive query execution.
 HOT_SHARE = 0.005
 PROBE_FRACTION = 0.01
-SALTS_PER_PARTITION = 4
+
+# Slots land on partitions at random, so it takes many more slots than partitions to be even.
+SALTS_PER_PARTITION = 8
+MIN_SALTS = 1024
 SLOT = "_slot"
 
 
@@ -26,17 +31,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table, or else all that it is read from, is within the broadcast threshold.
+def fits_broadcast(table: DataFrame, shares: int = 1) -> bool:
+    """Whether a table, or each of so many shares of it, is within the broadcast threshold.
 
-    The second measure matters for a join on keys, which Spark estimates as a cross product.
+    It is if Spark's estimate says so, or if all that it is read from is small enough. The second
+    measure matters for a join on keys, which Spark estimates as a cross product.
     """
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold() * shares
     plan = table._jdf.queryExecution().optimizedPlan()
-    if plan.stats().sizeInBytes() <= threshold:
+    if plan.stats().sizeInBytes() <= limit:
         return True
     leaves = plan.collectLeaves()
-    return sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size())) <= threshold
+    return sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size())) <= limit
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -66,7 +72,8 @@ class HotKeys:
             .collect()
         )
         hashes = tuple(key_hash for key_hash, count in top if count >= max(HOT_SHARE * sampled, 2))
-        return cls(tuple(columns), hashes, SALTS_PER_PARTITION * shuffle_partitions(rows))
+        salts = max(MIN_SALTS, SALTS_PER_PARTITION * shuffle_partitions(rows))
+        return cls(tuple(columns), hashes, salts)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Put each row in one of its key's slots."""
@@ -109,6 +116,8 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
+    if fits_broadcast(table, shares=shuffle_partitions(table)):
+        table = table.hint("shuffle_hash")
     hot = HotKeys.of(rows if probe is None else probe, keys)
     if not hot.hashes:
         return _join(rows, table, keys, how, null_safe)

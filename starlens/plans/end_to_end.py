@@ -1,8 +1,8 @@
-"""The whole chain for one raw delivery: dump lines, source tables, star, report."""
+"""Whole chains for one raw delivery: into a new warehouse, or into an existing one."""
 
 from pyspark.sql import DataFrame
 
-from starlens.plans import warehouse
+from starlens.plans import backfill, refresh, warehouse
 from starlens.plans.source_tables import write_source_tables
 from starlens.reports.catalogue import WarehouseCatalogue
 from starlens.reports.people import principal_leaderboard
@@ -30,3 +30,14 @@ def dumps_to_leaderboard(delivery: Delivery, location: str, **parameters) -> Dat
     """Build the warehouse and rank its people; see `principal_leaderboard` for the parameters."""
     catalogue = WarehouseCatalogue(dumps_to_warehouse(delivery, location))
     return principal_leaderboard(catalogue, **parameters)
+
+
+def apply_delivery(sources: SourceTables, delivery: Delivery, store: TableStore) -> None:
+    """Bring the dimensions of a warehouse built from `sources` up to date with a later delivery.
+
+    Credits that waited for its titles and people are loaded. After a stop, simply call it again.
+    """
+    refresh.extend_years(delivery, store)
+    backfill.backfill_credits(sources, delivery, store)
+    refresh.upsert_people(delivery, store)
+    refresh.extend_roles(delivery, store)

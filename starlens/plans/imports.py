@@ -117,13 +117,13 @@ def _import_files_of(dataset: str, delivery: Delivery, store: TableStore) -> Non
     earlier = [load for load in store.loads(IMPORTED_FILES) if load.label == dataset]
     done = store.read_loads(IMPORTED_FILES, earlier).where("status = 'loaded'")
     pending = lookup(delivery.of(dataset), done.select("file_name"), "file_name", "left_anti")
+    bad = Delivery(pending).rejected(dataset).selectExpr(*IMPORTED_FILES.key, "line_no AS bad_line")
     verdicts = (
-        Delivery(pending)
-        .checked(dataset)
+        union_all([pending.select(*IMPORTED_FILES.key, "line_no"), bad])
         .groupBy(*IMPORTED_FILES.key)
         .agg(
             F.expr("count_if(line_no != 1) AS data_lines"),
-            F.expr("min(line_no) FILTER (WHERE fault IS NOT NULL) AS first_bad_line"),
+            F.expr("min(bad_line) AS first_bad_line"),
         )
         .selectExpr("*", "IF(first_bad_line IS NULL, 'loaded', 'refused') AS status")
     )

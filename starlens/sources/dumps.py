@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.functions.dump_text import fields_sql, value_sql
+from starlens.functions.dump_text import is_null_sql, plainly_good_sql, value_sql
 from starlens.schemas import staged
 from starlens.schemas.table import Table
 from starlens.sources.scratch import materialize
@@ -79,23 +81,11 @@ class Delivery:
         """The lines of the datasets that aren't headers."""
         return self.of(*datasets).where("line_no != 1")
 
-    def checked(self, *datasets: str) -> DataFrame:
-        """All lines with their decoded `fields` and their `fault`, which a header never has."""
-        faults = " ".join(
-            f"WHEN dataset = '{dataset}' THEN {_fault_sql(staged.DATASETS[dataset])}"
-            for dataset in datasets or staged.DATASETS
-        )
-        # Exploding a one-item array keeps the optimizer from copying the split into each filter.
-        return (
-            self.of(*datasets)
-            .selectExpr("*", f"explode(array({fields_sql('line')})) AS fields")
-            .selectExpr("*", f"CASE WHEN line_no = 1 THEN NULL {faults} END AS fault")
-        )
-
     def good_rows(self, dataset: str, *line_columns: str) -> DataFrame:
         """One staged row per good line, repeats included, plus the named columns of the line."""
-        good = self.checked(dataset).where("line_no != 1 AND fault IS NULL")
-        return good.selectExpr(*_columns_sql(staged.DATASETS[dataset]), *line_columns)
+        table = staged.DATASETS[dataset]
+        good = _with_fields(self.data_lines(dataset)).where(f"{_fault_sql(table)} IS NULL")
+        return good.selectExpr(*_columns_sql(table), *line_columns)
 
     def source_rows(self, table: Table) -> DataFrame:
         """The good rows in the shape of a source table. Keys may still repeat."""
@@ -104,13 +94,9 @@ class Delivery:
     def lenient_source_rows(self, table: Table) -> DataFrame:
         """Like `source_rows`, but an unreadable number or flag is null and keeps its line."""
         layout = staged.DATASETS[table.name]
-        rows = (
-            self.checked(table.name)
-            .where(f"line_no != 1 AND size(fields) = {len(layout.columns)}")
-            .selectExpr(*_columns_sql(layout))
-            .dropna(subset=list(layout.required))
-        )
-        return as_source(rows, table)
+        lines = _with_fields(self.data_lines(table.name))
+        usable = lines.where(f"{_fault_sql(layout, check_values=False)} IS NULL")
+        return as_source(usable.selectExpr(*_columns_sql(layout)), table)
 
     def rejected(self, *datasets: str) -> DataFrame:
         """The data lines that aren't good, as rows of `REJECTED_LINES`.
@@ -118,8 +104,16 @@ class Delivery:
         `reason` is 'field_count', or else 'null_required' or 'bad_value' for the leftmost failing
         field, whose position from 1 is `field_no`.
         """
-        faulty = self.checked(*datasets).where("fault IS NOT NULL")
-        return REJECTED_LINES.conform(faulty.select("*", "fault.*"))
+        plainly_good = _by_dataset_sql(datasets, lambda table: plainly_good_sql("line", table))
+        suspects = _with_fields(self.data_lines(*datasets).where(f"NOT {plainly_good}"))
+        fault = _by_dataset_sql(datasets, _fault_sql)
+        checked = suspects.selectExpr("*", f"inline(array({fault}))")
+        return REJECTED_LINES.conform(checked.where("reason IS NOT NULL"))
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    # Exploding a one-item array keeps the optimizer from copying the split into each condition.
+    return lines.selectExpr("*", r"explode(array(split(line, '\t'))) AS fields")
 
 
 def _columns_sql(table: Table) -> list[str]:
@@ -129,17 +123,23 @@ def _columns_sql(table: Table) -> list[str]:
     ]
 
 
-def _fault_sql(table: Table) -> str:
+def _fault_sql(table: Table, check_values: bool = True) -> str:
+    """The `reason` and `field_no` of a line's first fault, or null."""
     faults = [(f"size(fields) != {len(table.columns)}", "field_count", "int(NULL)")]
     for index, (name, sql_type) in enumerate(table.types.items()):
         field = f"get(fields, {index})"
         if name in table.required:
-            faults.append((f"{field} IS NULL", "null_required", index + 1))
-        if sql_type != "string":
-            unreadable = f"{field} IS NOT NULL AND {value_sql(field, sql_type)} IS NULL"
+            faults.append((is_null_sql(field), "null_required", index + 1))
+        if check_values and sql_type != "string":
+            unreadable = f"NOT {is_null_sql(field)} AND {value_sql(field, sql_type)} IS NULL"
             faults.append((unreadable, "bad_value", index + 1))
     cases = (
         f"WHEN {condition} THEN struct('{reason}' AS reason, {field_no} AS field_no)"
         for condition, reason, field_no in faults
     )
     return f"CASE {' '.join(cases)} END"
+
+
+def _by_dataset_sql(datasets: Sequence[str], sql_for: Callable[[Table], str]) -> str:
+    cases = (f"WHEN '{n}' THEN {sql_for(staged.DATASETS[n])}" for n in datasets or staged.DATASETS)
+    return f"CASE dataset {' '.join(cases)} END"

@@ -70,6 +70,16 @@ def start_stream(
     )
 
 
+def await_all(*streams: StreamingQuery) -> None:
+    """Wait for streams to end. If one fails, stop the others and raise its error."""
+    try:
+        while not all([stream.awaitTermination(timeout=1) for stream in streams]):
+            pass
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def _fold_small_loads(tx: Transaction, table: Table) -> None:
     loads = sorted(tx.loads(table), key=lambda load: load.rows)
     if len(loads) > MAX_LOADS:

@@ -6,9 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from starlens.schemas import staged
-
-INPUT_TABLES = (*staged.DATASETS.values(), staged.DUMP_LINES, staged.RATING_UPDATES)
+from tests.tables import INPUT_TABLES
 
 # Columns whose values are open, with the columns that they must stand for one to one.
 OPEN_COLUMNS = {
