@@ -29,6 +29,7 @@ _ARGUMENTS = {
 
 _REPORT_PARAMETERS = {
     "min_votes": {"type": int},
+    "works_min_votes": {"type": int},
     "min_titles": {"type": int},
     "start_year": {"type": int},
     "title_type": {},

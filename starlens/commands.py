@@ -17,8 +17,8 @@ from starlens.plans import (
     warehouse,
 )
 from starlens.registry import QUERIES
+from starlens.reports import publishing
 from starlens.reports.catalogue import WarehouseCatalogue
-from starlens.reports.publishing import publish, publish_reports
 from starlens.schemas import source, staged, star
 from starlens.sources.dumps import Delivery
 from starlens.sources.jdbc import Database
@@ -112,7 +112,7 @@ def dumps_to_leaderboard(
 ) -> DataFrame:
     """Go from a folder of dumps to source tables, a star and the leaderboard of people."""
     delivery = Delivery.from_folder(spark, dumps_dir)
-    return end_to_end.dumps_to_leaderboard(delivery, output_dir, **parameters)
+    return publishing.dumps_to_leaderboard(delivery, output_dir, **parameters)
 
 
 def publish_book(
@@ -120,7 +120,7 @@ def publish_book(
 ) -> DataFrame:
     """Write the nine reports and five tests of the report book."""
     catalogue = WarehouseCatalogue(TableStore(spark, warehouse_dir))
-    return publish_reports(catalogue, TableStore(spark, output_dir), **parameters)
+    return publishing.publish_reports(catalogue, TableStore(spark, output_dir), **parameters)
 
 
 def query(
@@ -131,7 +131,7 @@ def query(
     if save_to is None:
         return result
     output = TableStore(spark, save_to)
-    return output.read(publish(query_name, result, output))
+    return output.read(publishing.publish(query_name, result, output))
 
 
 def export_titles(spark: SparkSession, staged_dir: str, output_dir: str) -> None:

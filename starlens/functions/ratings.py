@@ -1,6 +1,6 @@
 """Exact mean ratings.
 
-`avg` of a one-place decimal rounds to five places, and rounding that again to two can be off by
+`avg` of a one-place decimal keeps only five places, and rounding that again to two can be off by
 0.01. Means are therefore taken from an exact sum and a count, which can also be added up further.
 """
 

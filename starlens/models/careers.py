@@ -31,7 +31,17 @@ NAMED_GENRES = 8
 
 # Figures enter as standard scores times this, so that together they weigh about as much as a mix.
 FIGURE_WEIGHT = 0.2
-_FIGURES = ("ln(titles)", "first_year", "bigint(last_year) - first_year", "mean_rating")
+
+# Each figure, with the words for a segment that lies clearly below and above average in it.
+_FIGURES = {
+    "ln(titles)": ("occasional", "prolific"),
+    "first_year": ("early", "recent"),
+    "bigint(last_year) - first_year": ("brief", "long"),
+    "mean_rating": ("poorly rated", "well rated"),
+}
+
+# A label names a share from this size on, and a figure from so many standard deviations on.
+_NOTABLE = 0.5
 
 
 def career_segments(catalogue: Catalogue, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
@@ -39,32 +49,32 @@ def career_segments(catalogue: Catalogue, segments: int = SEGMENTS, seed: int =
 
     A career is a person's shares of work in each craft and genre, with the number of `titles`,
     `first_year`, `last_year` and `mean_rating`. A missing figure counts as average. Segments are
-    numbered from 1 by falling size. `segment_label` names what dominates one, and `distance` tells
-    how far a person lies from its centre.
+    numbered from 1 by falling size. `segment_label` names what marks one, and `distance` tells how
+    far a person lies from its centre.
     """
     genres = _commonest_genres(catalogue)
     careers, size = materialize(_careers(catalogue, genres))
     points = careers.withColumn("point", _point(careers))
-    points = points.withColumn("features", array_to_vector(F.col("point")))
     if size:
+        points = points.withColumn("features", array_to_vector(F.col("point")))
         model = KMeans(k=segments, seed=seed, tol=0.01).fit(points)
-        centres, sizes = model.clusterCenters(), model.summary.clusterSizes
-        points = model.transform(points)
+        placed = model.transform(points)
+        described = _describe(model.clusterCenters(), model.summary.clusterSizes, genres)
     else:
-        centres, sizes = [np.zeros(len(CRAFTS) + len(genres) + len(_FIGURES) + 2)], [0]
-        points = points.withColumn("prediction", F.lit(0))
+        placed, described = points.withColumn("prediction", F.lit(0)), []
 
-    by_size = sorted(range(len(centres)), key=lambda index: -sizes[index])
-    described = [
-        {"segment": by_size.index(index) + 1, "label": _label(centre, genres), "centre": list(centre)}
-        for index, centre in enumerate(centres)
-    ]
     schema = "array<struct<segment int, label string, centre array<double>>>"
-    own = F.from_json(F.lit(json.dumps(described)), schema)[F.col("prediction")]
+    own = F.get(F.from_json(F.lit(json.dumps(described)), schema), "prediction")
     squares = "zip_with(point, own.centre, (x, y) -> (x - y) * (x - y))"
-    return points.withColumn("own", own).selectExpr(
-        *("nconst", "primary_name", "own.segment", "own.label AS segment_label"),
-        *("titles", "first_year", "last_year", "mean_rating"),
+    return placed.withColumn("own", own).selectExpr(
+        "nconst",
+        "primary_name",
+        "own.segment",
+        "own.label AS segment_label",
+        "titles",
+        "first_year",
+        "last_year",
+        "mean_rating",
         f"round(sqrt(aggregate({squares}, 0D, (total, x) -> total + x)), 4) AS distance",
     )
 
@@ -87,8 +97,9 @@ def _careers(catalogue: Catalogue, genres: Sequence[str]) -> DataFrame:
         .groupBy("person_key", *titles.columns)
         .agg(F.expr(f"bit_or(shiftleft(1, CASE category {cases} ELSE 0 END)) AS crafts"))
     )
-    mix = [f"avg(bit_get(crafts, {number}) / bit_count(crafts))" for number in range(len(CRAFTS) + 1)]
-    mix += [f"avg(int(genre = {number}))" for number in range(len(genres) + 1)]
+    # A title in which someone has several crafts is shared evenly between them.
+    mix = [f"avg(bit_get(crafts, {n}) / bit_count(crafts))" for n in range(len(CRAFTS) + 1)]
+    mix += [f"avg(int(genre = {n}))" for n in range(len(genres) + 1)]
     return (
         works.groupBy("person_key")
         .agg(
@@ -99,37 +110,46 @@ def _careers(catalogue: Catalogue, genres: Sequence[str]) -> DataFrame:
             mean_rating().alias("mean_rating"),
         )
         .join(catalogue.people, "person_key")
+        # The start centres are drawn by position, so a fixed order makes them repeatable.
+        .sortWithinPartitions("person_key")
         .drop("person_key")
-        .sortWithinPartitions("nconst")
     )
 
 
 def _point(careers: DataFrame) -> Column:
     """The mix, followed by the weighted standard score of each figure."""
-    [scales] = careers.selectExpr(
-        *(f"array(avg({figure}), stddev_pop({figure}))" for figure in _FIGURES)
-    ).collect()
+    moments = (f"array(avg({figure}), round(stddev_pop({figure}), 9))" for figure in _FIGURES)
+    [scales] = careers.selectExpr(*moments).collect()
     scores = (
-        f"coalesce(({figure} - {mean!r}D) * {FIGURE_WEIGHT / spread!r}D, 0D)" if spread else "0D"
+        f"coalesce(({figure} - {mean}D) * {FIGURE_WEIGHT / spread}D, 0D)" if spread else "0D"
         for figure, (mean, spread) in zip(_FIGURES, scales)
     )
     return F.expr(f"concat(mix, array({', '.join(scores)}))")
 
 
+def _describe(
+    centres: Sequence[np.ndarray], sizes: Sequence[int], genres: Sequence[str]
+) -> list[dict]:
+    by_size = sorted(range(len(centres)), key=lambda index: -sizes[index])
+    return [
+        {"segment": by_size.index(index) + 1, "label": _label(x, genres), "centre": x.tolist()}
+        for index, x in enumerate(centres)
+    ]
+
+
 def _label(centre: np.ndarray, genres: Sequence[str]) -> str:
-    """Such as "acting, Drama, prolific, early": craft, genre, output and era."""
+    """Such as "acting, Drama, prolific, early"."""
     craft_shares, genre_shares, figures = np.split(centre, [len(CRAFTS) + 1, -len(_FIGURES)])
-    output, start = figures[:2] / FIGURE_WEIGHT
-    return ", ".join(
-        [
-            _dominant(craft_shares, list(CRAFTS), "mixed crafts"),
-            _dominant(genre_shares, genres, "mixed genres"),
-            "prolific" if output > 0 else "occasional",
-            "recent" if start > 0 else "early",
-        ]
-    )
+    words = [
+        _dominant(craft_shares, list(CRAFTS), "mixed crafts"),
+        _dominant(genre_shares, genres, "mixed genres"),
+    ]
+    for score, (below, above) in zip(figures / FIGURE_WEIGHT, _FIGURES.values()):
+        if abs(score) >= _NOTABLE:
+            words.append(above if score > 0 else below)
+    return ", ".join(words)
 
 
 def _dominant(shares: np.ndarray, names: Sequence[str], mixed: str) -> str:
     largest = int(shares.argmax())
-    return names[largest - 1] if largest and shares[largest] >= 0.5 else mixed
+    return names[largest - 1] if largest and shares[largest] >= _NOTABLE else mixed

@@ -44,7 +44,7 @@ class CreditGraph:
 
     def influence(self, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
         """Each credited person's number of `titles` and PageRank `score`."""
-        scores = person_scores(self._edges.rows, iterations, damping)
+        scores = person_scores(self._edges, iterations, damping)
         return self._with_ids(scores).withColumnRenamed("degree", "titles")
 
     def _with_ids(self, rows: DataFrame) -> DataFrame:

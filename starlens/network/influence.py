@@ -1,66 +1,74 @@
 """PageRank on the undirected graph of people and titles."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
+from contextlib import closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.operators.joins import SLOT, HotKeys, shuffle_partitions
-from starlens.sources.scratch import materialize
+from starlens.operators.joins import HotKeys, shuffle_partitions
+from starlens.sources.scratch import Materialized, materialize
 
 ITERATIONS = 20
 DAMPING = 0.85
-ITERATIONS_PER_CHECKPOINT = 5
+ITERATIONS_PER_CHECKPOINT = 4
+MIN_EDGES_PER_TASK = 100_000
 
-
-class _Side(NamedTuple):
-    """The edges, laid out for sending scores from one kind of node to the other."""
-
-    sender: str
-    receiver: str
-    hubs: HotKeys
-    edges: DataFrame
+# Up to so many scores per task are joined from a hash table; more are sorted, which can spill.
+MAX_HASHED_NODES = 2_000_000
 
 
 def person_scores(
-    edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
+    edges: Materialized, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """Each `person` with its `degree` and its `score` after a fixed number of iterations.
 
     All nodes start at 1/N and are updated at once. People's last scores depend only on the titles'
     scores one iteration earlier, those on the people's before that, and so on. Only that chain is
-    computed, which halves the work. The edges are partitioned once per direction, with hubs spread
-    over many tasks, so an iteration shuffles scores and never edges.
+    computed, which halves the work.
 
     Args:
         edges: Distinct rows of `person` and `title`.
     """
-    [[nodes]] = edges.selectExpr("count(DISTINCT person) + count(DISTINCT title)").collect()
+    [[nodes]] = edges.rows.selectExpr("count(DISTINCT person) + count(DISTINCT title)").collect()
     even_share = 1 / max(nodes, 1)
     degree = F.expr("count(*) AS degree")
     score = F.expr(f"{(1 - damping) * even_share}D + {damping}D * sum(share) AS score")
 
-    with _laid_out(edges, "person", "title") as forth, _laid_out(edges, "title", "person") as back:
-        sides = [back if left % 2 else forth for left in range(iterations, 0, -1)]
-        first = sides[0].sender if sides else "person"
-        scores = edges.groupBy(first).agg(degree, F.lit(even_share).alias("score"))
-        for done, side in enumerate(sides):
+    with (
+        closing(_Direction(edges, nodes, "person", "title")) as forth,
+        closing(_Direction(edges, nodes, "title", "person")) as back,
+    ):
+        direction = back if iterations % 2 else forth
+        scores = edges.rows.groupBy(direction.sender).agg(degree, F.lit(even_share).alias("score"))
+        for done in range(iterations):
             if done and done % ITERATIONS_PER_CHECKPOINT == 0:
                 scores = materialize(scores).rows
-            shares = side.hubs.replicate(scores.selectExpr(side.sender, "score / degree AS share"))
-            sent = side.edges.join(shares.hint("merge"), [SLOT, side.sender])
-            scores = sent.groupBy(side.receiver).agg(degree, score)
+            scores = direction.send(scores).groupBy(direction.receiver).agg(degree, score)
+            direction = back if direction is forth else forth
         return materialize(scores).rows
 
 
-@contextmanager
-def _laid_out(edges: DataFrame, sender: str, receiver: str) -> Iterator[_Side]:
-    hubs = HotKeys.of(edges, [sender])
-    partitioned = hubs.spread(edges).repartition(shuffle_partitions(edges), SLOT, sender)
-    cached = partitioned.sortWithinPartitions(SLOT, sender).persist()
-    try:
-        yield _Side(sender, receiver, hubs, cached)
-    finally:
-        cached.unpersist()
+class _Direction:
+    """The edges, partitioned by sender and cached, so that an iteration doesn't shuffle them.
+
+    The edges of hubs are spread over many tasks. A lost partition is rebuilt from the edge files.
+    """
+
+    def __init__(self, edges: Materialized, nodes: int, sender: str, receiver: str):
+        self.sender, self.receiver = sender, receiver
+        self._hubs = HotKeys.of(edges.rows, [sender])
+        self._tasks = min(shuffle_partitions(edges.rows), edges.size // MIN_EDGES_PER_TASK + 2)
+        self._strategy = "shuffle_hash" if nodes <= self._tasks * MAX_HASHED_NODES else "merge"
+        self._edges = self._partitioned(self._hubs.spread(edges.rows)).persist()
+
+    def send(self, scores: DataFrame) -> DataFrame:
+        """Give each edge an equal `share` of its sender's score."""
+        shares = self._hubs.replicate(scores.selectExpr(self.sender, "score / degree AS share"))
+        placed = self._partitioned(shares).hint(self._strategy)
+        return self._edges.join(placed, self._hubs.join_columns)
+
+    def close(self) -> None:
+        self._edges.unpersist()
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._tasks, *self._hubs.join_columns)

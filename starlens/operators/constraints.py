@@ -25,22 +25,12 @@ def verify(table: Table, read: Callable[[Table], DataFrame]) -> None:
     for key in [table.key, (table.surrogate,)] if table.surrogate else [table.key]:
         offenders[f"repeated values of ({', '.join(key)})"] = repeated_keys(rows, key)
     for name, parent in table.references.items():
-        missing = missing_references(rows, name, read(parent).select(name))
+        used = rows.select(name).dropna().distinct()
+        missing = used.join(read(parent).select(name), name, "left_anti")
         offenders[f"values of {name} that {parent.name} lacks"] = missing
     named = (found.select(F.lit(rule).alias("rule")) for rule, found in offenders.items())
-    broken = union_all(named).groupBy("rule").count().collect()
-    if broken:
-        details = "; ".join(f"{count} {rule}" for rule, count in sorted(broken))
-        raise ConstraintError(f"{table.name} has {details}")
-
-
-def missing_references(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
-    """The column's non-null values that the one-column table `known` lacks, with their `count`.
-
-    Counting first leaves one row of a hot value for the join.
-    """
-    counted = rows.where(f"{column} IS NOT NULL").groupBy(column).count()
-    return counted.join(known.toDF(column), column, "left_anti")
+    if broken := union_all(named).orderBy("rule").first():
+        raise ConstraintError(f"{table.name} has {offenders[broken.rule].count()} {broken.rule}")
 
 
 def length_report(rows: DataFrame, table: Table) -> DataFrame:

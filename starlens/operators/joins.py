@@ -23,7 +23,8 @@ PROBE_FRACTION = 0.01
 # Slots land on partitions at random, so it takes many more slots than partitions to be even.
 SALTS_PER_PARTITION = 8
 MIN_SALTS = 1024
-SLOT = "_slot"
+
+_SLOT = "_slot"
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -54,8 +55,8 @@ def measured(rows: DataFrame) -> DataFrame:
 class HotKeys:
     """The dominant values of a join key, and how to give each of them many slots.
 
-    Rows and table meet on the key and its `SLOT`. The values are found on a sample, which decides
-    only how the work is spread: every choice of them gives the same join.
+    The values are found on a sample, which decides only how the work is spread: every choice of
+    them gives the same join.
     """
 
     columns: tuple[str, ...]
@@ -75,22 +76,31 @@ class HotKeys:
         salts = max(MIN_SALTS, SALTS_PER_PARTITION * shuffle_partitions(rows))
         return cls(tuple(columns), hashes, salts)
 
+    @property
+    def join_columns(self) -> list[str]:
+        """What `spread` rows and a `replicate`d table meet on. Only hot keys call for a slot."""
+        return [_SLOT, *self.columns] if self.hashes else list(self.columns)
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Put each row in one of its key's slots."""
+        if not self.hashes:
+            return rows
         # The partition parts identical rows. Unlike a random number, it's the same on a retry.
-        salt = _hash_sql(["spark_partition_id()", *rows.columns])
-        slot = f"{_hash_sql(self.columns)} ^ {self._if_hot(f'pmod({salt}, {self.salts})')}"
-        return rows.withColumn(SLOT, F.expr(slot))
+        salt = f"pmod({_hash_sql(['spark_partition_id()', *rows.columns])}, {self.salts})"
+        return rows.withColumn(_SLOT, self._slot(self._if_hot(salt)))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Put each row in all of its key's slots."""
+        if not self.hashes:
+            return table
         salts = F.expr(f"explode(sequence(0, {self._if_hot(str(self.salts - 1))}))")
-        slot = F.expr(f"{_hash_sql(self.columns)} ^ {SLOT}")
-        return table.withColumn(SLOT, salts).withColumn(SLOT, slot)
+        return table.withColumn(_SLOT, salts).withColumn(_SLOT, self._slot(_SLOT))
+
+    def _slot(self, salt: str) -> Column:
+        # With the key's hash mixed in, a sort by slot seldom has to compare the keys themselves.
+        return F.expr(f"{_hash_sql(self.columns)} ^ {salt}")
 
     def _if_hot(self, value: str) -> str:
-        if not self.hashes:
-            return "0"
         hashes = ", ".join(f"{key_hash}L" for key_hash in self.hashes)
         return f"IF({_hash_sql(self.columns)} IN ({hashes}), {value}, 0)"
 
@@ -119,9 +129,8 @@ def lookup(
     if fits_broadcast(table, shares=shuffle_partitions(table)):
         table = table.hint("shuffle_hash")
     hot = HotKeys.of(rows if probe is None else probe, keys)
-    if not hot.hashes:
-        return _join(rows, table, keys, how, null_safe)
-    return _join(hot.spread(rows), hot.replicate(table), [SLOT, *keys], how, null_safe).drop(SLOT)
+    joined = _join(hot.spread(rows), hot.replicate(table), hot.join_columns, how, null_safe)
+    return joined.drop(_SLOT)
 
 
 def narrowed(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -31,7 +31,7 @@ def backfill_credits(sources: SourceTables, delivery: Delivery, store: TableStor
     `sources` are the tables that the warehouse was built from. The first run looks through their
     credits, so it must come before any other job adds titles or people; later runs read only
     `waiting_credits`. An id that was delivered in differing versions still gets a key, with one of
-    them. Returns the credits that were waiting, what they `waited_for`, and if they are `recovered`.
+    them. Returns each credit that was waiting, what it `waited_for`, and if it is `recovered`.
     """
     if store.has(WAITING_CREDITS):
         waiting = store.read(WAITING_CREDITS)

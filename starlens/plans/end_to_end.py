@@ -1,11 +1,7 @@
 """Whole chains for one raw delivery: into a new warehouse, or into an existing one."""
 
-from pyspark.sql import DataFrame
-
 from starlens.plans import backfill, refresh, warehouse
 from starlens.plans.source_tables import write_source_tables
-from starlens.reports.catalogue import WarehouseCatalogue
-from starlens.reports.people import principal_leaderboard
 from starlens.sources.dumps import REJECTED_LINES, Delivery
 from starlens.sources.store import TableStore
 from starlens.sources.tables import SourceTables
@@ -26,12 +22,6 @@ def dumps_to_warehouse(delivery: Delivery, location: str) -> TableStore:
     return store
 
 
-def dumps_to_leaderboard(delivery: Delivery, location: str, **parameters) -> DataFrame:
-    """Build the warehouse and rank its people; see `principal_leaderboard` for the parameters."""
-    catalogue = WarehouseCatalogue(dumps_to_warehouse(delivery, location))
-    return principal_leaderboard(catalogue, **parameters)
-
-
 def apply_delivery(sources: SourceTables, delivery: Delivery, store: TableStore) -> None:
     """Bring the dimensions of a warehouse built from `sources` up to date with a later delivery.
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starlens.plans import (
     backfill,
     changes,
-    end_to_end,
     exchange,
     facts,
     imports,
@@ -162,14 +161,6 @@ def load_credit_facts_in_batches(spark: SparkSession, data_dir: str) -> DataFram
     return warehouse.credits_per_title(second_run)
 
 
-def dumps_to_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Run the whole chain from dump lines to the leaderboard of people."""
-    location = output_dir or scratch_location(spark, "delivery")
-    return end_to_end.dumps_to_leaderboard(Delivery.from_table(spark, data_dir), location)
-
-
 def lenient_dim_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the person dimension from the dump, with null for unreadable years."""
     store = TableStore(spark)

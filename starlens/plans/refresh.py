@@ -83,7 +83,7 @@ def merge_rating_updates(updates: DataFrame, store: TableStore) -> MergeCounts:
     )
     titles = narrowed(facts.dated_titles(store), newest, ["tconst"])
     keyed = materialize(newest.join(titles, "tconst", "left").drop("tconst")).rows
-    [[unusable]] = keyed.where("title_key IS NULL").selectExpr("coalesce(sum(updates), 0)").collect()
+    [[unusable]] = keyed.selectExpr("coalesce(sum(nvl2(title_key, 0, updates)), 0)").collect()
     with store.transaction() as tx:
         usable = star.FACT_RATINGS.conform(keyed.where("title_key IS NOT NULL"))
         counts = MergeCounts(upsert(tx, star.FACT_RATINGS, usable), unusable)

@@ -1,6 +1,6 @@
 """What the load jobs return, in plain SQL. Surrogate keys are left out, as their order is open."""
 
-from starlens.sources.sql import CATALOGUE, DELIVERY, flag, integer, items, rounded_mean
+from starlens.sources.sql import CATALOGUE, DELIVERY, flag, integer, items
 
 _PERSON = f"""
     nconst AS nconstid, primaryname AS primary_name, birthyear AS birth_year,
@@ -141,22 +141,6 @@ LOAD_CREDIT_FACTS_IN_BATCHES = f"""
            sum(ordering)::BIGINT AS ordering_sum
     FROM credits GROUP BY tconst"""
 
-DUMPS_TO_LEADERBOARD = f"""
-    WITH {DELIVERY},
-    t AS (FROM (SELECT DISTINCT * FROM good_title_basics)
-          QUALIFY count(*) OVER (PARTITION BY tconst) = 1),
-    r AS (FROM (SELECT DISTINCT * FROM good_ratings)
-          QUALIFY count(*) OVER (PARTITION BY tconst) = 1),
-    n AS (FROM (SELECT DISTINCT * FROM good_name_basics)
-          QUALIFY count(*) OVER (PARTITION BY nconst) = 1),
-    p AS (FROM (SELECT DISTINCT * FROM good_title_principals)
-          QUALIFY count(*) OVER (PARTITION BY tconst, ordering) = 1)
-    SELECT primaryname AS primary_name, count(DISTINCT tconst) AS number_of_titles,
-           {rounded_mean("average_rating")} AS average_ratings_of_titles
-    FROM p JOIN n USING (nconst) JOIN t USING (tconst) JOIN r USING (tconst)
-    WHERE startyear IS NOT NULL AND num_votes > 5000
-    GROUP BY primaryname HAVING count(DISTINCT tconst) >= 5"""
-
 LENIENT_DIM_PERSON = f"""
     WITH {DELIVERY},
     people AS (

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from starlens.concurrency import run_each
 from starlens.operators.frames import literal_rows, union_all
+from starlens.plans.end_to_end import dumps_to_warehouse
 from starlens.reports import genres, people, series, significance, titles
-from starlens.reports.catalogue import Catalogue
+from starlens.reports.catalogue import Catalogue, WarehouseCatalogue
 from starlens.schemas.table import Table
+from starlens.sources.dumps import Delivery
 from starlens.sources.store import TableStore
 
 Report = Callable[..., DataFrame]
@@ -61,6 +63,12 @@ def publish_reports(
     return _summarize(run_each(output.spark, run, reports), output)
 
 
+def dumps_to_leaderboard(delivery: Delivery, location: str, **parameters) -> DataFrame:
+    """Build a warehouse from a raw delivery and run `principal_leaderboard` on the written star."""
+    catalogue = WarehouseCatalogue(dumps_to_warehouse(delivery, location))
+    return people.principal_leaderboard(catalogue, **parameters)
+
+
 def _summarize(tables: Sequence[Table], output: TableStore) -> DataFrame:
     counts = literal_rows(
         output.spark,

@@ -6,9 +6,19 @@ Keyword parameters are passed on to the report of the same name, which documents
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.plans import warehouse
-from starlens.reports import estimates, genres, people, regions, series, significance, titles
+from starlens.reports import (
+    estimates,
+    genres,
+    people,
+    publishing,
+    regions,
+    series,
+    significance,
+    titles,
+)
 from starlens.reports.catalogue import WarehouseCatalogue, open_catalogue
-from starlens.reports.publishing import publish, publish_reports
+from starlens.sources.dumps import Delivery
+from starlens.sources.scratch import scratch_location
 from starlens.sources.store import TableStore
 from starlens.sources.tables import SourceTables
 
@@ -172,7 +182,7 @@ def ratings_cube(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Write rating totals over decade, title type and genre as a table, and return it."""
     output = TableStore(spark, output_dir)
     cube = titles.ratings_cube(open_catalogue(spark, data_dir))
-    return output.read(publish("ratings_cube", cube, output))
+    return output.read(publishing.publish("ratings_cube", cube, output))
 
 
 def publish_report_set(
@@ -184,4 +194,13 @@ def publish_report_set(
         store = TableStore(spark)
         warehouse.rebuild(SourceTables.at(spark, data_dir), store)
         catalogue = WarehouseCatalogue(store)
-    return publish_reports(catalogue, TableStore(spark, output_dir), **parameters)
+    return publishing.publish_reports(catalogue, TableStore(spark, output_dir), **parameters)
+
+
+def dumps_to_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **parameters
+) -> DataFrame:
+    """Run the whole chain on the landed delivery: source tables, star, leaderboard of people."""
+    delivery = Delivery.from_table(spark, data_dir)
+    location = output_dir or scratch_location(spark, "delivery")
+    return publishing.dumps_to_leaderboard(delivery, location, **parameters)

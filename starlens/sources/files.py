@@ -48,6 +48,10 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._root)
+
     def _glob(self, pattern: str):
         return self._files.globStatus(self._path(self._root, pattern)) or []
 

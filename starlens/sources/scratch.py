@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.sources.files import write_counted
+from starlens.sources.files import Folder, write_counted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,11 +24,13 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> Materialized:
     """Compute rows once and read them back from Parquet.
 
-    This cuts their lineage, counts them, and shows the optimizer their true size.
+    This cuts their lineage, counts them, and shows the optimizer their true size. The new folder
+    that holds them is removed when the application ends.
     """
     spark = rows.sparkSession
     location = scratch_location(spark, "rows")
     size = write_counted(rows, location)
+    Folder(spark, location).remove_on_exit()
     return Materialized(spark.read.schema(rows.schema).parquet(location), size)
 
 

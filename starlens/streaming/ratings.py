@@ -1,10 +1,11 @@
 """Tables that follow a stream of re-sent ratings.
 
 A title's updates are ordered by `dumped_at`, then `update_id`, however late or often they arrive.
-No row is ever too late, so there is no watermark; run these with the RocksDB state store, which
-`starlens.session` sets up.
+No row is ever too late, so there are no watermarks.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,18 +13,18 @@ from pyspark.sql.streaming import StreamingQuery
 from starlens.functions.periods import utc_day_of
 from starlens.functions.ratings import mean_of_totals, rating_totals
 from starlens.functions.title_types import broad_type_of, is_television_or_film
-from starlens.operators.joins import narrowed
+from starlens.operators.joins import lookup, narrowed
 from starlens.operators.keys import latest_per_key
+from starlens.plans.changes import insert_absent
 from starlens.reports.catalogue import MIN_VOTES
-from starlens.schemas import source
+from starlens.schemas import source, staged
 from starlens.schemas.table import Table
-from starlens.sources.scratch import materialize
 from starlens.sources.store import TableStore, TableView, Transaction
 from starlens.sources.tables import SourceTables
 from starlens.streaming.batches import start_stream
 from starlens.streaming.state import added_up, append_versions, current_versions
 
-LATE_AFTER_HOURS = 24
+LATE_AFTER = timedelta(hours=24)
 
 _MEASURES = {"average_rating": "decimal(3,1)", "num_votes": "int"}
 _RATING_TOTALS = {"rating_sum": "decimal(18,1)", "rating_count": "bigint"}
@@ -85,6 +86,7 @@ def track_latest_ratings(
     """Keep each title's last update, and its gain in votes since its first, in `current_ratings`.
 
     The state holds two updates per title, and a batch writes only the titles that it touched.
+    For many titles use the RocksDB state store, as `starlens.session` does.
     """
     update = "struct(dumped_at, update_id, averagerating, numvotes)"
     titles = (
@@ -115,22 +117,26 @@ def count_daily_updates(
 ) -> StreamingQuery:
     """Keep totals of the updates of known titles per UTC day and title type.
 
-    Each `update_id` counts once. A late update corrects the day that it belongs to.
+    Updates are stored once each, as `rating_updates`, and only the new ones are counted. A late
+    one corrects the day that it belongs to. A streaming `dropDuplicates` isn't used because it
+    would send all copies of an update to one task.
     """
     types = sources[source.TITLE_BASICS].select("tconst", "title_type")
     delay = "unix_micros(received_at) - unix_micros(dumped_at)"
-    late = F.expr(f"count_if({delay} > {LATE_AFTER_HOURS * 3600 * 10**6}) AS late_updates")
+    late = F.expr(f"count_if({delay} > {LATE_AFTER // timedelta(microseconds=1)}) AS late_updates")
 
     def apply_batch(batch: DataFrame, _: int, tx: Transaction) -> None:
-        days = batch.groupBy("tconst", utc_day_of("dumped_at").alias("dump_day"))
-        counted = days.agg(F.expr("count(*) AS updates"), late, *rating_totals("averagerating"))
-        counted = materialize(counted).rows
-        typed = counted.join(narrowed(types, counted, ["tconst"]), "tconst").drop("tconst")
-        totals = added_up(tx, DAILY_UPDATES, typed)
+        stored = insert_absent(tx, staged.RATING_UPDATES, batch.distinct())
+        new = tx.read_loads(staged.RATING_UPDATES, [stored])
+        increments = (
+            lookup(new, narrowed(types, new, ["tconst"]), "tconst")
+            .groupBy(utc_day_of("dumped_at").alias("dump_day"), "title_type")
+            .agg(F.expr("count(*) AS updates"), late, *rating_totals("averagerating"))
+        )
+        totals = added_up(tx, DAILY_UPDATES, increments)
         tx.replace(DAILY_UPDATES, totals.withColumn("mean_rating", mean_of_totals()))
 
-    unique = updates.dropDuplicates(["update_id"])
-    return start_stream("daily_updates", unique, store, apply_batch, interval)
+    return start_stream("daily_updates", updates, store, apply_batch, interval)
 
 
 def daily_updates(tables: TableView) -> DataFrame:
@@ -171,7 +177,8 @@ def track_television_vs_film(
             .withColumn("replaced", F.coalesce("applied_measures", "initial"))
         )
         moves = append_versions(tx, COMPARED_TITLES, newer, batch_id)
-        entering, leaving = _contributions(moves, "measures", 1), _contributions(moves, "replaced", -1)
+        entering = _contributions(moves, "measures", 1)
+        leaving = _contributions(moves, "replaced", -1)
         _adjust_comparison(tx, entering.union(leaving))
 
     return start_stream("television_vs_film", updates, store, apply_batch, interval)

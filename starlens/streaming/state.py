@@ -31,7 +31,7 @@ def current_versions(tables: TableView, table: Table, wanted: DataFrame | None =
 
 
 def added_up(tables: TableView, table: Table, increments: DataFrame) -> DataFrame:
-    """A small table of running totals plus increments, which have its key and its summed columns."""
+    """A small table of running totals plus increments, which have its key and summed columns."""
     stored = tables.read_or_empty(table).select(*increments.columns)
     sums = (F.sum(name).alias(name) for name in increments.columns if name not in table.key)
     return union_all([stored, increments]).groupBy(*table.key).agg(*sums)

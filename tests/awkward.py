@@ -48,14 +48,14 @@ def _staged_rows(random: Random, title_ids: list[str], person_ids: list[str]) ->
     pick = random.choice
     any_title = sorted({*title_ids, "late", "never"})
     any_person = [*person_ids[:5] * 8, *person_ids[:-6], *person_ids[-3:], "late", "never", None]
-    flags = [False, False, True, None]
+    seldom, mostly = [False, False, True, None], [True, True, False, None]
 
     def id_list(ids: list) -> str | None:
         return pick([None, ",".join(x or "" for x in random.choices(ids, k=random.randrange(4)))])
 
     titles = [
         (t, pick(TYPES), "The Velmoran Tides" if t in title_ids[:2] else pick(TEXTS), pick(TEXTS))
-        + (pick(flags), pick(YEARS), pick(YEARS), pick([None, 0, 7, 90, 2**31 - 1]), pick(GENRES))
+        + (pick(seldom), pick(YEARS), pick(YEARS), pick([None, 0, 7, 90, 2**31 - 1]), pick(GENRES))
         for t in title_ids
     ]
     people = [
@@ -69,7 +69,7 @@ def _staged_rows(random: Random, title_ids: list[str], person_ids: list[str]) ->
         for n in range(random.randrange(14))
     ]
     akas = [
-        (t, n, pick(TEXTS), pick([None, "NA", "na", ""]), pick(LANGUAGES), None, "", pick(flags[1:]))
+        (t, n, pick(TEXTS), pick([None, "NA", "na", ""]), pick(LANGUAGES), None, "", pick(mostly))
         for t in any_title
         for n in range(random.randrange(5))
     ]

@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from decimal import Decimal
-from itertools import zip_longest
 from pathlib import Path
 
 import pyarrow as pa
@@ -30,7 +29,7 @@ _ARROW_TYPES = {
 
 def arrow_table(table: Table, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows by position or by name. Missing values are null and floats are ratings."""
-    named = (row if isinstance(row, dict) else dict(zip_longest(table.columns, row)) for row in rows)
+    named = (row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows)
     exact = [
         {name: Decimal(str(x)) if isinstance(x, float) else x for name, x in row.items()}
         for row in named
