@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starlens.commands import COMMANDS
+from starlens.errors import StarlensError
 from starlens.functions.student_t import TAILS
 from starlens.registry import QUERIES
 from starlens.schemas import staged, star
@@ -50,7 +51,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starlens").setLevel(logging.INFO)
 
-    result = arguments.pop("command")(get_session(), **arguments)
+    try:
+        result = arguments.pop("command")(get_session(), **arguments)
+    except StarlensError as error:
+        raise SystemExit(f"starlens: {error}") from error
     if isinstance(result, DataFrame):
         result.show(ROWS_SHOWN, truncate=60)
     elif result:

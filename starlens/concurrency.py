@@ -23,3 +23,8 @@ def run_each(
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Like `run_each`, for different jobs that take no argument."""
+    return run_each(spark, lambda job: job(), jobs)

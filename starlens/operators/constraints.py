@@ -5,15 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.errors import ConstraintError
 from starlens.operators.frames import union_all
 from starlens.operators.keys import repeated_keys
 from starlens.schemas.table import Table
 
 
-class ConstraintError(ValueError):
-    """Written rows break a constraint of their table."""
-
-
 def verify(table: Table, read: Callable[[Table], DataFrame]) -> None:
     """Raise `ConstraintError` unless required columns, unique keys and references all hold.
 

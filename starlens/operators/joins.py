@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.sources.scratch import materialize
@@ -141,7 +141,7 @@ def narrowed(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     keys = wanted.select(*on)
     if fits_broadcast(table) or not fits_broadcast(keys):
         return table
-    return _join(table, F.broadcast(keys), on, "left_semi", null_safe=True)
+    return _join(table, F.broadcast(keys.distinct()), on, "left_semi", null_safe=True)
 
 
 def absent_rows(offered: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Whole chains for one raw delivery: into a new warehouse, or into an existing one."""
 
+from starlens.concurrency import run_together
 from starlens.plans import backfill, refresh, warehouse
 from starlens.plans.source_tables import write_source_tables
 from starlens.sources.dumps import REJECTED_LINES, Delivery
@@ -15,8 +16,11 @@ def dumps_to_warehouse(delivery: Delivery, location: str) -> TableStore:
     spark = delivery.lines.sparkSession
     sources = TableStore(spark, f"{location}/sources")
     with sources.transaction() as tx:
-        tx.replace(REJECTED_LINES, delivery.rejected())
-        write_source_tables(SourceTables(delivery.source_rows), tx)
+        run_together(
+            spark,
+            lambda: write_source_tables(SourceTables(delivery.source_rows), tx),
+            lambda: tx.replace(REJECTED_LINES, delivery.rejected()),
+        )
     store = TableStore(spark, f"{location}/warehouse")
     warehouse.rebuild(SourceTables(sources.read), store)
     return store

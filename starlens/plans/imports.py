@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starlens.concurrency import run_each
+from starlens.errors import ReconciliationError
 from starlens.operators.frames import literal_rows, union_all
 from starlens.operators.joins import lookup
 from starlens.schemas import staged
@@ -43,10 +44,6 @@ IMPORTED_FILES = Table(
 )
 
 
-class ReconciliationError(RuntimeError):
-    """The rows written don't add up to the lines delivered."""
-
-
 class LineCounts(NamedTuple):
     loaded: int
     not_loaded: int

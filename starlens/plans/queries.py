@@ -104,40 +104,41 @@ def normalize_title_basics(
 
 def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the whole star, warn of overlong text, and give each table's control totals."""
-    store = _rebuild(spark, SourceTables.at(spark, data_dir), output_dir, *star.TABLES)
+    store = TableStore(spark, output_dir)
+    warehouse.rebuild(SourceTables.at(spark, data_dir), store)
     warehouse.warn_of_long_values(store)
     return warehouse.control_totals(store)
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the year dimension, without gaps."""
-    return _build_dimension(spark, data_dir, star.DIM_DATE).read(star.DIM_DATE)
+    return _dimension(spark, data_dir, star.DIM_DATE)
 
 
 def build_dim_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the person dimension."""
-    return _build_dimension(spark, data_dir, star.DIM_PERSON).read(star.DIM_PERSON)
+    return _dimension(spark, data_dir, star.DIM_PERSON)
 
 
 def build_dim_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the role dimension."""
-    return _build_dimension(spark, data_dir, star.DIM_ROLE).read(star.DIM_ROLE)
+    return _dimension(spark, data_dir, star.DIM_ROLE)
 
 
 def build_dim_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the title dimension."""
-    return _build_dimension(spark, data_dir, star.DIM_TITLE).read(star.DIM_TITLE)
+    return _dimension(spark, data_dir, star.DIM_TITLE)
 
 
 def build_fact_title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the ratings fact, and show it with each title's id."""
-    store = _build_fact(spark, facts.fact_sources(spark, data_dir), star.FACT_RATINGS)
+    store = _build(spark, facts.fact_sources(spark, data_dir), star.FACT_RATINGS)
     return facts.with_title_ids(store.read(star.FACT_RATINGS), store)
 
 
 def build_fact_title_principals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the credits fact, and show it with what its keys stand for."""
-    store = _build_fact(spark, facts.fact_sources(spark, data_dir), star.FACT_CREDITS)
+    store = _build(spark, facts.fact_sources(spark, data_dir), star.FACT_CREDITS)
     return facts.spelled_out_credits(store)
 
 
@@ -176,14 +177,15 @@ def lenient_title_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def lenient_credit_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build roles and the credits fact with leftover null markers cleaned, and count per role."""
     sources = facts.fact_sources(spark, data_dir)
-    store = _build_fact(spark, lenient.without_null_markers(sources), star.FACT_CREDITS)
+    cleaned = lenient.without_null_markers(sources)
+    store = _store_with(spark, cleaned, *_CREDIT_DIMENSIONS, star.FACT_CREDITS)
     return lenient.role_cleaning_report(sources, store)
 
 
 def append_complete_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the complete ratings to an empty fact, and sum it up per year."""
     sources = facts.fact_sources(spark, data_dir)
-    store = _rebuild(spark, sources, None, *_RATING_DIMENSIONS)
+    store = _store_with(spark, sources, *_RATING_DIMENSIONS)
     refresh.append_complete_ratings(sources[source.RATINGS], store)
     return refresh.ratings_per_year(store)
 
@@ -199,28 +201,29 @@ def export_bulk_load_files(
 
 def extend_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the years that the later delivery needs, and mark them as new."""
-    store = _build_dimension(spark, data_dir, star.DIM_DATE)
+    store = _store_with(spark, SourceTables.at(spark, data_dir), star.DIM_DATE)
     inserted = refresh.extend_years(Delivery.from_table(spark, data_dir), store)
     return changes.with_new_flag(store, star.DIM_DATE, inserted)
 
 
 def extend_dim_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the later delivery's unseen roles, and mark them as new."""
-    store = _build_dimension(spark, data_dir, star.DIM_ROLE)
+    store = _store_with(spark, SourceTables.at(spark, data_dir), star.DIM_ROLE)
     inserted = refresh.extend_roles(Delivery.from_table(spark, data_dir), store)
     return changes.with_new_flag(store, star.DIM_ROLE, inserted)
 
 
 def upsert_dim_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the later delivery's people, and show what happened to each person."""
-    store = _build_dimension(spark, data_dir, star.DIM_PERSON)
+    store = _store_with(spark, SourceTables.at(spark, data_dir), star.DIM_PERSON)
     refresh.upsert_people(Delivery.from_table(spark, data_dir), store)
     return changes.with_last_action(store, star.DIM_PERSON)
 
 
 def merge_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge re-sent ratings into the ratings fact, and show what happened to each title."""
-    store = _build_fact(spark, facts.fact_sources(spark, data_dir), star.FACT_RATINGS)
+    sources = facts.fact_sources(spark, data_dir)
+    store = _store_with(spark, sources, *_RATING_DIMENSIONS, star.FACT_RATINGS)
     refresh.merge_rating_updates(read_table(spark, data_dir, staged.RATING_UPDATES), store)
     merged = changes.with_last_action(store, star.FACT_RATINGS)
     return facts.with_title_ids(merged, store).drop("title_key")
@@ -229,7 +232,7 @@ def merge_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_late_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the credits whose title or person comes with the later delivery."""
     sources = facts.fact_sources(spark, data_dir)
-    store = _build_fact(spark, sources, star.FACT_CREDITS)
+    store = _store_with(spark, sources, *_CREDIT_DIMENSIONS, star.FACT_CREDITS)
     return backfill.backfill_credits(sources, Delivery.from_table(spark, data_dir), store)
 
 
@@ -252,17 +255,20 @@ def _normalize(
     return source_tables.normalize(tables, table, TableStore(spark, output_dir))
 
 
-def _rebuild(
-    spark: SparkSession, sources: SourceTables, output_dir: str | None, *tables: Table
-) -> TableStore:
-    store = TableStore(spark, output_dir)
-    warehouse.rebuild(sources, store, tables)
+def _build(spark: SparkSession, sources: SourceTables, table: Table) -> TableStore:
+    """A new store with one verified table and the dimensions that it refers to."""
+    store = TableStore(spark)
+    warehouse.rebuild(sources, store, [*table.references.values(), table])
     return store
 
 
-def _build_dimension(spark: SparkSession, data_dir: str, dimension: Table) -> TableStore:
-    return _rebuild(spark, SourceTables.at(spark, data_dir), None, dimension)
+def _dimension(spark: SparkSession, data_dir: str, dimension: Table) -> DataFrame:
+    return _build(spark, SourceTables.at(spark, data_dir), dimension).read(dimension)
 
 
-def _build_fact(spark: SparkSession, sources: SourceTables, fact: Table) -> TableStore:
-    return _rebuild(spark, sources, None, *fact.references.values(), fact)
+def _store_with(spark: SparkSession, sources: SourceTables, *tables: Table) -> TableStore:
+    """A new store with the tables that a job starts from."""
+    store = TableStore(spark)
+    with store.transaction() as tx:
+        warehouse.write_tables(sources, tx, tables)
+    return store

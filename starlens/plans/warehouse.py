@@ -39,8 +39,7 @@ def rebuild(
     the build fails.
     """
     with store.transaction(from_empty=True) as tx:
-        for stage in _stages(tables):
-            run_each(store.spark, lambda table: _write(table, sources, tx), stage)
+        write_tables(sources, tx, tables)
         run_each(store.spark, lambda table: verify(table, tx.read), tables)
         tx.progress.update({_step(table): store.run for table in tables})
 
@@ -89,6 +88,12 @@ def load_credits_in_batches(sources: SourceTables, store: TableStore, batches: i
                 tx.progress[_step(fact)] = store.run
 
 
+def write_tables(sources: SourceTables, tx: Transaction, tables: Sequence[Table]) -> None:
+    """Write dimensions, and then facts with the written keys. Verifying is left to the caller."""
+    for stage in _stages(tables):
+        run_each(tx.spark, lambda table: _write(table, sources, tx), stage)
+
+
 def built_in_run(store: TableStore, table: Table) -> int | None:
     """The run that finished a table, if one has."""
     return store.progress(_step(table))

@@ -1,12 +1,10 @@
-"""Keys that aren't unique, and what they would do to the warehouse."""
+"""Lookups that would find more than one row, and so multiply rows of the warehouse."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.operators.frames import union_all
 from starlens.plans.dimensions import role_rows
-from starlens.schemas import source, staged, star
-from starlens.sources.dumps import Delivery
+from starlens.schemas import source, star
 from starlens.sources.tables import SourceTables
 
 # How tools without null-safe joins spell a role as one text.
@@ -14,19 +12,6 @@ LOOKUP_SEPARATOR = "|"
 LOOKUP_NULL = "<<NULL>>"
 
 
-def repeated_delivery_keys(delivery: Delivery) -> DataFrame:
-    """The keys that several good lines of a dataset have.
-
-    `versions` is the number of different rows among them, so 1 means harmless repeats.
-    """
-    rows = union_all(_keyed_versions(delivery, dataset) for dataset in staged.DATASETS)
-    return (
-        rows.groupBy("dataset", "key_id", "key_ordering")
-        .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT version) AS versions"))
-        .where("row_count > 1")
-    )
-
-
 def titles_with_several_originals(sources: SourceTables) -> DataFrame:
     """Known titles with more than one original name. The title dimension uses the first."""
     originals = sources[source.AKAS].where("is_original_title = true")
@@ -61,14 +46,3 @@ def role_fingerprints(sources: SourceTables) -> DataFrame:
             "xxhash64(lookup_text) AS fingerprint",
         )
     )
-
-
-def _keyed_versions(delivery: Delivery, dataset: str) -> DataFrame:
-    table = staged.DATASETS[dataset]
-    values = ", ".join(f"string({name})" for name in table.columns if name not in table.key)
-    return delivery.good_rows(dataset, "dataset").selectExpr(
-        "dataset",
-        f"{table.key[0]} AS key_id",
-        f"{'ordering' if 'ordering' in table.key else 'int(NULL)'} AS key_ordering",
-        f"array({values}) AS version",
-    )

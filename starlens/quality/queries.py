@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.operators.frames import union_all
-from starlens.quality import columns, keys, references
+from starlens.quality import columns, deliveries, keys, plausibility, references
 from starlens.schemas import staged
 from starlens.sources.dumps import Delivery
 from starlens.sources.tables import SourceTables, read_table
@@ -11,7 +11,13 @@ from starlens.sources.tables import SourceTables, read_table
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of the landed delivery that would break a source table's primary key."""
-    return keys.repeated_delivery_keys(Delivery.from_table(spark, data_dir))
+    return deliveries.repeated_keys(Delivery.from_table(spark, data_dir))
+
+
+def preview_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many keys the landed delivery would add, change, leave alone or dispute."""
+    delivery = Delivery.from_table(spark, data_dir)
+    return deliveries.preview(delivery, SourceTables.at(spark, data_dir))
 
 
 def check_original_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +64,13 @@ def reconcile_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_crew_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directors and writers on which the crew lists and the credits disagree."""
     return references.crew_credit_mismatches(SourceTables.at(spark, data_dir))
+
+
+def check_plausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years, runtimes, ratings and votes that can hardly be true."""
+    return plausibility.implausible_values(SourceTables.at(spark, data_dir))
+
+
+def check_episode_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasons with missing or repeated episode numbers, whose season reports would mislead."""
+    return plausibility.misnumbered_seasons(SourceTables.at(spark, data_dir))

@@ -125,3 +125,71 @@ RECONCILE_CREW_CREDITS = f"""
         WHERE category IN ('director', 'writer') AND nconst IS NOT NULL)
     SELECT *, 'crew_import' AS found_in FROM (FROM listed EXCEPT FROM credited)
     UNION ALL SELECT *, 'title_principals' FROM (FROM credited EXCEPT FROM listed)"""
+
+PREVIEW_DELIVERY = f"WITH {DELIVERY} " + " UNION ALL ".join(
+    f"""SELECT '{dataset}' AS dataset, count(*) FILTER (n = 1 AND known IS NULL) AS new_keys,
+               count(*) FILTER (n = 1 AND known AND same IS NULL) AS changed_keys,
+               count(*) FILTER (n = 1 AND same) AS unchanged_keys,
+               count(*) FILTER (n > 1) AS conflicting_keys
+        FROM (SELECT {key}, count(*) AS n FROM (SELECT DISTINCT * FROM good_{dataset}) GROUP BY ALL)
+        LEFT JOIN (SELECT DISTINCT {key}, true AS known FROM {table}) USING ({key})
+        LEFT JOIN (SELECT {key}, true AS same FROM (FROM good_{dataset} INTERSECT FROM {table}))
+            USING ({key})
+        HAVING count(*) > 0"""
+    for dataset, table, key in [
+        ("akas", "akas", "title_id, ordering"),
+        ("title_basics", "title_basics_import", "tconst"),
+        ("crew", "crew_import", "tconst"),
+        ("episode", "episode", "tconst"),
+        ("ratings", "ratings", "tconst"),
+        ("name_basics", "name_basics_import", "nconst"),
+        ("title_principals", "title_principals", "tconst, ordering"),
+    ]
+)
+
+_EPISODE_YEARS = """
+    title_basics_import e JOIN episode USING (tconst)
+    JOIN title_basics_import p ON p.tconst = parent_tconst"""
+
+CHECK_PLAUSIBLE_VALUES = " UNION ALL ".join(
+    f"""SELECT '{rule}' AS rule, count({sound}) AS checked_rows,
+               count(*) FILTER (NOT ({sound})) AS offenders,
+               min({key}) FILTER (NOT ({sound})) AS example_id
+        FROM {rows}"""
+    for rows, key, rules in [
+        (
+            "title_basics_import",
+            "tconst",
+            {
+                "ends_before_start": "startyear <= endyear",
+                "runtime_not_within_a_day": "runtimeminutes > 0 AND runtimeminutes <= 24 * 60",
+            },
+        ),
+        (
+            "name_basics_import",
+            "nconst",
+            {
+                "dies_before_birth": "birthyear <= deathyear",
+                "lives_over_125_years": "deathyear <= birthyear::BIGINT + 125",
+            },
+        ),
+        (
+            "ratings",
+            "tconst",
+            {
+                "rating_off_scale": "averagerating >= 1 AND averagerating <= 10",
+                "rating_without_voters": "numvotes > 0",
+            },
+        ),
+        (_EPISODE_YEARS, "e.tconst", {"starts_before_parent": "p.startyear <= e.startyear"}),
+    ]
+    for rule, sound in rules.items()
+)
+
+CHECK_EPISODE_NUMBERS = """
+    SELECT parent_tconst, season_number, max(episode_number) AS last_number,
+           last_number - count(DISTINCT episode_number) AS missing_numbers,
+           count(DISTINCT episode_number) FILTER (alike > 1) AS repeated_numbers
+    FROM (SELECT *, count(*) OVER (PARTITION BY parent_tconst, season_number, episode_number) alike
+          FROM episode WHERE season_number IS NOT NULL AND episode_number > 0)
+    GROUP BY parent_tconst, season_number HAVING missing_numbers + repeated_numbers > 0"""

@@ -68,6 +68,11 @@ def role_leaderboard(spark: SparkSession, data_dir: str, **parameters) -> DataFr
     return people.role_leaderboard(open_catalogue(spark, data_dir), **parameters)
 
 
+def leaderboard_namesakes(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    """The names on the leaderboard that stand for several people."""
+    return people.leaderboard_namesakes(open_catalogue(spark, data_dir), **parameters)
+
+
 def leaderboard_every_role(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """The leading people of every category."""
     return people.leaderboard_every_role(open_catalogue(spark, data_dir), **parameters)

@@ -26,17 +26,22 @@ _WORKS = """
         WHERE category IS NOT NULL AND numvotes > 5000 AND averagerating IS NOT NULL)"""
 
 
-def _tested(samples: str, labels: str = "") -> str:
-    """Define `tested` from rows of labels, `in_a` and `x`, by the power series of the beta tail."""
+def _sides(samples: str, labels: str = "") -> str:
+    """Both groups' count, mean and variance, from rows of labels, `in_a` and `x`."""
     sides = ", ".join(
         f"""count(x) FILTER ({member}) AS n_{side}, avg(x) FILTER ({member}) AS mean_{side},
             var_samp(x) FILTER ({member}) * (count(DISTINCT x) FILTER ({member}) > 1)::INT
                 AS var_{side}"""
         for side, member in (("a", "in_a"), ("b", "NOT in_a"))
     )
+    return f"SELECT {labels} {sides} FROM ({samples}) GROUP BY ALL"
+
+
+def _tested(sides: str) -> str:
+    """Define `tested`, with p-values from the power series of the incomplete beta function."""
     return f"""
     WITH {CATALOGUE},
-    sides AS (SELECT {labels} {sides} FROM ({samples}) GROUP BY ALL),
+    sides AS ({sides}),
     statistic AS (
         SELECT *, (mean_a - mean_b) / nullif(sqrt(var_a / n_a + var_b / n_b), 0) AS t_statistic,
                if(t_statistic IS NULL, NULL, least(n_a, n_b) - 1) AS df,
@@ -55,7 +60,7 @@ def _tested(samples: str, labels: str = "") -> str:
 
 
 def _single_test(samples: str) -> str:
-    return f"{_tested(samples)} SELECT {_TEST} FROM tested"
+    return f"{_tested(_sides(samples))} SELECT {_TEST} FROM tested"
 
 
 def _leaderboard(condition: str) -> str:
@@ -145,6 +150,15 @@ DUMPS_TO_LEADERBOARD = f"""
     WHERE startyear IS NOT NULL AND num_votes > 5000
     GROUP BY primaryname HAVING count(DISTINCT tconst) >= 5"""
 
+LEADERBOARD_NAMESAKES = f"""
+    WITH {CATALOGUE}
+    SELECT primaryname AS primary_name, count(DISTINCT nconst) AS people,
+           count(DISTINCT tconst) AS number_of_titles, max(own) AS most_by_one_person
+    FROM (SELECT primaryname, nconst, tconst, count(DISTINCT tconst) OVER (PARTITION BY nconst) own
+          FROM credits JOIN rated USING (tconst) JOIN name_basics_import USING (nconst)
+          WHERE numvotes > 5000)
+    GROUP BY primaryname HAVING people > 1 AND number_of_titles >= 5"""
+
 LEADERBOARD_EVERY_ROLE = f"""
     WITH {CATALOGUE}, {_WORKS},
     careers AS (SELECT category, nconst, count(*) AS number_of_titles, {_MEAN} AS mean_rating
@@ -235,8 +249,8 @@ GENRE_TRENDS = f"""
         SELECT DISTINCT * FROM (
             SELECT tconst, startyear, averagerating, unnest(genre_list[1:3]) AS genre FROM movies)
         WHERE averagerating IS NOT NULL AND genre != ''),
-    years AS (SELECT unnest(generate_series(min(startyear), max(startyear)))::INT AS y FROM titles),
-    grid AS (SELECT DISTINCT genre, y FROM (SELECT DISTINCT genre FROM tagged), years)
+    years AS (SELECT generate_series(min(startyear), max(startyear)) FROM titles),
+    grid AS (SELECT genre, unnest((FROM years))::INT AS y FROM (SELECT DISTINCT genre FROM tagged))
     SELECT grid.genre, y AS "year", count(*) FILTER (startyear = y) AS movies,
            count(tconst) AS movies_5y, {_MEAN} AS mean_rating_5y
     FROM grid LEFT JOIN tagged ON tagged.genre = grid.genre AND startyear BETWEEN y - 4 AND y
@@ -275,7 +289,7 @@ _GENRE_PAIR_SAMPLES = """
     FROM voted JOIN (SELECT DISTINCT genre AS other FROM voted) ON genre != other"""
 
 TTEST_ALL_GENRE_PAIRS = f"""
-    {_tested(_GENRE_PAIR_SAMPLES, "genre_a, genre_b,")}
+    {_tested(_sides(_GENRE_PAIR_SAMPLES, "genre_a, genre_b,"))}
     SELECT genre_a, genre_b, {_TEST} FROM tested"""
 
 _DECADE_SAMPLES = """
@@ -283,7 +297,7 @@ _DECADE_SAMPLES = """
     UNION ALL SELECT "decade" + 10, false, averagerating FROM movies"""
 
 TTEST_DECADE_TAILS = f"""
-    {_tested(_DECADE_SAMPLES, '"decade",')},
+    {_tested(_sides(_DECADE_SAMPLES, '"decade",'))},
     tails AS (
         SELECT * REPLACE (CASE WHEN tail = 'two-tailed' THEN both_tails
                                WHEN (tail = 'left') = (t_statistic < 0) THEN both_tails / 2
@@ -293,16 +307,23 @@ TTEST_DECADE_TAILS = f"""
            p_value < 0.05 AS significant
     FROM tails WHERE n_a > 0 AND n_b > 0"""
 
-_DIRECTOR_SAMPLES = """
-    WITH directed AS (
-        SELECT DISTINCT nconst, tconst, true AS own FROM credits JOIN movies USING (tconst)
-        WHERE category = 'director' AND averagerating IS NOT NULL)
-    SELECT nconst, own IS NOT NULL AS in_a, averagerating AS x
-    FROM (SELECT nconst FROM directed GROUP BY nconst HAVING count(*) >= 5) CROSS JOIN movies
-    LEFT JOIN directed USING (nconst, tconst)"""
+_DIRECTOR_SIDES = """
+    WITH tenths AS (
+        SELECT tconst, (averagerating * 10)::HUGEINT AS x FROM movies WHERE x IS NOT NULL),
+    sums AS (
+        SELECT nconst, count(*) AS n_a, sum(x) AS s_a, sum(x * x) AS q_a,
+               (SELECT count(*) FROM tenths) - count(*) AS n_b,
+               (SELECT sum(x) FROM tenths) - sum(x) AS s_b,
+               (SELECT sum(x * x) FROM tenths) - sum(x * x) AS q_b
+        FROM (SELECT DISTINCT nconst, tconst FROM credits WHERE category = 'director')
+        JOIN tenths USING (tconst) GROUP BY nconst HAVING count(*) >= 5)
+    SELECT nconst, n_a, n_b, s_a / n_a / 10 AS mean_a, s_b / nullif(n_b, 0) / 10 AS mean_b,
+           (n_a * q_a - s_a * s_a) / (100 * n_a * (n_a - 1)) AS var_a,
+           (n_b * q_b - s_b * s_b) / nullif(100 * n_b * (n_b - 1), 0) AS var_b
+    FROM sums"""
 
 TTEST_DIRECTOR_IMPACT = f"""
-    {_tested(_DIRECTOR_SAMPLES, "nconst,")}
+    {_tested(_DIRECTOR_SIDES)}
     SELECT nconst, {_TEST} FROM tested"""
 
 PUBLISH_REPORT_SET = " UNION ALL ".join(

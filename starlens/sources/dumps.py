@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.errors import MissingInputError
 from starlens.functions.dump_text import is_null_sql, plainly_good_sql, value_sql
 from starlens.schemas import staged
 from starlens.schemas.table import Table
@@ -46,32 +47,23 @@ class Delivery:
         """The delivery in a folder of plain or compressed files.
 
         A file's name starts with its dataset: `akas.tsv`, `akas-00017.tsv`, `title.akas.tsv.gz`,
-        `name.basics.tsv`. The lines are landed as Parquet once, which fixes their ids and lets
-        later passes skip other datasets. A large file is read in blocks by many tasks; line numbers
-        follow from the number of lines in the blocks before.
+        `name.basics.tsv`. Other files are ignored, but a folder without any dump is an error, since
+        importing it would empty the staged tables.
         """
         dataset_name = f"^(?:title_)?({'|'.join(staged.DATASETS)})(?![a-z])"
         text = spark.read.text(folder, lineSep="\n").selectExpr(
             "monotonically_increasing_id() AS line_id",
             f"regexp_extract(replace(_metadata.file_name, '.', '_'), '{dataset_name}') AS dataset",
             "_metadata.file_name",
+            "_metadata.file_path",
             "_metadata.file_block_start AS block",
             "value AS line",
         )
-        landed = materialize(text).rows
-        blocks = (
-            landed.groupBy("file_name", "block")
-            .agg(F.expr("count(*) AS lines"), F.expr("max(line_id) AS last_id"))
-            .selectExpr(
-                "file_name",
-                "block",
-                "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - last_id AS shift",
-            )
-        )
-        numbered = landed.join(materialize(blocks).rows, ["file_name", "block"]).selectExpr(
-            "*", "line_id + shift AS line_no"
-        )
-        return cls(staged.DUMP_LINES.conform(numbered))
+        # Landing the lines as Parquet fixes their ids, and lets later passes skip other datasets.
+        landed, size = materialize(text.where("dataset != ''"))
+        if not size:
+            raise MissingInputError(f"{folder} holds no dump files")
+        return cls(staged.DUMP_LINES.conform(_with_line_numbers(landed)))
 
     def of(self, *datasets: str) -> DataFrame:
         """All lines of the datasets, headers too."""
@@ -111,6 +103,21 @@ class Delivery:
         return REJECTED_LINES.conform(checked.where("reason IS NOT NULL"))
 
 
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Number the lines of files that many tasks have read in blocks, each with consecutive ids."""
+    blocks = (
+        lines.groupBy("file_path", "block")
+        .agg(F.expr("count(*) AS lines"), F.expr("max(line_id) AS last_id"))
+        .selectExpr(
+            "file_path",
+            "block",
+            "sum(lines) OVER (PARTITION BY file_path ORDER BY block) - last_id AS shift",
+        )
+    )
+    shifted = lines.join(materialize(blocks).rows, ["file_path", "block"])
+    return shifted.withColumn("line_no", F.expr("line_id + shift"))
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     # Exploding a one-item array keeps the optimizer from copying the split into each condition.
     return lines.selectExpr("*", r"explode(array(split(line, '\t'))) AS fields")

@@ -99,6 +99,13 @@ DELIVERY = rf"""
                {flag("f[5]")} AS isadult, {integer("f[6]")} AS startyear,
                {integer("f[7]")} AS endyear, {integer("f[8]")} AS runtimeminutes, f[9] AS genres
         FROM good_lines WHERE dataset = 'title_basics'),
+    good_crew AS (
+        SELECT f[1] AS tconst, f[2] AS directors, f[3] AS writers
+        FROM good_lines WHERE dataset = 'crew'),
+    good_episode AS (
+        SELECT f[1] AS tconst, f[2] AS parent_tconst, {integer("f[3]")} AS season_number,
+               {integer("f[4]")} AS episode_number
+        FROM good_lines WHERE dataset = 'episode'),
     good_ratings AS (
         SELECT f[1] AS tconst, {rating("f[2]")} AS average_rating, {integer("f[3]")} AS num_votes
         FROM good_lines WHERE dataset = 'ratings'),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -19,6 +20,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starlens.errors import MissingInputError
 from starlens.schemas.table import Table
 from starlens.sources.files import Folder, write_counted
 from starlens.sources.scratch import scratch_location
@@ -26,10 +28,6 @@ from starlens.sources.scratch import scratch_location
 log = logging.getLogger(__name__)
 
 
-class MissingTableError(LookupError):
-    """A job needs a table that has not been published."""
-
-
 @dataclass(frozen=True)
 class Load:
     """One finished write, with the label that its job gave it."""
@@ -54,15 +52,15 @@ class _Manifest:
         return cls(**{**content, "tables": tables})
 
 
-class TableView:
+class TableView(ABC):
     """Read access to the tables of a store, as published or as a transaction sees them."""
 
     spark: SparkSession
     location: str
 
+    @abstractmethod
     def loads(self, table: Table) -> list[Load]:
         """The writes that make up a table, oldest first; none if it doesn't exist."""
-        raise NotImplementedError
 
     def has(self, table: Table) -> bool:
         return bool(self.loads(table))
@@ -72,7 +70,7 @@ class TableView:
 
     def read(self, table: Table) -> DataFrame:
         if not self.has(table):
-            raise MissingTableError(f"{self.location} has no table {table.name}")
+            raise MissingInputError(f"{self.location} has no table {table.name}")
         return self.read_loads(table, self.loads(table))
 
     def read_or_empty(self, table: Table) -> DataFrame:
@@ -81,7 +79,7 @@ class TableView:
     def read_loads(self, table: Table, loads: Sequence[Load]) -> DataFrame:
         for load in loads:
             if not set(table.columns) <= set(load.columns):
-                raise MissingTableError(f"{table.name} was written with columns {load.columns}")
+                raise MissingInputError(f"{table.name} was written with columns {load.columns}")
         folders = [f"{self.location}/{load.folder}" for load in loads if load.rows]
         if not folders:
             return table.empty(self.spark)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starlens.concurrency import run_each
+from starlens.concurrency import run_each, run_together
 from starlens.operators.frames import literal_rows, union_all
 from starlens.operators.joins import lookup
 from starlens.plans import dimensions, facts
@@ -35,10 +35,13 @@ def ingest_dump_lines(
             table = staged.DATASETS[dataset]
             insert_absent(tx, table, delivery.good_rows(dataset).dropDuplicates(list(table.key)))
 
-        run_each(tx.spark, insert, staged.DATASETS)
-        tx.append(REJECTED_LINES, delivery.rejected())
         seen = delivery.data_lines().selectExpr("dataset", "1 AS data_lines")
-        tx.replace(LINES_SEEN, added_up(tx, LINES_SEEN, seen))
+        run_together(
+            tx.spark,
+            lambda: run_each(tx.spark, insert, staged.DATASETS),
+            lambda: tx.append(REJECTED_LINES, delivery.rejected()),
+            lambda: tx.replace(LINES_SEEN, added_up(tx, LINES_SEEN, seen)),
+        )
 
     return start_stream("dump_lines", lines, store, apply_batch, interval)
 

@@ -52,6 +52,13 @@ def test_from_dump_files_to_reports(spark, starlens, tmp_path):
     assert "|person_works|1|NULL|" in book
 
 
+def test_a_folder_without_dumps_does_not_empty_the_staged_tables(spark, starlens, tmp_path):
+    wrong = write_dumps(tmp_path / "wrong", {"notes.txt": []})
+    with pytest.raises(SystemExit, match="holds no dump files"):
+        starlens("import-dumps", wrong, tmp_path / "staged")
+    assert not TableStore(spark, str(tmp_path / "staged")).has(staged.AKAS)
+
+
 def test_three_rating_streams_share_one_store(spark, starlens, awkward_dir, tmp_path):
     now = datetime(2026, 3, 1)
     write_file(tmp_path / "in" / "0.parquet", staged.RATING_UPDATES, [(1, "tx1", 5.0, 9, now, now)])

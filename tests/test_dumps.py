@@ -7,6 +7,7 @@ from itertools import product
 
 import pytest
 
+from starlens.errors import ReconciliationError
 from starlens.plans import imports
 from starlens.plans.drills import stopping_after
 from starlens.schemas import source, staged
@@ -100,7 +101,7 @@ def test_importing_again_leaves_the_same_tables(spark, store):
 
 def test_an_import_that_loses_lines_publishes_nothing(spark, store, monkeypatch):
     monkeypatch.setattr(Delivery, "rejected", lambda self: REJECTED_LINES.empty(spark))
-    with pytest.raises(imports.ReconciliationError, match="ratings"):
+    with pytest.raises(ReconciliationError, match="ratings"):
         imports.import_dumps(delivery_of(spark, FILES), store)
     assert not reopened(store).has(staged.CREW)
 

@@ -5,10 +5,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starlens.errors import ConstraintError
 from starlens.functions.periods import century_of, decade_of
 from starlens.functions.ratings import mean_rating
 from starlens.operators.box_plot import box_plot
-from starlens.operators.constraints import ConstraintError, verify
+from starlens.operators.constraints import verify
 from starlens.operators.keys import with_dense_keys
 from starlens.operators.pairs import shared_groups
 from starlens.operators.ranking import top_per_group

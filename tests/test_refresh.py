@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from starlens.operators.constraints import ConstraintError
+from starlens.errors import ConstraintError
 from starlens.plans import facts, refresh, warehouse
 from starlens.plans.backfill import WAITING_CREDITS, backfill_credits
 from starlens.plans.changes import conflicts_table, with_last_action

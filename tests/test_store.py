@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlens.concurrency import run_each
+from starlens.errors import MissingInputError
 from starlens.schemas import source, staged
 from starlens.schemas.table import Table
 from starlens.sources.scratch import materialize
-from starlens.sources.store import MissingTableError
 from tests.comparison import rows_of
 from tests.tables import columns, reopened
 
@@ -70,7 +70,7 @@ def test_a_second_writer_is_refused_instead_of_losing_a_change(spark, store):
 
 
 def test_a_missing_table_is_an_error_unless_empty_will_do(store):
-    with pytest.raises(MissingTableError):
+    with pytest.raises(MissingInputError):
         store.read(LEFT)
     assert store.read_or_empty(LEFT).dtypes == [("id", "bigint"), ("name", "string")]
 
@@ -78,7 +78,7 @@ def test_a_missing_table_is_an_error_unless_empty_will_do(store):
 def test_a_table_is_not_read_under_other_column_names(spark, store):
     with store.transaction() as tx:
         tx.append(source.RATINGS, source.RATINGS.empty(spark))
-    with pytest.raises(MissingTableError):
+    with pytest.raises(MissingInputError):
         store.read(staged.RATINGS)
 
 

@@ -2,13 +2,12 @@ import logging
 
 import pytest
 
-from starlens.operators.constraints import ConstraintError
+from starlens.errors import ConstraintError, MissingInputError
 from starlens.plans import facts, sql, warehouse
 from starlens.plans.changes import conflicts_table
 from starlens.plans.drills import stopping_after
 from starlens.plans.source_tables import prepare_source_tables
 from starlens.schemas import source, star
-from starlens.sources.store import MissingTableError
 from starlens.sources.tables import SourceTables
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import reopened, sources_of, title
@@ -75,7 +74,7 @@ def test_a_resumed_build_keeps_finished_tables_untouched(spark, sources, store,
 
 
 def test_a_fact_step_needs_its_dimensions(sources, store):
-    with pytest.raises(MissingTableError):
+    with pytest.raises(MissingInputError):
         warehouse.resume(sources, store, [star.FACT_RATINGS])
 
 
