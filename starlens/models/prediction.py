@@ -83,7 +83,7 @@ def predict_popularity(
     profiles = materialize(old.groupBy(*PROFILE, label).agg(F.expr("count(*) AS weight"))).rows
     [(lowest, highest)] = profiles.selectExpr("min(label)", "max(label)").collect()
     if lowest != highest:
-        learner = LogisticRegression(weightCol="weight", regParam=RIDGE_PENALTY)
+        learner = LogisticRegression(weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-4)
         chance = 1 / (1 + F.exp(-ProfileModel.fit(learner, profiles).score()))
     else:
         chance = F.lit(0.5 if lowest is None else lowest)

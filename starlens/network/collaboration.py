@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.concurrency import run_each
 from starlens.network.components import connected_components
 from starlens.network.distances import hop_distances
 from starlens.network.influence import DAMPING, ITERATIONS, person_scores
@@ -21,8 +22,9 @@ class CreditGraph:
 
     def __init__(self, catalogue: Catalogue):
         number = F.monotonically_increasing_id()
-        titles = checkpoint(catalogue.titles.select("title_key", (-1 - number).alias("title")))
-        self._people = checkpoint(catalogue.people.withColumn("person", number))
+        titles = catalogue.titles.select("title_key", (-1 - number).alias("title"))
+        people = catalogue.people.withColumn("person", number)
+        titles, self._people = run_each(people.sparkSession, checkpoint, [titles, people])
         credits = catalogue.credits_in(titles).select("person_key", "title")
         numbers = self._people.select("person_key", "person")
         edges = lookup(credits, numbers, "person_key", probe=catalogue.credits)

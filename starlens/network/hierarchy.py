@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starlens.operators.frames import union_all
-from starlens.operators.joins import lookup, measured, narrowed
+from starlens.operators.joins import lookup, measured
 from starlens.schemas import source
 from starlens.sources.scratch import materialize
 from starlens.sources.tables import SourceTables
@@ -43,19 +43,23 @@ def find_roots(links: DataFrame) -> tuple[DataFrame, DataFrame]:
             "node", "ancestor", "1L AS depth", "has_parent IS NULL AS finished"
         )
     )
-    rooted, unfinished = pointers.where("finished"), measured(pointers.where("NOT finished"))
+    direct, unfinished = pointers.where("finished"), measured(pointers.where("NOT finished"))
+    # Nearly all nodes are direct children of a root. The passes need only those that are parents.
+    parents = unfinished.selectExpr("ancestor AS node").distinct()
+    inner = measured(direct.join(parents, "node", "left_semi"))
+    deeper = []
     while True:
         size_before = size
-        pointers, size = materialize(_point_twice_as_far(unfinished, rooted))
+        above = union_all([inner, *deeper, unfinished])
+        pointers, size = materialize(_point_twice_as_far(unfinished, above))
         if size in (0, size_before):
-            return rooted.drop("finished"), unfinished.select("node")
-        rooted = rooted.union(pointers.where("finished"))
+            return union_all([direct, *deeper]).drop("finished"), unfinished.select("node")
+        deeper.append(pointers.where("finished"))
         unfinished = pointers.where("NOT finished")
 
 
-def _point_twice_as_far(unfinished: DataFrame, rooted: DataFrame) -> DataFrame:
-    above = rooted.union(unfinished).toDF("ancestor", "next", "further", "finished")
-    above = measured(narrowed(above, unfinished, ["ancestor"]))
+def _point_twice_as_far(unfinished: DataFrame, pointers: DataFrame) -> DataFrame:
+    above = pointers.toDF("ancestor", "next", "further", "finished")
     return lookup(unfinished.drop("finished"), above, "ancestor").selectExpr(
         "node", "next AS ancestor", "depth + further AS depth", "finished"
     )

@@ -4,63 +4,80 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from starlens.concurrency import run_each
-from starlens.operators.joins import lookup
+from starlens.concurrency import run_each, run_together
+from starlens.operators.joins import absent_rows, lookup, measured
 from starlens.operators.keys import latest_per_key
 from starlens.plans import dimensions, facts
 from starlens.plans.changes import insert_absent
+from starlens.plans.warehouse import as_of_credits_build
 from starlens.schemas import source, star
 from starlens.schemas.table import Table
 from starlens.sources.dumps import Delivery
 from starlens.sources.scratch import materialize
-from starlens.sources.store import TableStore, TableView
+from starlens.sources.store import TableStore
 from starlens.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
 
-WAITING_CREDITS = Table("waiting_credits", {**source.TITLE_PRINCIPALS.types, "waits_for": "string"})
+WAITING_CREDITS = Table(
+    f"{star.FACT_CREDITS.name}_waiting", {**source.TITLE_PRINCIPALS.types, "waits_for": "string"}
+)
 
-_WAITS_FOR = """CASE WHEN has_title IS NULL AND has_person IS NULL THEN 'both'
-                     WHEN has_title IS NULL THEN 'title'
-                     WHEN has_person IS NULL THEN 'person' END"""
+_WAITS_FOR = """CASE WHEN unknown_tconst AND unknown_nconst THEN 'both'
+                     WHEN unknown_tconst THEN 'title'
+                     WHEN unknown_nconst THEN 'person' END"""
 
 
 def backfill_credits(sources: SourceTables, delivery: Delivery, store: TableStore) -> DataFrame:
     """Add a delivery's new titles and people, then load the credits that waited for them.
 
-    `sources` are the tables that the warehouse was built from. The first run looks through their
-    credits, so it must come before any other job adds titles or people; later runs read only
-    `waiting_credits`. An id that was delivered in differing versions still gets a key, with one of
-    them. Returns each credit that was waiting, what it `waited_for`, and if it is `recovered`.
+    `sources` are the tables that the warehouse was built from. Only the first run looks through
+    their credits; later ones read the table of those that still wait. An id that was delivered in
+    differing versions still gets a key, with one of them. Returns each credit that was waiting,
+    what it `waited_for`, and whether it is `recovered`.
     """
-    if store.has(WAITING_CREDITS):
-        waiting = store.read(WAITING_CREDITS)
-    else:
-        credits = sources[source.TITLE_PRINCIPALS].where("nconst IS NOT NULL")
-        waiting = materialize(_check(credits, store).where("waits_for IS NOT NULL").distinct()).rows
-    waiting = waiting.withColumnRenamed("waits_for", "waited_for")
-
+    waiting = _waiting_credits(sources, store).withColumnRenamed("waits_for", "waited_for")
     late = SourceTables(lambda table: latest_per_key(delivery.source_rows(table), table.key))
     late = late.replacing({source.TITLE_PRINCIPALS: waiting})
     with store.transaction() as tx:
-
-        def extend(table: Table) -> None:
-            insert_absent(tx, table, dimensions.rows_of(table, late))
-
-        run_each(store.spark, extend, star.FACT_CREDITS.references.values())
-        recovered = insert_absent(tx, star.FACT_CREDITS, facts.credit_facts(waiting, tx))
-        rechecked = _check(waiting, tx)
-        remaining = tx.replace(WAITING_CREDITS, rechecked.where("waits_for IS NOT NULL"))
+        run_each(
+            store.spark,
+            lambda dimension: insert_absent(tx, dimension, dimensions.rows_of(dimension, late)),
+            star.FACT_CREDITS.references.values(),
+        )
+        rechecked = _with_waits_for(waiting, tx.read(star.DIM_TITLE), tx.read(star.DIM_PERSON))
+        rechecked = materialize(rechecked).rows
+        recovered, remaining = run_together(
+            store.spark,
+            lambda: insert_absent(tx, star.FACT_CREDITS, facts.credit_facts(waiting, tx)),
+            lambda: tx.replace(WAITING_CREDITS, rechecked.where("waits_for IS NOT NULL")),
+        )
     log.info("Recovered %d credits; %d still wait", recovered.rows, remaining.rows)
     return rechecked.selectExpr(
         "tconst", "ordering", "nconst", "waited_for", "waits_for IS NULL AS recovered"
     )
 
 
-def _check(credits: DataFrame, tables: TableView) -> DataFrame:
-    """Add what each credit `waits_for`, or null if its title and its person are known."""
-    titles = tables.read(star.DIM_TITLE).selectExpr("tconstid AS tconst", "true AS has_title")
-    people = tables.read(star.DIM_PERSON).selectExpr("nconstid AS nconst", "true AS has_person")
-    found = lookup(credits, titles, "tconst", "left")
-    found = lookup(found, people, "nconst", "left", probe=credits)
-    return found.selectExpr(*credits.columns, f"{_WAITS_FOR} AS waits_for")
+def _waiting_credits(sources: SourceTables, store: TableStore) -> DataFrame:
+    if store.has(WAITING_CREDITS):
+        return store.read(WAITING_CREDITS)
+    checked = _with_waits_for(
+        sources[source.TITLE_PRINCIPALS].where("nconst IS NOT NULL"),
+        as_of_credits_build(store, star.DIM_TITLE),
+        as_of_credits_build(store, star.DIM_PERSON),
+    )
+    return materialize(checked.where("waits_for IS NOT NULL").distinct()).rows
+
+
+def _with_waits_for(credits: DataFrame, titles: DataFrame, people: DataFrame) -> DataFrame:
+    """Add what each credit `waits_for`, or null if its title and its person are known.
+
+    The credits are joined to the unknown ids, which are far fewer than the known ones.
+    """
+    flagged = credits
+    for name, dimension in (("tconst", titles), ("nconst", people)):
+        known = dimension.selectExpr(f"{name}id AS {name}")
+        unknown = measured(absent_rows(credits.select(name).distinct(), known, [name]))
+        flags = unknown.selectExpr(name, f"true AS unknown_{name}")
+        flagged = lookup(flagged, flags, name, "left", probe=credits)
+    return flagged.selectExpr(*credits.columns, f"{_WAITS_FOR} AS waits_for")

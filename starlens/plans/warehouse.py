@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.concurrency import run_each
+from starlens.errors import ConstraintError, MissingInputError
 from starlens.operators.constraints import length_report, verify
 from starlens.operators.frames import union_all
 from starlens.operators.joins import lookup
@@ -33,12 +35,12 @@ _CONTROL_TOTALS = {
 def rebuild(
     sources: SourceTables, store: TableStore, tables: Sequence[Table] = star.TABLES
 ) -> None:
-    """Put a new star, or some of its tables, in the place of all that the store holds.
+    """Put a new star, or some of its tables, in the place of the whole old one.
 
     Readers see the old warehouse until every table is written and verified, and keep seeing it if
     the build fails.
     """
-    with store.transaction(from_empty=True) as tx:
+    with new_star(store) as tx:
         write_tables(sources, tx, tables)
         run_each(store.spark, lambda table: verify(table, tx.read), tables)
         tx.progress.update({_step(table): store.run for table in tables})
@@ -52,6 +54,8 @@ def resume(sources: SourceTables, store: TableStore, tables: Sequence[Table] = s
     """
 
     def run_step(table: Table) -> None:
+        if any(store.has(fact) for fact in star.FACTS if table in fact.references.values()):
+            raise ConstraintError(f"Building {table.name} would change keys that a fact uses")
         with store.transaction() as tx:
             _write(table, sources, tx)
             verify(table, tx.read)
@@ -84,10 +88,17 @@ def load_credits_in_batches(sources: SourceTables, store: TableStore, batches: i
         batch = credits.where(f"pmod(xxhash64(tconst, ordering), {batches}) = {index}")
         with store.transaction() as tx:
             tx.append(fact, facts.credit_facts(batch, tx), label)
-            if len(tx.loads(fact)) == batches:
+            if index == 0:
+                _note_dimension_sizes(tx)
+            if index == batches - 1:
                 tx.progress[_step(fact)] = store.run
 
 
+def new_star(store: TableStore) -> AbstractContextManager[Transaction]:
+    """A transaction without the old star, and without the side tables that are named after it."""
+    return store.transaction(discarding=tuple(table.name for table in star.TABLES))
+
+
 def write_tables(sources: SourceTables, tx: Transaction, tables: Sequence[Table]) -> None:
     """Write dimensions, and then facts with the written keys. Verifying is left to the caller."""
     for stage in _stages(tables):
@@ -99,6 +110,14 @@ def built_in_run(store: TableStore, table: Table) -> int | None:
     return store.progress(_step(table))
 
 
+def as_of_credits_build(store: TableStore, dimension: Table) -> DataFrame:
+    """The rows of a dimension whose keys existed when the credits fact was built."""
+    size = store.progress(_size_at_build(dimension))
+    if size is None:
+        raise MissingInputError(f"{store.location} has no built {star.FACT_CREDITS.name}")
+    return store.read(dimension).where(F.col(dimension.surrogate) <= size)
+
+
 def warn_of_long_values(tables: TableView) -> None:
     """Log the columns that hold text over its declared length. Such text is stored whole."""
     limited = (table for table in star.DIMENSIONS if table.max_lengths)
@@ -158,13 +177,23 @@ def _write(table: Table, sources: SourceTables, tx: Transaction) -> None:
         rows = facts.rating_facts(sources[source.RATINGS], tx)
     elif table is star.FACT_CREDITS:
         rows = facts.credit_facts(sources[source.TITLE_PRINCIPALS], tx)
+        _note_dimension_sizes(tx)
     else:
         rows = dimensions.rows_of(table, sources)
     tx.replace(table, with_dense_keys(rows, table.surrogate) if table.surrogate else rows)
 
 
+def _note_dimension_sizes(tx: Transaction) -> None:
+    for dimension in star.FACT_CREDITS.references.values():
+        tx.progress[_size_at_build(dimension)] = tx.row_count(dimension)
+
+
 def _step(table: Table) -> str:
-    return f"build {table.name}"
+    return f"{table.name} built in run"
+
+
+def _size_at_build(dimension: Table) -> str:
+    return f"{dimension.name} rows at credits build"
 
 
 def _with_dangling_flag(tables: TableView, table: Table) -> DataFrame:

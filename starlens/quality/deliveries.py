@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.operators.frames import union_all
-from starlens.operators.joins import narrowed
+from starlens.operators.joins import lookup
 from starlens.schemas import source
 from starlens.schemas.table import Table
 from starlens.sources.dumps import Delivery
@@ -32,20 +32,25 @@ def preview(delivery: Delivery, sources: SourceTables) -> DataFrame:
 
     A key conflicts if the delivery itself has differing rows for it.
     """
-    offered = materialize(_versions(SourceTables(delivery.source_rows))).rows
-    stored = narrowed(_versions(sources), offered, _KEY).withColumnRenamed("version", "stored")
-    outcome = """CASE WHEN min(version) != max(version) THEN 'conflicting'
-                      WHEN count(stored) = 0 THEN 'new'
-                      WHEN min(stored) != min(version) THEN 'changed'
-                      WHEN min(stored) = min(version) THEN 'unchanged' END"""
-    outcomes = ("new", "changed", "unchanged", "conflicting")
-    return (
-        union_all([offered, stored])
+    offered = materialize(
+        _versions(SourceTables(delivery.source_rows))
         .groupBy(_KEY)
-        .agg(F.expr(f"{outcome} AS outcome"))
-        .where("outcome IS NOT NULL")
+        .agg(F.expr("IF(min(version) = max(version), min(version), NULL) AS agreed"))
+    ).rows
+    known = (
+        lookup(_versions(sources), offered.where("agreed IS NOT NULL"), _KEY, null_safe=True)
+        .selectExpr(*_KEY, "version = agreed AS same")
+        .distinct()
+    )
+    return (
+        union_all([offered.selectExpr("dataset", "agreed IS NULL AS disputed"), known])
         .groupBy("dataset")
-        .agg(*(F.expr(f"count_if(outcome = '{name}') AS {name}_keys") for name in outcomes))
+        .agg(
+            F.expr("count_if(NOT disputed) - count(same) AS new_keys"),
+            F.expr("count_if(NOT same) AS changed_keys"),
+            F.expr("count_if(same) AS unchanged_keys"),
+            F.expr("count_if(disputed) AS conflicting_keys"),
+        )
     )
 
 

@@ -59,16 +59,24 @@ def fact_row_outcomes(sources: SourceTables) -> DataFrame:
         "count(start_year) AS loaded",
     )
 
-    rows = sources[source.TITLE_PRINCIPALS].select("tconst", "ordering", "nconst")
-    credits = lookup(rows, titles.drop("start_year"), "tconst", "left")
-    credits = credits.groupBy(*credits.columns).count().drop("tconst", "ordering")
-    credit_outcomes = lookup(credits, people, "nconst", "left", probe=rows).selectExpr(
+    credits = sources[source.TITLE_PRINCIPALS].select("tconst", "ordering", "nconst")
+    per_person = (
+        lookup(credits, titles.drop("start_year"), "tconst", "left")
+        .groupBy(*credits.columns, "has_title")
+        .agg(F.expr("count(*) - 1 AS repeats"))
+        .groupBy("nconst", "has_title")
+        .agg(F.expr("count(*) AS n"), F.expr("sum(repeats) AS repeats"))
+    )
+    conditions = {
+        "unknown_title": "has_title IS NULL",
+        "null_person": "has_title AND nconst IS NULL",
+        "unknown_person": "has_title AND nconst IS NOT NULL AND has_person IS NULL",
+        "loaded": "has_title AND has_person",
+    }
+    credit_outcomes = per_person.join(people, "nconst", "left").selectExpr(
         f"'{star.FACT_CREDITS.name}' AS fact",
-        "coalesce(sum(count - 1), 0) AS repeat",
-        "count_if(has_title IS NULL) AS unknown_title",
-        "count_if(has_title AND nconst IS NULL) AS null_person",
-        "count_if(has_title AND nconst IS NOT NULL AND has_person IS NULL) AS unknown_person",
-        "count_if(has_title AND has_person) AS loaded",
+        "coalesce(sum(repeats), 0) AS repeat",
+        *(f"coalesce(sum(IF({sql}, n, 0)), 0) AS {name}" for name, sql in conditions.items()),
     )
     return union_all(
         outcomes.unpivot("fact", None, "outcome", "source_rows")

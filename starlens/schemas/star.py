@@ -84,6 +84,7 @@ FACT_RATINGS = Table(
     key=("title_key",),
     required=("title_key", "date_key"),
     references={"title_key": DIM_TITLE, "date_key": DIM_DATE},
+    sorted_by=("num_votes",),
 )
 
 FACT_CREDITS = Table(

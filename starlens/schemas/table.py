@@ -19,6 +19,7 @@ class Table:
         required: Columns that may not be null.
         references: For each foreign key, the table that has a key column of the same name.
         max_lengths: Longest text that a column takes in a database, in code points.
+        sorted_by: Order within each file, which lets a filter on these columns skip most pages.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Table:
     required: tuple[str, ...] = ()
     references: Mapping[str, Table] = field(default_factory=dict)
     max_lengths: Mapping[str, int] = field(default_factory=dict)
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:

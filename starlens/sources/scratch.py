@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starlens.errors import MissingInputError
 from starlens.sources.files import Folder, write_counted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,6 +46,6 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not folder and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+            raise MissingInputError(f"Set {CHECKPOINT_SETTING} to a folder that executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="starlens-"))
     return context.getCheckpointDir()

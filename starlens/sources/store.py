@@ -1,6 +1,6 @@
 """Parquet tables that change whole or not at all.
 
-Every write goes to a new folder, `<store>/<table>/<id>`, and stays invisible until a manifest,
+Every write goes to a new folder, `<store>/<table>/load-<id>`, and stays invisible until a manifest,
 `<store>/_manifests/<version>.json`, lists it. A job can thus write, verify what it wrote, and then
 publish several tables at once; if it stops earlier, nobody sees a trace. Nothing is ever deleted,
 so a running report can finish on the version it began with. A store takes one writing job at a
@@ -51,6 +51,13 @@ class _Manifest:
         tables = {name: [Load(**x) for x in loads] for name, loads in content["tables"].items()}
         return cls(**{**content, "tables": tables})
 
+    def without(self, prefixes: tuple[str, ...]) -> _Manifest:
+        tables, progress = (
+            {name: entry for name, entry in entries.items() if not name.startswith(prefixes)}
+            for entries in (self.tables, self.progress)
+        )
+        return _Manifest(self.version, self.run, tables, progress)
+
 
 class TableView(ABC):
     """Read access to the tables of a store, as published or as a transaction sees them."""
@@ -110,18 +117,18 @@ class TableStore(TableView):
         return self._current.progress.get(job)
 
     @contextmanager
-    def transaction(self, *, from_empty: bool = False) -> Iterator[Transaction]:
+    def transaction(self, discarding: tuple[str, ...] = ()) -> Iterator[Transaction]:
         """Publish the block's writes together, unless it raises.
 
-        With `from_empty`, they take the place of everything that the store held.
+        Tables and progress whose names start with one of `discarding` end with it.
         """
-        transaction = Transaction(self, from_empty)
+        transaction = Transaction(self, discarding)
         yield transaction
         self.publish(transaction)
 
     def publish(self, transaction: Transaction) -> None:
         with self._publishing:
-            kept = _Manifest() if transaction.from_empty else self._current
+            kept = self._current.without(transaction.discarding)
             changed = {table.name: transaction.loads(table) for table in transaction.tables}
             manifest = _Manifest(
                 version=self._current.version + 1,
@@ -143,10 +150,10 @@ class TableStore(TableView):
 class Transaction(TableView):
     """Writes that wait to be published. Reads include them. Threads may write different tables."""
 
-    def __init__(self, store: TableStore, from_empty: bool):
+    def __init__(self, store: TableStore, discarding: tuple[str, ...]):
         self.spark = store.spark
         self.location = store.location
-        self.from_empty = from_empty
+        self.discarding = discarding
         self.progress: dict[str, int] = {}
         self._store = store
         self._tables: dict[str, Table] = {}
@@ -159,14 +166,17 @@ class Transaction(TableView):
         return list(self._tables.values())
 
     def loads(self, table: Table) -> list[Load]:
-        published = [] if self.from_empty else self._store.loads(table)
+        published = [] if table.name.startswith(self.discarding) else self._store.loads(table)
         loads = published + self._added.get(table.name, [])
         return [load for load in loads if load.folder not in self._dropped]
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> Load:
         """Add rows to a table, matching columns by name."""
         folder = f"{table.name}/load-{uuid4().hex}"
-        count = write_counted(table.conform(rows), f"{self.location}/{folder}")
+        rows = table.conform(rows)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*table.sorted_by)
+        count = write_counted(rows, f"{self.location}/{folder}")
         log.info("Wrote %d rows to %s", count, table.name)
         load = Load(folder, table.columns, count, label)
         self._tables[table.name] = table

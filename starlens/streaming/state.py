@@ -11,7 +11,7 @@ from starlens.sources.store import TableView, Transaction
 
 
 def append_versions(tx: Transaction, table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Append new versions of some keys to a table with a column `batch_id`, and read them back.
+    """Append one new version per key to a table with a column `batch_id`, and read them back.
 
     Old versions are weeded out only once the appended rows outnumber the largest load, so each
     row is rewritten a constant number of times on average.
@@ -27,6 +27,8 @@ def current_versions(tables: TableView, table: Table, wanted: DataFrame | None =
     versions = tables.read_or_empty(table)
     if wanted is not None:
         versions = narrowed(versions, wanted, table.key)
+    if len(tables.loads(table)) <= 1:
+        return versions
     return latest_per_key(versions, table.key, ["batch_id"])
 
 

@@ -47,6 +47,12 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark, skewed, table, nothing_is_sma
     assert max(sizes)[0] < ROWS / 10
 
 
+def test_a_retried_task_sends_its_rows_to_the_same_slots(skewed):
+    hot = HotKeys.of(skewed, ["key"])
+    in_another_order = skewed.sortWithinPartitions(F.desc("value"))
+    assert_same_rows(rows_of(hot.spread(in_another_order)), rows_of(hot.spread(skewed)))
+
+
 def test_a_table_is_broadcast_only_within_the_threshold(spark, skewed, table):
     def plan(threshold):
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):

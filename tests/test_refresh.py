@@ -119,3 +119,11 @@ def test_credits_are_recovered_once_as_their_ids_arrive(spark, store):
     assert store.row_count(WAITING_CREDITS) == 0
     keys = rows_of(store.read(star.FACT_CREDITS), "title_key", "person_key")
     assert sorted(keys) == [(1, 1), (1, 2), (2, 2)]
+
+
+def test_a_credit_is_recovered_even_if_another_job_added_its_person(spark, store):
+    sources = sources_of(spark, title_basics=[title("tx1")], title_principals=[("tx1", 1, "nx1")])
+    warehouse.rebuild(sources, store)
+    refresh.upsert_people(delivery_of(spark, {"name_basics": [person_line("nx1")]}), store)
+    backfill_credits(sources, delivery_of(spark, {}), store)
+    assert rows_of(store.read(star.FACT_CREDITS)) == [(1, 1, 1, 1)]

@@ -7,7 +7,7 @@ from starlens.concurrency import run_each
 from starlens.errors import MissingInputError
 from starlens.schemas import source, staged
 from starlens.schemas.table import Table
-from starlens.sources.scratch import materialize
+from starlens.sources.scratch import materialize, scratch_location
 from tests.comparison import rows_of
 from tests.tables import columns, reopened
 
@@ -51,6 +51,17 @@ def test_a_table_can_be_replaced_by_rows_from_itself(spark, store):
     assert [Path(folder).name for folder in store.unused_folders()] == [Path(first.folder).name]
 
 
+def test_discarding_takes_out_only_what_is_named(spark, store):
+    with store.transaction() as tx:
+        tx.append(LEFT, LEFT.empty(spark))
+        tx.append(RIGHT, spark.range(1))
+        tx.progress.update({"left job": 1, "right job": 2})
+    with store.transaction(discarding=("left",)) as tx:
+        assert not tx.has(LEFT) and store.has(LEFT)
+    assert not store.has(LEFT) and store.has(RIGHT)
+    assert (store.progress("left job"), store.progress("right job")) == (None, 2)
+
+
 def test_concurrent_transactions_of_one_run_all_count(spark, store):
     def append(size):
         with store.transaction() as tx:
@@ -87,3 +98,11 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert size == 5
     folder = Path(spark.sparkContext.getCheckpointDir()).name
     assert all(folder in file for file in rows.inputFiles())
+
+
+def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
+    with pytest.raises(MissingInputError, match="spark.checkpoint.dir"):
+        scratch_location(spark, "rows")

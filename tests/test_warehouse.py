@@ -78,6 +78,13 @@ def test_a_fact_step_needs_its_dimensions(sources, store):
         warehouse.resume(sources, store, [star.FACT_RATINGS])
 
 
+def test_a_step_does_not_change_keys_under_a_fact(spark, sources, store):
+    with store.transaction() as tx:
+        tx.append(star.FACT_CREDITS, star.FACT_CREDITS.empty(spark))
+    with pytest.raises(ConstraintError, match="dim_role"):
+        warehouse.resume(sources, store, [star.DIM_ROLE])
+
+
 def test_a_batch_load_goes_on_where_it_stopped(spark, sources, store, awkward_dir):
     with stopping_after(4, spark, store.location) as first_run:
         warehouse.load_credits_in_batches(sources, first_run, batches=3)
