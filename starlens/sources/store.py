@@ -102,7 +102,7 @@ class TableStore(TableView):
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
-        self.location = (location or scratch_location(spark, "store")).rstrip("/")
+        self.location = str(location or scratch_location(spark, "store")).rstrip("/")
         self._manifests = Folder(spark, f"{self.location}/_manifests")
         last = self._manifests.last_name("*.json")
         self._current = _Manifest.parse(self._manifests.read_text(last)) if last else _Manifest()
