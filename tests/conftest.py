@@ -8,7 +8,7 @@ from starlens.session import DEFAULTS
 from starlens.sources.store import TableStore
 from starlens.sources.tables import SourceTables
 from tests import awkward
-from tests.tables import settings, write_tables
+from tests.tables import NOTHING_IS_SMALL, settings, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -66,6 +66,5 @@ def store(spark, tmp_path) -> TableStore:
 
 @pytest.fixture
 def nothing_is_small(spark) -> Iterator[None]:
-    """Make every operator take the path that it takes on large tables."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NOTHING_IS_SMALL):
         yield

@@ -17,6 +17,9 @@ from starlens.sources.tables import SourceTables, as_source
 
 INPUT_TABLES = (*staged.DATASETS.values(), staged.DUMP_LINES, staged.RATING_UPDATES)
 
+# Under this setting, every operator takes the path that it takes on large tables.
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

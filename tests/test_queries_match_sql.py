@@ -1,11 +1,13 @@
 """Every query that plain SQL can state gives the rows of that statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from starlens.registry import QUERIES
 from tests.comparison import assert_matches_sql
+from tests.tables import NOTHING_IS_SMALL, settings
 
 # Estimates and models, which have tests of their own.
 WITHOUT_SQL = [
@@ -15,26 +17,34 @@ WITHOUT_SQL = [
 ]
 WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 
+# The fixture that holds the tables, and the session's settings.
+SITUATIONS = {
+    "awkward_rows": ("awkward_dir", {}),
+    "empty_tables": ("empty_dir", {}),
+    "plans_for_large_tables": ("small_dir", NOTHING_IS_SMALL),
+}
 
-def check(spark, name, data_dir):
+
+def compare(spark, name, data_dir):
     query = QUERIES[name]
     statements = import_module(query.__module__.removesuffix("queries") + "sql")
     assert_matches_sql(query(spark, data_dir), getattr(statements, name.upper()), data_dir)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_with_the_plans_for_large_tables(spark, small_dir, nothing_is_small, name):
-    check(spark, name, small_dir)
+@pytest.fixture(scope="module", params=SITUATIONS)
+def comparisons(spark, request) -> dict[str, Future]:
+    """Small queries mostly wait for the scheduler, so the selected ones run side by side."""
+    folder, values = SITUATIONS[request.param]
+    data_dir = request.getfixturevalue(folder)
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with settings(spark, values), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, spark, name, data_dir) for name in names}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_a_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
