@@ -126,7 +126,7 @@ def publish_book(
 def query(
     spark: SparkSession, query_name: str, data_dir: str, *, save_to: str | None = None, **parameters
 ) -> DataFrame:
-    """Run one report, check, graph analysis or model by name."""
+    """Run one query by name, such as a report, a check or a model."""
     result = QUERIES[query_name](spark, data_dir, **parameters)
     if save_to is None:
         return result
@@ -134,6 +134,12 @@ def query(
     return output.read(publishing.publish(query_name, result, output))
 
 
+def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement on the tables of the star."""
+    warehouse.create_views(TableStore(spark, warehouse_dir))
+    return spark.sql(statement)
+
+
 def export_titles(spark: SparkSession, staged_dir: str, output_dir: str) -> None:
     """Write the titles to a new folder of files for a database's bulk loader."""
     exchange.export_titles(read_table(spark, staged_dir, staged.TITLE_BASICS), output_dir)
@@ -202,6 +208,7 @@ COMMANDS = (
     dumps_to_leaderboard,
     publish_book,
     query,
+    sql,
     export_titles,
     transfer_people,
     stream_dump_lines,

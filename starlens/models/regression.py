@@ -6,6 +6,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 from pyspark.sql import DataFrame
 
+from starlens.operators.joins import measured
 from starlens.schemas import source
 from starlens.sources.tables import SourceTables
 
@@ -25,7 +26,7 @@ def movie_rating_regression(sources: SourceTables) -> DataFrame:
 
     Coefficients and error are null if the movies don't determine a single fit.
     """
-    movies = (
+    movies = measured(
         sources[source.TITLE_BASICS]
         .where("title_type = 'movie' AND runtime_minutes > 0")
         .join(sources[source.RATINGS].where("num_votes > 0"), "tconst")

@@ -118,6 +118,12 @@ def as_of_credits_build(store: TableStore, dimension: Table) -> DataFrame:
     return store.read(dimension).where(F.col(dimension.surrogate) <= size)
 
 
+def create_views(tables: TableView) -> None:
+    """Make the star's tables available to SQL, as temporary views of their names."""
+    for table in star.TABLES:
+        tables.read(table).createOrReplaceTempView(table.name)
+
+
 def warn_of_long_values(tables: TableView) -> None:
     """Log the columns that hold text over its declared length. Such text is stored whole."""
     limited = (table for table in star.DIMENSIONS if table.max_lengths)

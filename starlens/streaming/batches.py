@@ -20,7 +20,9 @@ def arriving_rows(
     spark: SparkSession, location: str, table: Table, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or one file, with a declared schema."""
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark passes over files that are a week older than the newest one it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(table.ddl).options(**options)
     if Folder(spark, location).is_file():
         # The file source takes a folder or a pattern, so a lone file is spelled as a pattern.
         folder, _, name = location.rpartition("/")

@@ -4,6 +4,7 @@ A title's updates are ordered by `dumped_at`, then `update_id`, however late or
 No row is ever too late, so there are no watermarks.
 """
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -41,6 +42,8 @@ CURRENT_RATINGS = Table(
     key=("tconst",),
 )
 
+COUNTED_UPDATES = replace(staged.RATING_UPDATES, name="counted_rating_updates")
+
 DAILY_UPDATES = Table(
     "daily_rating_updates",
     {
@@ -117,17 +120,17 @@ def count_daily_updates(
 ) -> StreamingQuery:
     """Keep totals of the updates of known titles per UTC day and title type.
 
-    Updates are stored once each, as `rating_updates`, and only the new ones are counted. A late
-    one corrects the day that it belongs to. A streaming `dropDuplicates` isn't used because it
-    would send all copies of an update to one task.
+    Updates are stored once each, and only the new ones are counted. A late one corrects the day
+    that it belongs to. A streaming `dropDuplicates` isn't used because it would send all copies of
+    an update to one task.
     """
     types = sources[source.TITLE_BASICS].select("tconst", "title_type")
     delay = "unix_micros(received_at) - unix_micros(dumped_at)"
     late = F.expr(f"count_if({delay} > {LATE_AFTER // timedelta(microseconds=1)}) AS late_updates")
 
     def apply_batch(batch: DataFrame, _: int, tx: Transaction) -> None:
-        stored = insert_absent(tx, staged.RATING_UPDATES, batch.distinct())
-        new = tx.read_loads(staged.RATING_UPDATES, [stored])
+        stored = insert_absent(tx, COUNTED_UPDATES, batch.distinct())
+        new = tx.read_loads(COUNTED_UPDATES, [stored])
         increments = (
             lookup(new, narrowed(types, new, ["tconst"]), "tconst")
             .groupBy(utc_day_of("dumped_at").alias("dump_day"), "title_type")
@@ -151,6 +154,7 @@ def track_television_vs_film(
 
     The totals are counted once. After that a batch takes out what its titles contributed before
     and adds what they contribute now, so titles can cross the vote threshold in both directions.
+    A restart needs the same `sources`.
     """
     types = sources[source.TITLE_BASICS].where(is_television_or_film() & F.isnotnull("start_year"))
     types = types.select("tconst", broad_type_of().alias("broad_type"))

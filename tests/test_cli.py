@@ -48,6 +48,8 @@ def test_from_dump_files_to_reports(spark, starlens, tmp_path):
     assert TableStore(spark, str(warehouse)).row_count(star.FACT_CREDITS) == 2
     board = starlens("query", "role_leaderboard", warehouse, "--role", "actor", "--min-titles", 1)
     assert "|LateExample|1|7.5|" in board
+    statement = "SELECT max(category) FROM fact_title_principals JOIN dim_role USING (role_key)"
+    assert "|director|" in starlens("sql", warehouse, statement)
     book = starlens("publish-book", warehouse, tmp_path / "book", "--name", "Ada Example")
     assert "|person_works|1|NULL|" in book
 

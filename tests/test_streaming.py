@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, batch boundaries and stops."""
 
+import os
 from pathlib import Path
 from random import Random
 
@@ -52,6 +53,10 @@ STREAMS = {
 }
 
 
+def append_crew(batch, batch_id, tx):
+    tx.append(staged.CREW, batch)
+
+
 def forget_commit(store, stream, batch_id):
     """Leave what a crash leaves between publishing a batch and Spark's own note of it."""
     for note in Path(store.location, "_streams", stream, "commits").glob(f"*{batch_id}*"):
@@ -94,12 +99,21 @@ def test_many_batches_do_not_leave_many_loads(spark, store, tmp_path, monkeypatc
     for part in range(5):
         write_file(tmp_path / "arrivals" / f"{part}.parquet", staged.CREW, [(f"tx{part}",)])
     rows = arriving_rows(spark, str(tmp_path / "arrivals"), staged.CREW, files_per_batch=1)
-    stream = start_stream("crew", rows, store, lambda batch, _, tx: tx.append(staged.CREW, batch))
-    stream.awaitTermination()
+    start_stream("crew", rows, store, append_crew).awaitTermination()
     assert len(store.loads(staged.CREW)) == 2
     assert sorted(rows_of(store.read(staged.CREW), "tconst")) == [(f"tx{n}",) for n in range(5)]
 
 
+def test_a_late_file_with_an_old_timestamp_is_still_read(spark, store, tmp_path):
+    for part, modified in enumerate([1_800_000_000, 1_000_000_000]):
+        path = tmp_path / "arrivals" / f"{part}.parquet"
+        write_file(path, staged.CREW, [(f"tx{part}",)])
+        os.utime(path, (modified, modified))
+        rows = arriving_rows(spark, str(path.parent), staged.CREW)
+        start_stream("crew", rows, store, append_crew).awaitTermination()
+    assert store.row_count(staged.CREW) == 2
+
+
 def test_old_versions_are_weeded_out_once_they_outweigh_the_table(spark, store):
     table = Table("versions", {"id": "bigint", "batch_id": "bigint"}, key=("id",))
     stored = []
