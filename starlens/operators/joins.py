@@ -8,7 +8,7 @@ sorted, which can spill.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -150,6 +150,24 @@ def absent_rows(offered: DataFrame, existing: DataFrame, key: Sequence[str]) ->
     return _join(offered, known, key, "left_anti", null_safe=True)
 
 
+def with_unknown_flags(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+    """Add `unknown_<column>` for each named column: whether a one-column table lacks its value.
+
+    If the known values are too many to broadcast, the unknown ones are found first. They are
+    usually few, so the rows themselves still needn't be shuffled.
+    """
+    flagged = rows
+    for column, values in known.items():
+        flag, listed = f"unknown_{column}", values.toDF(column)
+        lists_unknown = not fits_broadcast(listed)
+        if lists_unknown:
+            listed = measured(absent_rows(rows.select(column).distinct(), listed, [column]))
+        marked = listed.withColumn(flag, F.lit(lists_unknown))
+        flagged = lookup(flagged, marked, column, "left", null_safe=lists_unknown, probe=rows)
+        flagged = flagged.fillna({flag: not lists_unknown})
+    return flagged
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:

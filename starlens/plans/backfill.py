@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from starlens.concurrency import run_each, run_together
-from starlens.operators.joins import absent_rows, lookup, measured
+from starlens.operators.joins import with_unknown_flags
 from starlens.operators.keys import latest_per_key
 from starlens.plans import dimensions, facts
 from starlens.plans.changes import insert_absent
@@ -70,14 +70,7 @@ def _waiting_credits(sources: SourceTables, store: TableStore) -> DataFrame:
 
 
 def _with_waits_for(credits: DataFrame, titles: DataFrame, people: DataFrame) -> DataFrame:
-    """Add what each credit `waits_for`, or null if its title and its person are known.
-
-    The credits are joined to the unknown ids, which are far fewer than the known ones.
-    """
-    flagged = credits
-    for name, dimension in (("tconst", titles), ("nconst", people)):
-        known = dimension.selectExpr(f"{name}id AS {name}")
-        unknown = measured(absent_rows(credits.select(name).distinct(), known, [name]))
-        flags = unknown.selectExpr(name, f"true AS unknown_{name}")
-        flagged = lookup(flagged, flags, name, "left", probe=credits)
+    """Add what each credit `waits_for`, or null if its title and its person are known."""
+    known = {"tconst": titles.select("tconstid"), "nconst": people.select("nconstid")}
+    flagged = with_unknown_flags(credits, known)
     return flagged.selectExpr(*credits.columns, f"{_WAITS_FOR} AS waits_for")

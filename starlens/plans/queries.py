@@ -112,33 +112,33 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the year dimension, without gaps."""
-    return _dimension(spark, data_dir, star.DIM_DATE)
+    return _build_dimension(spark, data_dir, star.DIM_DATE)
 
 
 def build_dim_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the person dimension."""
-    return _dimension(spark, data_dir, star.DIM_PERSON)
+    return _build_dimension(spark, data_dir, star.DIM_PERSON)
 
 
 def build_dim_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the role dimension."""
-    return _dimension(spark, data_dir, star.DIM_ROLE)
+    return _build_dimension(spark, data_dir, star.DIM_ROLE)
 
 
 def build_dim_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the title dimension."""
-    return _dimension(spark, data_dir, star.DIM_TITLE)
+    return _build_dimension(spark, data_dir, star.DIM_TITLE)
 
 
 def build_fact_title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the ratings fact, and show it with each title's id."""
-    store = _build(spark, facts.fact_sources(spark, data_dir), star.FACT_RATINGS)
+    store = _build_fact(spark, data_dir, star.FACT_RATINGS)
     return facts.with_title_ids(store.read(star.FACT_RATINGS), store)
 
 
 def build_fact_title_principals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the credits fact, and show it with what its keys stand for."""
-    store = _build(spark, facts.fact_sources(spark, data_dir), star.FACT_CREDITS)
+    store = _build_fact(spark, data_dir, star.FACT_CREDITS)
     return facts.spelled_out_credits(store)
 
 
@@ -178,14 +178,14 @@ def lenient_credit_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build roles and the credits fact with leftover null markers cleaned, and count per role."""
     sources = facts.fact_sources(spark, data_dir)
     cleaned = lenient.without_null_markers(sources)
-    store = _store_with(spark, cleaned, *_CREDIT_DIMENSIONS, star.FACT_CREDITS)
+    store = warehouse.scratch_star(spark, cleaned, [*_CREDIT_DIMENSIONS, star.FACT_CREDITS])
     return lenient.role_cleaning_report(sources, store)
 
 
 def append_complete_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the complete ratings to an empty fact, and sum it up per year."""
     sources = facts.fact_sources(spark, data_dir)
-    store = _store_with(spark, sources, *_RATING_DIMENSIONS)
+    store = warehouse.scratch_star(spark, sources, _RATING_DIMENSIONS)
     refresh.append_complete_ratings(sources[source.RATINGS], store)
     return refresh.ratings_per_year(store)
 
@@ -201,21 +201,21 @@ def export_bulk_load_files(
 
 def extend_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the years that the later delivery needs, and mark them as new."""
-    store = _store_with(spark, SourceTables.at(spark, data_dir), star.DIM_DATE)
+    store = warehouse.scratch_star(spark, SourceTables.at(spark, data_dir), [star.DIM_DATE])
     inserted = refresh.extend_years(Delivery.from_table(spark, data_dir), store)
     return changes.with_new_flag(store, star.DIM_DATE, inserted)
 
 
 def extend_dim_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the later delivery's unseen roles, and mark them as new."""
-    store = _store_with(spark, SourceTables.at(spark, data_dir), star.DIM_ROLE)
+    store = warehouse.scratch_star(spark, SourceTables.at(spark, data_dir), [star.DIM_ROLE])
     inserted = refresh.extend_roles(Delivery.from_table(spark, data_dir), store)
     return changes.with_new_flag(store, star.DIM_ROLE, inserted)
 
 
 def upsert_dim_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the later delivery's people, and show what happened to each person."""
-    store = _store_with(spark, SourceTables.at(spark, data_dir), star.DIM_PERSON)
+    store = warehouse.scratch_star(spark, SourceTables.at(spark, data_dir), [star.DIM_PERSON])
     refresh.upsert_people(Delivery.from_table(spark, data_dir), store)
     return changes.with_last_action(store, star.DIM_PERSON)
 
@@ -223,7 +223,7 @@ def upsert_dim_person(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge re-sent ratings into the ratings fact, and show what happened to each title."""
     sources = facts.fact_sources(spark, data_dir)
-    store = _store_with(spark, sources, *_RATING_DIMENSIONS, star.FACT_RATINGS)
+    store = warehouse.scratch_star(spark, sources, [*_RATING_DIMENSIONS, star.FACT_RATINGS])
     refresh.merge_rating_updates(read_table(spark, data_dir, staged.RATING_UPDATES), store)
     merged = changes.with_last_action(store, star.FACT_RATINGS)
     return facts.with_title_ids(merged, store).drop("title_key")
@@ -232,7 +232,7 @@ def merge_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_late_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the credits whose title or person comes with the later delivery."""
     sources = facts.fact_sources(spark, data_dir)
-    store = _store_with(spark, sources, *_CREDIT_DIMENSIONS, star.FACT_CREDITS)
+    store = warehouse.scratch_star(spark, sources, [*_CREDIT_DIMENSIONS, star.FACT_CREDITS])
     return backfill.backfill_credits(sources, Delivery.from_table(spark, data_dir), store)
 
 
@@ -255,20 +255,14 @@ def _normalize(
     return source_tables.normalize(tables, table, TableStore(spark, output_dir))
 
 
-def _build(spark: SparkSession, sources: SourceTables, table: Table) -> TableStore:
-    """A new store with one verified table and the dimensions that it refers to."""
+def _build_dimension(spark: SparkSession, data_dir: str, dimension: Table) -> DataFrame:
     store = TableStore(spark)
-    warehouse.rebuild(sources, store, [*table.references.values(), table])
-    return store
-
-
-def _dimension(spark: SparkSession, data_dir: str, dimension: Table) -> DataFrame:
-    return _build(spark, SourceTables.at(spark, data_dir), dimension).read(dimension)
+    warehouse.rebuild(SourceTables.at(spark, data_dir), store, [dimension])
+    return store.read(dimension)
 
 
-def _store_with(spark: SparkSession, sources: SourceTables, *tables: Table) -> TableStore:
-    """A new store with the tables that a job starts from."""
-    store = TableStore(spark)
-    with store.transaction() as tx:
-        warehouse.write_tables(sources, tx, tables)
+def _build_fact(spark: SparkSession, data_dir: str, fact: Table) -> TableStore:
+    sources = facts.fact_sources(spark, data_dir)
+    store = warehouse.scratch_star(spark, sources, list(fact.references.values()))
+    warehouse.resume(sources, store, [fact])
     return store

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starlens.concurrency import run_each
 from starlens.operators.frames import union_all
-from starlens.operators.joins import lookup
+from starlens.operators.joins import with_unknown_flags
 from starlens.plans.changes import conflicts_table, set_conflicts_aside
 from starlens.schemas import source
 from starlens.schemas.table import Table
@@ -51,13 +51,10 @@ def _write_keyed(table: Table, rows: DataFrame, tx: Transaction) -> None:
 def _summarize(table: Table, staged: SourceTables, written: TableView) -> DataFrame:
     references = source.REFERENCES[source.TITLE_BASICS].get(table, ())
     items = " + ".join(f"coalesce(array_size({name}), 0)" for name in source.list_columns(table))
-    rows = scanned = written.read(table).selectExpr(f"{items or 0} AS items", *references)
-    for name in references:
-        titles = written.read(source.TITLE_BASICS)
-        known = titles.selectExpr(f"tconst AS {name}", f"true AS has_{name}")
-        rows = lookup(rows, known, name, "left", probe=scanned)
-    orphan = " OR ".join(f"has_{name} IS NULL" for name in references)
-    rows_out = rows.selectExpr("items", f"{orphan or 'false'} AS orphan")
+    rows = written.read(table).selectExpr(f"{items or 0} AS items", *references)
+    known = dict.fromkeys(references, written.read(source.TITLE_BASICS).select("tconst"))
+    orphan = " OR ".join(f"unknown_{name}" for name in references) or "false"
+    rows_out = with_unknown_flags(rows, known).selectExpr("items", f"{orphan} AS orphan")
     return union_all([staged[table].select(F.lit(1).alias("staged")), rows_out]).selectExpr(
         f"'{table.name}' AS table_name",
         "count(staged) AS rows_in",

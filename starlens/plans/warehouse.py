@@ -4,14 +4,14 @@ import logging
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.concurrency import run_each
 from starlens.errors import ConstraintError, MissingInputError
 from starlens.operators.constraints import length_report, verify
 from starlens.operators.frames import union_all
-from starlens.operators.joins import lookup
+from starlens.operators.joins import with_unknown_flags
 from starlens.operators.keys import with_dense_keys
 from starlens.plans import dimensions, facts
 from starlens.schemas import source, star
@@ -41,7 +41,7 @@ def rebuild(
     the build fails.
     """
     with new_star(store) as tx:
-        write_tables(sources, tx, tables)
+        _write_all(sources, tx, tables)
         run_each(store.spark, lambda table: verify(table, tx.read), tables)
         tx.progress.update({_step(table): store.run for table in tables})
 
@@ -99,10 +99,14 @@ def new_star(store: TableStore) -> AbstractContextManager[Transaction]:
     return store.transaction(discarding=tuple(table.name for table in star.TABLES))
 
 
-def write_tables(sources: SourceTables, tx: Transaction, tables: Sequence[Table]) -> None:
-    """Write dimensions, and then facts with the written keys. Verifying is left to the caller."""
-    for stage in _stages(tables):
-        run_each(tx.spark, lambda table: _write(table, sources, tx), stage)
+def scratch_star(
+    spark: SparkSession, sources: SourceTables, tables: Sequence[Table] = star.TABLES
+) -> TableStore:
+    """Write tables of the star to a new scratch store, unverified, for one job to start from."""
+    store = TableStore(spark)
+    with store.transaction() as tx:
+        _write_all(sources, tx, tables)
+    return store
 
 
 def built_in_run(store: TableStore, table: Table) -> int | None:
@@ -178,6 +182,12 @@ def _stages(tables: Sequence[Table]) -> list[list[Table]]:
     return [[table for table in tables if table in kind] for kind in (star.DIMENSIONS, star.FACTS)]
 
 
+def _write_all(sources: SourceTables, tx: Transaction, tables: Sequence[Table]) -> None:
+    """Write dimensions, and then facts with the written keys."""
+    for stage in _stages(tables):
+        run_each(tx.spark, lambda table: _write(table, sources, tx), stage)
+
+
 def _write(table: Table, sources: SourceTables, tx: Transaction) -> None:
     if table is star.FACT_RATINGS:
         rows = facts.rating_facts(sources[source.RATINGS], tx)
@@ -203,9 +213,7 @@ def _size_at_build(dimension: Table) -> str:
 
 
 def _with_dangling_flag(tables: TableView, table: Table) -> DataFrame:
-    rows = scanned = tables.read_or_empty(table).select(*table.references)
-    for key, dimension in table.references.items():
-        known = tables.read_or_empty(dimension).selectExpr(key, f"true AS has_{key}")
-        rows = lookup(rows, known, key, "left", probe=scanned)
-    dangling = " OR ".join(f"has_{key} IS NULL" for key in table.references)
-    return rows.selectExpr(f"{dangling or 'false'} AS dangling")
+    known = {key: tables.read_or_empty(to).select(key) for key, to in table.references.items()}
+    dangling = " OR ".join(f"unknown_{key}" for key in known) or "false"
+    flagged = with_unknown_flags(tables.read_or_empty(table).select(*known), known)
+    return flagged.selectExpr(f"{dangling} AS dangling")

@@ -196,9 +196,8 @@ def publish_report_set(
     """Write the whole report book from a written star, which is built first if there is none."""
     catalogue = open_catalogue(spark, data_dir)
     if not isinstance(catalogue, WarehouseCatalogue):
-        store = TableStore(spark)
-        warehouse.rebuild(SourceTables.at(spark, data_dir), store)
-        catalogue = WarehouseCatalogue(store)
+        sources = SourceTables.at(spark, data_dir)
+        catalogue = WarehouseCatalogue(warehouse.scratch_star(spark, sources))
     return publishing.publish_reports(catalogue, TableStore(spark, output_dir), **parameters)
 
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starlens.operators.joins import HotKeys, absent_rows, lookup, narrowed
+from starlens.operators.joins import HotKeys, absent_rows, lookup, narrowed, with_unknown_flags
 from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.tables import columns, settings
 
@@ -78,3 +78,13 @@ def test_null_keys_count_as_present(spark):
     existing = columns(spark, a=["x", None], b=[None, "y"])
     offered = columns(spark, a=["x", None, "y", "x"], b=[None, "y", None, ""])
     assert_same_rows(rows_of(absent_rows(offered, existing, ["a", "b"])), [("y", None), ("x", "")])
+
+
+@pytest.mark.parametrize("threshold", ["1m", "1k", "-1"])
+def test_unknown_values_are_flagged_alike_at_every_size(spark, threshold):
+    rows = columns(spark, a=[1, 1, -1, None], b=[2, -2, 2, 2])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        flagged = with_unknown_flags(rows, dict.fromkeys("ab", spark.range(1000)))
+        found = rows_of(flagged, "a", "unknown_a", "unknown_b")
+    expected = [(1, False, False), (1, False, True), (-1, True, False), (None, True, False)]
+    assert_same_rows(found, expected)

@@ -10,7 +10,7 @@ from starlens.plans.source_tables import prepare_source_tables
 from starlens.schemas import source, star
 from starlens.sources.tables import SourceTables
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.tables import reopened, sources_of, title
+from tests.tables import frame, reopened, sources_of, title
 
 
 def test_source_tables_keep_copies_once_and_set_conflicts_aside(spark, store):
@@ -73,6 +73,14 @@ def test_a_resumed_build_keeps_finished_tables_untouched(spark, sources, store,
     assert_matches_sql(credits, sql.BUILD_FACT_TITLE_PRINCIPALS, awkward_dir)
 
 
+def test_the_status_counts_rows_whose_keys_lead_nowhere(spark, store):
+    warehouse.resume(sources_of(spark, title_basics=[title("tx1", 2000)]), store, star.DIMENSIONS)
+    with store.transaction() as tx:
+        rows = [(1, 2000), (2, 2000), (1, 1999), (2, 1999)]
+        tx.append(star.FACT_RATINGS, frame(spark, star.FACT_RATINGS, rows))
+    assert ("fact_title_ratings", 5, None, 4, 3) in rows_of(warehouse.build_status(store))
+
+
 def test_a_fact_step_needs_its_dimensions(sources, store):
     with pytest.raises(MissingInputError):
         warehouse.resume(sources, store, [star.FACT_RATINGS])
