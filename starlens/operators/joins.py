@@ -85,7 +85,7 @@ class HotKeys:
         """Put each row in one of its key's slots."""
         if not self.hashes:
             return rows
-        # The partition parts identical rows. Unlike a random number, it's the same on a retry.
+        # The partition id separates identical rows. Unlike a random salt, it survives a retry.
         salt = f"pmod({_hash_sql(['spark_partition_id()', *rows.columns])}, {self.salts})"
         return rows.withColumn(_SLOT, self._slot(self._if_hot(salt)))
 

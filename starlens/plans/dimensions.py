@@ -9,6 +9,9 @@ from starlens.schemas import source, star
 from starlens.schemas.table import Table
 from starlens.sources.tables import SourceTables
 
+# A single stray year can make the calendar very long.
+_YEARS_PER_TASK = 10_000_000
+
 
 def rows_of(dimension: Table, sources: SourceTables) -> DataFrame:
     """The rows of any dimension."""
@@ -24,9 +27,9 @@ def rows_of(dimension: Table, sources: SourceTables) -> DataFrame:
 def calendar(years: DataFrame) -> DataFrame:
     """Rows of `dim_date` for every year from the least to the greatest of a one-column table."""
     [(first, last)] = years.toDF("year").selectExpr("min(year)", "max(year)").collect()
-    span = (0, 0) if first is None else (first, last + 1)
+    start, end = (0, 0) if first is None else (first, last + 1)
     return (
-        years.sparkSession.range(*span, numPartitions=1)
+        years.sparkSession.range(start, end, numPartitions=(end - start) // _YEARS_PER_TASK + 1)
         .selectExpr("int(id) AS date_key", "int(id) AS year")
         .withColumns({"decade": decade_of("year"), "century": century_of("year")})
     )

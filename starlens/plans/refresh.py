@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.functions.ratings import rating_totals
 from starlens.operators.constraints import verify
 from starlens.operators.joins import narrowed
 from starlens.plans import dimensions, facts
@@ -47,7 +48,7 @@ def extend_roles(delivery: Delivery, store: TableStore) -> Load:
 
 
 def upsert_people(delivery: Delivery, store: TableStore) -> int:
-    """Insert new people and overwrite changed ones. Returns how many rows that were.
+    """Insert new people and overwrite changed ones. Returns how many rows changed.
 
     A person who was delivered in differing versions stays as is; the versions go to
     `dim_person_conflicts`.
@@ -112,6 +113,7 @@ def ratings_per_year(tables: TableView) -> DataFrame:
         .agg(
             F.expr("count(*) AS fact_rows"),
             F.expr("sum(num_votes) AS total_votes"),
-            F.expr("sum(CAST(average_rating AS DECIMAL(8,1))) AS rating_sum"),
+            *rating_totals(),
         )
+        .drop("rating_count")
     )
