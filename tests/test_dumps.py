@@ -12,6 +12,7 @@ from starlens.plans import imports
 from starlens.plans.drills import stopping_after
 from starlens.schemas import source, staged
 from starlens.sources.dumps import REJECTED_LINES, Delivery
+from tests.awkward import RAW_FIELDS
 from tests.comparison import rows_of
 from tests.tables import delivery_of, reopened, settings
 
@@ -63,6 +64,21 @@ def test_a_rejected_line_names_its_leftmost_fault(spark):
     assert {row.line: (row.reason, row.field_no) for row in rejected.collect()} == faults
 
 
+@pytest.mark.parametrize("dataset", staged.DATASETS)
+def test_every_odd_field_makes_its_line_either_good_or_rejected(spark, dataset):
+    width = len(staged.DATASETS[dataset].columns)
+    lines = [
+        "\t".join(odd if index == place else "1" for index in range(width))
+        for place in range(width)
+        for odd in [*RAW_FIELDS, "999999999", "99.9", "100.0"]
+    ]
+    delivery = delivery_of(spark, {dataset: lines})
+    good = rows_of(delivery.good_rows(dataset, "line"), "line")
+    rejected = rows_of(delivery.rejected(), "line")
+    assert good and rejected
+    assert sorted(good + rejected) == sorted((line,) for line in lines)
+
+
 def test_a_lenient_read_loses_only_lines_without_shape_or_key(spark):
     lines = ["tx1\ttx2\tx\t3", "tx1\t\\N\t1\t1", "tx1"]
     rows = delivery_of(spark, {"episode": lines}).lenient_source_rows(source.EPISODE)

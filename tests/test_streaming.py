@@ -12,7 +12,7 @@ from starlens.plans.drills import stopping_after
 from starlens.schemas import staged, star
 from starlens.schemas.table import Table
 from starlens.streaming import batches, ingest, ratings, sql
-from starlens.streaming.batches import arriving_rows, start_stream
+from starlens.streaming.batches import arriving_rows, await_all, start_stream
 from starlens.streaming.state import append_versions, current_versions
 from tests import awkward
 from tests.comparison import assert_matches_sql, rows_of
@@ -114,6 +114,18 @@ def test_a_late_file_with_an_old_timestamp_is_still_read(spark, store, tmp_path)
     assert store.row_count(staged.CREW) == 2
 
 
+def test_a_failing_stream_stops_those_that_run_beside_it(spark, store, tmp_path):
+    def fail(batch, batch_id, tx):
+        raise RuntimeError("no luck")
+
+    write_file(tmp_path / "arrivals" / "0.parquet", staged.CREW, [("tx1",)])
+    rows = arriving_rows(spark, str(tmp_path / "arrivals"), staged.CREW)
+    endless = start_stream("crew", rows, store, append_crew, "1 second")
+    with pytest.raises(StreamingQueryException, match="no luck"):
+        await_all(endless, start_stream("failing", rows, store, fail, "1 second"))
+    assert not endless.isActive
+
+
 def test_old_versions_are_weeded_out_once_they_outweigh_the_table(spark, store):
     table = Table("versions", {"id": "bigint", "batch_id": "bigint"}, key=("id",))
     stored = []
