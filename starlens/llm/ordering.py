@@ -1,0 +1,15 @@
+"""Numbering all rows in an order, without a window that brings a group into one task."""
+
+from pyspark.sql import DataFrame
+
+from starlens.operators.keys import with_dense_keys
+
+
+def with_places(rows: DataFrame, name: str, *order: str) -> DataFrame:
+    """Number the rows from 0, without gaps, in the order of some columns.
+
+    Ranges of the order go to different tasks, so a hot value of the first column is split by the
+    later ones. The numbers are checkpointed and survive a lost executor.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return with_dense_keys(ordered, name, after=-1)
