@@ -35,9 +35,9 @@ def token_pieces(
 ) -> DataFrame:
     """Encode each whole text, add the end id, and cut what exceeds the capacity.
 
-    Returns `doc_id`, `piece` (from 0), `start`, `length` and `ids`, as little-endian unsigned 32-bit
-    numbers. Only a document's first piece can be shorter than the capacity. A null or empty text is
-    the end id alone. Repeated rows and rows without an id give pieces like any other.
+    Returns `doc_id`, `piece` (from 0), `start`, `length` and `ids`, as little-endian unsigned
+    32-bit numbers. Only a document's first piece can be shorter than the capacity. A null or empty
+    text is the end id alone. Repeated rows and rows without an id give pieces like any other.
     """
 
     def encode(texts: pa.Array) -> pa.Array:
@@ -73,7 +73,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
     Args:
         pieces: `doc_id`, `piece`, and a `length` from 1 to the capacity.
     """
-    stored = materialize(pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))).rows
+    order = "length", "doc_id", "piece"
+    stored = materialize(pieces.select(*order, F.struct("*").alias("row"))).rows
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(stored.groupBy(fitting).count().collect())
     if None in counts:
@@ -81,7 +82,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
     runs = np.array(list(_runs(counts, capacity)), np.int64).reshape(-1, len(_RUN_COLUMNS))
     runs = pieces.sparkSession.createDataFrame(pa.table(list(runs.T), _RUN_COLUMNS))
     placed = (
-        with_places(stored, "place", "length", "doc_id", "piece")
+        with_places(stored, "place", *order)
         .join(F.broadcast(runs), "length")
         .withColumn("rank", F.expr("place - first_place"))
         .where("rank >= 0 AND rank < pieces")
@@ -95,7 +96,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into `sequence_id` and `ids`, with each piece's `doc_ids` and `lengths`."""
+    """Join packed pieces into `sequence_id` and `ids`, with their `doc_ids` and `lengths`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")

@@ -3,8 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm import packing, quality, sharding, simhash, toxicity
+from starlens.llm import (
+    extraction,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    sentence_pieces,
+    sharding,
+    simhash,
+    toxicity,
+)
 from starlens.llm.byte_pairs import BytePairEncoder, read_tokenizer
+from starlens.llm.embedding_duplicates import embedding_groups
+from starlens.llm.piece_model import PieceModel
+from starlens.llm.pii_patterns import PATTERN_KINDS
 from starlens.llm.tables import read_table
 from starlens.llm.training import held_out
 
@@ -15,6 +28,7 @@ TOXICITY_HOLDOUT = (4, 2)
 QUALITY_HOLDOUT = (5, 0)
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
+SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +58,21 @@ def packed_sequences(
     return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text and its length in code points."""
+    pages = read_table(spark, data_dir, "pages")
+    text = extraction.main_text("html", extraction.fit_extractor(pages))
+    extracted = pages.select("page_id", "url", text.alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int = 20) -> DataFrame:
+    """The nearest rows, by inner product, to each embedding whose id `query_every` divides."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    return neighbours.nearest_neighbours(neighbours.build_index(embeddings), queries)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Each document's shard and slot, with its size and a checksum of its text.
 
@@ -62,6 +91,49 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links, its group of near duplicates, and whether it is the one kept."""
+    groups = embedding_groups(read_table(spark, data_dir, "embeddings"))
+    return groups.withColumn("kept", F.expr("vec_id <=> component_id"))
+
+
+def sentence_piece_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    model = PieceModel(read_tokenizer(SENTENCE_PIECE_FILE, tokenizer_dir))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    round_trip = sentence_pieces.decode("ids", model) == F.coalesce("text", F.lit(""))
+    return sentence_pieces.encode(docs, model).select(
+        "doc_id", "ids", F.size("ids").alias("n_tokens"), round_trip.alias("round_trip")
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as `kind:start:end`, and a summary of the pattern matches."""
+    spans = pii.personal_data("text", personal_data_tagger(spark, data_dir))
+    found = read_table(spark, data_dir, "documents").select("doc_id", spans.alias("found"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", each)
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def personal_data_tagger(spark: SparkSession, data_dir: str) -> pii.Tagger:
+    """The tagger of a corpus, fitted on made-up entities in passages of its documents."""
+    return pii.fit_tagger(pii.planted_examples(read_table(spark, data_dir, "documents")))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The toxicity classifier of a corpus, fitted on the labels that aren't held out."""
     return toxicity.fit_toxicity(*_training_tables(spark, data_dir, "toxic", TOXICITY_HOLDOUT))
