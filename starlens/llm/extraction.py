@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.linear_chain import LinearChain
+from starlens.llm.linear_chain import Item, LinearChain
 from starlens.llm.page_blocks import Block, leaf_blocks
 from starlens.llm.page_layouts import Layout
 from starlens.llm.texts import text_function
@@ -23,7 +23,9 @@ MAX_PAGES = 200
 MAX_PAGE_BYTES = 200_000
 LAYOUTS = 800
 
-_EXAMPLES = "number long, features array<array<string>>, labels array<boolean>"
+# Pages may leave these elements out, so they say nothing.
+_IMPLIED = {"html", "body", "tbody"}
+_EXAMPLES = "number long, position long, features array<string>, tied boolean, label long"
 
 
 def fit_extractor(pages: DataFrame, max_pages: int = MAX_PAGES) -> LinearChain:
@@ -38,8 +40,9 @@ def fit_extractor(pages: DataFrame, max_pages: int = MAX_PAGES) -> LinearChain:
     made_up = [{"number": number, "html": Layout(number).page()} for number in range(LAYOUTS)]
     made_up = pages.sparkSession.createDataFrame(pa.Table.from_pylist(made_up))
     labelled = bounded_sample(numbered, "number", max_pages).union(made_up)
-    examples = labelled.mapInArrow(_examples, _EXAMPLES).toArrow().sort_by("number")
-    return LinearChain.fit(examples["features"].to_pylist(), examples["labels"].to_pylist())
+    blocks = labelled.mapInArrow(_examples, _EXAMPLES).toArrow().sort_by("number")
+    items = list(map(Item, blocks["features"].to_pylist(), blocks["tied"].to_pylist()))
+    return LinearChain.fit(items, blocks["position"].to_numpy(), blocks["label"].to_numpy())
 
 
 def main_text(html: Column | str, model: LinearChain) -> Column:
@@ -61,8 +64,8 @@ def main_text(html: Column | str, model: LinearChain) -> Column:
     return text_function(extract_all, "string")(html)
 
 
-def block_features(blocks: list[Block]) -> list[list[str]]:
-    """The names of the features that each block of a page has."""
+def block_features(blocks: list[Block]) -> list[Item]:
+    """The features of each block of a page. It is tied to a sibling in the same regions."""
     prose = Counter()
     for text, element, link_share in blocks:
         prose[element.container] += len(text) * (1 - link_share)
@@ -71,28 +74,30 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     paths = _region_paths(blocks)
     marked = any("content" in path for path in paths)
     features, previous = [], None
-    for (text, element, link_share), path in zip(blocks, paths):
+    following = [prose[block.element.container] for block in blocks[1:]]
+    for (text, element, link_share), path, ahead in zip(blocks, paths, [*following, None]):
         nearest = path[-1] if path else "outside" if marked else "unmarked"
         own = [
             f"nearest:{nearest}",
             f"path:{'>'.join(path[-2:])}",
             f"furniture:{any(region != 'content' for region in path)}",
             f"tag:{element.block_tag}",
-            *(f"within:{name}" for name in sorted({*path, *element.block_tags})),
-            f"links:{round(3 * link_share)}",
+            f"headline:{element.block_tag == 'h1' and ahead == most}",
+            *(f"within:{name}" for name in sorted({*path, *element.block_tags} - _IMPLIED)),
         ]
+        # Where no region is announced, the text itself must tell.
         if not path:
             own += [
+                f"links:{round(3 * link_share)}",
                 f"words:{min(text.count(' ').bit_length(), 7)}",
                 f"sentence:{text[-1] in '.!?。'}",
                 f"copyright:{'©' in text}",
                 f"share:{round(5 * prose[element.container] / total)}",
                 f"densest:{prose[element.container] == most}",
                 f"titled:{element.container in titled}",
-                f"sibling:{element.container == previous}",
             ]
-        features.append(own)
-        previous = element.container
+        features.append(Item(own, tied=(element.container, path) == previous))
+        previous = element.container, path
     return features
 
 
@@ -109,17 +114,18 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parsed = ((row["number"], leaf_blocks(row["html"])) for row in batch.to_pylist())
         rows = [
-            {"number": number, "features": block_features(blocks), "labels": labels}
+            {"number": number, "position": position, **item._asdict(), "label": int(label)}
             for number, blocks in parsed
-            if (labels := _labels(blocks))
+            for position, (item, label) in enumerate(zip(block_features(blocks), _labels(blocks)))
         ]
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
 
-def _labels(blocks: list[Block]) -> list[bool] | None:
+def _labels(blocks: list[Block]) -> list[bool]:
+    """Whether each block is main text; nothing for a page that doesn't say."""
     if any(block.element.label is not None for block in blocks):
         return [bool(block.element.label) for block in blocks]
     if any(block.element.block_tags & {"article", "main"} for block in blocks):
         return [path in (("content",), ("content", "header")) for path in _region_paths(blocks)]
-    return None
+    return []

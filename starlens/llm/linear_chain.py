@@ -4,53 +4,62 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from starlens.llm.training import ascend
 
-_STEPS = 120
-_PENALTY = 0.5
+_STEPS = 150
+_PENALTY = 0.3
 
-Features = Sequence[Sequence[str]]
+
+class Item(NamedTuple):
+    """One place of a chain: its features, and whether it is closely tied to the one before."""
+
+    features: list[str]
+    tied: bool
 
 
 @dataclass(frozen=True)
 class LinearChain:
-    """What each feature adds in favour of label 1, and the score of each label after each other."""
+    """What each feature adds in favour of label 1, and `transitions[tied][before][label]`."""
 
     weights: dict[str, float]
-    transitions: list[list[float]]
+    transitions: list[list[list[float]]]
 
     @classmethod
-    def fit(cls, chains: Sequence[Features], labels: Sequence[Sequence[int]]) -> LinearChain:
-        """Maximise the likelihood of labelled chains, none of which is empty."""
-        items = [item for chain in chains for item in chain]
-        names, feature = np.unique([name for item in items for name in item], return_inverse=True)
-        owner = np.repeat(np.arange(len(items)), [len(item) for item in items])
-        position = np.concatenate([np.arange(len(chain)) for chain in chains])
-        by_position = [np.flatnonzero(position == at) for at in range(1, position.max() + 1)]
-        truth, later = np.eye(2)[np.concatenate(labels).astype(int)], np.flatnonzero(position)
-        true_pairs = truth[later - 1].T @ truth[later]
+    def fit(cls, items: Sequence[Item], positions: np.ndarray, labels: np.ndarray) -> LinearChain:
+        """Maximise the likelihood of labelled chains, laid end to end with positions from 0."""
+        named = [name for item in items for name in item.features]
+        names, feature = np.unique(named, return_inverse=True)
+        owner = np.repeat(np.arange(len(items)), [len(item.features) for item in items])
+        tied = np.array([item.tied for item in items], int)
+        by_position = [np.flatnonzero(positions == at) for at in range(1, positions.max() + 1)]
+        later, true_pairs = np.flatnonzero(positions), np.zeros((2, 2, 2))
+        np.add.at(true_pairs, (tied[later], labels[later - 1], labels[later]), 1)
 
         def gradient(weights: np.ndarray) -> np.ndarray:
-            scores = np.bincount(owner, weights[4:][feature], len(items))
-            single, pairs = _marginals(scores, weights[:4].reshape(2, 2), by_position)
-            missing = np.bincount(feature, (truth - single)[owner, 1])
-            return np.append(true_pairs - pairs, missing)
-
-        weights = ascend(gradient, 4 + len(names), _STEPS, _PENALTY).tolist()
-        return cls(dict(zip(names.tolist(), weights[4:])), [weights[:2], weights[2:4]])
-
-    def decode(self, chain: Features) -> list[int]:
+            transitions, own = np.split(weights, [true_pairs.size])
+            steps = np.exp(transitions).reshape(true_pairs.shape)[tied]
+            single, pairs = _marginals(np.bincount(owner, own[feature]), steps, by_position)
+            expected = [pairs[tied == kind].sum(axis=0) for kind in (0, 1)]
+            return np.append(true_pairs - expected, np.bincount(feature, (labels - single)[owner]))
+
+        fitted = ascend(gradient, true_pairs.size + len(names), _STEPS, _PENALTY)
+        transitions, own = np.split(fitted, [true_pairs.size])
+        weights = dict(zip(names.tolist(), own.tolist()))
+        return cls(weights, transitions.reshape(true_pairs.shape).tolist())
+
+    def decode(self, chain: Sequence[Item]) -> list[int]:
         """The likeliest labels, by Viterbi. A tie goes to label 0."""
         best, pointers = (0.0, 0.0), []
-        for item in chain:
-            after_0, after_1 = self.transitions if pointers else ((0, 0), (0, 0))
+        for features, tied in chain:
+            after_0, after_1 = self.transitions[tied] if pointers else ((0, 0), (0, 0))
             to_0 = best[0] + after_0[0], best[1] + after_1[0]
             to_1 = best[0] + after_0[1], best[1] + after_1[1]
             pointers.append((to_0[1] > to_0[0], to_1[1] > to_1[0]))
-            best = max(to_0), max(to_1) + sum([self.weights.get(name, 0.0) for name in item])
+            best = max(to_0), max(to_1) + sum([self.weights.get(name, 0.0) for name in features])
         label, labels = best[1] > best[0], []
         for pointer in reversed(pointers):
             labels.append(int(label))
@@ -59,21 +68,23 @@ class LinearChain:
 
 
 def _marginals(
-    scores: np.ndarray, transitions: np.ndarray, by_position: list[np.ndarray]
+    scores: np.ndarray, steps: np.ndarray, by_position: list[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward on all chains at once: each item's posterior, and the expected pairs."""
-    own, step = _normalised(np.exp(np.outer(scores, [-0.5, 0.5]))), np.exp(transitions)
-    forward, backward, pairs = own.copy(), np.ones_like(own), np.zeros((2, 2))
+    """Forward-backward on all chains at once.
+
+    Returns each item's probability of label 1, and that of each pair with the label before it.
+    """
+    own = _normalised(np.exp(np.outer(scores, [-0.5, 0.5])))
+    forward, backward, pairs = own.copy(), np.ones_like(own), np.zeros_like(steps)
     for items in by_position:
-        forward[items] = _normalised(forward[items - 1] @ step * own[items])
+        reaching = (forward[items - 1, :, None] * steps[items]).sum(axis=1)
+        forward[items] = _normalised(reaching * own[items])
     for items in reversed(by_position):
-        ahead = own[items] * backward[items]
-        behind = ahead @ step.T
-        total = (forward[items - 1] * behind).sum(axis=1, keepdims=True)
-        pairs += step * ((forward[items - 1] / total).T @ ahead)
-        backward[items - 1] = _normalised(behind)
-    return _normalised(forward * backward), pairs
+        onward = steps[items] * (own[items] * backward[items])[:, None]
+        pairs[items] = _normalised(forward[items - 1, :, None] * onward)
+        backward[items - 1] = _normalised(onward.sum(axis=2))
+    return _normalised(forward * backward)[:, 1], pairs
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:
-    return rows / rows.sum(axis=1, keepdims=True)
+    return rows / rows.sum(axis=tuple(range(1, rows.ndim)), keepdims=True)

@@ -94,7 +94,8 @@ class _BlockParser(HTMLParser):
         self._started = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCK_TAGS and not self._open[-1].unseen:
+        top = self._open[-1]
+        if tag in BLOCK_TAGS and (top.tag in BLOCK_TAGS or not top.unseen):
             self.end_block()
             while (top := self._open[-1]).block_tag == "p" or top.block_tag in ENDS.get(tag, ()):
                 self._close_from(top.block_depth)

@@ -33,22 +33,25 @@ class Layout:
         if self._style != "bare" and self._chance(0.3):
             body, after = f"<main>{body}{after}</main>", ""
         body = before + body + after + self._furniture(0.7, "footer")
+        if self._chance(0.03):
+            return f'<body {LABEL_ATTRIBUTE}="1">{self._random.choice(["", "<p>"])}{self._prose()}'
         if self._chance(0.05):
             body = f"<{self._random.choice(['form', 'header', 'table><tr><td'])}>{body}"
         return f'<html><body {LABEL_ATTRIBUTE}="0">{body}</body></html>'
 
     def _article(self) -> str:
         title = f"<h1>{self._text(1, 12)}</h1>" if self._chance(0.85) else ""
-        parts = [f"<header>{title}</header>" if self._chance(0.2) else title]
+        headed = self._style != "bare" and self._chance(0.3)
+        parts = [f"<header>{title}</header>" if headed else title]
         paragraph = self._random.choice(["p", "p", "p", "div"])
         for _ in range(self._random.choice([1, 1, 2, 3, 5, 8, 12])):
             parts.append(f"<{paragraph}>{self._prose()}</{paragraph}>")
             if self._chance(0.2):
                 parts.append(self._insert())
             if self._style != "bare":
-                parts.append(self._furniture(0.03, "advert", "sidebar", "form", "notice", "menu"))
+                parts.append(self._furniture(0.04, "advert", "sidebar", "form", "notice", "menu"))
         if self._style != "bare":
-            parts.append(self._furniture(0.15, "footer", "comments"))
+            parts.append(self._furniture(0.2, "footer", "comments"))
         return self._region("content", "".join(parts), main=True)
 
     def _insert(self) -> str:
@@ -84,7 +87,8 @@ class Layout:
         }.get(region, [line, f"{line}.", line + links[0], prose]))
 
     def _region(self, region: str, inner: str, main: bool) -> str:
-        tag, name = "div", self._random.choice(REGION_WORDS[region].split())
+        tag = self._random.choice(["div", "div", "section"])
+        name = self._random.choice(REGION_WORDS[region].split())
         if self._style == "semantic" and region in _SEMANTIC_TAGS:
             tag, name = _SEMANTIC_TAGS[region], ""
         elif self._style == "bare" or main and self._chance(0.3):
