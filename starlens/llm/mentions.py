@@ -62,7 +62,7 @@ class Mentions:
         self.end = self.start + lengths
         adjacent = np.diff(self.text << 32 | nodes, prepend=-2) == 1
         runs_on = (self._endings[nodes] == 0) | (lengths == 1)
-        self.continues = adjacent & np.roll(runs_on, 1)
+        self.continues = adjacent & np.roll(runs_on, 1) & (openers[entry] == 0)
 
     def common_forms(self, least_texts: int) -> pa.Array:
         """The words, in lower case and with digits as 0, that occur in at least so many texts."""
@@ -82,8 +82,10 @@ class Mentions:
             feature = count + np.ravel_multi_index(values, sizes)
             features.append(feature * (_first_equal(first << 32 | feature) == nodes))
             count += int(np.prod(sizes))
-        # Equal neighbours have a skip edge already. A chain edge too would only make tight loops.
+        # Equal neighbours have a skip edge already, and a pair that comes again has its chain edge.
         following = nodes[self.continues & (first != np.roll(first, 1))]
+        pairs = _first_equal(first[following - 1] << 32 | first[following])
+        following = following[np.unique(pairs)]
         repeats = nodes[first != nodes]
         edges = [(following - 1, following), (first[repeats], repeats)]
         return Graph(np.array(features), count, edges)

@@ -31,7 +31,8 @@ SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 _PASSAGE_LENGTH = 400
-_LEAST_TEXTS = 5
+# A word gets weights if this share of the examples has it. Rarer ones invite memorising.
+_COMMON_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class Tagger:
 def planted_examples(docs: DataFrame, count: int = MAX_EXAMPLES) -> DataFrame:
     """Annotated texts for a corpus that has none: made-up entities in passages of its documents.
 
-    The passages teach a tagger what is plain in this corpus. Without any, the phrases stand alone.
+    The passages teach a tagger what is plain in this corpus. Without any, filler words stand in.
     """
     start = f"1 + pmod(xxhash64(text), greatest(length(text) - {_PASSAGE_LENGTH}, 1))"
     passage = F.expr(f"make_valid_utf8(substring(text, {start}, {_PASSAGE_LENGTH}))")
@@ -82,7 +83,7 @@ def fit_tagger(annotated: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagger
     for label, kind in enumerate(TAGGED_KINDS, 1):
         spans = [[span for span in row.spans or () if span.kind == kind] for row in sample]
         labels[_overlapping(mentions, spans)] = label
-    vocabulary = mentions.common_forms(_LEAST_TEXTS)
+    vocabulary = mentions.common_forms(max(2, round(_COMMON_SHARE * len(sample))))
     field = SkipChain.fit(mentions.graph(vocabulary), labels, 1 + len(TAGGED_KINDS))
     return Tagger(vocabulary, field)
 

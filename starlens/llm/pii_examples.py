@@ -35,12 +35,16 @@ STREETS = (
 )
 # In these formats, # is a digit.
 PERSONAL_NUMBERS = ("###-##-####", "###-###-####", "###.###.####", "###-####", "C########", 9 * "#")
-OTHER_NUMBERS = ("#", "##", "###", "19##", "20##-##-##", "#.#", "#.#.#", 9 * "#", 16 * "#")
+OTHER_NUMBERS = ("#", "##", "###", "19##", "20##-##-##", "#.#", "#.#.#")
+OTHER_NUMBERS += tuple(digits * "#" for digits in (7, 9, 10, 16))
 OTHER_NAMES = ("{}", "{}", "{} {}", "The {}", "{} University", "New {}", "{} {} Inc", "{:.1}. {}")
 
 _REPEATS = (0, 0, 0, 1, 1, 2, 3, 8)
+_FILLER = ["It ", "is ", "what ", "they ", "saw. "]
 
 Span = tuple[str, int, int]
+# A frame, the mention that goes into it, and its kind unless it is a decoy.
+Phrase = tuple[str, str, str | None]
 
 
 class Planter:
@@ -51,27 +55,34 @@ class Planter:
 
     def plant(self, passage: str) -> tuple[str, list[Span]]:
         """A text and its spans. The passage's own words count as plain."""
-        phrases = [(word, "", None, "") for word in re.findall(r"\S+\n?", passage)]
-        for _ in range(self._random.choice([0, 1, 2, 3, 4])):
-            self._insert(phrases, self._entity())
-        for _ in range(self._random.choice([0, 1, 2])):
-            self._insert(phrases, self._decoy())
+        words = re.findall(r"\S+\s*", f"{passage} ") or _FILLER
+        phrases = self._phrases()
+        words = words * (1 + 2 * len(phrases) // len(words))
+        planted = dict(zip(self._places(words), phrases))
         text, spans = "", []
-        for before, mention, kind, after in phrases:
-            start = len(text) + len(before)
-            spans += [(kind, start, start + len(mention))] if kind else []
-            text += before + mention + after + ("" if before.endswith("\n") else " ")
+        for place, word in enumerate(words):
+            if place in planted:
+                frame, mention, kind = planted[place]
+                start = len(text) + frame.index("{}")
+                spans += [(kind, start, start + len(mention))] if kind else []
+                text += f"{frame.format(mention)} "
+                # Unless the phrase ends its sentence, it has taken over the start of this one.
+                word = word if frame.endswith(".") else word.lower()
+            text += word
         return text, spans
 
-    def _insert(self, phrases: list, mentions: list[tuple[str, str, str | None]]) -> None:
-        for frame, mention, kind in mentions:
-            before, after = frame.split("{}")
-            anywhere = range(len(phrases) + 1)
-            sentences = [at for at in anywhere[1:] if phrases[at - 1][0].endswith((".", "\n"))]
-            places = self._random.choice([anywhere, [0, *sentences]])
-            phrases.insert(self._random.choice(places), (before, mention, kind, after))
+    def _phrases(self) -> list[Phrase]:
+        makers = [self._entity] * self._random.randint(0, 3)
+        makers += [self._decoy] * self._random.randint(0, 2)
+        return [phrase for make in makers for phrase in make()]
 
-    def _entity(self) -> list[tuple[str, str, str]]:
+    def _places(self, words: list[str]) -> list[int]:
+        """The places of all words in random order, in which starts of sentences come early."""
+        starts = [True, *(word.rstrip().endswith(".") for word in words)]
+        draws = [self._random.random() / (6 if start else 1) for start in starts]
+        return sorted(range(len(words)), key=draws.__getitem__)
+
+    def _entity(self) -> list[Phrase]:
         choose = self._random.choice
         kind = choose(["name", "name", "name", "address", "number"])
         frame = choose(CUES[kind])
@@ -79,7 +90,7 @@ class Planter:
             given, family = choose([choose(GIVEN_NAMES), self._name(), self._name()]), self._name()
             middle = choose(["", "", "", f" {self._name()[0]}."])
             full = choose([f"{given}{middle} {family}"] * 2 + [family])
-            again = [full, family, family]
+            again = [full, family, family, family, family.upper()]
             frame = choose([frame, *NEUTRAL]) if full.split()[0] in GIVEN_NAMES else frame
         elif kind == "address":
             full = choose(STREETS).format(number=self._random.randint(1, 2000), name=self._name())
@@ -90,7 +101,7 @@ class Planter:
         repeats = [(choose(NEUTRAL), choose(again), kind) for _ in range(choose(_REPEATS))]
         return [(frame, full, kind), *repeats]
 
-    def _decoy(self) -> list[tuple[str, str, None]]:
+    def _decoy(self) -> list[Phrase]:
         choose, name = self._random.choice, self._name()
         others = [choose(OTHER_NAMES).format(name, self._name()), self._number(OTHER_NUMBERS)]
         decoy = choose([*others, others[0], others[0].upper()])

@@ -12,7 +12,7 @@ from starlens.llm.training import ascend
 # Each round passes a message both ways along every edge.
 ROUNDS = 4
 
-_STEPS = 80
+_STEPS = 120
 _PENALTY = 0.2
 
 
