@@ -75,7 +75,7 @@ def learn_lexicon(
     cells = 2 * folds
     columns = [f"n{cell}" for cell in range(cells)]
     toxic, anywhere = (F.expr(" + ".join(names)) for names in (columns[folds:], columns))
-    schema = ", ".join(["term string", *(f"{name} long" for name in columns)])
+    schema = ", ".join(["term string", *(f"{name} int" for name in columns)])
     counts = materialize(
         examples.selectExpr("make_valid_utf8(text) AS text", f"label * {folds} + fold AS cell")
         .mapInArrow(lambda batches: _count_terms(batches, columns), schema)
@@ -100,15 +100,13 @@ def _count_terms(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Itera
         words = Words(batch["text"])
         terms = Terms(words.vocabulary)
         text, entry, _ = words.distinct
-        counts = np.zeros((len(columns), len(words.vocabulary)), np.int64)
-        np.add.at(counts, (batch["cell"].to_numpy()[text], entry), 1)
-        every_word = pa.repeat(pa.scalar(_ALL_WORDS, pa.large_string()), len(words.vocabulary))
-        rows = pa.concat_tables(
-            pa.table([kind.cast(pa.string()), *counts], ["term", *columns])
-            for kind in (every_word, terms.words, *terms.stems)
-        ).filter(pc.utf8_length(pc.field("term")) <= _LONGEST_TERM)
-        sums = rows.group_by("term", use_threads=False).aggregate([(n, "sum") for n in columns])
-        yield from sums.rename_columns(["term", *columns]).to_batches()
+        cell = batch["cell"].to_numpy()[text]
+        every_word = pa.repeat(_ALL_WORDS, len(words.vocabulary))
+        for kind in (every_word, terms.words, *terms.stems):
+            kind = kind.cast(pa.string()).dictionary_encode()
+            counts = np.zeros((len(columns), len(kind.dictionary)), np.int32)
+            np.add.at(counts, (cell, kind.indices.to_numpy()[entry]), 1)
+            yield pa.record_batch([kind.dictionary, *counts], ["term", *columns])
 
 
 def _by_edition(counts: np.ndarray) -> tuple[np.ndarray, ...]:
