@@ -2,7 +2,7 @@
 
 import json
 import os
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +10,14 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from starlens.errors import MissingInputError
-from starlens.llm.texts import cut_strings, is_ascii_space, joined_lists, utf8_bytes
+from starlens.llm.texts import cut_strings, is_ascii_space, joined_lists, offsets_of, utf8_bytes
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
 # The UTF-8 lead bytes of all white space beyond ASCII, by their distance from its end.
 _WIDE_SPACE_LEADS = {2: (0xC2, 0xC2), 3: (0xE1, 0xE3)}
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 512
+_IDS = pa.list_(pa.uint32())
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> bytes:
@@ -58,26 +59,43 @@ class BytePairEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for: one per character, unless it was added."""
+        ids = range(self._tokenizer.get_vocab_size())
+        sizes = np.array([len(self._tokenizer.id_to_token(id)) for id in ids])
+        for id, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[id] = len(token.content.encode())
+        return sizes
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        if not self._by_word:
+            return self._encode_each(texts)
         data, offsets = utf8_bytes(texts)
-        cut = _space_begins(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        cut = _space_begins(data)
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         words = cut_strings(data, cuts).dictionary_encode()
-        ids = self._encode_each(words.dictionary).take(words.indices)
+        ids = self._encode_words(words.dictionary).take(words.indices)
         return joined_lists(ids, np.searchsorted(cuts, offsets))
 
-    def _encode_each(self, words: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.uint32()))]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([each.ids for each in encoded], parts[0].type))
-        return pa.concat_arrays(parts)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A call costs more than a word, so words are strung together where they split again."""
+        data, offsets = utf8_bytes(words)
+        apart = ~_space_begins(data)[offsets]
+        apart[::_WORDS_PER_CALL] = True
+        ids = self._encode_each(cut_strings(data, offsets[apart])).values
+        starts = offsets_of(self._token_bytes[ids.to_numpy()])
+        return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), ids)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array([encode([text])[0].ids for text in texts.to_pylist()], _IDS)
 
 
 def _takes_space(added_token: dict) -> bool:
-    return added_token["rstrip"] or any(map(str.isspace, added_token["content"]))
+    strips = added_token["lstrip"] or added_token["rstrip"]
+    return strips or any(map(str.isspace, added_token["content"]))
 
 
 def _space_begins(data: np.ndarray) -> np.ndarray:
