@@ -3,9 +3,9 @@
 All substrings up to the longest piece are joined to the piece table. A word's matches are the edges
 of its lattice, and a Viterbi fold keeps the best path to each position.
 
-A unigram model scores a path by its pieces. A BPE model has merge ranks instead, whose sum would
-not give its ids. But a path is the BPE encoding exactly if BPE leaves each two neighbours on it
-apart. So that is the fold's transition rule, and the one path that it allows has the library's ids.
+In a unigram model, the best path has the highest sum of scores. A BPE model has merge ranks, whose
+sum would not give its ids. There an edge beats the best one so far exactly if BPE would merge that
+one into it, so the best path to each position is the library's encoding up to there.
 """
 
 from math import ceil
@@ -16,33 +16,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The edges of so many words are grouped by one task.
-WORDS_PER_TASK = 40_000
+WORDS_PER_TASK = 25_000
 
-_BEFORE = "best[edge.start]"
-_LEFT = f"{_BEFORE}.suffixes[3 * (edge.start - merge.start) - %d]"
-_RIGHT = "edge.prefixes[3 * (merge.stop - edge.start) - %d]"
-_BORN, _GROWN, _WAITS = 3, 2, 1
+_PATH_SCORE = "best[edge.stop - edge.length].score + edge.piece.score"
 
-# Two pieces stay apart unless some merge across their border finds both its halves present at the
-# same time and comes before what would grow them. On equal ranks, the merge further left wins. A
-# single character is the last edge tried for its position, so it must be allowed if no other was.
-_STAY_APART = f"""edge.start = 0 OR edge.stop = edge.start + 1 OR NOT exists(merges, merge ->
-    merge.start < edge.start AND merge.stop > edge.start
-    AND merge.start >= {_BEFORE}.start AND merge.stop <= edge.stop
-    AND merge.rank < {_LEFT % _WAITS} AND merge.rank <= {_RIGHT % _WAITS}
-    AND {_LEFT % _BORN} <= {_RIGHT % _GROWN} AND {_RIGHT % _BORN} < {_LEFT % _GROWN})"""
+# The edge's right half must end the best path so far. Its left half must be the last symbol before
+# that for a while: still when the right half is ready, and until the merge has had its turn.
+_LEFT_HALF = "get(best[edge.stop - edge.piece.right].last.piece.{}, edge.length - edge.piece.right)"
+_MERGES_BEST = f"""best[edge.stop].last.length = edge.piece.right
+    AND edge.piece.rank < {_LEFT_HALF.format("waits_for")}
+    AND edge.piece.ready < {_LEFT_HALF.format("grows_at")}"""
 
+# Edges come by their end and then from short to long. `best` has one path for each position.
 _VITERBI = f"""aggregate(
     sort_array(edges),
-    array(struct(0D AS score, array_repeat(0, 0) AS ids, 0 AS start, array(0) AS suffixes)),
+    array(struct(0D AS score, array_repeat(0, 0) AS ids, edges[0] AS last)),
     (best, edge) -> IF(
-        (size(best) = edge.stop OR {_BEFORE}.score + edge.score > best[edge.stop].score)
-            AND ({_STAY_APART}),
+        size(best) = edge.stop OR IF(
+            edge.piece.rank IS NULL, {_PATH_SCORE} > best[edge.stop].score, {_MERGES_BEST}),
         concat(slice(best, 1, edge.stop), array(struct(
-            {_BEFORE}.score + edge.score AS score,
-            concat({_BEFORE}.ids, array(edge.id)) AS ids,
-            edge.start AS start,
-            edge.suffixes AS suffixes))),
+            {_PATH_SCORE} AS score,
+            concat(best[edge.stop - edge.length].ids, array(edge.piece.id)) AS ids,
+            edge AS last))),
         best),
     best -> element_at(best, -1).ids)"""
 
@@ -56,20 +51,17 @@ def with_piece_ids(words: DataFrame, count: int, pieces: pa.Table) -> DataFrame:
         pieces: The model's piece table. Its vocabulary size bounds it, so it is broadcast.
     """
     spark = words.sparkSession
-    longest = pc.max(pc.utf8_length(pieces["piece"])).as_py()
+    longest = pc.max(pc.utf8_length(pieces["text"])).as_py()
     tasks = max(ceil(count / WORDS_PER_TASK), spark.sparkContext.defaultParallelism)
-    stops = f"sequence(start + 1, least(start + {longest}, length(word)))"
-    # The edges stay in their word's partition, so grouping them needs no shuffle.
+    # The edges stay in their word's partition, so grouping them needs no shuffle. It sorts them,
+    # which the hash in front makes cheap.
     return (
         words.repartition(tasks, "word")
-        .selectExpr("*", "explode(sequence(0, length(word) - 1)) AS start")
-        .selectExpr("*", f"explode({stops}) AS stop")
-        .selectExpr("*", "substring(word, start + 1, stop - start) AS piece")
-        .join(F.broadcast(spark.createDataFrame(pieces)), "piece")
+        .selectExpr("*", "explode(sequence(1, length(word))) AS stop")
+        .selectExpr("*", f"explode(sequence(1, least(stop, {longest}))) AS length")
+        .selectExpr("*", "substring(word, stop - length + 1, length) AS text")
+        .join(F.broadcast(spark.createDataFrame(pieces)), "text")
         .groupBy(F.xxhash64("word"), *words.columns)
-        .agg(
-            F.expr("collect_list(struct(stop, start, id, score, prefixes, suffixes)) AS edges"),
-            F.expr("collect_list(IF(rank > 0, struct(start, stop, rank), NULL)) AS merges"),
-        )
+        .agg(F.expr("collect_list(struct(stop, length, piece)) AS edges"))
         .select(*words.columns, F.expr(_VITERBI).alias("ids"))
     )

@@ -13,14 +13,16 @@ from starlens.llm.texts import code_points, cut_strings, utf8_bytes
 SPACE = "▁"
 
 _NEVER = 2**31 - 1
-_PIECE_SCHEMA = pa.schema({
-    "piece": pa.string(),
+_PIECE = pa.struct({
     "id": pa.int32(),
     "score": pa.float64(),
     "rank": pa.int32(),
-    "prefixes": pa.list_(pa.int32()),
-    "suffixes": pa.list_(pa.int32()),
+    "right": pa.int32(),
+    "ready": pa.int32(),
+    "grows_at": pa.list_(pa.int32()),
+    "waits_for": pa.list_(pa.int32()),
 })
+_PIECE_TABLE = pa.schema({"text": pa.string(), "piece": _PIECE})
 # The protocol buffer `normalizer_spec { add_dummy_prefix: false remove_extra_whitespaces: false }`.
 # Appended to a model, it overrides those two settings.
 _KEEP_SPACES = bytes([0x1A, 4, 0x18, 0, 0x20, 0])
@@ -116,43 +118,38 @@ class PieceModel:
 
 def unigram_table(ids: dict[str, int], scores: dict[str, float]) -> pa.Table:
     """The piece table of a model whose scores are log-probabilities."""
-    rows = [{"piece": piece, "id": id, "score": scores[piece]} for piece, id in ids.items()]
-    return pa.Table.from_pylist(rows, _PIECE_SCHEMA)
+    rows = [{"text": text, "piece": {"id": id, "score": scores[text]}} for text, id in ids.items()]
+    return pa.Table.from_pylist(rows, _PIECE_TABLE)
 
 
 def merge_table(ids: dict[str, int], scores: dict[str, float]) -> pa.Table:
     """The piece table of a model that merges the pair with the highest score first."""
     order = {score: rank for rank, score in enumerate(sorted({*scores.values()}, reverse=True), 1)}
-    ranks = {piece: order[score] for piece, score in scores.items() if len(piece) > 1}
+    ranks = {text: order[score] for text, score in scores.items()}
     rows = [
-        {"piece": piece, "id": id, "score": 0.0, "rank": ranks.get(piece), **history}
-        for piece, id in ids.items()
-        if (history := _merge_history(piece, ranks))
+        {"text": text, "piece": {"id": id, "score": 0.0, "rank": ranks[text], **history}}
+        for text, id in ids.items()
+        if (history := _merge_history(text, ranks))
     ]
-    return pa.Table.from_pylist(rows, _PIECE_SCHEMA)
+    return pa.Table.from_pylist(rows, _PIECE_TABLE)
 
 
-def _merge_history(piece: str, ranks: dict[str, int]) -> dict[str, list[int]] | None:
-    """How BPE builds a piece, as far as a neighbour can tell; None if it never builds it.
+def _merge_history(text: str, ranks: dict[str, int]) -> dict | None:
+    """How BPE builds a piece; None if it never does. Time is the greatest rank merged so far.
 
-    Time is the greatest rank merged so far. For each length, `prefixes` has three numbers on the
-    piece's first symbol: when it reaches that length, when it grows further, and the greatest rank
-    merged in between. They are 0 if it skips that length. `suffixes` describes the last symbol.
+    `right` is the length of the piece's right half, and `ready` the time when that is complete. For
+    each length that the last symbol has on the way, `grows_at` is the time when it grows further,
+    and `waits_for` the greatest rank merged while it had that length. Skipped lengths have 0.
     """
-    symbols, now = list(piece), 0
-    history = {end: [[0, 0, 0] for _ in piece] for end in (0, -1)}
+    symbols, now, since, right, ready = list(text), 0, 0, 0, 0
+    grows_at, waits_for = ([0] * len(text) + [_NEVER] for _ in range(2))
     while len(symbols) > 1:
-        options = [ranks.get(left + right, _NEVER) for left, right in pairwise(symbols)]
+        options = [ranks.get(one + other, _NEVER) for one, other in pairwise(symbols)]
         if (rank := min(options)) == _NEVER:
             return None
-        now, at = max(now, rank), options.index(rank)
-        merged = [*symbols[:at], symbols[at] + symbols[at + 1], *symbols[at + 2 :]]
-        for end, lives in history.items():
-            life = lives[len(symbols[end]) - 1]
-            life[1:] = now, max(life[2], rank)
-            if merged[end] != symbols[end]:
-                lives[len(merged[end]) - 1][0] = now
-        symbols = merged
-    for lives in history.values():
-        lives[-1][1:] = _NEVER, _NEVER
-    return {"prefixes": sum(history[0], []), "suffixes": sum(history[-1], [])}
+        now, at, right, ready = max(now, rank), options.index(rank), len(symbols[-1]), since
+        grows_at[right], waits_for[right] = now, max(waits_for[right], rank)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        if len(symbols[-1]) > right:
+            since = now
+    return {"right": right, "ready": ready, "grows_at": grows_at, "waits_for": waits_for}

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A task works on about this much text at a time, however long the rows of an Arrow batch are.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
 
 
 def text_function(
@@ -22,9 +22,11 @@ def text_function(
     """
 
     @F.arrow_udf(return_type)
-    def on_texts(*columns: pa.Array) -> pa.Array:
-        parts = slices(columns[0], slice_bytes)
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+    def on_texts(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(columns[0], slice_bytes):
+                yield compute(*(column[part] for column in columns))
 
     return lambda text, *others: on_texts(F.make_valid_utf8(F.coalesce(text, F.lit(""))), *others)
 
@@ -33,7 +35,10 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts that exceed `slice_bytes` by one text at most."""
     _, offsets = utf8_bytes(texts)
     cuts = np.flatnonzero(np.diff(offsets[:-1] // slice_bytes)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, end)
+    # A worker outlives its task, and Arrow would keep the memory of its largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
