@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.texts import Words, slices
+from starlens.llm.texts import Words, sliced
 from starlens.sources.scratch import materialize
 
 # Common English insults, which count even if no example has them.
@@ -96,7 +96,7 @@ def learn_lexicon(
 
 def _count_terms(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
     """Per term and cell, the distinct words of each text that have the term."""
-    for batch in (batch[part] for batch in batches for part in slices(batch["text"])):
+    for batch in sliced(batches):
         words = Words(batch["text"])
         terms = Terms(words.vocabulary)
         text, entry, _ = words.distinct

@@ -26,7 +26,7 @@ END_ID = 0
 
 _ID_BYTES = 4
 # The longer a slice of texts, the more of its words are repeats that need no encoding.
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
 _RUN_COLUMNS = ("length", "first_place", "pieces", "per_sequence", "first_sequence", "first_offset")
 
 

@@ -1,5 +1,7 @@
 """Batches of texts as flat arrays, so that a task needs no Python loop over their words."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -10,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A task works on about this much text at a time, however long the rows of an Arrow batch are.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_function(
@@ -27,6 +29,7 @@ def text_function(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(columns[0], slice_bytes):
                 yield compute(*(column[part] for column in columns))
+            _release_memory()
 
     return lambda text, *others: on_texts(F.make_valid_utf8(F.coalesce(text, F.lit(""))), *others)
 
@@ -37,8 +40,22 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     cuts = np.flatnonzero(np.diff(offsets[:-1] // slice_bytes)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(start, end)
-    # A worker outlives its task, and Arrow would keep the memory of its largest batch.
+
+
+def sliced(
+    batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into `slices` of their column `text`."""
+    for batch in batches:
+        yield from (batch[part] for part in slices(batch["text"], slice_bytes))
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would keep what its largest batch needed."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
