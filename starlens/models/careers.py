@@ -1,7 +1,7 @@
 """Kinds of career: people grouped by what they do, in which genres, when, and how well rated."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.ratings import mean_rating
+from starlens.operators.joins import shuffle_partitions
+from starlens.operators.ranking import top_per_group
 from starlens.reports.catalogue import Catalogue
-from starlens.sources.scratch import materialize
+from starlens.sources.scratch import checkpoint, materialize
 
 SEGMENTS = 8
 
@@ -26,8 +28,12 @@ CRAFTS = {
     "music": ("composer",),
 }
 
-# So many of the commonest first genres get a dimension each. All others share one.
-NAMED_GENRES = 8
+# Each genre is a direction with one sign per bit of its hash. Such directions are nearly at right
+# angles to each other, so any number of genres stay apart in these few dimensions.
+GENRE_DIMENSIONS = 64
+
+# A title counts as so many parts, which its one to three genres share evenly.
+_TITLE_PARTS = 6
 
 # Figures enter as standard scores times this, so that together they weigh about as much as a mix.
 FIGURE_WEIGHT = 0.2
@@ -52,14 +58,16 @@ def career_segments(catalogue: Catalogue, segments: int = SEGMENTS, seed: int =
     numbered from 1 by falling size. `segment_label` names what marks one, and `distance` tells how
     far a person lies from its centre.
     """
-    genres = _commonest_genres(catalogue)
-    careers, size = materialize(_careers(catalogue, genres))
+    works = materialize(_works(catalogue)).rows
+    genres = materialize(_genre_parts(works)).rows
+    careers = checkpoint(_careers(works, genres, catalogue.people))
     points = careers.withColumn("point", _point(careers))
-    if size:
+    if not careers.isEmpty():
         points = points.withColumn("features", array_to_vector(F.col("point")))
         model = KMeans(k=segments, seed=seed, tol=0.01).fit(points)
         placed = model.transform(points)
-        described = _describe(model.clusterCenters(), model.summary.clusterSizes, genres)
+        sizes = model.summary.clusterSizes
+        described = _describe(model.clusterCenters(), sizes, _main_genres(placed, sizes, genres))
     else:
         placed, described = points.withColumn("prediction", F.lit(0)), []
 
@@ -79,41 +87,75 @@ def career_segments(catalogue: Catalogue, segments: int = SEGMENTS, seed: int =
     )
 
 
-def _commonest_genres(catalogue: Catalogue) -> list[str]:
-    counts = catalogue.titles.where("genre_1 != ''").groupBy("genre_1").count()
-    return [row.genre_1 for row in counts.orderBy(F.desc("count"), "genre_1").take(NAMED_GENRES)]
-
-
-def _careers(catalogue: Catalogue, genres: Sequence[str]) -> DataFrame:
-    """One row per person. Crafts and genres are numbered from 1, with 0 for all others."""
-    genre = F.array_position(F.lit(list(genres)).cast("array<string>"), F.col("genre_1"))
-    titles = catalogue.titles.join(catalogue.ratings, "title_key", "left").select(
-        "title_key", "start_year", "average_rating", F.coalesce(genre, F.lit(0)).alias("genre")
+def _works(catalogue: Catalogue) -> DataFrame:
+    """One row per person and title. `crafts` has a bit per craft, and bit 0 for all others."""
+    genres = "array_distinct(filter(array(genre_1, genre_2, genre_3), genre -> genre != ''))"
+    titles = catalogue.titles.join(catalogue.ratings, "title_key", "left").selectExpr(
+        "title_key", "start_year", "average_rating", f"{genres} AS genres"
     )
     numbered = enumerate(CRAFTS.values(), start=1)
     cases = " ".join(f"WHEN '{name}' THEN {number}" for number, names in numbered for name in names)
-    works = (
+    return (
         catalogue.categorised_credits_in(titles)
         .groupBy("person_key", *titles.columns)
         .agg(F.expr(f"bit_or(shiftleft(1, CASE category {cases} ELSE 0 END)) AS crafts"))
+        .drop("title_key")
     )
+
+
+def _genre_parts(works: DataFrame) -> DataFrame:
+    """How many `parts` of each person's titles belong to each `genre`."""
+    return (
+        works.selectExpr("person_key", "genres", "explode(genres) AS genre")
+        .groupBy("person_key", "genre")
+        .agg(F.expr(f"sum({_TITLE_PARTS} DIV size(genres)) AS parts"))
+    )
+
+
+def _careers(works: DataFrame, genres: DataFrame, people: DataFrame) -> DataFrame:
+    """One row per person, whose `mix` has the shares of the crafts and then the genres."""
     # A title in which someone has several crafts is shared evenly between them.
-    mix = [f"avg(bit_get(crafts, {n}) / bit_count(crafts))" for n in range(len(CRAFTS) + 1)]
-    mix += [f"avg(int(genre = {n}))" for n in range(len(genres) + 1)]
+    crafts = (f"avg(bit_get(crafts, {n}) / bit_count(crafts))" for n in range(len(CRAFTS) + 1))
+    signed = (f"sum(parts * (2 * bit_get(code, {n}) - 1))" for n in range(GENRE_DIMENSIONS))
+    directions = (
+        genres.withColumn("code", F.xxhash64("genre"))
+        .groupBy("person_key")
+        .agg(F.expr(f"array({', '.join(signed)}) AS direction"))
+    )
+    direction = f"coalesce(direction, array_repeat(0L, {GENRE_DIMENSIONS}))"
+    shares = f"transform({direction}, x -> x / titles / {_TITLE_PARTS} / sqrt({GENRE_DIMENSIONS}))"
     return (
         works.groupBy("person_key")
         .agg(
-            F.expr(f"array({', '.join(mix)}) AS mix"),
+            F.expr(f"array({', '.join(crafts)}) AS mix"),
             F.expr("count(*) AS titles"),
             F.expr("min(start_year) AS first_year"),
             F.expr("max(start_year) AS last_year"),
             mean_rating().alias("mean_rating"),
         )
-        .join(catalogue.people, "person_key")
+        .join(directions, "person_key", "left")
+        .withColumn("mix", F.expr(f"concat(mix, {shares})"))
+        .drop("direction")
+        .join(people, "person_key")
         # The start centres are drawn by position, so a fixed order makes them repeatable.
-        .sortWithinPartitions("person_key")
-        .drop("person_key")
+        .repartition(shuffle_partitions(works), "nconst")
+        .sortWithinPartitions("nconst")
+    )
+
+
+def _main_genres(placed: DataFrame, sizes: Sequence[int], genres: DataFrame) -> dict[int, str]:
+    """For each cluster that has one, the genre with a notable share of its people's work."""
+    shares = (
+        genres.join(placed.select("person_key", "prediction", "titles"), "person_key")
+        .groupBy("prediction", "genre")
+        .agg(F.expr(f"round(sum(parts / titles) / {_TITLE_PARTS}, 6) AS people"))
     )
+    largest = top_per_group(shares, ["prediction"], [F.desc("people"), F.asc("genre")], 1)
+    return {
+        cluster: genre
+        for cluster, genre, people, _ in largest.collect()
+        if people >= _NOTABLE * sizes[cluster]
+    }
 
 
 def _point(careers: DataFrame) -> Column:
@@ -128,28 +170,21 @@ def _point(careers: DataFrame) -> Column:
 
 
 def _describe(
-    centres: Sequence[np.ndarray], sizes: Sequence[int], genres: Sequence[str]
+    centres: Sequence[np.ndarray], sizes: Sequence[int], genres: Mapping[int, str]
 ) -> list[dict]:
     by_size = sorted(range(len(centres)), key=lambda index: -sizes[index])
     return [
-        {"segment": by_size.index(index) + 1, "label": _label(x, genres), "centre": x.tolist()}
-        for index, x in enumerate(centres)
+        {"segment": by_size.index(n) + 1, "label": _label(x, genres.get(n)), "centre": x.tolist()}
+        for n, x in enumerate(centres)
     ]
 
 
-def _label(centre: np.ndarray, genres: Sequence[str]) -> str:
+def _label(centre: np.ndarray, genre: str | None) -> str:
     """Such as "acting, Drama, prolific, early"."""
-    craft_shares, genre_shares, figures = np.split(centre, [len(CRAFTS) + 1, -len(_FIGURES)])
-    words = [
-        _dominant(craft_shares, list(CRAFTS), "mixed crafts"),
-        _dominant(genre_shares, genres, "mixed genres"),
-    ]
-    for score, (below, above) in zip(figures / FIGURE_WEIGHT, _FIGURES.values()):
+    largest = int(centre[: len(CRAFTS) + 1].argmax())
+    craft = list(CRAFTS)[largest - 1] if largest and centre[largest] >= _NOTABLE else None
+    words = [craft or "mixed crafts", genre or "mixed genres"]
+    for score, (below, above) in zip(centre[-len(_FIGURES) :] / FIGURE_WEIGHT, _FIGURES.values()):
         if abs(score) >= _NOTABLE:
             words.append(above if score > 0 else below)
     return ", ".join(words)
-
-
-def _dominant(shares: np.ndarray, names: Sequence[str], mixed: str) -> str:
-    largest = int(shares.argmax())
-    return names[largest - 1] if largest and shares[largest] >= _NOTABLE else mixed

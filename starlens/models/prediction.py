@@ -8,6 +8,7 @@ import logging
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,6 @@ FIRST_NEW_YEAR = 2020
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 RIDGE_PENALTY = 0.01
 
-# Predictions are rounded, so that the order in which tasks finish doesn't show in them.
-DECIMALS = 3
-
 
 class RatingForecast(NamedTuple):
     """Predictions, with their error on the rated titles and that of always guessing the mean."""
@@ -53,7 +51,7 @@ def predict_ratings(sources: SourceTables, first_new_year: int = FIRST_NEW_YEAR)
     )
     if size:
         [[mean]] = profiles.selectExpr("sum(weight * label) / sum(weight)").collect()
-        learner = LinearRegression(weightCol="weight", regParam=RIDGE_PENALTY, solver="normal")
+        learner = LinearRegression(weightCol="weight", regParam=RIDGE_PENALTY)
         guess = ProfileModel.fit(learner, profiles).score()
     else:
         mean = (LOWEST_RATING + HIGHEST_RATING) / 2
@@ -64,7 +62,7 @@ def predict_ratings(sources: SourceTables, first_new_year: int = FIRST_NEW_YEAR)
         new.withColumn("guess", guess).selectExpr(
             "tconst",
             "average_rating AS actual_rating",
-            f"round({on_scale}, {DECIMALS}) AS predicted_rating",
+            f"{on_scale} AS predicted_rating",
         )
     ).rows
     errors = (f"sqrt(avg(pow(actual_rating - {x}, 2)))" for x in ("predicted_rating", f"{mean}D"))
@@ -88,7 +86,7 @@ def predict_popularity(
     else:
         chance = F.lit(0.5 if lowest is None else lowest)
 
-    probability = F.round(chance, DECIMALS).alias("probability")
+    probability = chance.alias("probability")
     titles = materialize(new.select("tconst", popular.alias("popular"), probability)).rows
     forecast = PopularityForecast(titles, _area_under_roc(titles))
     log.info("Area under the ROC curve on new titles: %s", forecast.area_under_roc)
@@ -102,15 +100,8 @@ def _split(sources: SourceTables, first_new_year: int) -> tuple[DataFrame, DataF
 
 
 def _area_under_roc(titles: DataFrame) -> float | None:
-    """The chance that a popular title outscores another one, ties counting half.
-
-    Probabilities are rounded, so their histogram has at most 10^DECIMALS + 1 bars.
-    """
-    bars = titles.groupBy("probability").agg(F.count_if("popular"), F.expr("count_if(NOT popular)"))
-    wins = popular_so_far = others_so_far = 0
-    for _, popular, others in sorted(bars.collect()):
-        wins += popular * (others_so_far + others / 2)
-        popular_so_far += popular
-        others_so_far += others
-    pairs = popular_so_far * others_so_far
-    return wins / pairs if pairs else None
+    """The chance that a popular title outscores another one, ties counting half."""
+    scored = titles.selectExpr("probability AS rawPrediction", "double(popular) AS label")
+    if scored.select("label").distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(numBins=0).evaluate(scored)

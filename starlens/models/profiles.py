@@ -1,7 +1,8 @@
 """Titles as profiles of their own attributes, and linear models over such profiles.
 
-A profile is a list of traits, such as "type movie" or "genre Drama", and two coarse numbers. Many
-titles share one, so a model trains on a weighted row per profile and not on every title.
+A profile is a list of traits, such as "type movie" or "genre Drama", with runtime and year. Titles
+with the same profile are one weighted row for training. Every trait counts, however rare: it is
+hashed to two slots, and its weight is theirs together, so sharing one slot confuses no two traits.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# So many of the commonest traits get a weight. Rarer and unseen ones have no effect.
-MODELLED_TRAITS = 256
+SLOTS = 1 << 16
+
+# Weights are rounded, so that the order in which tasks finish doesn't show in a prediction.
+WEIGHT_DECIMALS = 5
 
 _TRAITS = """concat(
     array(concat('type ', coalesce(title_type, 'unknown')),
@@ -23,9 +26,12 @@ _TRAITS = """concat(
           IF(runtime_minutes > 0, 'runtime known', 'runtime unknown')),
     transform(sort_array(array_distinct(coalesce(genres, array()))), g -> concat('genre ', g)))"""
 
+_SLOTS = f"""flatten(transform(traits, trait ->
+    array(pmod(hash(trait), {SLOTS}), int(pmod(xxhash64(trait), {SLOTS})))))"""
+
 _NUMBERS = {
-    "log_hours": "IF(runtime_minutes > 0, rint(ln(runtime_minutes / 60) * 4) / 4, 0D)",
-    "decades_since_2000": "double(floor(start_year / 10) - 200)",
+    "log_hours": "IF(runtime_minutes > 0, ln(runtime_minutes / 60), 0D)",
+    "decades_since_2000": "start_year / 10 - 200",
 }
 
 PROFILE = ("traits", *_NUMBERS)
@@ -39,30 +45,29 @@ def with_profile(titles: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ProfileModel:
-    """An intercept, plus a weight for each trait, plus a slope for each number."""
+    """An intercept, plus a weight for each slot, plus a slope for each number."""
 
     intercept: float
-    weights: dict[str, float]
+    weights: dict[int, float]
     slopes: dict[str, float]
 
     @classmethod
     def fit(cls, learner: Estimator, profiles: DataFrame) -> ProfileModel:
         """Train a linear MLlib learner on profiles that have a `label` and a `weight`."""
-        counts = profiles.selectExpr("explode(traits) AS trait", "weight").groupBy("trait")
-        commonest = counts.agg(F.sum("weight").alias("titles")).orderBy(F.desc("titles"), "trait")
-        traits = [row.trait for row in commonest.take(MODELLED_TRAITS)]
-
-        flags = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="flags")
+        # Slots that no trait has would get the weight 0, so the learner is spared them.
+        used = profiles.selectExpr(f"explode({_SLOTS})").distinct().collect()
+        slots = sorted(slot for (slot,) in used)
+        flags = CountVectorizerModel.from_vocabulary(list(map(str, slots)), "slots", "flags")
         features = VectorAssembler(inputCols=["flags", *_NUMBERS], outputCol="features")
-        model = learner.fit(features.transform(flags.transform(profiles)))
-        fitted = model.coefficients.toArray().tolist()
-        slopes = dict(zip(_NUMBERS, fitted[len(traits) :]))
-        return cls(model.intercept, dict(zip(traits, fitted)), slopes)
+        hashed = profiles.selectExpr("*", f"CAST({_SLOTS} AS array<string>) AS slots")
+        model = learner.fit(features.transform(flags.transform(hashed)))
+        fitted = model.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()
+        slopes = dict(zip(_NUMBERS, fitted[len(slots) :]))
+        return cls(round(model.intercept, WEIGHT_DECIMALS), dict(zip(slots, fitted)), slopes)
 
     def score(self) -> Column:
         """The model's value for the profile in each row."""
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "map<string, double>")
+        listed = json.dumps([self.weights.get(slot, 0) for slot in range(SLOTS)])
+        weights = F.from_json(F.lit(listed), "array<double>")
         start = sum((F.col(n) * slope for n, slope in self.slopes.items()), F.lit(self.intercept))
-        return F.aggregate(
-            "traits", start, lambda total, trait: total + F.coalesce(weights[trait], F.lit(0.0))
-        )
+        return F.aggregate(F.expr(_SLOTS), start, lambda total, slot: total + weights[slot])

@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -79,6 +81,16 @@ def test_ratings_of_new_titles_do_not_leak_into_predictions(sources, predict, sc
     assert seeing and all(scale[0] <= guess <= scale[1] for guess in seeing.values())
 
 
+def test_hundreds_of_rare_genres_are_all_learned_from(spark):
+    titles, ratings = [], []
+    for genre, copy in product(range(400), range(5)):
+        titles.append(title(f"{genre} {copy}", 2000 if copy else 2020, genres=f"Drama,g{genre}"))
+        ratings.append((f"{genre} {copy}", *[(1.0, 0), (9.0, 9000)][genre % 2]))
+    sources = sources_of(spark, title_basics=titles, ratings=ratings)
+    assert predict_ratings(sources).rmse < 0.1
+    assert predict_popularity(sources).area_under_roc == pytest.approx(1)
+
+
 @pytest.mark.parametrize("old_titles", [[], [title("old", 1990)]])
 def test_there_are_predictions_even_with_nothing_to_learn_from(spark, old_titles):
     titles = [*old_titles, title("new", 2**31 - 1, None)]
@@ -107,6 +119,18 @@ def test_planted_kinds_of_career_are_told_apart(spark):
     }
 
 
+def test_careers_that_differ_only_in_a_rare_second_genre_are_told_apart(spark):
+    titles = [title(f"common{n}", genres=f"common{n % 20}") for n in range(60)]
+    titles += [title(genre, genres=f"Drama,{genre}") for genre in ("Noir", "Opera")]
+    credits = [(genre, n, f"{genre} {n}", "actor") for genre in ("Noir", "Opera") for n in range(5)]
+    people = [(credit[2],) for credit in credits]
+    sources = sources_of(spark, title_basics=titles, name_basics=people, title_principals=credits)
+    first, second = (career_segments(SourceCatalogue(sources), 2).collect() for _ in range(2))
+    assert sorted(first) == sorted(second)
+    assert len({(row.nconst.split()[0], row.segment) for row in first}) == 2
+    assert {row.segment for row in first} == {1, 2}
+
+
 def test_every_credited_person_gets_a_segment_and_true_figures(spark, awkward_dir):
     with connect(awkward_dir) as connection:
         careers = connection.sql(f"""
