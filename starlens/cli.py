@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,9 @@ _ARGUMENTS = {
     "query_name": {"choices": QUERIES, "metavar": "query_name", "help": "one of %(choices)s"},
     "steps": {"choices": [table.name for table in star.TABLES], "nargs": "+"},
     "batches": {"type": int},
+    "dumps_dirs": {"nargs": "+"},
+    "sources_dir": {"help": "source or staged tables"},
+    "moment": {"type": datetime.fromisoformat, "help": "such as 2026-03-10T12:00Z"},
     "clean_null_markers": {"action": "store_true", "help": r"read the text \N in credits as null"},
     "replace": {"action": "store_true", "help": "drop an existing person dimension"},
     "interval": {"help": "keep running and look for files this often, such as '1 minute'"},

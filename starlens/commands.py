@@ -4,20 +4,24 @@ Each takes the session, then its locations, then its options by keyword. What it
 """
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.plans import (
-    end_to_end,
+    bridges,
+    deliveries,
     exchange,
+    history,
     imports,
+    layout,
     lenient,
     refresh,
     source_tables,
     warehouse,
 )
 from starlens.registry import QUERIES
-from starlens.reports import publishing
+from starlens.reports import lookups, publishing
 from starlens.reports.catalogue import WarehouseCatalogue
 from starlens.schemas import source, staged, star
 from starlens.sources.dumps import Delivery
@@ -99,12 +103,47 @@ def merge_ratings(spark: SparkSession, updates_dir: str, warehouse_dir: str) ->
     refresh.merge_rating_updates(updates, TableStore(spark, warehouse_dir))
 
 
-def apply_delivery(
-    spark: SparkSession, dumps_dir: str, sources_dir: str, warehouse_dir: str
+def apply_deliveries(
+    spark: SparkSession,
+    warehouse_dir: str,
+    dumps_dirs: list[str],
+    *,
+    sources_dir: str | None = None,
+) -> DataFrame:
+    """Bring all tables of the star up to date with later folders of dumps, in their order."""
+    sources = SourceTables.at(spark, sources_dir) if sources_dir else None
+    offered = (Delivery.from_folder(spark, folder) for folder in dumps_dirs)
+    versions = deliveries.apply_deliveries(offered, TableStore(spark, warehouse_dir), sources)
+    return versions.orderBy(versions.version.desc(), "table_name")
+
+
+def build_bridges(spark: SparkSession, sources_dir: str, warehouse_dir: str) -> None:
+    """Add the bridge tables of genres, professions, crews and known-for titles."""
+    bridges.build_bridges(SourceTables.at(spark, sources_dir), TableStore(spark, warehouse_dir))
+
+
+def build_history(
+    spark: SparkSession, sources_dir: str, updates_dir: str, warehouse_dir: str
 ) -> None:
-    """Update the dimensions from a later folder of dumps, and load credits that waited for it."""
-    sources, delivery = SourceTables.at(spark, sources_dir), Delivery.from_folder(spark, dumps_dir)
-    end_to_end.apply_delivery(sources, delivery, TableStore(spark, warehouse_dir))
+    """Add the history of the ratings, from the sources and the table rating_updates."""
+    first = SourceTables.at(spark, sources_dir)[source.RATINGS]
+    updates = read_table(spark, updates_dir, staged.RATING_UPDATES)
+    history.build_history(first, updates, TableStore(spark, warehouse_dir))
+
+
+def ratings_as_of(spark: SparkSession, warehouse_dir: str, moment: datetime) -> DataFrame:
+    """Show the ratings fact as it was at a moment, from the history."""
+    return history.ratings_as_of(TableStore(spark, warehouse_dir), moment)
+
+
+def lay_out(spark: SparkSession, warehouse_dir: str) -> None:
+    """Rearrange the star's files for lookups by person, votes and title type."""
+    layout.lay_out(TableStore(spark, warehouse_dir))
+
+
+def look_up(spark: SparkSession, warehouse_dir: str, **parameters) -> DataFrame:
+    """Find the credits of a name, the well-voted ratings and the titles of a type."""
+    return lookups.look_up(TableStore(spark, warehouse_dir), **parameters)
 
 
 def dumps_to_leaderboard(
@@ -135,8 +174,9 @@ def query(
 
 
 def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
-    """Run a Spark SQL statement on the tables of the star."""
-    warehouse.create_views(TableStore(spark, warehouse_dir))
+    """Run a Spark SQL statement on the tables of the star, its bridges and its history."""
+    extras = [*(bridge.table for bridge in bridges.BRIDGES), history.RATING_HISTORY]
+    warehouse.create_views(TableStore(spark, warehouse_dir), extras)
     return spark.sql(statement)
 
 
@@ -145,11 +185,19 @@ def export_titles(spark: SparkSession, staged_dir: str, output_dir: str) -> None
     exchange.export_titles(read_table(spark, staged_dir, staged.TITLE_BASICS), output_dir)
 
 
+def export_star(spark: SparkSession, warehouse_dir: str, output_dir: str) -> None:
+    """Write each table of the star to a new folder of files for a database's bulk loader."""
+    exchange.export_star(TableStore(spark, warehouse_dir), output_dir)
+
+
 def transfer_people(spark: SparkSession, *, replace: bool = False) -> None:
     """Load people from the database STARLENS_SOURCE_URL into STARLENS_WAREHOUSE_URL."""
-    origin = Database.from_settings(os.environ, "STARLENS_SOURCE_")
-    target = Database.from_settings(os.environ, "STARLENS_WAREHOUSE_")
-    exchange.transfer_people(spark, origin, target, replace)
+    exchange.transfer_people(spark, *_databases(), replace)
+
+
+def transfer_star(spark: SparkSession, files_dir: str) -> None:
+    """Build the star from the database STARLENS_SOURCE_URL in STARLENS_WAREHOUSE_URL."""
+    exchange.transfer_star(spark, *_databases(), files_dir)
 
 
 def stream_dump_lines(
@@ -193,6 +241,11 @@ def unused_folders(spark: SparkSession, store_dir: str) -> str:
     return "\n".join(TableStore(spark, store_dir).unused_folders())
 
 
+def _databases() -> list[Database]:
+    prefixes = "STARLENS_SOURCE_", "STARLENS_WAREHOUSE_"
+    return [Database.from_settings(os.environ, prefix) for prefix in prefixes]
+
+
 COMMANDS = (
     import_dumps,
     import_files,
@@ -204,13 +257,20 @@ COMMANDS = (
     load_credits,
     append_ratings,
     merge_ratings,
-    apply_delivery,
+    apply_deliveries,
+    build_bridges,
+    build_history,
+    ratings_as_of,
+    lay_out,
+    look_up,
     dumps_to_leaderboard,
     publish_book,
     query,
     sql,
     export_titles,
+    export_star,
     transfer_people,
+    transfer_star,
     stream_dump_lines,
     stream_credits,
     stream_ratings,

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,11 +18,14 @@ def run_each(
     """Call `job` for all items at once and return the results in the items' order.
 
     While one job waits for its last tasks, the others keep the executors busy. Each inherits the
-    caller's job group and tags. All run to their end before the first failure is raised.
+    caller's job group, tags and scratch scope. All end before the first failure is raised.
     """
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [future.result() for future in futures]
 
 

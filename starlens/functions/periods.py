@@ -16,6 +16,11 @@ def century_of(year: str) -> Column:
     return F.expr(f"{year} - pmod({year}, 100)")
 
 
+def in_periods(year: str, length: int, *starts: int) -> Column:
+    """Whether a year lies in one of some periods. Unlike a computed period, it reaches the scan."""
+    return F.expr(" OR ".join(f"{year} BETWEEN {at} AND {at + length - 1}" for at in starts))
+
+
 def utc_day_of(timestamp: str) -> Column:
     """The date in UTC, whatever the session's time zone."""
     days = F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY)

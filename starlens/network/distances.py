@@ -1,38 +1,108 @@
 """Breadth-first search among people who share titles."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starlens.operators.frames import union_all
-from starlens.operators.joins import fits_broadcast, lookup, measured
+from starlens.concurrency import run_each
+from starlens.operators.frames import literal_rows, union_all
+from starlens.operators.joins import (
+    FILTER_VALUES,
+    few_values,
+    fits_broadcast,
+    lookup,
+    measured,
+)
 from starlens.sources.scratch import Materialized, materialize
 
 # Spent edges are dropped once a step starts from at least one person per this many edges.
 EDGES_PER_PERSON_TO_PRUNE = 100
 
+# Sorting the edges costs about as much as so many steps that scan them.
+THIN_STEPS_TO_SORT = 4
+
+# A walk along a chain writes out the people it has reached once they are so many.
+WALKED_PEOPLE = 50_000
+
+# So many tables of reached people are folded into one.
+MAX_PARTS = 32
+
 
 def hop_distances(edges: Materialized, starts: DataFrame) -> DataFrame:
     """The `distance` of each `person` who can be reached from the starting people.
 
     Each step writes only the people that it newly reaches. Links run both ways, so anyone else
     that it finds belongs to one of the two steps before. Once the search has crossed the crowded
-    middle of the graph, the remaining steps read only the few edges of unvisited titles.
+    middle of the graph, the remaining steps read only the few edges of unvisited titles. If steps
+    stay thin, as on a long chain, the edges are sorted once and a step reads just its own.
 
     Args:
         edges: Distinct rows of `person` and `title`.
         starts: Distinct rows of `person`.
     """
-    frontier = materialize(starts)
-    levels = [frontier.rows]
-    while frontier.size:
-        own_edges = lookup(edges.rows, frontier.rows, "person", "left_semi")
-        titles = measured(own_edges.select("title").distinct())
-        met = lookup(edges.rows, titles, "title", "left_semi").select("person").distinct()
-        many_spent = frontier.size * EDGES_PER_PERSON_TO_PRUNE >= edges.size
-        if many_spent and not fits_broadcast(edges.rows):
-            edges = materialize(lookup(edges.rows, titles, "title", "left_anti"))
-        frontier = materialize(met.join(union_all(levels[-2:]), "person", "left_anti"))
-        levels.append(frontier.rows)
-    return union_all(
-        people.selectExpr("person", f"{distance} AS distance")
-        for distance, people in enumerate(levels)
-    )
+    parts = [materialize(starts.selectExpr("person", "0 AS distance"))]
+    distance, reached, thin_steps, chain = 0, parts[0].size, 0, None
+
+    def level(number: int) -> DataFrame:
+        last = union_all(part.rows for part in parts[-2:])
+        return last.where(F.col("distance") == number).select("person")
+
+    while reached:
+        thin_steps = thin_steps + 1 if reached <= FILTER_VALUES else 0
+        walked = []
+        if thin_steps > (0 if chain else THIN_STEPS_TO_SORT):
+            chain = chain or _SortedEdges(edges.rows)
+            walked = chain.walk(level(distance - 1), level(distance))
+        if walked:
+            rows = [
+                {"person": person, "distance": number}
+                for number, people in enumerate(walked, distance + 1)
+                for person in people
+            ]
+            schema = f"person {dict(starts.dtypes)['person']}, distance int"
+            parts.append(materialize(literal_rows(starts.sparkSession, rows, schema)))
+            distance, reached = distance + len(walked), len(walked[-1])
+        else:
+            met, edges = _step(edges, level(distance), reached)
+            new = met.join(level(distance).union(level(distance - 1)), "person", "left_anti")
+            parts.append(materialize(new.selectExpr("person", f"{distance + 1} AS distance")))
+            distance, reached = distance + 1, parts[-1].size
+        if len(parts) > MAX_PARTS:
+            parts[:-2] = [materialize(union_all(part.rows for part in parts[:-2]))]
+    return union_all(part.rows for part in parts)
+
+
+def _step(edges: Materialized, people: DataFrame, count: int) -> tuple[DataFrame, Materialized]:
+    """All who share a title with the people, and the edges that later steps still need."""
+    titles = measured(lookup(edges.rows, people, "person", "left_semi").select("title").distinct())
+    met = lookup(edges.rows, titles, "title", "left_semi").select("person").distinct()
+    if count * EDGES_PER_PERSON_TO_PRUNE >= edges.size and not fits_broadcast(edges.rows):
+        edges = materialize(lookup(edges.rows, titles, "title", "left_anti"))
+    return met, edges
+
+
+class _SortedEdges:
+    """The edges in ranges of people and in ranges of titles, so that a filter skips most files."""
+
+    def __init__(self, edges: DataFrame):
+        def arranged(column: str) -> DataFrame:
+            return materialize(edges.repartitionByRange(column).sortWithinPartitions(column)).rows
+
+        columns = "person", "title"
+        self._by = dict(zip(columns, run_each(edges.sparkSession, arranged, columns)))
+
+    def walk(self, before: DataFrame, frontier: DataFrame) -> list[set]:
+        """The people of each further step, as far as a step's keys fit in a filter."""
+        levels = [few_values(people, "person") for people in (before, frontier)]
+        if None in levels:
+            return []
+        walked = 0
+        while levels[-1] and walked < WALKED_PEOPLE:
+            titles = self._linked("person", levels[-1], "title")
+            if titles is None or (met := self._linked("title", titles, "person")) is None:
+                break
+            levels.append(set(met).difference(*levels[-2:]))
+            walked += len(levels[-1])
+        return levels[2:]
+
+    def _linked(self, column: str, keys: list | set, other: str) -> list | None:
+        return few_values(self._by[column].where(F.col(column).isin(list(keys))), other)

@@ -17,7 +17,7 @@ def title_root_parents(sources: SourceTables) -> DataFrame:
     links = sources[source.EPISODE].selectExpr("tconst AS node", "parent_tconst AS ancestor")
     titles = sources[source.TITLE_BASICS].selectExpr("tconst AS ancestor", "true AS known")
     rooted, looping = find_roots(links)
-    found = lookup(rooted, titles, "ancestor", "left", probe=links).selectExpr(
+    found = lookup(rooted, titles, "ancestor", "left").selectExpr(
         "node AS tconst",
         "ancestor AS root_tconst",
         "int(depth) AS depth",

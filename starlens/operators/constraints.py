@@ -1,29 +1,39 @@
 """A table's declared constraints, checked as Spark jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.errors import ConstraintError
 from starlens.operators.frames import union_all
+from starlens.operators.joins import narrowed
 from starlens.operators.keys import repeated_keys
 from starlens.schemas.table import Table
 
 
-def verify(table: Table, read: Callable[[Table], DataFrame]) -> None:
+def verify(
+    table: Table, read: Callable[[Table], DataFrame], changed: DataFrame | None = None
+) -> None:
     """Raise `ConstraintError` unless required columns, unique keys and references all hold.
 
     `read` gives the rows of the table and of those it refers to. All checks run as one query.
+    Given the `changed` rows of a table that was sound before, only they and their keys are checked.
     """
-    rows = read(table)
+    rows = read(table) if changed is None else changed
+
+    def relevant(other: Table, key: Sequence[str]) -> DataFrame:
+        keys = read(other).select(*key)
+        return keys if changed is None else narrowed(keys, changed, key)
+
     any_null = " OR ".join(f"{name} IS NULL" for name in table.required) or "false"
     offenders = {"rows with a null in a required column": rows.where(any_null)}
     for key in [table.key, (table.surrogate,)] if table.surrogate else [table.key]:
-        offenders[f"repeated values of ({', '.join(key)})"] = repeated_keys(rows, key)
+        repeated = repeated_keys(relevant(table, key), key)
+        offenders[f"repeated values of ({', '.join(key)})"] = repeated
     for name, parent in table.references.items():
         used = rows.select(name).dropna().distinct()
-        missing = used.join(read(parent).select(name), name, "left_anti")
+        missing = used.join(relevant(parent, [name]), name, "left_anti")
         offenders[f"values of {name} that {parent.name} lacks"] = missing
     named = (found.select(F.lit(rule).alias("rule")) for rule, found in offenders.items())
     if broken := union_all(named).orderBy("rule").first():

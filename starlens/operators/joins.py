@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starlens.sources.scratch import materialize
@@ -24,6 +25,12 @@ PROBE_FRACTION = 0.01
 SALTS_PER_PARTITION = 8
 MIN_SALTS = 1024
 
+# Up to so many keys are collected for a filter, which reaches the scan and skips files.
+FILTER_VALUES = 1000
+
+# The 64-bit words of a Bloom filter. With ten million keys, one other row in eighty passes it.
+BLOOM_WORDS = 1 << 21
+
 _SLOT = "_slot"
 
 
@@ -65,16 +72,7 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-        most = round(1 / HOT_SHARE)
-        [(top, sampled)] = (
-            rows.select(*columns)
-            .sample(PROBE_FRACTION, seed=0)
-            .selectExpr(f"approx_top_k({_hash_sql(columns)}, {most})", "count(*)")
-            .collect()
-        )
-        hashes = tuple(key_hash for key_hash, count in top if count >= max(HOT_SHARE * sampled, 2))
-        salts = max(MIN_SALTS, SALTS_PER_PARTITION * shuffle_partitions(rows))
-        return cls(tuple(columns), hashes, salts)
+        return KeySample(rows, columns).hot_keys(columns)
 
     @property
     def join_columns(self) -> list[str]:
@@ -105,6 +103,27 @@ class HotKeys:
         return f"IF({_hash_sql(self.columns)} IN ({hashes}), {value}, 0)"
 
 
+class KeySample:
+    """Finds the hot values of several join keys in one pass, once a join asks for them."""
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self._rows, self._keys = rows, [tuple(key) for key in keys]
+
+    def hot_keys(self, key: Sequence[str]) -> HotKeys:
+        sampled, *tops = self._counts
+        top, least = tops[self._keys.index(tuple(key))], max(HOT_SHARE * sampled, 2)
+        hashes = tuple(key_hash for key_hash, count in top if count >= least)
+        salts = max(MIN_SALTS, SALTS_PER_PARTITION * shuffle_partitions(self._rows))
+        return HotKeys(tuple(key), hashes, salts)
+
+    @cached_property
+    def _counts(self) -> Row:
+        columns = {name: None for key in self._keys for name in key}
+        tops = (f"approx_top_k({_hash_sql(key)}, {round(1 / HOT_SHARE)})" for key in self._keys)
+        sample = self._rows.select(*columns).sample(PROBE_FRACTION, seed=0)
+        return sample.selectExpr("count(*)", *tops).collect()[0]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -112,7 +131,7 @@ def lookup(
     how: str = "inner",
     *,
     null_safe: bool = False,
-    probe: DataFrame | None = None,
+    probe: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Join rows, in which a key may come very often, to a table with few rows per key.
 
@@ -128,20 +147,41 @@ def lookup(
         return _join(rows, F.broadcast(table), keys, how, null_safe)
     if fits_broadcast(table, shares=shuffle_partitions(table)):
         table = table.hint("shuffle_hash")
-    hot = HotKeys.of(rows if probe is None else probe, keys)
+    if not isinstance(probe, KeySample):
+        probe = KeySample(rows if probe is None else probe, keys)
+    hot = probe.hot_keys(keys)
     joined = _join(hot.spread(rows), hot.replicate(table), hot.join_columns, how, null_safe)
     return joined.drop(_SLOT)
 
 
+def few_values(rows: DataFrame, column: str) -> list | None:
+    """A column's values, or None if there are more than `FILTER_VALUES` rows."""
+    values = [value for (value,) in rows.select(column).take(FILTER_VALUES + 1)]
+    return values if len(values) <= FILTER_VALUES else None
+
+
 def narrowed(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop the rows of a large table whose keys a small one lacks, without shuffling it.
+    """Drop rows of a large table whose keys aren't wanted, without shuffling it.
 
-    This only saves work for a later join. If `wanted` is large too, all rows stay.
+    This only saves work for a later join. If the wanted keys are too many to broadcast, a Bloom
+    filter of bounded size stands in for them, which lets some other rows through.
     """
-    keys = wanted.select(*on)
-    if fits_broadcast(table) or not fits_broadcast(keys):
+    if fits_broadcast(table):
         return table
-    return _join(table, F.broadcast(keys.distinct()), on, "left_semi", null_safe=True)
+    keys = wanted.select(*(F.col(name).cast(table.schema[name].dataType) for name in on))
+    if fits_broadcast(keys):
+        return _join(table, F.broadcast(keys.distinct()), on, "left_semi", null_safe=True)
+    word = f"pmod({_hash_sql(on)}, {BLOOM_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, {_hash_sql(on)} >> {shift} & 63)" for shift in (40, 46, 52))
+    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
+    return materialize(table.join(F.broadcast(bloom), passes, "left_semi")).rows
+
+
+def present_rows(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key is wanted. Nulls in a key equal each other."""
+    keys = wanted.select(*key).distinct()
+    return lookup(narrowed(table, wanted, key), keys, key, "left_semi", null_safe=True)
 
 
 def absent_rows(offered: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -29,6 +29,16 @@ def with_dense_keys(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     return placed.withColumn(name, F.expr(f"{name} + {shift}"))
 
 
+def with_places(rows: DataFrame, name: str, *order: str) -> DataFrame:
+    """Number rows from 0 without gaps, in the order of some columns.
+
+    Ranges of the order go to different tasks, so a hot value of the first column is split by the
+    later ones. The rows are read twice.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return with_dense_keys(ordered, name, after=-1)
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that more than one row has."""
     return rows.groupBy(*key).count().where("count > 1").drop("count")

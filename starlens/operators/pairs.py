@@ -3,43 +3,78 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.operators.frames import union_all
 from starlens.operators.joins import lookup
 from starlens.operators.ranking import top_per_group
 from starlens.sources.scratch import materialize
 
-# A group is crowded if both sides have more members than this. Any other group yields at most
-# this many pairs per member.
-CROWD = 32
+# A task pairs about so many rows of a group's one side with so many of its other side.
+BLOCK_ROWS = 256
 
 
-def shared_groups(members: DataFrame, min_shared: int, crowd: int = CROWD) -> DataFrame:
+def shared_groups(members: DataFrame, min_shared: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per `leader`, `follower` and `group` that the two share.
 
     The rows are complete for every pair that shares at least `min_shared` groups; other pairs may
-    lack some. This is prefix filtering: if each leader holds back its `min_shared` - 1 most crowded
-    groups, such a pair still meets in another one. The groups held back are then only probed for
-    the pairs that met.
+    lack some. Members with fewer groups are dropped first. The rest is prefix filtering: if every
+    member holds back its `min_shared` - 1 most crowded groups, such a pair still meets in the least
+    crowded one that it shares. The groups held back are then only probed for the pairs that met.
 
     Args:
         members: Distinct rows of `group`, `member` and the flag `leads`. Further columns describe
             the group and are carried along.
     """
-    members = materialize(members).rows
-    leaders = members.where("leads").drop("leads").withColumnRenamed("member", "leader")
-    followers = members.where("NOT leads").selectExpr("group", "member AS follower")
-    crowded = materialize(
-        members.groupBy("group")
-        .agg(F.expr("count_if(leads) AS leaders"), F.expr("count_if(NOT leads) AS followers"))
-        .where(f"least(leaders, followers) > {crowd}")
+    members, own = materialize(members).rows, ["member", "leads"]
+    busy = members.groupBy(*own).count().where(F.col("count") >= min_shared).drop("count")
+    members = materialize(lookup(members, materialize(busy).rows, own)).rows
+    sizes = members.groupBy("group").agg(F.expr("count_if(leads) * count_if(NOT leads) AS pairs"))
+    by_crowd = lookup(members, sizes, "group"), own, [F.desc("pairs"), F.asc("group")]
+    held_back = materialize(top_per_group(*by_crowd, min_shared - 1).select(*members.columns)).rows
+    offered = materialize(members.join(held_back, ["group", *own], "left_anti")).rows
+
+    followers = _side(offered, "follower").select("group", "follower")
+    met = materialize(pairs_within(_side(offered, "leader"), followers, block_rows)).rows
+    pairs = materialize(met.select("leader", "follower").distinct()).rows
+
+    def probed(holder: str, other: str, among: DataFrame) -> DataFrame:
+        probes = lookup(pairs, _side(held_back, holder), holder)
+        return probes.join(_side(among, other), ["group", other], "left_semi")
+
+    held = probed("leader", "follower", members), probed("follower", "leader", offered)
+    return union_all([met, *held])
+
+
+def pairs_within(left: DataFrame, right: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Join two tables of distinct rows on `group`, where either side of a group may be large.
+
+    A large side is cut into blocks by its exact size, and each pair of blocks is joined on its own.
+    Both tables are read twice.
+    """
+    sides = left.selectExpr("group", "true AS left").union(right.selectExpr("group", "false"))
+    large, count = materialize(
+        sides.groupBy("group")
+        .agg(
+            F.expr(f"ceil(count_if(left) / {block_rows}) AS left_blocks"),
+            F.expr(f"ceil(count_if(NOT left) / {block_rows}) AS right_blocks"),
+        )
+        .where("greatest(left_blocks, right_blocks) > 1")
     )
-    if not crowded.size:
-        return lookup(followers, leaders, "group")
-
-    most_crowded = [F.desc("followers"), F.asc("group")]
-    in_crowds = lookup(leaders, crowded.rows, "group")
-    held_back = top_per_group(in_crowds, ["leader"], most_crowded, min_shared - 1)
-    held_back = materialize(held_back.select(*leaders.columns)).rows
-    expanded = leaders.join(held_back, ["group", "leader"], "left_anti")
-    met = materialize(lookup(followers, expanded, "group")).rows
-    probes = lookup(met.select("leader", "follower"), held_back, "leader").distinct()
-    return met.unionByName(probes.join(followers, ["group", "follower"], "left_semi"))
+    if not count:
+        return left.join(right, "group")
+
+    def in_blocks(rows: DataFrame, side: str, other: str) -> DataFrame:
+        spread = lookup(rows, large, "group", "left").selectExpr(
+            *rows.columns,
+            f"pmod(hash({', '.join(rows.columns)}), nvl({side}_blocks, 1)) AS {side}_block",
+            f"explode(sequence(0, greatest({other}_blocks - 1, 0))) AS {other}_block",
+        )
+        return spread.hint("merge")
+
+    blocks = ["left_block", "right_block"]
+    left, right = in_blocks(left, "left", "right"), in_blocks(right, "right", "left")
+    return left.join(right, ["group", *blocks]).drop(*blocks)
+
+
+def _side(members: DataFrame, name: str) -> DataFrame:
+    chosen = members.where(F.col("leads") == (name == "leader"))
+    return chosen.drop("leads").withColumnRenamed("member", name)

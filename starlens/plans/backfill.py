@@ -5,13 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 
 from starlens.concurrency import run_each, run_together
-from starlens.operators.joins import with_unknown_flags
 from starlens.operators.keys import latest_per_key
 from starlens.plans import dimensions, facts
 from starlens.plans.changes import insert_absent
-from starlens.plans.warehouse import as_of_credits_build
+from starlens.plans.waiting import WAITING_CREDITS, credits_left_out, with_waits_for
 from starlens.schemas import source, star
-from starlens.schemas.table import Table
 from starlens.sources.dumps import Delivery
 from starlens.sources.scratch import materialize
 from starlens.sources.store import TableStore
@@ -19,14 +17,6 @@ from starlens.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
 
-WAITING_CREDITS = Table(
-    f"{star.FACT_CREDITS.name}_waiting", {**source.TITLE_PRINCIPALS.types, "waits_for": "string"}
-)
-
-_WAITS_FOR = """CASE WHEN unknown_tconst AND unknown_nconst THEN 'both'
-                     WHEN unknown_tconst THEN 'title'
-                     WHEN unknown_nconst THEN 'person' END"""
-
 
 def backfill_credits(sources: SourceTables, delivery: Delivery, store: TableStore) -> DataFrame:
     """Add a delivery's new titles and people, then load the credits that waited for them.
@@ -45,11 +35,11 @@ def backfill_credits(sources: SourceTables, delivery: Delivery, store: TableStor
             lambda dimension: insert_absent(tx, dimension, dimensions.rows_of(dimension, late)),
             star.FACT_CREDITS.references.values(),
         )
-        rechecked = _with_waits_for(waiting, tx.read(star.DIM_TITLE), tx.read(star.DIM_PERSON))
-        rechecked = materialize(rechecked).rows
+        ids = (tx.read(table).select(*table.key) for table in (star.DIM_TITLE, star.DIM_PERSON))
+        rechecked = materialize(with_waits_for(waiting, *ids)).rows
         recovered, remaining = run_together(
             store.spark,
-            lambda: insert_absent(tx, star.FACT_CREDITS, facts.credit_facts(waiting, tx)),
+            lambda: insert_absent(tx, star.FACT_CREDITS, facts.credit_facts(waiting, tx.read)),
             lambda: tx.replace(WAITING_CREDITS, rechecked.where("waits_for IS NOT NULL")),
         )
     log.info("Recovered %d credits; %d still wait", recovered.rows, remaining.rows)
@@ -61,16 +51,4 @@ def backfill_credits(sources: SourceTables, delivery: Delivery, store: TableStor
 def _waiting_credits(sources: SourceTables, store: TableStore) -> DataFrame:
     if store.has(WAITING_CREDITS):
         return store.read(WAITING_CREDITS)
-    checked = _with_waits_for(
-        sources[source.TITLE_PRINCIPALS].where("nconst IS NOT NULL"),
-        as_of_credits_build(store, star.DIM_TITLE),
-        as_of_credits_build(store, star.DIM_PERSON),
-    )
-    return materialize(checked.where("waits_for IS NOT NULL").distinct()).rows
-
-
-def _with_waits_for(credits: DataFrame, titles: DataFrame, people: DataFrame) -> DataFrame:
-    """Add what each credit `waits_for`, or null if its title and its person are known."""
-    known = {"tconst": titles.select("tconstid"), "nconst": people.select("nconstid")}
-    flagged = with_unknown_flags(credits, known)
-    return flagged.selectExpr(*credits.columns, f"{_WAITS_FOR} AS waits_for")
+    return materialize(credits_left_out(sources)).rows

@@ -63,11 +63,15 @@ def roles_in(credits: DataFrame) -> DataFrame:
 
 def title_rows(sources: SourceTables) -> DataFrame:
     """Titles with their place in a series, their original language and their first three genres."""
+    basics = with_genre_columns(sources[source.TITLE_BASICS]).drop("runtime_minutes")
+    return titles_from(basics, sources[source.EPISODE], sources[source.AKAS])
+
+
+def titles_from(basics: DataFrame, episodes: DataFrame, akas: DataFrame) -> DataFrame:
+    """Add the place in a series and the original language to titles with genre columns."""
     return (
-        with_genre_columns(sources[source.TITLE_BASICS])
-        .drop("runtime_minutes")
-        .join(sources[source.EPISODE], "tconst", "left")
-        .join(original_languages(sources[source.AKAS]), "tconst", "left")
+        basics.join(episodes, "tconst", "left")
+        .join(original_languages(akas), "tconst", "left")
         .withColumnRenamed("tconst", "tconstid")
     )
 

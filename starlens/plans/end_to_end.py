@@ -1,7 +1,7 @@
-"""Whole chains for one raw delivery: into a new warehouse, or into an existing one."""
+"""The whole chain from one raw delivery to a new warehouse."""
 
 from starlens.concurrency import run_together
-from starlens.plans import backfill, refresh, warehouse
+from starlens.plans import warehouse
 from starlens.plans.source_tables import write_source_tables
 from starlens.sources.dumps import REJECTED_LINES, Delivery
 from starlens.sources.store import TableStore
@@ -24,14 +24,3 @@ def dumps_to_warehouse(delivery: Delivery, location: str) -> TableStore:
     store = TableStore(spark, f"{location}/warehouse")
     warehouse.rebuild(SourceTables(sources.read), store)
     return store
-
-
-def apply_delivery(sources: SourceTables, delivery: Delivery, store: TableStore) -> None:
-    """Bring the dimensions of a warehouse built from `sources` up to date with a later delivery.
-
-    Credits that waited for its titles and people are loaded. After a stop, simply call it again.
-    """
-    refresh.extend_years(delivery, store)
-    backfill.backfill_credits(sources, delivery, store)
-    refresh.upsert_people(delivery, store)
-    refresh.extend_roles(delivery, store)

@@ -1,17 +1,23 @@
 """The rows of the two facts, keyed by looking up written dimensions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.operators.joins import lookup
+from starlens.operators.joins import KeySample, lookup, narrowed
 from starlens.schemas import source, star
+from starlens.schemas.table import Table
 from starlens.sources.store import TableView
 from starlens.sources.tables import SourceTables
 
+_LOOKUP_ORDER = (star.DIM_ROLE, star.DIM_PERSON, star.DIM_TITLE)
+
 
 def fact_sources(spark: SparkSession, location: str) -> SourceTables:
     """The source tables for a job whose title dimension only serves to key a fact.
 
-    Facts take just keys and years from titles, so series and languages are left out.
+    Facts take just keys and years from titles, so series and languages are left out. Such a
+    dimension belongs in a scratch store only.
     """
     unused = {table: table.empty(spark) for table in (source.EPISODE, source.AKAS)}
     return SourceTables.at(spark, location).replacing(unused)
@@ -30,45 +36,70 @@ def rating_facts(ratings: DataFrame, dimensions: TableView) -> DataFrame:
     return star.FACT_RATINGS.conform(ratings.join(dated_titles(dimensions), "tconst"))
 
 
-def credit_facts(credits: DataFrame, dimensions: TableView) -> DataFrame:
+def credit_facts(
+    credits: DataFrame, read: Callable[[Table], DataFrame], sample: KeySample | None = None
+) -> DataFrame:
     """One fact row per distinct credit whose title, person and role are known.
 
     Roles are looked up first, so their long texts cross at most one shuffle. They match on all
     three values, null matching null; a joined text or a hash would confuse different roles.
     Repeats go last, where they can use the partitioning of the title join.
+
+    Args:
+        read: Gives the rows of a dimension.
+        sample: The `key_sample` of these credits or of more, if there is one already.
     """
-    named = credits.where("nconst IS NOT NULL").selectExpr(
-        "tconst AS tconstid",
-        "nconst AS nconstid",
-        "category",
-        "job",
-        "characters AS character_name",
-        "ordering AS principal_ordering",
-    )
-    roles = dimensions.read(star.DIM_ROLE)
-    people = dimensions.read(star.DIM_PERSON).select("nconstid", "person_key")
-    titles = dimensions.read(star.DIM_TITLE).select("tconstid", "title_key")
-    keyed = lookup(named, roles, star.DIM_ROLE.key, null_safe=True).drop(*star.DIM_ROLE.key)
-    keyed = lookup(keyed, people, "nconstid", probe=named).drop("nconstid")
-    keyed = lookup(keyed, titles, "tconstid", probe=named)
+    keyed, sample = _with_natural_keys(credits), sample or key_sample(credits)
+    for table in _LOOKUP_ORDER:
+        keys = read(table).select(*table.key, table.surrogate)
+        keyed = lookup(keyed, keys, table.key, null_safe=table is star.DIM_ROLE, probe=sample)
+        keyed = keyed if table is star.DIM_TITLE else keyed.drop(*table.key)
     return star.FACT_CREDITS.conform(keyed.distinct())
 
 
+def key_sample(credits: DataFrame) -> KeySample:
+    """One sample for the hot roles, people and titles of credits."""
+    return KeySample(_with_natural_keys(credits), *(table.key for table in _LOOKUP_ORDER))
+
+
+def dimensions_for(credits: DataFrame, tables: TableView) -> dict[Table, DataFrame]:
+    """The keys of the three dimensions, narrowed to what a comparatively small batch needs."""
+    wanted = _with_natural_keys(credits)
+    return {
+        table: narrowed(tables.read(table).select(*table.key, table.surrogate), wanted, table.key)
+        for table in _LOOKUP_ORDER
+    }
+
+
 def with_title_ids(rows: DataFrame, dimensions: TableView) -> DataFrame:
     """Put `tconst` before the columns of a table that has one row per title key."""
     ids = dimensions.read(star.DIM_TITLE).selectExpr("title_key", "tconstid AS tconst")
     return rows.join(ids, "title_key").select("tconst", *rows.columns)
 
 
-def spelled_out_credits(tables: TableView) -> DataFrame:
-    """The credits fact with what its keys stand for. The texts of roles are joined last."""
-    rows = fact = tables.read(star.FACT_CREDITS)
+def spelled_out_credits(tables: TableView, rows: DataFrame | None = None) -> DataFrame:
+    """The credits fact, or rows like it, with what the keys stand for. Roles are joined last."""
+    rows = tables.read(star.FACT_CREDITS) if rows is None else rows
+    further = [name for name in rows.columns if name not in star.FACT_CREDITS.columns]
+    sample = KeySample(rows, *([key] for key in star.FACT_CREDITS.references))
     for key, dimension in star.FACT_CREDITS.references.items():
-        rows = lookup(rows, tables.read(dimension).select(key, *dimension.key), key, probe=fact)
+        rows = lookup(rows, tables.read(dimension).select(key, *dimension.key), key, probe=sample)
     return rows.selectExpr(
         "tconstid AS tconst",
         "principal_ordering",
         "nconstid AS nconst",
         *star.DIM_ROLE.key,
         *star.FACT_CREDITS.references,
+        *further,
+    )
+
+
+def _with_natural_keys(credits: DataFrame) -> DataFrame:
+    return credits.where("nconst IS NOT NULL").selectExpr(
+        "tconst AS tconstid",
+        "nconst AS nconstid",
+        "category",
+        "job",
+        "characters AS character_name",
+        "ordering AS principal_ordering",
     )

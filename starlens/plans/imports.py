@@ -99,7 +99,12 @@ def import_whole_files(delivery: Delivery, store: TableStore) -> DataFrame:
     Rows keep the name of their file. They are published together with the file's entry in
     `imported_files`, so a restart or a re-sent file loads nothing twice, while a refused file gets
     another chance. Returns all entries, each with the rows found in the table for it.
+
+    A store that another importer has filled is refused, since nothing says which files it holds.
     """
+    loads = (load for table in staged.DATASETS.values() for load in store.loads(table))
+    if not all("file_name" in load.columns for load in loads):
+        raise ReconciliationError(f"{store.location} holds rows that weren't imported file by file")
     run_each(store.spark, lambda name: _import_files_of(name, delivery, store), staged.DATASETS)
     origins = union_all(
         store.read(_with_file_name(table)).select(F.lit(name).alias("dataset"), "file_name")

@@ -5,19 +5,24 @@ change an existing warehouse first build the part of it that they need, so every
 To run them on a warehouse that is already there, use the job's own module or the command line.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.plans import (
     backfill,
+    bridges,
     changes,
     exchange,
     facts,
+    history,
     imports,
     lenient,
     refresh,
     source_tables,
     warehouse,
 )
+from starlens.plans.deliveries import apply_deliveries, fact_changes
 from starlens.plans.drills import stopping_after
 from starlens.schemas import source, staged, star
 from starlens.schemas.table import Table
@@ -236,6 +241,60 @@ def backfill_late_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.backfill_credits(sources, Delivery.from_table(spark, data_dir), store)
 
 
+def upsert_dim_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge both later deliveries' titles, and show what happened to each title in all."""
+    table = star.DIM_TITLE
+    built, merged = _with_deliveries(spark, data_dir, SourceTables.at(spark, data_dir), [table])
+    return changes.compared(built.read(table), merged.read(table), table)
+
+
+def apply_delivery_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply both later deliveries, and show what happened to each rating and credit in all."""
+    sources = facts.fact_sources(spark, data_dir)
+    return fact_changes(*_with_deliveries(spark, data_dir, sources, star.TABLES))
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart drill: stop during the second delivery, offer both again, and list the versions."""
+    store, deliveries = TableStore(spark), _later_deliveries(spark, data_dir)
+    warehouse.rebuild(SourceTables.at(spark, data_dir), store)
+    with stopping_after(1, spark, store.location) as first_run:
+        apply_deliveries(deliveries, first_run)
+    return apply_deliveries(deliveries, TableStore(spark, store.location))
+
+
+def build_bridge_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the bridges of the five lists, and show them with ids."""
+    sources = facts.fact_sources(spark, data_dir)
+    store = warehouse.scratch_star(spark, sources, [star.DIM_PERSON, star.DIM_TITLE])
+    bridges.build_bridges(sources, store)
+    return bridges.spelled_out_bridges(store)
+
+
+def build_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every title's periods of valid ratings, and show them with its id."""
+    sources = facts.fact_sources(spark, data_dir)
+    store = warehouse.scratch_star(spark, sources, _RATING_DIMENSIONS)
+    updates = read_table(spark, data_dir, staged.RATING_UPDATES)
+    history.build_history(sources[source.RATINGS], updates, store)
+    return history.spelled_out_history(store)
+
+
+def _later_deliveries(spark: SparkSession, data_dir: str) -> list[Delivery]:
+    landed = staged.DUMP_LINES, staged.NEXT_DUMP_LINES
+    return [Delivery.from_table(spark, data_dir, table) for table in landed]
+
+
+def _with_deliveries(
+    spark: SparkSession, data_dir: str, sources: SourceTables, tables: Sequence[Table]
+) -> tuple[TableStore, TableStore]:
+    """A star as it was built, and after each later delivery has had a run of its own."""
+    built = warehouse.scratch_star(spark, sources, tables)
+    for delivery in _later_deliveries(spark, data_dir):
+        apply_deliveries([delivery], TableStore(spark, built.location), sources)
+    return built, TableStore(spark, built.location)
+
+
 def _load_dump(
     spark: SparkSession,
     data_dir: str,

@@ -9,12 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.concurrency import run_each
 from starlens.functions.ratings import rating_totals
 from starlens.operators.constraints import verify
 from starlens.operators.joins import narrowed
 from starlens.plans import dimensions, facts
 from starlens.plans.changes import insert_absent, set_conflicts_aside, upsert
 from starlens.schemas import star
+from starlens.schemas.table import Table
 from starlens.sources.dumps import Delivery
 from starlens.sources.scratch import materialize
 from starlens.sources.store import Load, TableStore, TableView
@@ -22,6 +24,13 @@ from starlens.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
 
+# The update that each title's measures come from, so that a later merge can't go back in time.
+RATING_VERSIONS = Table(
+    f"{star.FACT_RATINGS.name}_versions",
+    {"title_key": "bigint", "version": "struct<dumped_at timestamp, update_id bigint>"},
+    key=("title_key",),
+)
+
 
 class MergeCounts(NamedTuple):
     changed_titles: int
@@ -64,8 +73,9 @@ def upsert_people(delivery: Delivery, store: TableStore) -> int:
 def merge_rating_updates(updates: DataFrame, store: TableStore) -> MergeCounts:
     """Give each title in the ratings fact the measures of its newest update, nulls too.
 
-    The newest has the latest `dumped_at`, then the greatest `update_id`. An update is unusable if
-    its title is unknown or has no start year; one that was sent twice counts once.
+    The newest has the latest `dumped_at`, then the greatest `update_id`, among these updates and
+    all that were merged before. An update is unusable if its title is unknown or has no start
+    year; one that was sent twice counts once.
     """
     newest = (
         updates.drop("received_at")
@@ -78,6 +88,7 @@ def merge_rating_updates(updates: DataFrame, store: TableStore) -> MergeCounts:
         .selectExpr(
             "tconst",
             "updates",
+            "struct(newest.dumped_at, newest.update_id) AS version",
             "newest.averagerating AS average_rating",
             "newest.numvotes AS num_votes",
         )
@@ -86,8 +97,16 @@ def merge_rating_updates(updates: DataFrame, store: TableStore) -> MergeCounts:
     keyed = materialize(newest.join(titles, "tconst", "left").drop("tconst")).rows
     [[unusable]] = keyed.selectExpr("coalesce(sum(nvl2(title_key, 0, updates)), 0)").collect()
     with store.transaction() as tx:
-        usable = star.FACT_RATINGS.conform(keyed.where("title_key IS NOT NULL"))
-        counts = MergeCounts(upsert(tx, star.FACT_RATINGS, usable), unusable)
+        applied = narrowed(tx.read_or_empty(RATING_VERSIONS), keyed, ["title_key"])
+        newer = (
+            keyed.where("title_key IS NOT NULL")
+            .join(applied.toDF("title_key", "applied"), "title_key", "left")
+            .where("applied IS NULL OR version > applied")
+        )
+        tables = star.FACT_RATINGS, RATING_VERSIONS
+        changed, _ = run_each(store.spark, lambda table: upsert(tx, table, newer), tables)
+        tx.fold_small_loads()
+    counts = MergeCounts(changed, unusable)
     log.info("Changed the ratings of %d titles; %d updates had no usable title", *counts)
     return counts
 

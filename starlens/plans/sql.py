@@ -1,6 +1,7 @@
 """What the load jobs return, in plain SQL. Surrogate keys are left out, as their order is open."""
 
-from starlens.sources.sql import CATALOGUE, DELIVERY, flag, integer, items
+from starlens.schemas import star
+from starlens.sources.sql import CATALOGUE, DELIVERY, after_deliveries, flag, integer, items
 
 _PERSON = f"""
     nconst AS nconstid, primaryname AS primary_name, birthyear AS birth_year,
@@ -226,3 +227,148 @@ BACKFILL_LATE_CREDITS = f"""
            (nconst {_IS_PERSON} OR nconst IN (SELECT nconst FROM good_name_basics)) AS recovered
     FROM title_principals
     WHERE nconst IS NOT NULL AND NOT (tconst {_IS_TITLE} AND nconst {_IS_PERSON})"""
+
+_DELIVERIES = ("dump_lines", "next_dump_lines")
+
+
+def _with_action(before: str, after: str, key: str) -> str:
+    return f"""
+        WITH earlier AS MATERIALIZED ({before}), later AS MATERIALIZED ({after})
+        SELECT *, 'inserted' AS action FROM later ANTI JOIN earlier USING ({key})
+        UNION ALL SELECT *, 'deleted' FROM earlier ANTI JOIN later USING ({key})
+        UNION ALL SELECT *, 'unchanged' FROM (FROM later INTERSECT FROM earlier)
+        UNION ALL SELECT *, 'updated'
+        FROM (FROM later EXCEPT FROM earlier) SEMI JOIN earlier USING ({key})"""
+
+
+def _from_start_to_end(statement: str, key: str) -> str:
+    return _with_action(statement, after_deliveries(statement, *_DELIVERIES), key)
+
+
+UPSERT_DIM_TITLE = _from_start_to_end(BUILD_DIM_TITLE, "tconstid")
+
+APPLY_DELIVERY_TO_FACTS = f"""
+    SELECT * EXCLUDE (action), action FROM (
+        SELECT 'credits' AS fact, *
+        FROM ({_from_start_to_end(BUILD_FACT_TITLE_PRINCIPALS, "tconst, principal_ordering")})
+        UNION ALL BY NAME
+        SELECT 'ratings' AS fact, *
+        FROM ({_from_start_to_end(BUILD_FACT_TITLE_RATINGS, "tconst")}))"""
+
+
+def _star_at(version: int) -> dict[str, tuple[str, str, str]]:
+    """Each table's rows, key and control total. Years and roles are never removed."""
+
+    def now(statement: str) -> str:
+        return after_deliveries(statement, *_DELIVERIES[:version])
+
+    def so_far(statement: str) -> str:
+        each = (after_deliveries(statement, *_DELIVERIES[:n]) for n in range(version + 1))
+        return " UNION ".join(f"FROM ({rows})" for rows in each)
+
+    years = f"{_YEAR_RANGE} FROM ({so_far('SELECT startyear FROM title_basics_import')})"
+    roles = so_far("SELECT DISTINCT [category, job, characters] AS parts FROM title_principals")
+    return {
+        "dim_date": (years, "y", "y"),
+        "dim_person": (now(BUILD_DIM_PERSON), "nconstid", "birth_year IS NOT NULL"),
+        "dim_role": (roles, "parts", "parts[2] IS NULL"),
+        "dim_title": (now(BUILD_DIM_TITLE), "tconstid", "parent_tconst IS NOT NULL"),
+        "fact_title_ratings": (now(BUILD_FACT_TITLE_RATINGS), "tconst", "num_votes"),
+        "fact_title_principals": (
+            now(BUILD_FACT_TITLE_PRINCIPALS),
+            "tconst, principal_ordering",
+            "principal_ordering",
+        ),
+    }
+
+
+def _version_figures(version: int, table: str) -> str:
+    rows, key, total = _star_at(version)[table]
+    before = _star_at(version - 1)[table][0] if version else f"FROM ({rows}) LIMIT 0"
+    return f"""
+        SELECT {version} AS version, '{table}' AS table_name,
+               count(*) FILTER (action != 'deleted') AS row_count,
+               coalesce(sum(({total})::BIGINT) FILTER (action != 'deleted'), 0)::BIGINT
+                   AS control_total,
+               count(*) FILTER (action = 'inserted') AS inserted,
+               count(*) FILTER (action = 'updated') AS updated,
+               count(*) FILTER (action = 'deleted') AS deleted
+        FROM ({_with_action(before, rows, key)})"""
+
+
+REFRESH_WAREHOUSE = " UNION ALL ".join(
+    _version_figures(version, table) for version in range(3) for table in _star_at(0)
+)
+
+BUILD_BRIDGE_TABLES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS list_name, owner_id, item, min(item_no)::INT AS item_no,
+               1 / count(*) OVER (PARTITION BY owner_id) AS weight
+        FROM (SELECT {owner} AS owner_id, unnest({items(name)}) AS item,
+                     generate_subscripts({items(name)}, 1) AS item_no FROM {table})
+        WHERE item != '' AND {known} GROUP BY owner_id, item"""
+    for name, table, owner, known in [
+        ("genres", "title_basics_import", "tconst", "true"),
+        ("directors", "crew_import", "tconst", f"owner_id {_IS_TITLE} AND item {_IS_PERSON}"),
+        ("writers", "crew_import", "tconst", f"owner_id {_IS_TITLE} AND item {_IS_PERSON}"),
+        ("primaryprofession", "name_basics_import", "nconst", "true"),
+        ("knownfortitles", "name_basics_import", "nconst", f"item {_IS_TITLE}"),
+    ]
+)
+
+BUILD_RATING_HISTORY = """
+    WITH states AS (
+        SELECT tconst, dumped_at::TIMESTAMPTZ AS valid_from, averagerating, numvotes
+        FROM rating_updates
+        QUALIFY row_number() OVER (PARTITION BY tconst, dumped_at ORDER BY update_id DESC) = 1
+        UNION ALL BY NAME FROM ratings),
+    periods AS (
+        FROM states
+        WHERE tconst IN (SELECT tconst FROM title_basics_import WHERE startyear IS NOT NULL)
+        QUALIFY (averagerating, numvotes) IS DISTINCT FROM lag((averagerating, numvotes))
+            OVER (PARTITION BY tconst ORDER BY valid_from NULLS FIRST))
+    SELECT tconst, (row_number() OVER in_time)::INT AS period_no, valid_from,
+           lead(valid_from) OVER in_time AS valid_to, averagerating AS average_rating,
+           numvotes AS num_votes
+    FROM periods WINDOW in_time AS (PARTITION BY tconst ORDER BY valid_from NULLS FIRST)"""
+
+_UNMARKED = ", ".join(
+    rf"nullif({name}, '\N') AS {name}" for name in ("nconst", "category", "job", "characters")
+)
+_UNMARKED_GENRES = ", ".join(rf"nullif(genre_{n}, '\N') AS genre_{n}" for n in (1, 2, 3))
+_ROLE_KEY = "to_json([category, job, character_name]) AS role_key"
+
+# The star as it crosses between databases. Natural keys stand in for the surrogate ones.
+_TRANSFERRED = {
+    star.DIM_DATE: BUILD_DIM_DATE,
+    star.DIM_PERSON: f"SELECT nconstid AS person_key, * FROM ({BUILD_DIM_PERSON})",
+    star.DIM_ROLE: f"SELECT {_ROLE_KEY}, * FROM ({BUILD_DIM_ROLE})",
+    star.DIM_TITLE: f"""
+        SELECT tconstid AS title_key, * REPLACE ({_UNMARKED_GENRES}) FROM ({BUILD_DIM_TITLE})""",
+    star.FACT_RATINGS: f"""
+        SELECT tconst AS title_key, * FROM ({BUILD_FACT_TITLE_RATINGS})
+        WHERE average_rating IS NOT NULL AND num_votes IS NOT NULL""",
+    star.FACT_CREDITS: f"""
+        SELECT tconst AS title_key, nconst AS person_key, {_ROLE_KEY}, principal_ordering
+        FROM ({BUILD_FACT_TITLE_PRINCIPALS})""",
+}
+
+
+def _column_figures(table: str, column: str, sql_type: str) -> str:
+    amount = {"string": 'length("{}")', "boolean": '"{}"::INT'}.get(sql_type, '"{}"').format(column)
+    total = "NULL" if sql_type == "bigint" else f"coalesce(sum({amount}), 0)"
+    return f"""
+        SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+               count(*) - count("{column}") AS null_count,
+               count(DISTINCT "{column}") AS distinct_values, {total}::DECIMAL(28,1) AS total
+        FROM {table}"""
+
+
+STAR_COLUMN_FIGURES = (
+    f"WITH title_principals AS (SELECT * REPLACE ({_UNMARKED}) FROM main.title_principals), "
+    + ", ".join(f"{table.name} AS ({rows})" for table, rows in _TRANSFERRED.items())
+    + " UNION ALL ".join(
+        _column_figures(table.name, *column)
+        for table in star.TABLES
+        for column in table.types.items()
+    )
+)

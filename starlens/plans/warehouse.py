@@ -3,19 +3,22 @@
 import logging
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.concurrency import run_each
-from starlens.errors import ConstraintError, MissingInputError
+from starlens.concurrency import run_each, run_together
+from starlens.errors import ConstraintError
 from starlens.operators.constraints import length_report, verify
 from starlens.operators.frames import union_all
 from starlens.operators.joins import with_unknown_flags
 from starlens.operators.keys import with_dense_keys
 from starlens.plans import dimensions, facts
+from starlens.plans.waiting import write_side_tables
 from starlens.schemas import source, star
 from starlens.schemas.table import Table
+from starlens.sources.scratch import materialize, scratch_scope
 from starlens.sources.store import TableStore, TableView, Transaction
 from starlens.sources.tables import SourceTables
 
@@ -38,11 +41,14 @@ def rebuild(
     """Put a new star, or some of its tables, in the place of the whole old one.
 
     Readers see the old warehouse until every table is written and verified, and keep seeing it if
-    the build fails.
+    the build fails. A whole star also gets the side tables that later deliveries need.
     """
     with new_star(store) as tx:
         _write_all(sources, tx, tables)
-        run_each(store.spark, lambda table: verify(table, tx.read), tables)
+        jobs = [partial(verify, table, tx.read) for table in tables]
+        if set(tables) == set(star.TABLES):
+            jobs.append(partial(write_side_tables, sources, tx))
+        run_together(store.spark, *jobs)
         tx.progress.update({_step(table): store.run for table in tables})
 
 
@@ -69,8 +75,9 @@ def load_credits_in_batches(sources: SourceTables, store: TableStore, batches: i
     """Build the credits fact in batches, so that a stop costs at most one of them.
 
     A hash of the credit's key picks its batch: batches are even however the titles are skewed, and
-    repeats meet in the same one. Each is published with its label and row count. Call this again
-    with the same sources and number of batches to load the rest.
+    repeats meet in the same one. The credits are dealt out once, so a batch reads only its own.
+    Each is published with its label and row count, the last one after the fact is verified. Call
+    this again with the same sources and number of batches to load the rest.
     """
     if batches < 1:
         raise ValueError("There must be at least one batch")
@@ -81,22 +88,35 @@ def load_credits_in_batches(sources: SourceTables, store: TableStore, batches: i
         raise ValueError(f"{fact.name} holds rows that weren't loaded in {batches} batches")
 
     resume(sources, store, list(fact.references.values()))
-    credits = sources[source.TITLE_PRINCIPALS]
-    for index, label in enumerate(labels):
-        if label in finished:
-            continue
-        batch = credits.where(f"pmod(xxhash64(tconst, ordering), {batches}) = {index}")
-        with store.transaction() as tx:
-            tx.append(fact, facts.credit_facts(batch, tx), label)
-            if index == 0:
-                _note_dimension_sizes(tx)
-            if index == batches - 1:
-                tx.progress[_step(fact)] = store.run
+    pending = [index for index, label in enumerate(labels) if label not in finished]
+    number = F.expr(f"pmod(xxhash64(tconst, ordering), {batches})")
+    credits = sources[source.TITLE_PRINCIPALS].withColumn("batch", number)
+    with scratch_scope():
+        dealt = materialize(credits.where(number.isin(pending)), partition_by=["batch"]).rows
+        sample = facts.key_sample(dealt)
+        for index in pending:
+            with store.transaction() as tx:
+                rows = facts.credit_facts(dealt.where(F.col("batch") == index), tx.read, sample)
+                tx.append(fact, rows, labels[index])
+                if index == pending[-1]:
+                    verify(fact, tx.read)
+                    tx.progress[_step(fact)] = store.run
+
+
+def star_rows(table: Table, sources: SourceTables, written: TableView) -> DataFrame:
+    """The rows of a dimension with new keys, or those of a fact with the written keys."""
+    if table is star.FACT_RATINGS:
+        return facts.rating_facts(sources[source.RATINGS], written)
+    if table is star.FACT_CREDITS:
+        return facts.credit_facts(sources[source.TITLE_PRINCIPALS], written.read)
+    rows = dimensions.rows_of(table, sources)
+    return with_dense_keys(rows, table.surrogate) if table.surrogate else rows
 
 
 def new_star(store: TableStore) -> AbstractContextManager[Transaction]:
-    """A transaction without the old star, and without the side tables that are named after it."""
-    return store.transaction(discarding=tuple(table.name for table in star.TABLES))
+    """A transaction without the old star, and without the side tables that depend on it."""
+    names = (table.name for table in star.TABLES)
+    return store.transaction(discarding=(*names, star.BRIDGE_PREFIX, star.DELIVERY_PREFIX))
 
 
 def scratch_star(
@@ -114,17 +134,9 @@ def built_in_run(store: TableStore, table: Table) -> int | None:
     return store.progress(_step(table))
 
 
-def as_of_credits_build(store: TableStore, dimension: Table) -> DataFrame:
-    """The rows of a dimension whose keys existed when the credits fact was built."""
-    size = store.progress(_size_at_build(dimension))
-    if size is None:
-        raise MissingInputError(f"{store.location} has no built {star.FACT_CREDITS.name}")
-    return store.read(dimension).where(F.col(dimension.surrogate) <= size)
-
-
-def create_views(tables: TableView) -> None:
-    """Make the star's tables available to SQL, as temporary views of their names."""
-    for table in star.TABLES:
+def create_views(tables: TableView, extras: Sequence[Table] = ()) -> None:
+    """Make the star's tables, and those extras that exist, temporary views of their names."""
+    for table in (*star.TABLES, *filter(tables.has, extras)):
         tables.read(table).createOrReplaceTempView(table.name)
 
 
@@ -136,15 +148,15 @@ def warn_of_long_values(tables: TableView) -> None:
         log.warning("%s is limited to %d characters, but %d values have up to %d", *row)
 
 
-def control_totals(tables: TableView) -> DataFrame:
+def control_totals(tables: TableView, chosen: Sequence[Table] = star.TABLES) -> DataFrame:
     """Each table's `row_count` and `control_total`, from its written files."""
     return union_all(
         tables.read(table).selectExpr(
             f"'{table.name}' AS table_name",
             "count(*) AS row_count",
-            f"coalesce({total}, 0) AS control_total",
+            f"coalesce({_CONTROL_TOTALS[table]}, 0) AS control_total",
         )
-        for table, total in _CONTROL_TOTALS.items()
+        for table in chosen
     )
 
 
@@ -189,29 +201,13 @@ def _write_all(sources: SourceTables, tx: Transaction, tables: Sequence[Table])
 
 
 def _write(table: Table, sources: SourceTables, tx: Transaction) -> None:
-    if table is star.FACT_RATINGS:
-        rows = facts.rating_facts(sources[source.RATINGS], tx)
-    elif table is star.FACT_CREDITS:
-        rows = facts.credit_facts(sources[source.TITLE_PRINCIPALS], tx)
-        _note_dimension_sizes(tx)
-    else:
-        rows = dimensions.rows_of(table, sources)
-    tx.replace(table, with_dense_keys(rows, table.surrogate) if table.surrogate else rows)
-
-
-def _note_dimension_sizes(tx: Transaction) -> None:
-    for dimension in star.FACT_CREDITS.references.values():
-        tx.progress[_size_at_build(dimension)] = tx.row_count(dimension)
+    tx.replace(table, star_rows(table, sources, tx))
 
 
 def _step(table: Table) -> str:
     return f"{table.name} built in run"
 
 
-def _size_at_build(dimension: Table) -> str:
-    return f"{dimension.name} rows at credits build"
-
-
 def _with_dangling_flag(tables: TableView, table: Table) -> DataFrame:
     known = {key: tables.read_or_empty(to).select(key) for key, to in table.references.items()}
     dangling = " OR ".join(f"unknown_{key}" for key in known) or "false"

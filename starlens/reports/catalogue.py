@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.operators.joins import lookup, measured, narrowed
+from starlens.operators.joins import few_values, lookup, measured, narrowed
 from starlens.plans.dimensions import original_languages, with_genre_columns
 from starlens.schemas import source, star
 from starlens.sources.store import TableStore, TableView
@@ -19,6 +20,8 @@ MIN_VOTES = 5000
 MIN_TITLES = 5
 TOP = 15
 
+Join = Callable[[DataFrame], DataFrame]
+
 
 def open_catalogue(spark: SparkSession, location: str) -> Catalogue:
     """The warehouse at a location, or else its source or staged tables."""
@@ -62,8 +65,8 @@ class Catalogue(ABC):
         """title_key, person_key, ordering. Rows may repeat, and their keys may be unknown."""
 
     @abstractmethod
-    def _categorised(self, chosen: DataFrame, key: str, categories: tuple[str, ...]) -> DataFrame:
-        """Credits with `category`, joined to the chosen titles or people."""
+    def _categorised(self, categories: tuple[str, ...], among: Column, join: Join) -> DataFrame:
+        """The credits that pass a filter and then a join, with `category`."""
 
     def credits_in(self, titles: DataFrame) -> DataFrame:
         """The credits in the given titles, with the titles' columns."""
@@ -71,11 +74,16 @@ class Catalogue(ABC):
 
     def categorised_credits_in(self, titles: DataFrame, *categories: str) -> DataFrame:
         """Like `credits_in`, with `category`. If categories are given, only those are kept."""
-        return self._categorised(titles, "title_key", categories)
+        return self._categorised(categories, F.lit(True), _joining(titles, "title_key"))
 
     def categorised_credits_of(self, people: DataFrame, *categories: str) -> DataFrame:
-        """Like `categorised_credits_in`, for the credits of the given people."""
-        return self._categorised(people, "person_key", categories)
+        """The credits of some values of `person_key`, with `category`.
+
+        A few people become a filter, which lets the scan skip the other people's credits.
+        """
+        if (keys := few_values(people, "person_key")) is None:
+            return self._categorised(categories, F.lit(True), _joining(people, "person_key"))
+        return self._categorised(categories, F.col("person_key").isin(keys), lambda rows: rows)
 
     def with_people(self, credits: DataFrame, *columns: str) -> DataFrame:
         """Keep the credits of known people and add the named columns of `people`."""
@@ -135,10 +143,10 @@ class WarehouseCatalogue(Catalogue):
     def credits(self) -> DataFrame:
         return self._fact_credits.drop("role_key")
 
-    def _categorised(self, chosen: DataFrame, key: str, categories: tuple[str, ...]) -> DataFrame:
+    def _categorised(self, categories: tuple[str, ...], among: Column, join: Join) -> DataFrame:
         roles = _only(self._tables.read(star.DIM_ROLE).select("role_key", "category"), categories)
-        credits = lookup(self._fact_credits, chosen, key)
-        return lookup(credits, roles, "role_key", probe=self._fact_credits).drop("role_key")
+        credits = self._fact_credits.where(among)
+        return lookup(join(credits), roles, "role_key", probe=credits).drop("role_key")
 
     @cached_property
     def _dim_title(self) -> DataFrame:
@@ -184,8 +192,8 @@ class SourceCatalogue(Catalogue):
     def credits(self) -> DataFrame:
         return self._principals.drop("category")
 
-    def _categorised(self, chosen: DataFrame, key: str, categories: tuple[str, ...]) -> DataFrame:
-        return lookup(_only(self._principals, categories), chosen, key)
+    def _categorised(self, categories: tuple[str, ...], among: Column, join: Join) -> DataFrame:
+        return join(_only(self._principals, categories).where(among))
 
     @cached_property
     def _principals(self) -> DataFrame:
@@ -196,5 +204,9 @@ class SourceCatalogue(Catalogue):
         )
 
 
+def _joining(table: DataFrame, key: str) -> Join:
+    return lambda credits: lookup(credits, table, key)
+
+
 def _only(rows: DataFrame, categories: tuple[str, ...]) -> DataFrame:
     return rows.where(F.col("category").isin(*categories)) if categories else rows

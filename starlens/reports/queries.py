@@ -5,10 +5,11 @@ Keyword parameters are passed on to the report of the same name, which documents
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.plans import warehouse
+from starlens.plans import layout, warehouse
 from starlens.reports import (
     estimates,
     genres,
+    lookups,
     people,
     publishing,
     regions,
@@ -190,6 +191,18 @@ def ratings_cube(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return output.read(publishing.publish("ratings_cube", cube, output))
 
 
+def similar_movies(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    """For every movie, those most like it by the people credited in both."""
+    return people.similar_movies(open_catalogue(spark, data_dir), **parameters)
+
+
+def lay_out_star_for_lookups(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    """Build a star, arrange it, and look up one `name`, `min_votes` and `title_type`."""
+    store = warehouse.scratch_star(spark, SourceTables.at(spark, data_dir))
+    layout.lay_out(store)
+    return lookups.look_up(store, **parameters)
+
+
 def publish_report_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **parameters
 ) -> DataFrame:

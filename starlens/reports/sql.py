@@ -348,3 +348,27 @@ PUBLISH_REPORT_SET = " UNION ALL ".join(
         "ttest_parent_votes": TTEST_PARENT_VOTES,
     }.items()
 )
+
+SIMILAR_MOVIES = f"""
+    WITH {CATALOGUE},
+    casts AS (
+        SELECT tconst, nconst, count(*) OVER (PARTITION BY tconst) AS people
+        FROM credits JOIN titles USING (tconst) WHERE titletype = 'movie' GROUP BY tconst, nconst),
+    pairs AS (
+        SELECT a.tconst, b.tconst AS similar_tconst, count(*) AS shared_people,
+               count(*) / (a.people + b.people - count(*)) AS similarity
+        FROM casts a JOIN casts b USING (nconst) WHERE a.tconst != b.tconst
+        GROUP BY a.tconst, b.tconst, a.people, b.people HAVING count(*) >= 2)
+    SELECT tconst,
+           row_number() OVER (PARTITION BY tconst ORDER BY similarity DESC, similar_tconst)::INT
+               AS place,
+           similar_tconst, shared_people, similarity
+    FROM pairs QUALIFY place <= 15"""
+
+LAY_OUT_STAR_FOR_LOOKUPS = f"""
+    WITH {CATALOGUE}
+    SELECT 'person' AS lookup, tconst, ordering AS principal_ordering, nconst,
+           NULL::INT AS num_votes
+    FROM credits JOIN name_basics_import USING (nconst) WHERE primaryname = 'Ilvane Dorrowick'
+    UNION ALL SELECT 'votes', tconst, NULL, NULL, numvotes FROM rated WHERE numvotes > 5000
+    UNION ALL SELECT 'type', tconst, NULL, NULL, NULL FROM titles WHERE titletype = 'movie'"""

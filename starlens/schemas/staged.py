@@ -1,5 +1,7 @@
 """Staged tables: one per dump, with columns in file order and lists still comma-separated."""
 
+from dataclasses import replace
+
 from starlens.schemas.table import Table
 
 AKAS = Table(
@@ -113,6 +115,9 @@ DUMP_LINES = Table(
     key=("line_id",),
 )
 
+# The delivery after that one.
+NEXT_DUMP_LINES = replace(DUMP_LINES, name="next_dump_lines")
+
 # Re-sent ratings. They hold new totals, and may come late or more than once.
 RATING_UPDATES = Table(
     "rating_updates",

@@ -98,6 +98,7 @@ FACT_CREDITS = Table(
     key=("title_key", "person_key", "role_key", "principal_ordering"),
     required=("title_key", "person_key", "role_key", "principal_ordering"),
     references={"title_key": DIM_TITLE, "person_key": DIM_PERSON, "role_key": DIM_ROLE},
+    sorted_by=("person_key",),
 )
 
 DIMENSIONS = (DIM_DATE, DIM_PERSON, DIM_ROLE, DIM_TITLE)
@@ -105,3 +106,7 @@ FACTS = (FACT_RATINGS, FACT_CREDITS)
 
 # In build order.
 TABLES = DIMENSIONS + FACTS
+
+# Whatever depends on the star's keys is named after one of its tables or starts with one of these.
+BRIDGE_PREFIX = "bridge"
+DELIVERY_PREFIX = "delivery"

@@ -17,7 +17,8 @@ DEFAULTS = {
 
 def get_session() -> SparkSession:
     """A session with the `DEFAULTS`, wherever the cluster or `spark-submit` sets nothing else."""
-    spark = SparkSession.builder.appName("starlens").getOrCreate()
+    builder = SparkSession.builder.appName("starlens")
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
     for name, value in DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

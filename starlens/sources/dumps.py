@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,10 @@ from starlens.schemas.table import Table
 from starlens.sources.scratch import materialize
 from starlens.sources.tables import as_source, read_table
 
+log = logging.getLogger(__name__)
+
+_DUMP_NAME = f"^(?:title_)?({'|'.join(staged.DATASETS)})(?![a-z])"
+
 REJECTED_LINES = Table(
     "rejected_lines",
     {
@@ -34,36 +40,45 @@ class Delivery:
     Methods that take datasets use all seven if none is given. Other datasets are ignored.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, name: str = "a delivery"):
         self.lines = lines
+        self.name = name
 
     @classmethod
-    def from_table(cls, spark: SparkSession, location: str) -> Delivery:
-        """The delivery that has been landed as the table `dump_lines`."""
-        return cls(read_table(spark, location, staged.DUMP_LINES))
+    def from_table(
+        cls, spark: SparkSession, location: str, table: Table = staged.DUMP_LINES
+    ) -> Delivery:
+        """The delivery that has been landed as a table."""
+        return cls(read_table(spark, location, table), table.name)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Delivery:
         """The delivery in a folder of plain or compressed files.
 
         A file's name starts with its dataset: `akas.tsv`, `akas-00017.tsv`, `title.akas.tsv.gz`,
-        `name.basics.tsv`. Other files are ignored, but a folder without any dump is an error, since
-        importing it would empty the staged tables.
+        `name.basics.tsv`. Other files are skipped with a warning. A `.tsv` file among them is an
+        error, as is a folder without any dump, since importing it would empty a staged table.
         """
-        dataset_name = f"^(?:title_)?({'|'.join(staged.DATASETS)})(?![a-z])"
         text = spark.read.text(folder, lineSep="\n").selectExpr(
             "monotonically_increasing_id() AS line_id",
-            f"regexp_extract(replace(_metadata.file_name, '.', '_'), '{dataset_name}') AS dataset",
+            f"regexp_extract(replace(_metadata.file_name, '.', '_'), '{_DUMP_NAME}') AS dataset",
             "_metadata.file_name",
             "_metadata.file_path",
             "_metadata.file_block_start AS block",
             "value AS line",
         )
+        _report_other_files(text.inputFiles())
         # Landing the lines as Parquet fixes their ids, and lets later passes skip other datasets.
         landed, size = materialize(text.where("dataset != ''"))
         if not size:
             raise MissingInputError(f"{folder} holds no dump files")
-        return cls(staged.DUMP_LINES.conform(_with_line_numbers(landed)))
+        return cls(staged.DUMP_LINES.conform(_with_line_numbers(landed)), folder)
+
+    def fingerprint(self) -> str:
+        """The same for the same lines, wherever they lie. Without any, it is the name."""
+        hashes = "CAST(xxhash64(dataset, file_name, line_no, line) AS DECIMAL(28))"
+        [(lines, total)] = self.of().selectExpr("count(*)", f"sum({hashes})").collect()
+        return f"{lines}:{total}" if lines else self.name
 
     def of(self, *datasets: str) -> DataFrame:
         """All lines of the datasets, headers too."""
@@ -79,6 +94,18 @@ class Delivery:
         good = _with_fields(self.data_lines(dataset)).where(f"{_fault_sql(table)} IS NULL")
         return good.selectExpr(*_columns_sql(table), *line_columns)
 
+    def keyed_lines(self) -> DataFrame:
+        """All data lines with their `row_key`: the key's values as text, or null for a bad line."""
+
+        def key_sql(table: Table) -> str:
+            fields = (f"get(fields, {table.columns.index(name)})" for name in table.key)
+            values = map(value_sql, fields, (table.types[name] for name in table.key))
+            key = ", ".join(f"string({value})" for value in values)
+            return f"IF({_fault_sql(table)} IS NULL, array({key}), NULL)"
+
+        key = F.expr(_by_dataset_sql((), key_sql))
+        return _with_fields(self.data_lines()).withColumn("row_key", key).drop("fields")
+
     def source_rows(self, table: Table) -> DataFrame:
         """The good rows in the shape of a source table. Keys may still repeat."""
         return as_source(self.good_rows(table.name), table)
@@ -102,6 +129,19 @@ class Delivery:
         checked = suspects.selectExpr("*", f"inline(array({fault}))")
         return REJECTED_LINES.conform(checked.where("reason IS NOT NULL"))
 
+    def first_fields_of_rejected(self, dataset: str) -> DataFrame:
+        """The decoded first field of each rejected line, which is likely to be an id."""
+        return _with_fields(self.rejected(dataset)).selectExpr(value_sql("fields[0]", "string"))
+
+
+def _report_other_files(paths: Sequence[str]) -> None:
+    names = sorted(path.rpartition("/")[2] for path in paths)
+    others = [name for name in names if not re.match(_DUMP_NAME, name.replace(".", "_"))]
+    if misnamed := [name for name in others if ".tsv" in name]:
+        raise MissingInputError(f"These files are named after no dataset: {', '.join(misnamed)}")
+    if others:
+        log.warning("Skipping files that aren't dumps: %s", ", ".join(others))
+
 
 def _with_line_numbers(lines: DataFrame) -> DataFrame:
     """Number the lines of files that many tasks have read in blocks, each with consecutive ids."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -48,16 +49,26 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def remove_on_exit(self) -> None:
-        """Have the folder removed when the application ends."""
+    def create_until_exit(self) -> None:
+        """Make a new folder that is removed when the application ends."""
+        if self._files.exists(self._root):
+            raise FileExistsError(self._root.toString())
+        self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
 
+    def remove(self) -> None:
+        """Remove a scratch folder that this run has made."""
+        self._files.delete(self._root, True)
+
     def _glob(self, pattern: str):
         return self._files.globStatus(self._path(self._root, pattern)) or []
 
 
-def write_counted(rows: DataFrame, location: str, file_format: str = "parquet") -> int:
+def write_counted(
+    rows: DataFrame, location: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> int:
     """Write rows to a folder that doesn't exist yet, counting them on the way."""
     written = Observation()
-    rows.observe(written, F.expr("count(*) AS rows")).write.format(file_format).save(location)
+    observed = rows.observe(written, F.expr("count(*) AS rows"))
+    observed.write.save(location, file_format, partitionBy=list(partition_by) or None)
     return written.get["rows"]

@@ -1,6 +1,12 @@
-"""Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive executors.
+
+They go to one new folder per application, which is removed when the application ends.
+"""
 
 import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -11,6 +17,9 @@ from starlens.sources.files import Folder, write_counted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+_own_folders: dict[str, str] = {}
+
 
 class Materialized(NamedTuple):
     rows: DataFrame
@@ -19,33 +28,55 @@ class Materialized(NamedTuple):
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """A new location under the checkpoint folder."""
-    return f"{_checkpoint_folder(spark)}/{purpose}-{uuid4().hex}"
+    shared = _checkpoint_folder(spark)
+    if shared not in _own_folders:
+        own = f"{shared}/starlens-{uuid4().hex}"
+        Folder(spark, own).create_until_exit()
+        _own_folders[shared] = own
+    return f"{_own_folders[shared]}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> Materialized:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> Materialized:
     """Compute rows once and read them back from Parquet.
 
-    This cuts their lineage, counts them, and shows the optimizer their true size. The new folder
-    that holds them is removed when the application ends.
+    This cuts their lineage, counts them, and shows the optimizer their true size.
     """
     spark = rows.sparkSession
     location = scratch_location(spark, "rows")
-    size = write_counted(rows, location)
-    Folder(spark, location).remove_on_exit()
+    if (made := _made_in_scope.get()) is not None:
+        made.append(Folder(spark, location))
+    size = write_counted(rows, location, partition_by=partition_by)
     return Materialized(spark.read.schema(rows.schema).parquet(location), size)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in their partitions. It is cheaper than `materialize`."""
+    """Compute rows once and keep them. Outside a scope, this is cheaper than `materialize`."""
+    if _made_in_scope.get() is not None:
+        return materialize(rows).rows
     _checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate results that the block makes as soon as it ends."""
+    made: list[Folder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not folder and context.master.partition("[")[0] != "local":
             raise MissingInputError(f"Set {CHECKPOINT_SETTING} to a folder that executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="starlens-"))
+        own = f"{folder or tempfile.gettempdir()}/starlens-{uuid4().hex}"
+        Folder(spark, own).create_until_exit()
+        context.setCheckpointDir(own)
     return context.getCheckpointDir()

@@ -117,3 +117,39 @@ DELIVERY = rf"""
         SELECT f[1] AS tconst, {integer("f[2]")} AS ordering, f[3] AS nconst, f[4] AS category,
                f[5] AS job, f[6] AS characters
         FROM good_lines WHERE dataset = 'title_principals')"""
+
+
+# For each dataset that the star is built from: its staged table and the columns of its key.
+_STAR_SOURCES = {
+    "title_basics": ("title_basics_import", "tconst"),
+    "name_basics": ("name_basics_import", "nconst"),
+    "akas": ("akas", "title_id, ordering"),
+    "episode": ("episode", "tconst"),
+    "ratings": ("ratings", "tconst"),
+    "title_principals": ("title_principals", "tconst, ordering"),
+}
+
+_STILL_LISTED = """
+    tconst NOT IN (SELECT tconst FROM accepted_title_principals)
+    OR (tconst, ordering) IN (SELECT (tconst, ordering) FROM good_title_principals)
+    OR tconst IN (SELECT f[1] FROM split_lines SEMI JOIN faults USING (line_id)
+                  WHERE dataset = 'title_principals')"""
+
+
+def after_deliveries(statement: str, *deliveries: str) -> str:
+    """A statement on the staged tables as they are after some tables of dump lines, in turn."""
+    for lines in reversed(deliveries):
+        merged = ", ".join(
+            f"""accepted_{name} AS (
+                    FROM (SELECT DISTINCT * FROM good_{name})
+                    QUALIFY count(*) OVER (PARTITION BY {key}) = 1),
+                merged_{name} AS (
+                    FROM {table} ANTI JOIN accepted_{name} USING ({key})
+                    WHERE {_STILL_LISTED if name == "title_principals" else "true"}
+                    UNION ALL FROM accepted_{name})"""
+            for name, (table, key) in _STAR_SOURCES.items()
+        )
+        renamed = ", ".join(f"{t} AS (FROM merged_{n})" for n, (t, _) in _STAR_SOURCES.items())
+        delivery = DELIVERY.replace("FROM dump_lines", f"FROM {lines}")
+        statement = f"WITH {delivery}, {merged} FROM (WITH {renamed} FROM ({statement}))"
+    return statement

@@ -12,9 +12,10 @@ from __future__ import annotations
 import json
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence, Set
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from threading import Lock
 from uuid import uuid4
 
@@ -27,15 +28,29 @@ from starlens.sources.scratch import scratch_location
 
 log = logging.getLogger(__name__)
 
+# The column that tells which file a stored row is in. File names are unique within a store.
+FILE_NAME = "_metadata.file_name"
+
+# A table with more loads of one label than this can have their smaller half folded into one.
+MAX_LOADS = 32
+
 
 @dataclass(frozen=True)
 class Load:
-    """One finished write, with the label that its job gave it."""
+    """One finished write, with the label that its job gave it.
+
+    Once some of its files have been rewritten elsewhere, `files` names those that still count.
+    """
 
     folder: str
     columns: list[str]
     rows: int
     label: str | None = None
+    files: list[str] | None = None
+
+    @property
+    def paths(self) -> list[str]:
+        return [self.folder] if self.files is None else [f"{self.folder}/{n}" for n in self.files]
 
 
 @dataclass(frozen=True)
@@ -87,10 +102,12 @@ class TableView(ABC):
         for load in loads:
             if not set(table.columns) <= set(load.columns):
                 raise MissingInputError(f"{table.name} was written with columns {load.columns}")
-        folders = [f"{self.location}/{load.folder}" for load in loads if load.rows]
-        if not folders:
+        return self._read_paths(table, [path for load in loads if load.rows for path in load.paths])
+
+    def _read_paths(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return table.empty(self.spark)
-        return self.spark.read.schema(table.ddl).parquet(*folders)
+        return self.spark.read.schema(table.ddl).parquet(*(f"{self.location}/{p}" for p in paths))
 
 
 class TableStore(TableView):
@@ -159,6 +176,7 @@ class Transaction(TableView):
         self._tables: dict[str, Table] = {}
         self._added: dict[str, list[Load]] = {}
         self._dropped: set[str] = set()
+        self._trimmed: dict[str, Load] = {}
 
     @property
     def tables(self) -> list[Table]:
@@ -168,7 +186,7 @@ class Transaction(TableView):
     def loads(self, table: Table) -> list[Load]:
         published = [] if table.name.startswith(self.discarding) else self._store.loads(table)
         loads = published + self._added.get(table.name, [])
-        return [load for load in loads if load.folder not in self._dropped]
+        return [self._trimmed.get(x.folder, x) for x in loads if x.folder not in self._dropped]
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> Load:
         """Add rows to a table, matching columns by name."""
@@ -191,3 +209,32 @@ class Transaction(TableView):
         """Put rows in the place of a table. They may be computed from it."""
         self.drop(self.loads(table))
         return self.append(table, rows)
+
+    def take_files(self, table: Table, names: Set[str]) -> DataFrame:
+        """Take files out of a table that this transaction appends to, and return their rows."""
+        taken, staying = [], defaultdict(list)
+        for path in self.read(table).inputFiles():
+            *_, folder, name = path.split("/")
+            if name in names:
+                taken.append(f"{table.name}/{folder}/{name}")
+            else:
+                staying[f"{table.name}/{folder}"].append(name)
+        rows = self._read_paths(table, taken)
+        sizes = dict(rows.groupBy(FILE_NAME).count().collect()) if taken else {}
+        lost = Counter()
+        for folder, _, name in (path.rpartition("/") for path in taken):
+            lost[folder] += sizes[name]
+        for load in (load for load in self.loads(table) if load.folder in lost):
+            left, files = load.rows - lost[load.folder], sorted(staying[load.folder])
+            self._trimmed[load.folder] = replace(load, rows=left, files=files)
+        self.drop([load for load in self.loads(table) if not load.rows and load.folder in lost])
+        return rows
+
+    def fold_small_loads(self, label: str | None = None) -> None:
+        """Keep the tables that were written from gathering ever more loads with one label."""
+        for table in self.tables:
+            loads = [load for load in self.loads(table) if load.label == label]
+            if len(loads) > MAX_LOADS:
+                small = sorted(loads, key=lambda load: load.rows)[: len(loads) // 2 + 1]
+                self.drop(small)
+                self.append(table, self.read_loads(table, small).hint("rebalance"), label)

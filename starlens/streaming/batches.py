@@ -7,14 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starlens.schemas.table import Table
 from starlens.sources.files import Folder
+from starlens.sources.scratch import materialize, scratch_scope
 from starlens.sources.store import TableStore, Transaction
 
 # A backlog is worked off in micro-batches of so many files.
 FILES_PER_BATCH = 1000
 
-# A table with more loads than this has its smaller half folded into one.
-MAX_LOADS = 32
-
 
 def arriving_rows(
     spark: SparkSession, location: str, table: Table, files_per_batch: int = FILES_PER_BATCH
@@ -36,7 +34,7 @@ def start_stream(
     store: TableStore,
     apply_batch: Callable[[DataFrame, int, Transaction], None],
     interval: str | None = None,
-    output_mode: str = "append",
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Run `apply_batch` in one transaction per micro-batch.
 
@@ -46,6 +44,7 @@ def start_stream(
     Args:
         interval: How often to look for new files, such as "1 minute". Without it, the stream
             works off what has arrived and ends.
+        stateful: The rows are an aggregation, of which a batch has the groups that it touched.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -56,16 +55,17 @@ def start_stream(
             # Stateful operators save their state only if the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction() as tx:
-            apply_batch(batch, batch_id, tx)
-            for table in tx.tables:
-                _fold_small_loads(tx, table)
+        with scratch_scope(), store.transaction() as tx:
+            # A stateful batch must be computed just once, and to its end.
+            apply_batch(materialize(batch).rows if stateful else batch, batch_id, tx)
+            tx.fold_small_loads()
+            tx.fold_small_loads(label=name)
             tx.progress[name] = batch_id
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(commit)
-        .outputMode(output_mode)
+        .outputMode("update" if stateful else "append")
         .option("checkpointLocation", f"{store.location}/_streams/{name}")
         .trigger(**trigger)
         .start()
@@ -80,11 +80,3 @@ def await_all(*streams: StreamingQuery) -> None:
     finally:
         for stream in streams:
             stream.stop()
-
-
-def _fold_small_loads(tx: Transaction, table: Table) -> None:
-    loads = sorted(tx.loads(table), key=lambda load: load.rows)
-    if len(loads) > MAX_LOADS:
-        small = loads[: len(loads) // 2 + 1]
-        tx.drop(small)
-        tx.append(table, tx.read_loads(table, small).hint("rebalance"))

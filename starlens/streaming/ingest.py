@@ -1,7 +1,7 @@
 """Loading dump lines and credits as they arrive.
 
-A repeat can come any time later, and a key may have been loaded by a batch job. So these streams
-keep no state of their own: they look keys up in the stored tables.
+A repeat can come any time later, so the keys stay in Spark's state for good. A batch never reads
+what earlier batches stored; only rows that other jobs loaded are scanned for its keys.
 """
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,9 @@ from starlens.schemas.table import Table
 from starlens.sources.dumps import REJECTED_LINES, Delivery
 from starlens.sources.store import TableStore, TableView, Transaction
 from starlens.streaming.batches import start_stream
-from starlens.streaming.state import added_up
+from starlens.streaming.state import added_up, append_first_arrivals, first_arrivals
+
+DUMP_STREAM, CREDIT_STREAM = "dump_lines", "credits"
 
 LINES_SEEN = Table("lines_seen", {"dataset": "string", "data_lines": "bigint"}, key=("dataset",))
 
@@ -29,21 +31,33 @@ def ingest_dump_lines(
     """Store each good line in its staged table unless its key is there; set bad lines aside."""
 
     def apply_batch(batch: DataFrame, _: int, tx: Transaction) -> None:
-        delivery = Delivery(batch)
+        delivery = Delivery(batch.where("NOT tally"))
 
         def insert(dataset: str) -> None:
-            table = staged.DATASETS[dataset]
-            insert_absent(tx, table, delivery.good_rows(dataset).dropDuplicates(list(table.key)))
+            rows = delivery.good_rows(dataset)
+            append_first_arrivals(tx, staged.DATASETS[dataset], rows, DUMP_STREAM)
 
-        seen = delivery.data_lines().selectExpr("dataset", "1 AS data_lines")
+        seen = batch.where("tally").selectExpr("dataset", "copies AS data_lines")
+        every_copy = Delivery(delivery.lines.selectExpr("*", "explode(sequence(1, copies))"))
         run_together(
             tx.spark,
             lambda: run_each(tx.spark, insert, staged.DATASETS),
-            lambda: tx.append(REJECTED_LINES, delivery.rejected()),
+            lambda: tx.append(REJECTED_LINES, every_copy.rejected()),
             lambda: tx.replace(LINES_SEEN, added_up(tx, LINES_SEEN, seen)),
         )
 
-    return start_stream("dump_lines", lines, store, apply_batch, interval)
+    # A line counts twice: under its row's key, and in its batch's tally. A bad line has no key, so
+    # it gets one that no other line and no other batch has.
+    batch = "string(unix_micros(current_timestamp()))"
+    own = f"coalesce(row_key, array({batch}, string(line_id), file_name, string(line_no), line))"
+    entries = (
+        Delivery(lines)
+        .keyed_lines()
+        .selectExpr("*", "explode(array(true, false)) AS tally")
+        .withColumn("row_key", F.expr(f"IF(tally, array({batch}), {own})"))
+    )
+    new = first_arrivals(entries, ["dataset", "tally", "row_key"])
+    return start_stream(DUMP_STREAM, new, store, apply_batch, interval, stateful=True)
 
 
 def ingest_summary(tables: TableView) -> DataFrame:
@@ -73,9 +87,11 @@ def ingest_credits(
 
     def apply_batch(batch: DataFrame, _: int, tx: Transaction) -> None:
         insert_absent(tx, star.DIM_ROLE, dimensions.roles_in(batch))
-        insert_absent(tx, star.FACT_CREDITS, facts.credit_facts(batch, tx))
+        keyed = facts.credit_facts(batch, facts.dimensions_for(batch, tx).get)
+        append_first_arrivals(tx, star.FACT_CREDITS, keyed, CREDIT_STREAM)
 
-    return start_stream("credits", credits, store, apply_batch, interval)
+    new = first_arrivals(credits, staged.TITLE_PRINCIPALS.key)
+    return start_stream(CREDIT_STREAM, new, store, apply_batch, interval, stateful=True)
 
 
 def credits_per_category(tables: TableView) -> DataFrame:

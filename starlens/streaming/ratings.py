@@ -4,7 +4,6 @@ A title's updates are ordered by `dumped_at`, then `update_id`, however late or
 No row is ever too late, so there are no watermarks.
 """
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -16,14 +15,13 @@ from starlens.functions.ratings import mean_of_totals, rating_totals
 from starlens.functions.title_types import broad_type_of, is_television_or_film
 from starlens.operators.joins import lookup, narrowed
 from starlens.operators.keys import latest_per_key
-from starlens.plans.changes import insert_absent
 from starlens.reports.catalogue import MIN_VOTES
-from starlens.schemas import source, staged
+from starlens.schemas import source
 from starlens.schemas.table import Table
 from starlens.sources.store import TableStore, TableView, Transaction
 from starlens.sources.tables import SourceTables
 from starlens.streaming.batches import start_stream
-from starlens.streaming.state import added_up, append_versions, current_versions
+from starlens.streaming.state import added_up, append_versions, current_versions, first_arrivals
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -42,8 +40,6 @@ CURRENT_RATINGS = Table(
     key=("tconst",),
 )
 
-COUNTED_UPDATES = replace(staged.RATING_UPDATES, name="counted_rating_updates")
-
 DAILY_UPDATES = Table(
     "daily_rating_updates",
     {
@@ -107,7 +103,7 @@ def track_latest_ratings(
     def apply_batch(batch: DataFrame, batch_id: int, tx: Transaction) -> None:
         append_versions(tx, CURRENT_RATINGS, batch, batch_id)
 
-    return start_stream("latest_ratings", titles, store, apply_batch, interval, "update")
+    return start_stream("latest_ratings", titles, store, apply_batch, interval, stateful=True)
 
 
 def latest_ratings(tables: TableView) -> DataFrame:
@@ -120,17 +116,13 @@ def count_daily_updates(
 ) -> StreamingQuery:
     """Keep totals of the updates of known titles per UTC day and title type.
 
-    Updates are stored once each, and only the new ones are counted. A late one corrects the day
-    that it belongs to. A streaming `dropDuplicates` isn't used because it would send all copies of
-    an update to one task.
+    An update counts when it first arrives. A late one corrects the day that it belongs to.
     """
     types = sources[source.TITLE_BASICS].select("tconst", "title_type")
     delay = "unix_micros(received_at) - unix_micros(dumped_at)"
     late = F.expr(f"count_if({delay} > {LATE_AFTER // timedelta(microseconds=1)}) AS late_updates")
 
-    def apply_batch(batch: DataFrame, _: int, tx: Transaction) -> None:
-        stored = insert_absent(tx, COUNTED_UPDATES, batch.distinct())
-        new = tx.read_loads(COUNTED_UPDATES, [stored])
+    def apply_batch(new: DataFrame, _: int, tx: Transaction) -> None:
         increments = (
             lookup(new, narrowed(types, new, ["tconst"]), "tconst")
             .groupBy(utc_day_of("dumped_at").alias("dump_day"), "title_type")
@@ -139,7 +131,8 @@ def count_daily_updates(
         totals = added_up(tx, DAILY_UPDATES, increments)
         tx.replace(DAILY_UPDATES, totals.withColumn("mean_rating", mean_of_totals()))
 
-    return start_stream("daily_updates", updates, store, apply_batch, interval)
+    firsts = first_arrivals(updates, ["update_id"])
+    return start_stream("daily_updates", firsts, store, apply_batch, interval, stateful=True)
 
 
 def daily_updates(tables: TableView) -> DataFrame:

@@ -1,15 +1,43 @@
 """Stored tables that a stream updates at a cost that follows the batch, not the table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.operators.frames import union_all
-from starlens.operators.joins import narrowed
+from starlens.operators.joins import absent_rows, measured, narrowed
 from starlens.operators.keys import latest_per_key
 from starlens.schemas.table import Table
 from starlens.sources.store import TableView, Transaction
 
 
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of a stream, one row per key, in the batch that brings it first, and its `copies` there.
+
+    Spark's keyed state remembers the keys, so no stored table is read. Unlike `dropDuplicates`, the
+    aggregate reduces a key's copies to one per task before they are shuffled.
+    """
+    return (
+        rows.selectExpr(*key, "struct(*) AS row", "current_timestamp() AS batch")
+        .groupBy(*key)
+        .agg(
+            F.expr("min(row) AS row"),
+            F.expr("count(*) AS copies"),
+            F.expr("min(batch) = max(batch) AS is_new"),
+        )
+        .where("is_new")
+        .select("row.*", "copies")
+    )
+
+
+def append_first_arrivals(tx: Transaction, table: Table, rows: DataFrame, stream: str) -> None:
+    """Append rows that are new to a stream, unless another job has stored their key."""
+    if others := [load for load in tx.loads(table) if load.label != stream and load.rows]:
+        rows = absent_rows(measured(rows), tx.read_loads(table, others), table.key)
+    tx.append(table, rows, label=stream)
+
+
 def append_versions(tx: Transaction, table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
     """Append one new version per key to a table with a column `batch_id`, and read them back.
 

@@ -34,14 +34,20 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
     title_ids = [f"tx{number}" for number in range(70)] + ["", "TX1", "same"]
     person_ids = [f"nx{number}" for number in range(25)] + ["", "\\N", "same"]
     rows = _staged_rows(random, title_ids, person_ids)
-    later = _staged_rows(random, title_ids[40:] + ["late"], person_ids[:12] + ["late"])
+    rows["dump_lines"] = _delivery(random, title_ids[40:] + ["late"], person_ids[:12] + ["late"])
+    rows["rating_updates"] = _rating_updates(random, title_ids)
+    rows["next_dump_lines"] = _delivery(random, title_ids[25:55] + ["never"], person_ids[8:22])
+    return rows
+
+
+def _delivery(random: Random, title_ids: list[str], person_ids: list[str]) -> list[tuple]:
+    later = _staged_rows(random, title_ids, person_ids)
     files = {"unlisted": ["a\tb"], "crew-empty": []}
     for dataset, table in staged.DATASETS.items():
         files[f"{dataset}-sound"] = [_line(row) for row in later[table.name]]
         damaged = random.choices(later[table.name][-8:], k=40)
         files[f"{dataset}-damaged"] = [*(_damage(random, row) for row in damaged), "", "header"]
-    updates = _rating_updates(random, title_ids)
-    return {**rows, "dump_lines": dump_lines(files), "rating_updates": updates}
+    return dump_lines(files)
 
 
 def _staged_rows(random: Random, title_ids: list[str], person_ids: list[str]) -> dict[str, list]:

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.tables import INPUT_TABLES
 
@@ -22,6 +23,7 @@ OPEN_COLUMNS = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with one view per input table."""
     connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
     for table in INPUT_TABLES:
         path = Path(data_dir, f"{table.name}.parquet")
         if path.exists():
@@ -34,7 +36,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     """The same columns and, in any order, the same rows. Open columns are checked on their own."""
     with connect(data_dir) as connection:
         relation = connection.sql(statement)
-        columns, expected = relation.columns, relation.fetchall()
+        columns = relation.columns
+        expected = [tuple(row.values()) for row in relation.to_arrow_table().to_pylist()]
     assert [name for name in result.columns if name not in OPEN_COLUMNS] == columns
 
     rows = result.toArrow().to_pylist()
@@ -65,6 +68,17 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def pushed_filters(result: DataFrame) -> str:
+    """The filters that reach the plan's scans, as text."""
+    return " ".join(line for line in plan_of(result).splitlines() if "PushedFilters" in line)
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of a result's rows that its fullest partition has."""
+    sizes = [size for _, size in rows_of(result.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

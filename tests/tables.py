@@ -15,11 +15,22 @@ from starlens.sources.dumps import Delivery
 from starlens.sources.store import TableStore
 from starlens.sources.tables import SourceTables, as_source
 
-INPUT_TABLES = (*staged.DATASETS.values(), staged.DUMP_LINES, staged.RATING_UPDATES)
+INPUT_TABLES = (
+    *staged.DATASETS.values(),
+    staged.DUMP_LINES,
+    staged.NEXT_DUMP_LINES,
+    staged.RATING_UPDATES,
+)
 
 # Under this setting, every operator takes the path that it takes on large tables.
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# Under these, only an operator's own salting can spread a hot key over the eight tasks.
+NO_HELP_WITH_SKEW = NOTHING_IS_SMALL | {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "8",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

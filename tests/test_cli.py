@@ -44,7 +44,7 @@ def test_from_dump_files_to_reports(spark, starlens, tmp_path):
     assert "|name_basics|1|1|2|0|" in starlens("prepare-sources", staging, sources)
     assert "|fact_title_principals|1|1|" in starlens("build", sources, warehouse)
 
-    starlens("apply-delivery", write_dumps(tmp_path / "later", LATER_DELIVERY), sources, warehouse)
+    starlens("apply-deliveries", warehouse, write_dumps(tmp_path / "later", LATER_DELIVERY))
     assert TableStore(spark, str(warehouse)).row_count(star.FACT_CREDITS) == 2
     board = starlens("query", "role_leaderboard", warehouse, "--role", "actor", "--min-titles", 1)
     assert "|LateExample|1|7.5|" in board
@@ -53,6 +53,17 @@ def test_from_dump_files_to_reports(spark, starlens, tmp_path):
     book = starlens("publish-book", warehouse, tmp_path / "book", "--name", "Ada Example")
     assert "|person_works|1|NULL|" in book
 
+    starlens("lay-out", warehouse)
+    assert "|person|tx1|2|nx2|NULL|" in starlens("look-up", warehouse, "--name", "Late Example")
+    starlens("build-bridges", sources, warehouse)
+    assert "|Drama|1.0|" in starlens("sql", warehouse, "SELECT item, weight FROM bridge_genres")
+    update = (1, "tx1", 8.0, 7000, datetime(2026, 3, 2))
+    write_file(tmp_path / "rating_updates.parquet", staged.RATING_UPDATES, [update])
+    starlens("build-history", sources, tmp_path, warehouse)
+    assert "|7.5|6000|" in starlens("ratings-as-of", warehouse, "2026-03-01T12:00Z")
+    starlens("export-star", warehouse, tmp_path / "export")
+    assert len(list((tmp_path / "export").iterdir())) == len(star.TABLES)
+
 
 def test_a_folder_without_dumps_does_not_empty_the_staged_tables(spark, starlens, tmp_path):
     wrong = write_dumps(tmp_path / "wrong", {"notes.txt": []})
@@ -61,6 +72,20 @@ def test_a_folder_without_dumps_does_not_empty_the_staged_tables(spark, starlens
     assert not TableStore(spark, str(tmp_path / "staged")).has(staged.AKAS)
 
 
+def test_a_misnamed_dump_is_not_skipped_silently(starlens, tmp_path):
+    dumps = write_dumps(tmp_path / "dumps", {**FIRST_DELIVERY, "principals.tsv": []})
+    with pytest.raises(SystemExit, match="no dataset: principals.tsv"):
+        starlens("import-dumps", dumps, tmp_path / "staged")
+
+
+def test_files_are_not_appended_to_a_whole_import(spark, starlens, tmp_path):
+    dumps = write_dumps(tmp_path / "dumps", FIRST_DELIVERY)
+    starlens("import-dumps", dumps, tmp_path / "staged")
+    with pytest.raises(SystemExit, match="file by file"):
+        starlens("import-files", dumps, tmp_path / "staged")
+    assert TableStore(spark, str(tmp_path / "staged")).row_count(staged.RATINGS) == 1
+
+
 def test_three_rating_streams_share_one_store(spark, starlens, awkward_dir, tmp_path):
     now = datetime(2026, 3, 1)
     write_file(tmp_path / "in" / "0.parquet", staged.RATING_UPDATES, [(1, "tx1", 5.0, 9, now, now)])

@@ -74,6 +74,13 @@ def test_narrowing_keeps_the_wanted_keys_of_a_large_table(spark, table):
         assert_same_rows(rows_of(narrowed(table, wanted, ["key"])), [(5, 6), (None, 1)])
 
 
+def test_many_wanted_keys_narrow_a_table_without_shuffling_it(spark, table, nothing_is_small):
+    wanted = spark.range(0, 4000, 10).selectExpr("int(nullif(id, 0)) AS key")
+    kept = narrowed(table, wanted, ["key"])
+    assert "Exchange" not in plan_of(kept)
+    assert wanted.subtract(kept.select("key")).isEmpty() and kept.count() < 420
+
+
 def test_null_keys_count_as_present(spark):
     existing = columns(spark, a=["x", None], b=[None, "y"])
     offered = columns(spark, a=["x", None, "y", "x"], b=[None, "y", None, ""])

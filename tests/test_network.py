@@ -1,17 +1,19 @@
 """The graph algorithms on shapes that the catalogue seldom has: long chains, loops and hubs."""
 
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from starlens.network import distances
 from starlens.network.components import connected_components
 from starlens.network.distances import hop_distances
-from starlens.network.hierarchy import find_roots
+from starlens.network.hierarchy import find_roots, title_root_parents
 from starlens.network.influence import person_scores
 from starlens.sources.scratch import materialize
-from tests.comparison import rows_of
-from tests.tables import columns
+from tests.comparison import largest_task_share, rows_of
+from tests.tables import NO_HELP_WITH_SKEW, columns, settings, sources_of, title
 
 
 def pairs(spark, rows, *names):
@@ -30,8 +32,20 @@ def test_a_long_chain_and_a_hub_are_one_component_each(spark):
 def test_distances_count_from_the_nearest_start(spark):
     ring = [(person % 9, title) for title in range(9) for person in (title, title + 1)]
     edges = materialize(pairs(spark, [*ring, (50, 50)], "person", "title"))
-    distances = dict(rows_of(hop_distances(edges, columns(spark, person=[0, 2, 99]))))
-    assert distances == {0: 0, 1: 1, 2: 0, 3: 1, 4: 2, 5: 3, 6: 3, 7: 2, 8: 1, 99: 0}
+    found = dict(rows_of(hop_distances(edges, columns(spark, person=[0, 2, 99]))))
+    assert found == {0: 0, 1: 1, 2: 0, 3: 1, 4: 2, 5: 3, 6: 3, 7: 2, 8: 1, 99: 0}
+
+
+def test_a_long_chain_to_a_large_core_takes_few_scans(spark, monkeypatch):
+    chains = [(person, title) for title in range(120) for person in (title, title + 1)]
+    core = [(person, 60) for person in range(1000, 4000)]
+    step = Mock(wraps=distances._step)
+    monkeypatch.setattr(distances, "_step", step)
+    monkeypatch.setattr(distances, "MAX_PARTS", 4)
+    edges = materialize(pairs(spark, chains + core, "person", "title"))
+    found = sorted(rows_of(hop_distances(edges, columns(spark, person=[0]))))
+    assert found == [*zip(range(121), range(121)), *((person, 61) for person, _ in core)]
+    assert step.call_count < 10
 
 
 @pytest.mark.parametrize("iterations", [0, 1, 6])
@@ -55,3 +69,11 @@ def test_roots_are_found_through_long_chains_but_not_through_loops(spark):
     rooted, looping = find_roots(pairs(spark, chain + loops, "node", "ancestor"))
     assert sorted(rows_of(rooted)) == [(node, 0, node) for node in range(1, 101)]
     assert sorted(rows_of(looping)) == sorted((node,) for node, _ in loops)
+
+
+def test_a_root_above_many_parents_is_spread_over_tasks(spark):
+    inner = [(f"inner{n}", "root") for n in range(1000)]
+    episodes = [(f"leaf{n}", f"inner{n % 1000}") for n in range(30_000)]
+    sources = sources_of(spark, episode=inner + episodes, title_basics=[title("root")])
+    with settings(spark, NO_HELP_WITH_SKEW):
+        assert largest_task_share(title_root_parents(sources).where("root_known")) < 0.25

@@ -11,11 +11,12 @@ from starlens.functions.ratings import mean_rating
 from starlens.operators.box_plot import box_plot
 from starlens.operators.constraints import verify
 from starlens.operators.keys import with_dense_keys
-from starlens.operators.pairs import shared_groups
+from starlens.operators.pairs import pairs_within, shared_groups
 from starlens.operators.ranking import top_per_group
+from starlens.operators.similar_sets import most_similar
 from starlens.schemas import staged, star
-from tests.comparison import plan_of, rows_of
-from tests.tables import columns, frame
+from tests.comparison import largest_task_share, plan_of, rows_of
+from tests.tables import NO_HELP_WITH_SKEW, columns, frame, settings
 
 
 @pytest.mark.parametrize("partitions", [1, 7, 40])
@@ -61,15 +62,15 @@ def test_box_plot_agrees_with_numpy(spark):
         assert (size, outliers) == (len(groups[name]), len(groups[name]) - len(inside))
 
 
-@pytest.mark.parametrize(("min_shared", "crowd"), [(1, 2), (3, 0), (5, 3), (5, 99)])
-def test_frequent_pairs_keep_all_their_groups(spark, min_shared, crowd):
+@pytest.mark.parametrize(("min_shared", "block_rows"), [(1, 2), (3, 1), (5, 3), (5, 99)])
+def test_frequent_pairs_keep_all_their_groups(spark, min_shared, block_rows):
     below = Random(2).randrange
     members = {(below(25), below(12), below(5) < 2) for _ in range(300)}
     every = {(a, b, g) for g, a, x in members for h, b, y in members if g == h and x and not y}
     shared = Counter((a, b) for a, b, _ in every)
 
     rows = columns(spark, **dict(zip(["group", "member", "leads"], zip(*members))))
-    found = rows_of(shared_groups(rows, min_shared, crowd), "leader", "follower", "group")
+    found = rows_of(shared_groups(rows, min_shared, block_rows), "leader", "follower", "group")
     assert len(found) == len(set(found))
     assert set() < {row for row in every if shared[row[:2]] >= min_shared} <= set(found) <= every
 
@@ -81,6 +82,42 @@ def test_a_huge_group_is_not_expanded_into_pairs(spark):
     assert sorted(found) == [(0, 1, group) for group in range(5)]
 
 
+def test_one_off_members_are_never_paired(spark):
+    rows = spark.range(12_000).selectExpr("id % 6 AS group", "id < 6000 AS leads", "id")
+    members = rows.selectExpr("group", "IF(leads, id DIV 6, id) AS member", "leads")
+    assert shared_groups(members, 5).count() == 0
+
+
+@pytest.mark.parametrize("sizes", [(50_000, 30), (30, 50_000)])
+def test_a_group_with_one_large_side_is_spread_over_tasks(spark, sizes):
+    left, right = (spark.range(n).selectExpr("0 AS group", f"id AS of_{n}") for n in sizes)
+    with settings(spark, NO_HELP_WITH_SKEW):
+        pairs = pairs_within(left, right)
+        assert pairs.count() == 1_500_000 and largest_task_share(pairs) < 0.25
+
+
+@pytest.mark.parametrize(("top", "min_shared"), [(2, 2), (5, 1), (3, 3)])
+def test_the_most_similar_sets_agree_with_brute_force(spark, top, min_shared):
+    random = Random(top)
+    sets = [{n for n in range(40) if random.random() < 1.5 / (n + 2)} for _ in range(300)]
+    sets += [set(range(100)), set(range(1, 100))]
+    expected = []
+    for one, own in enumerate(sets):
+        shared = ((other, len(own & its)) for other, its in enumerate(sets) if other != one)
+        scored = ((-n / len(own | sets[other]), other, n) for other, n in shared if n >= min_shared)
+        best = sorted(scored)[:top]
+        expected += [(one, other, n, -x, place) for place, (x, other, n) in enumerate(best, 1)]
+    rows = [(number, element) for number, own in enumerate(sets) for element in own]
+    members = columns(spark, **dict(zip(["set", "element"], zip(*rows))))
+    assert sorted(rows_of(most_similar(members, top, min_shared))) == sorted(expected)
+
+
+def test_sets_that_all_share_two_elements_are_not_all_paired(spark):
+    members = spark.range(50_000).selectExpr("id AS set", "explode(array(-1, -2, id)) AS element")
+    others = most_similar(members, 2, 2).groupBy("other").count()
+    assert dict(rows_of(others)) == {0: 49_999, 1: 49_999, 2: 2}
+
+
 @pytest.mark.parametrize(
     ("fact_rows", "complaint"),
     [

@@ -7,12 +7,13 @@ import pytest
 
 from starlens.errors import ConstraintError
 from starlens.plans import facts, refresh, warehouse
-from starlens.plans.backfill import WAITING_CREDITS, backfill_credits
+from starlens.plans.backfill import backfill_credits
 from starlens.plans.changes import conflicts_table, with_last_action
 from starlens.plans.drills import stopping_after
+from starlens.plans.waiting import WAITING_CREDITS
 from starlens.schemas import source, staged, star
 from tests.comparison import rows_of
-from tests.tables import delivery_of, frame, reopened, sources_of, title
+from tests.tables import delivery_of, frame, reopened, settings, sources_of, title
 
 
 def title_line(tconst, year=2000):
@@ -87,6 +88,38 @@ def test_the_newest_rating_wins_and_merging_again_changes_nothing(spark, store):
     assert refresh.merge_rating_updates(updates, store) == (0, 2)
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1), (1, 2, 0)])
+def test_merges_in_any_order_give_the_same_fact_as_one(spark, store, order):
+    sources = sources_of(spark, title_basics=[title("tx1")], ratings=[("tx1", 9.0, 9)])
+    warehouse.rebuild(sources, store, [star.DIM_DATE, star.DIM_TITLE, star.FACT_RATINGS])
+    early, late = datetime(2026, 3, 10), datetime(2026, 3, 20)
+    rows = [(7, "tx1", 2.0, 2, early), (1, "tx1", 3.0, 3, late), (2, "tx1", 9.0, 9, late)]
+    for index in order:
+        refresh.merge_rating_updates(frame(spark, staged.RATING_UPDATES, [rows[index]]), store)
+    assert rows_of(reopened(store).read(star.FACT_RATINGS), "num_votes") == [(9,)]
+
+
+def test_one_changed_row_rewrites_one_file(spark, store):
+    ids = [f"id{number}" for number in range(100)]
+    sources = sources_of(
+        spark,
+        title_basics=[title(id) for id in ids],
+        name_basics=[(id,) for id in ids],
+        ratings=[(id, 5.0, 5) for id in ids],
+    )
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
+        warehouse.rebuild(sources, store)
+    before = {t: set(store.read(t).inputFiles()) for t in (star.DIM_PERSON, star.FACT_RATINGS)}
+    update = (1, "id7", 1.0, 1, datetime(2026, 3, 1))
+    refresh.merge_rating_updates(frame(spark, staged.RATING_UPDATES, [update]), store)
+    refresh.upsert_people(delivery_of(spark, {"name_basics": [person_line("id7")]}), store)
+    for table, files in before.items():
+        rows = reopened(store).read(table)
+        assert len(files) >= 10 and len(files - set(rows.inputFiles())) == 1
+        assert rows.count() == rows.select(*table.key).distinct().count() == store.row_count(table)
+        assert store.row_count(table) == 100
+
+
 def test_a_failed_append_adds_no_rating(spark, store):
     ratings = [("tx1", 5.0, 5), ("tx2", None, 5), ("tx9", 5.0, 5)]
     sources = sources_of(spark, title_basics=[title("tx1"), title("tx2")], ratings=ratings)

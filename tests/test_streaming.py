@@ -3,15 +3,18 @@
 import os
 from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starlens.plans import warehouse
 from starlens.plans.drills import stopping_after
+from starlens.plans.sql import BUILD_DIM_TITLE
 from starlens.schemas import staged, star
 from starlens.schemas.table import Table
-from starlens.streaming import batches, ingest, ratings, sql
+from starlens.sources.store import TableView
+from starlens.streaming import ingest, queries, ratings, sql
 from starlens.streaming.batches import arriving_rows, await_all, start_stream
 from starlens.streaming.state import append_versions, current_versions
 from tests import awkward
@@ -95,7 +98,7 @@ def test_stops_on_either_side_of_publishing_lose_and_double_nothing(
 
 
 def test_many_batches_do_not_leave_many_loads(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "MAX_LOADS", 2)
+    monkeypatch.setattr("starlens.sources.store.MAX_LOADS", 2)
     for part in range(5):
         write_file(tmp_path / "arrivals" / f"{part}.parquet", staged.CREW, [(f"tx{part}",)])
     rows = arriving_rows(spark, str(tmp_path / "arrivals"), staged.CREW, files_per_batch=1)
@@ -104,6 +107,46 @@ def test_many_batches_do_not_leave_many_loads(spark, store, tmp_path, monkeypatc
     assert sorted(rows_of(store.read(staged.CREW), "tconst")) == [(f"tx{n}",) for n in range(5)]
 
 
+@pytest.mark.parametrize("name", ["dump_lines", "credits", "daily_updates"])
+def test_a_batch_reads_no_stored_history_and_leaves_no_scratch_data(
+    spark, sources, store, tmp_path, monkeypatch, nothing_is_small, name
+):
+    table, start, *_ = STREAMS[name]
+    warehouse.rebuild(sources, store, [star.DIM_TITLE, star.DIM_PERSON])
+    rows = awkward.tables()[table.name]
+    for part in range(2):
+        write_file(tmp_path / "in" / f"{part}.parquet", table, rows[part::2])
+    read_loads, read = TableView.read_loads, set()
+
+    def noting(view, table, loads):
+        read.add(table)
+        return read_loads(view, table, loads)
+
+    def scratch_files():
+        return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).rglob("part-*"))
+
+    monkeypatch.setattr(TableView, "read_loads", noting)
+    before = scratch_files()
+    start(arriving_rows(spark, str(tmp_path / "in"), table, 1), sources, store).awaitTermination()
+    assert store.progress(name) == 1
+    assert read.isdisjoint([star.FACT_CREDITS, *staged.DATASETS.values()])
+    assert scratch_files() <= before
+
+
+def test_streamed_credits_that_a_build_has_loaded_are_not_doubled(
+    spark, sources, store, awkward_dir, nothing_is_small
+):
+    warehouse.rebuild(sources, store)
+    built = store.row_count(star.FACT_CREDITS)
+    queries.stream_credit_facts(spark, awkward_dir, store.location)
+    assert reopened(store).row_count(star.FACT_CREDITS) == built
+
+
+def test_a_streamed_warehouse_has_the_whole_title_dimension(spark, store, awkward_dir):
+    queries.stream_credit_facts(spark, awkward_dir, store.location)
+    assert_matches_sql(reopened(store).read(star.DIM_TITLE), BUILD_DIM_TITLE, awkward_dir)
+
+
 def test_a_late_file_with_an_old_timestamp_is_still_read(spark, store, tmp_path):
     for part, modified in enumerate([1_800_000_000, 1_000_000_000]):
         path = tmp_path / "arrivals" / f"{part}.parquet"
