@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.byte_pairs import BytePairEncoder
-from starlens.llm.ordering import with_places
 from starlens.llm.texts import text_function
+from starlens.operators.keys import with_places
 from starlens.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 2048

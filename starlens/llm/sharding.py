@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.ordering import with_places
+from starlens.operators.keys import with_places
 from starlens.sources.scratch import materialize
 
 # A range is split by this many further bits of the hash, so a pass collects at most 1,024 totals
