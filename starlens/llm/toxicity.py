@@ -31,8 +31,8 @@ SECOND_PERSON = (
 )
 # A term is aimed at the reader if a pronoun is at most this many words away.
 NEAR_WORDS = 4
-# The length of the passage in which the densest abuse is looked for.
-PASSAGE_WORDS = 100
+# A density is that of a text's worst passage of so many words, so a long text can't dilute abuse.
+PASSAGE_WORDS = 400
 
 _FOLDS = 8
 _STRONG_WEIGHT = 0.6
@@ -52,21 +52,27 @@ def toxicity_features(texts: pa.Array, editions: np.ndarray, lexicon: Lexicon) -
     # Texts lie far apart on this axis, so that no passage or neighbourhood spans two of them.
     position = words.text << 32 | np.arange(len(weight))
     hits = np.flatnonzero(weight)
-    aimed = _sum_within(position[pronoun], np.ones(pronoun.sum()), position[hits], NEAR_WORDS) > 0
-    passage = _sum_within(position[hits], weight[hits], position[hits], PASSAGE_WORDS // 2)
-    strongest, densest = np.zeros((2, len(texts)))
-    np.maximum.at(strongest, words.text[hits], weight[hits])
-    np.maximum.at(densest, words.text[hits], passage.round(6))
+    at, passage_words = position[hits], np.clip(words.counts, 1, PASSAGE_WORDS)
+    near = _sum_between(position[pronoun], np.ones(pronoun.sum()), at - NEAR_WORDS, at + NEAR_WORDS)
+
+    def greatest(per_hit: np.ndarray) -> np.ndarray:
+        per_text = np.zeros(len(texts))
+        np.maximum.at(per_text, words.text[hits], per_hit)
+        return per_text
+
+    def density(per_hit: np.ndarray) -> np.ndarray:
+        return greatest(_sum_between(at, per_hit, at, at + PASSAGE_WORDS - 1)) / passage_words
+
+    abuse = density(weight[hits] ** 2)
     return np.column_stack([
-        words.rate(weight**2),
-        words.rate(by_word),
-        words.rate(by_stem),
-        words.rate(weight >= _STRONG_WEIGHT),
-        words.total(weight**2) / np.sqrt(words.counts + 1),
-        strongest,
-        densest,
+        abuse,
+        abuse * np.sqrt(passage_words),
+        density(by_word[hits]),
+        density(by_stem[hits]),
+        density(weight[hits] >= _STRONG_WEIGHT),
+        greatest(weight[hits]),
+        density(near > 0),
         words.rate(pronoun),
-        share(np.bincount(words.text[hits], aimed, len(texts)), words.counts),
         share(characters.upper, characters.lower + characters.upper),
         share(characters.exclamation, characters.visible),
         share(characters.symbol, characters.visible),
@@ -74,10 +80,12 @@ def toxicity_features(texts: pa.Array, editions: np.ndarray, lexicon: Lexicon) -
     ])
 
 
-def _sum_within(places: np.ndarray, values: np.ndarray, centres: np.ndarray, reach: int):
+def _sum_between(
+    places: np.ndarray, values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray
+) -> np.ndarray:
     sums = np.concatenate([[0], np.cumsum(values)])
-    first, beyond = places.searchsorted([centres - reach, centres + reach + 1])
-    return sums[beyond] - sums[first]
+    first, beyond = places.searchsorted([firsts, lasts + 1])
+    return (sums[beyond] - sums[first]).round(6)
 
 
 def _features(lexicon: Lexicon, edition: Column) -> Column:
