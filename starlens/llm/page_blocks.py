@@ -38,7 +38,8 @@ REGION_WORDS = {
 LABEL_ATTRIBUTE = "data-main-text"
 
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
-_NAME_WORD = re.compile(r"(?:has|with|no)[-_]\S+|[A-Z]?[a-z]+|[A-Z]+")
+# A name such as "has-sidebar" or "tag-social" stays whole, since it announces nothing.
+_NAME_WORD = re.compile(r"(?:category|has|no|tag|with)[-_]\S+|[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
