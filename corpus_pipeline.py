@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm import pii, quality, queries, simhash, toxicity
-from starlens.llm.tables import read_table, spread
+from starlens.llm.tables import spread
 from starlens.sources.scratch import materialize
 
 
@@ -59,7 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written as Parquet under `spark.checkpoint.dir` and read by the next, so
     a lost executor never repeats an earlier stage.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = spread(materialize(stage(spark, docs, sf_dir)).rows)
+        docs = materialize(stage(spark, spread(docs), sf_dir)).rows
     return docs
