@@ -8,6 +8,7 @@ sorted, which can spill.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -29,7 +30,9 @@ MIN_SALTS = 1024
 FILTER_VALUES = 1000
 
 # The 64-bit words of a Bloom filter. With ten million keys, one other row in eighty passes it.
+# More bytes of keys than this would fill it up.
 BLOOM_WORDS = 1 << 21
+BLOOM_KEY_BYTES = 256 << 20
 
 _SLOT = "_slot"
 
@@ -40,17 +43,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame, shares: int = 1) -> bool:
-    """Whether a table, or each of so many shares of it, is within the broadcast threshold.
-
-    It is if Spark's estimate says so, or if all that it is read from is small enough. The second
-    measure matters for a join on keys, which Spark estimates as a cross product.
-    """
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold() * shares
-    plan = table._jdf.queryExecution().optimizedPlan()
-    if plan.stats().sizeInBytes() <= limit:
-        return True
-    leaves = plan.collectLeaves()
-    return sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size())) <= limit
+    """Whether a table, or each of so many shares of it, is within the broadcast threshold."""
+    threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", threshold.strip().lower()).groups()
+    return _is_within(table, shares * int(number) * 1024 ** "bkmgtp".index(unit))
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -164,13 +160,16 @@ def narrowed(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     """Drop rows of a large table whose keys aren't wanted, without shuffling it.
 
     This only saves work for a later join. If the wanted keys are too many to broadcast, a Bloom
-    filter of bounded size stands in for them, which lets some other rows through.
+    filter of bounded size stands in for them, which lets some other rows through. If they are too
+    many for that as well, all rows stay.
     """
     if fits_broadcast(table):
         return table
     keys = wanted.select(*(F.col(name).cast(table.schema[name].dataType) for name in on))
     if fits_broadcast(keys):
         return _join(table, F.broadcast(keys.distinct()), on, "left_semi", null_safe=True)
+    if not _is_within(keys, BLOOM_KEY_BYTES):
+        return table
     word = f"pmod({_hash_sql(on)}, {BLOOM_WORDS})"
     bits = " | ".join(f"shiftleft(1L, {_hash_sql(on)} >> {shift} & 63)" for shift in (40, 46, 52))
     bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
@@ -201,13 +200,29 @@ def with_unknown_flags(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataF
         flag, listed = f"unknown_{column}", values.toDF(column)
         lists_unknown = not fits_broadcast(listed)
         if lists_unknown:
-            listed = measured(absent_rows(rows.select(column).distinct(), listed, [column]))
+            used = rows.select(column).distinct()
+            listed = measured(_join(used, listed, [column], "left_anti", null_safe=True))
         marked = listed.withColumn(flag, F.lit(lists_unknown))
         flagged = lookup(flagged, marked, column, "left", null_safe=lists_unknown, probe=rows)
         flagged = flagged.fillna({flag: not lists_unknown})
     return flagged
 
 
+def _is_within(table: DataFrame, limit: int) -> bool:
+    """Whether Spark's estimate of a table, or else all that it is read from, has so few bytes.
+
+    The second measure matters for a join on keys, which Spark estimates as a cross product. PySpark
+    has no public call for either, which is why its minor version is pinned.
+    """
+    if limit < 0:
+        return False
+    plan = table._jdf.queryExecution().optimizedPlan()
+    if plan.stats().sizeInBytes() <= limit:
+        return True
+    leaves = plan.collectLeaves()
+    return sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size())) <= limit
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:

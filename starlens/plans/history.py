@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.operators.frames import union_all
-from starlens.operators.joins import absent_rows, lookup
+from starlens.operators.joins import lookup
 from starlens.operators.keys import latest_per_key, with_places
 from starlens.plans.facts import dated_titles
 from starlens.schemas import star
@@ -45,9 +45,9 @@ def build_history(ratings: DataFrame, updates: DataFrame, store: TableStore) ->
     states = latest_per_key(union_all([updates, ratings]), ["tconst", "valid_from"], ["update_id"])
     states = lookup(states, dated_titles(store), "tconst", probe=updates)
     states = _in_time_order(states.drop("tconst", "update_id"))
-    same = ["place", "title_key", "average_rating", "num_votes"]
-    continued = states.selectExpr("place + 1 AS place", *same[1:])
-    periods = _in_time_order(absent_rows(states, continued, same))
+    states = states.withColumn("measures", F.struct("average_rating", "num_votes"))
+    earlier = states.selectExpr("place + 1 AS place", "title_key", "measures")
+    periods = _in_time_order(states.join(earlier, earlier.columns, "left_anti").drop("measures"))
 
     firsts = periods.groupBy("title_key").agg(F.expr("min(place) AS first_place"))
     ends = periods.selectExpr("title_key", "place - 1 AS place", "valid_from AS valid_to")
