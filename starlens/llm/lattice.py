@@ -18,28 +18,38 @@ from pyspark.sql import functions as F
 # The edges of so many words are grouped by one task.
 WORDS_PER_TASK = 25_000
 
-_PATH_SCORE = "best[edge.stop - edge.length].score + edge.piece.score"
+_PATH_SCORE = "state.settled[edge.stop - edge.length].score + edge.piece.score"
 
-# The edge's right half must end the best path so far. Its left half must be the last symbol before
+# The edge's right half must be the best edge so far. Its left half must be the last symbol before
 # that for a while: still when the right half is ready, and until the merge has had its turn.
-_LEFT_HALF = "get(best[edge.stop - edge.piece.right].last.piece.{}, edge.length - edge.piece.right)"
-_MERGES_BEST = f"""best[edge.stop].last.length = edge.piece.right
-    AND edge.piece.rank < {_LEFT_HALF.format("waits_for")}
-    AND edge.piece.ready < {_LEFT_HALF.format("grows_at")}"""
+_BEFORE_RIGHT = "state.settled[edge.stop - edge.piece.right].edge.piece"
+_MERGES_BEST = f"""state.edge.length = edge.piece.right
+    AND edge.piece.rank < get({_BEFORE_RIGHT}.waits_for, edge.length - edge.piece.right)
+    AND edge.piece.ready < get({_BEFORE_RIGHT}.grows_at, edge.length - edge.piece.right)"""
 
-# Edges come by their end and then from short to long. `best` has one path for each position.
+_BACKTRACK = """aggregate(
+    reverse(state.settled),
+    struct(state.edge.stop - state.edge.length AS start, array(state.edge.piece.id) AS ids),
+    (path, node) -> IF(
+        node.edge.stop = path.start,
+        struct(path.start - node.edge.length AS start,
+               array_prepend(path.ids, node.edge.piece.id) AS ids),
+        path)).ids"""
+
+# Edges come by their end and then from short to long. The state has the best edge into the current
+# position with its path's score, and the same for each earlier position, which is `settled`.
 _VITERBI = f"""aggregate(
     sort_array(edges),
-    array(struct(0D AS score, array_repeat(0, 0) AS ids, edges[0] AS last)),
-    (best, edge) -> IF(
-        size(best) = edge.stop OR IF(
-            edge.piece.rank IS NULL, {_PATH_SCORE} > best[edge.stop].score, {_MERGES_BEST}),
-        concat(slice(best, 1, edge.stop), array(struct(
-            {_PATH_SCORE} AS score,
-            concat(best[edge.stop - edge.length].ids, array(edge.piece.id)) AS ids,
-            edge AS last))),
-        best),
-    best -> element_at(best, -1).ids)"""
+    struct(array_repeat(struct(0D AS score, get(edges, -1) AS edge), 0) AS settled,
+           0D AS score, get(edges, -1) AS edge),
+    (state, edge) -> CASE
+        WHEN edge.length = 1
+        THEN struct(array_append(state.settled, struct(state.score, state.edge)) AS settled,
+                    state.score + edge.piece.score AS score, edge AS edge)
+        WHEN IF(edge.piece.rank IS NULL, {_PATH_SCORE} > state.score, {_MERGES_BEST})
+        THEN struct(state.settled AS settled, {_PATH_SCORE} AS score, edge AS edge)
+        ELSE state END,
+    state -> {_BACKTRACK})"""
 
 
 def with_piece_ids(words: DataFrame, count: int, pieces: pa.Table) -> DataFrame:

@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from starlens.llm.texts import code_points, cut_strings, utf8_bytes
+from starlens.llm.texts import code_points, cut_strings, slices, utf8_bytes
 
 SPACE = "▁"
 
 _NEVER = 2**31 - 1
+_SLICE_BYTES = 256 << 10
 _PIECE = pa.struct({
     "id": pa.int32(),
     "score": pa.float64(),
@@ -76,6 +77,14 @@ class PieceModel:
         No piece spans such a cut, so the words between are encoded independently. Returns all words
         in order, and the offsets of each text's words.
         """
+        words = pa.concat_arrays([self._words(texts[part]) for part in slices(texts, _SLICE_BYTES)])
+        return words.values.dictionary_encode(), words.offsets.to_numpy()
+
+    def encode_word(self, word: str) -> list[int]:
+        """The library's own ids for a word from `split`."""
+        return self._word_processor.encode(word)
+
+    def _words(self, texts: pa.Array) -> pa.ListArray:
         texts = pa.array(map(self.processor.normalize, texts.to_pylist()), pa.large_string())
         points, offsets = code_points(texts)
         numbers, apart = self._neighbours
@@ -87,11 +96,8 @@ class PieceModel:
         at_byte = np.append(data & 0xC0 != 0x80, True)
         at_byte[at_byte] = cut
         cuts = np.flatnonzero(at_byte)
-        return cut_strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
-
-    def encode_word(self, word: str) -> list[int]:
-        """The library's own ids for a word from `split`."""
-        return self._word_processor.encode(word)
+        words = cut_strings(data, cuts).cast(pa.string())
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), words)
 
     @cached_property
     def _word_processor(self) -> SentencePieceProcessor:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starlens.llm.lattice import with_piece_ids
 from starlens.llm.piece_model import PieceModel
-from starlens.llm.texts import joined_lists, offsets_of, slices, text_function
+from starlens.llm.texts import joined_lists, offsets_of, sliced, text_function
 from starlens.sources.scratch import materialize
 
 # The most bytes of words and their ids that are broadcast.
@@ -27,6 +27,9 @@ BROADCAST_BYTES = 96 << 20
 # The fold is quadratic in a word's length. Longer words get the same ids from the library.
 LONGEST_WORD = 128
 
+# Each slice of texts costs one pass over the broadcast words.
+_SLICE_BYTES = 4 << 20
+
 
 def encode(
     docs: DataFrame, model: PieceModel, name: str = "ids", broadcast_bytes: int = BROADCAST_BYTES
@@ -47,13 +50,13 @@ def encode(
     rare = _greatest_rare_frequency(encoded, broadcast_bytes)
     frequent = encoded.where(F.col("frequency") > rare).select("word", "ids").toArrow()
     frequent = docs.sparkSession.sparkContext.broadcast(frequent)
-    assemble = text_function(partial(_assemble, model, frequent), "array<int>")
+    assemble = text_function(partial(_assemble, model, frequent), "array<int>", _SLICE_BYTES)
     if rare < 0:
         return docs.withColumn(name, assemble("text"))
 
     key, own = f"_{uuid4().hex}", f"_{uuid4().hex}"
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    lacking = text_function(partial(_words_lacking, model, frequent), "array<string>")
+    lacking = text_function(partial(_words_lacking, model, frequent), "array<string>", _SLICE_BYTES)
     rare_words = (
         keyed.select(key, F.explode_outer(lacking("text")).alias("word"))
         .join(encoded.where(F.col("frequency") <= rare), "word")
@@ -80,8 +83,8 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
 
 def _count_words(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
-        words, _ = model.split(texts)
+    for batch in sliced(batches, _SLICE_BYTES):
+        words, _ = model.split(batch["text"])
         uses = np.bincount(words.indices.to_numpy())
         yield pa.record_batch({"word": words.dictionary.cast(pa.string()), "uses": uses})
 
