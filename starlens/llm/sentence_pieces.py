@@ -29,6 +29,8 @@ LONGEST_WORD = 128
 
 # Each slice of texts costs one pass over the broadcast words.
 _SLICE_BYTES = 4 << 20
+# Single characters go first, so that none has to be joined. A line break would be a hot key.
+_FREQUENCY = "IF(length(word) = 1, 64, int(log2(sum(uses))))"
 
 
 def encode(
@@ -44,7 +46,7 @@ def encode(
         .mapInArrow(partial(_count_words, model), "word string, uses long")
         .where(F.length("word") <= LONGEST_WORD)
         .groupBy("word")
-        .agg(F.expr("int(log2(sum(uses))) AS frequency"))
+        .agg(F.expr(f"{_FREQUENCY} AS frequency"))
     )
     encoded = materialize(with_piece_ids(words, count, model.piece_table())).rows
     rare = _greatest_rare_frequency(encoded, broadcast_bytes)
@@ -59,6 +61,7 @@ def encode(
     lacking = text_function(partial(_words_lacking, model, frequent), "array<string>", _SLICE_BYTES)
     rare_words = (
         keyed.select(key, F.explode_outer(lacking("text")).alias("word"))
+        .where(F.length("word").between(2, LONGEST_WORD))
         .join(encoded.where(F.col("frequency") <= rare), "word")
         .groupBy(key)
         .agg(F.collect_set(F.struct("word", "ids")).alias(own))
