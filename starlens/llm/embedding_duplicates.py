@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starlens.llm.components import least_reachable, local_components
 from starlens.llm.cross_polytope import PROBES, CrossPolytopeHash, table_of, visits
 from starlens.llm.texts import matrix_rows
-from starlens.llm.tiles import BLOCK_ROWS, Tiles, map_tiles, tiled
+from starlens.llm.tiles import Tiles, map_tiles, tiled
 from starlens.llm.training import bounded_sample
 from starlens.llm.vectors import (
     DIGEST,
@@ -33,6 +33,8 @@ from starlens.sources.scratch import materialize
 
 THRESHOLD = 0.95
 RECALL = 0.999
+# All pairs of a tile may be links, and each takes about 100 bytes while it is checked.
+BLOCK_ROWS = 512
 # Dense centres are looked for among so many vectors. They only save comparisons.
 CENTRE_SAMPLE = 2048
 
@@ -121,12 +123,16 @@ def _verified_links(
     hashed: DataFrame, family: CrossPolytopeHash, threshold: float, block_rows: int
 ) -> DataFrame:
     """Rows of `id`, some of its `links`, and an id that it is `linked` to by them."""
-    roles = f"IF(probe % {PROBES} = 0, array(true, false), array(false))"
     entries = hashed.selectExpr("id", "clique", "posexplode(buckets) AS (probe, bucket)")
-    entries = entries.selectExpr("id", "clique", "bucket", f"explode({roles}) AS stored")
-    rows = tiled(entries, block_rows).join(hashed, "id").drop("clique")
+    homes = entries.where(f"probe % {PROBES} = 0").drop("probe")
+    hosts = homes.groupBy("bucket").agg(F.expr("IF(count(*) = 1, min(id), NULL) AS only_host"))
+    calls = lookup(entries.drop("probe"), hosts, "bucket").where("NOT id <=> only_host")
+    calls = materialize(calls.drop("only_host")).rows
+    called = materialize(lookup(homes, calls.select("bucket").distinct(), "bucket")).rows
+    sides = called.selectExpr("*", "true AS stored").union(calls.selectExpr("*", "false"))
+    rows = tiled(sides, block_rows).join(hashed.select("id", "weight", "vector"), "id")
     verify = partial(_verify, family=family, threshold=threshold)
-    return map_tiles(rows, verify, "id long, links long, linked long")
+    return map_tiles(rows.drop("clique"), verify, "id long, links long, linked long")
 
 
 def _verify(
@@ -134,7 +140,8 @@ def _verify(
 ) -> pa.RecordBatch:
     ids, weights, bucket = (batch[name].to_numpy() for name in ("id", "weight", "bucket"))
     vectors = unit_rows(as_matrix(batch["vector"], family.width))
-    buckets = batch["buckets"].flatten().to_numpy().reshape(len(ids), family.tables, PROBES)
+    # Hashing again gives the same buckets, and costs less than shuffling them with every vector.
+    buckets = family.buckets(vectors)
     links, linked = np.zeros(len(ids), np.int64), ids.copy()
     for stored, visiting in tiles:
         hosts, guests = np.nonzero(vectors[stored] @ vectors[visiting].T >= threshold)
