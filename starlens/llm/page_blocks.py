@@ -40,6 +40,8 @@ LABEL_ATTRIBUTE = "data-main-text"
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
 # A name such as "has-sidebar" or "tag-social" stays whole, since it announces nothing.
 _NAME_WORD = re.compile(r"(?:category|has|no|tag|with)[-_]\S+|[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to convert thousands of digits. Eight are beyond Unicode already.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -71,8 +73,9 @@ def leaf_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space made single spaces."""
     parser = _BlockParser()
     # Outside SVG and MathML, HTML reads a marked section as a comment.
-    parser.feed(html.replace("<![", "<! ["))
-    parser.close()
+    parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
+    # This ends the last text. As in a browser, an unfinished tag or comment gives none.
+    parser.feed("\n")
     parser.end_block()
     return parser.blocks
 

@@ -74,7 +74,10 @@ def planted_examples(docs: DataFrame, count: int = MAX_EXAMPLES) -> DataFrame:
 
 
 def fit_tagger(annotated: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagger:
-    """Learn from at most `max_examples` rows of `doc_id`, `text` and `spans`, typed as `SPANS`."""
+    """Learn from at most `max_examples` rows of `doc_id`, `text` and `spans`, typed as `SPANS`.
+
+    Without any rows, the tagger finds only what the patterns do.
+    """
     short = annotated.where(F.length("text") <= MAX_EXAMPLE_LENGTH)
     sample = bounded_sample(short.select("doc_id", "text", "spans"), "doc_id", max_examples)
     sample = sample.collect()

@@ -81,6 +81,8 @@ def test_odd_pages_give_defined_texts(extract):
         FIRST: FIRST,
         "<article><p>a&amp;b &lt;p&gt;\n\t&#x1F642;<b>c</b>d<br>e&nbsp; ": "a&b <p> 🙂cd e",
         "<article><![if x]><![broken <p>text</p></article>": "text",
+        f"<article><p>&#{'9' * 5000}; &#{'0' * 5000}65; b&amp": "\ufffd A b&",
+        "<article><p>cut off" + "<a " * 50_000: "cut off",
         "<article>" + "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
         "<article>" + "<p>line" * 20_000: "\n".join(["line"] * 20_000),
     }

@@ -110,6 +110,11 @@ def test_personal_data_is_masked_and_odd_texts_are_unchanged(spark, tagger):
     ]
 
 
+def test_a_tagger_without_examples_finds_the_patterns_alone(spark):
+    untrained = pii.fit_tagger(pii.planted_examples(frame_of(spark, "documents", []), 1).limit(0))
+    assert found_in(untrained, "Dr. Okafor, a@example.com") == [("email", "a@example.com")]
+
+
 def test_loopy_beliefs_are_close_to_the_exact_marginals():
     weights = np.random.default_rng(0).normal(size=(3, 6)).astype(np.float32)
     edges = [(np.arange(4), np.arange(1, 5)), (np.array([0, 0]), np.array([3, 4]))]
