@@ -237,7 +237,7 @@ def stream_ratings(
 
 
 def unused_folders(spark: SparkSession, store_dir: str) -> str:
-    """List a store's folders that no published table uses."""
+    """List a store's folders and files that no published table uses."""
     return "\n".join(TableStore(spark, store_dir).unused_folders())
 
 

@@ -158,10 +158,14 @@ class TableStore(TableView):
             self._current = manifest
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced and unfinished writes, which a retention job may remove."""
-        used = {load.folder for loads in self._current.tables.values() for load in loads}
-        written = Folder(self.spark, self.location).find("*/load-*")
-        return [folder for folder in written if "/".join(folder.split("/")[-2:]) not in used]
+        """Folders and files of replaced and unfinished writes, for a retention job to remove."""
+        used = {load.folder: load for loads in self._current.tables.values() for load in loads}
+        root = Folder(self.spark, self.location)
+        unused = [at for at in root.find("*/load-*") if "/".join(at.split("/")[-2:]) not in used]
+        for load in (load for load in used.values() if load.files is not None):
+            written = root.find(f"{load.folder}/part-*")
+            unused += [path for path in written if path.rpartition("/")[2] not in load.files]
+        return unused
 
 
 class Transaction(TableView):

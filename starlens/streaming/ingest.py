@@ -13,6 +13,7 @@ from starlens.operators.frames import literal_rows, union_all
 from starlens.operators.joins import lookup
 from starlens.plans import dimensions, facts
 from starlens.plans.changes import insert_absent
+from starlens.plans.warehouse import built_in_run
 from starlens.schemas import staged, star
 from starlens.schemas.table import Table
 from starlens.sources.dumps import REJECTED_LINES, Delivery
@@ -83,15 +84,20 @@ def ingest_summary(tables: TableView) -> DataFrame:
 def ingest_credits(
     credits: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Add unseen roles and new fact rows to a warehouse that has its titles and people."""
+    """Add unseen roles and new fact rows to a warehouse that has its titles and people.
+
+    A rebuilt warehouse has lost the streamed credits, so the stream then starts over.
+    """
+    build = built_in_run(store, star.DIM_TITLE) or 1
+    name = CREDIT_STREAM if build == 1 else f"{CREDIT_STREAM}-{build}"
 
     def apply_batch(batch: DataFrame, _: int, tx: Transaction) -> None:
         insert_absent(tx, star.DIM_ROLE, dimensions.roles_in(batch))
         keyed = facts.credit_facts(batch, facts.dimensions_for(batch, tx).get)
-        append_first_arrivals(tx, star.FACT_CREDITS, keyed, CREDIT_STREAM)
+        append_first_arrivals(tx, star.FACT_CREDITS, keyed, name)
 
     new = first_arrivals(credits, staged.TITLE_PRINCIPALS.key)
-    return start_stream(CREDIT_STREAM, new, store, apply_batch, interval, stateful=True)
+    return start_stream(name, new, store, apply_batch, interval, stateful=True)
 
 
 def credits_per_category(tables: TableView) -> DataFrame:

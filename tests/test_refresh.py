@@ -115,7 +115,8 @@ def test_one_changed_row_rewrites_one_file(spark, store):
     refresh.upsert_people(delivery_of(spark, {"name_basics": [person_line("id7")]}), store)
     for table, files in before.items():
         rows = reopened(store).read(table)
-        assert len(files) >= 10 and len(files - set(rows.inputFiles())) == 1
+        [rewritten] = files - set(rows.inputFiles())
+        assert len(files) >= 10 and rewritten.rpartition("/")[2] in " ".join(store.unused_folders())
         assert rows.count() == rows.select(*table.key).distinct().count() == store.row_count(table)
         assert store.row_count(table) == 100
 

@@ -142,9 +142,14 @@ def test_streamed_credits_that_a_build_has_loaded_are_not_doubled(
     assert reopened(store).row_count(star.FACT_CREDITS) == built
 
 
-def test_a_streamed_warehouse_has_the_whole_title_dimension(spark, store, awkward_dir):
+def test_a_streamed_warehouse_is_whole_and_refills_after_a_rebuild(
+    spark, sources, store, awkward_dir
+):
     queries.stream_credit_facts(spark, awkward_dir, store.location)
     assert_matches_sql(reopened(store).read(star.DIM_TITLE), BUILD_DIM_TITLE, awkward_dir)
+    warehouse.rebuild(sources, reopened(store), [star.DIM_TITLE, star.DIM_PERSON])
+    refilled = queries.stream_credit_facts(spark, awkward_dir, store.location)
+    assert_matches_sql(refilled, sql.STREAM_CREDIT_FACTS, awkward_dir)
 
 
 def test_a_late_file_with_an_old_timestamp_is_still_read(spark, store, tmp_path):
