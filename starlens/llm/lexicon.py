@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.texts import Words, sliced
+from starlens.llm.texts import Words, map_slices
 from starlens.sources.scratch import materialize
 
 # Common English insults, which count even if no example has them.
@@ -76,9 +76,9 @@ def learn_lexicon(
     columns = [f"n{cell}" for cell in range(cells)]
     toxic, anywhere = (F.expr(" + ".join(names)) for names in (columns[folds:], columns))
     schema = ", ".join(["term string", *(f"{name} int" for name in columns)])
+    texts = examples.selectExpr("text", f"label * {folds} + fold AS cell")
     counts = materialize(
-        examples.selectExpr("make_valid_utf8(text) AS text", f"label * {folds} + fold AS cell")
-        .mapInArrow(lambda batches: _count_terms(batches, columns), schema)
+        map_slices(texts, lambda batch: _count_terms(batch, columns), schema)
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in columns))
         .where(toxic >= _LEAST_EVIDENCE)
@@ -94,19 +94,18 @@ def learn_lexicon(
     )
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
+def _count_terms(batch: pa.RecordBatch, columns: list[str]) -> Iterator[pa.RecordBatch]:
     """Per term and cell, the distinct words of each text that have the term."""
-    for batch in sliced(batches):
-        words = Words(batch["text"])
-        terms = Terms(words.vocabulary)
-        text, entry, _ = words.distinct
-        cell = batch["cell"].to_numpy()[text]
-        every_word = pa.repeat(_ALL_WORDS, len(words.vocabulary))
-        for kind in (every_word, terms.words, *terms.stems):
-            kind = kind.cast(pa.string()).dictionary_encode()
-            counts = np.zeros((len(columns), len(kind.dictionary)), np.int32)
-            np.add.at(counts, (cell, kind.indices.to_numpy()[entry]), 1)
-            yield pa.record_batch([kind.dictionary, *counts], ["term", *columns])
+    words = Words(batch["text"])
+    terms = Terms(words.vocabulary)
+    text, entry, _ = words.distinct
+    cell = batch["cell"].to_numpy()[text]
+    every_word = pa.repeat(_ALL_WORDS, len(words.vocabulary))
+    for kind in (every_word, terms.words, *terms.stems):
+        kind = kind.cast(pa.string()).dictionary_encode()
+        counts = np.zeros((len(columns), len(kind.dictionary)), np.int32)
+        np.add.at(counts, (cell, kind.indices.to_numpy()[entry]), 1)
+        yield pa.record_batch([kind.dictionary, *counts], ["term", *columns])
 
 
 def _by_edition(counts: np.ndarray) -> tuple[np.ndarray, ...]:

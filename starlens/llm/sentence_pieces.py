@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starlens.llm.lattice import with_piece_ids
 from starlens.llm.piece_model import PieceModel
-from starlens.llm.texts import joined_lists, offsets_of, sliced, text_function
+from starlens.llm.texts import joined_lists, map_slices, offsets_of, release_memory, text_function
 from starlens.sources.scratch import materialize
 
 # The most bytes of words and their ids that are broadcast.
@@ -41,9 +41,9 @@ def encode(
     Every row stays, with its other columns. A null or empty text has no ids. A character that is no
     piece becomes its bytes or, if the model has none, the unknown id.
     """
+    count_words = partial(_count_words, model)
     words, count = materialize(
-        docs.selectExpr("make_valid_utf8(coalesce(text, '')) AS text")
-        .mapInArrow(partial(_count_words, model), "word string, uses long")
+        map_slices(docs.select("text"), count_words, "word string, uses long", _SLICE_BYTES)
         .where(F.length("word") <= LONGEST_WORD)
         .groupBy("word")
         .agg(F.expr(f"{_FREQUENCY} AS frequency"))
@@ -52,6 +52,7 @@ def encode(
     rare = _greatest_rare_frequency(encoded, broadcast_bytes)
     frequent = encoded.where(F.col("frequency") > rare).select("word", "ids").toArrow()
     frequent = docs.sparkSession.sparkContext.broadcast(frequent)
+    release_memory()
     assemble = text_function(partial(_assemble, model, frequent), "array<int>", _SLICE_BYTES)
     if rare < 0:
         return docs.withColumn(name, assemble("text"))
@@ -85,11 +86,9 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     return F.regexp_replace(text, r"\A ", "") if model.adds_space else text
 
 
-def _count_words(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, _SLICE_BYTES):
-        words, _ = model.split(batch["text"])
-        uses = np.bincount(words.indices.to_numpy())
-        yield pa.record_batch({"word": words.dictionary.cast(pa.string()), "uses": uses})
+def _count_words(model: PieceModel, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    words, _ = model.split(batch["text"])
+    yield pa.record_batch({"word": words.dictionary, "uses": np.bincount(words.indices)})
 
 
 def _greatest_rare_frequency(encoded: DataFrame, broadcast_bytes: int) -> int:
@@ -103,7 +102,7 @@ def _greatest_rare_frequency(encoded: DataFrame, broadcast_bytes: int) -> int:
 
 
 def _entries(frequent: Broadcast, words: pa.Array) -> pa.Table:
-    return frequent.value.filter(pc.is_in(frequent.value["word"], words.cast(pa.string())))
+    return frequent.value.filter(pc.is_in(frequent.value["word"], words))
 
 
 def _words_lacking(model: PieceModel, frequent: Broadcast, texts: pa.Array) -> pa.Array:

@@ -8,12 +8,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on about this much text at a time, however long the rows of an Arrow batch are.
 SLICE_BYTES = 1 << 20
 
+# Spark holds each Arrow batch outside its heap, and a worker holds it again. By default, a batch of
+# texts has up to 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def text_function(
     compute: Callable[..., pa.Array], return_type: str, slice_bytes: int = SLICE_BYTES
@@ -22,6 +26,7 @@ def text_function(
 
     `compute` always gets whole texts. Null arrives as empty text, and broken UTF-8 as U+FFFD.
     """
+    _limit_batches(SparkSession.active())
 
     @F.arrow_udf(return_type)
     def on_texts(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -29,9 +34,27 @@ def text_function(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(columns[0], slice_bytes):
                 yield compute(*(column[part] for column in columns))
-            _release_memory()
+            release_memory()
+
+    return lambda text, *others: on_texts(_readable(text), *others)
+
+
+def map_slices(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Like `text_function`, for a computation that makes new rows of rows with a `text`."""
+    _limit_batches(rows.sparkSession)
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], slice_bytes):
+                yield from compute(batch[part])
+            release_memory()
 
-    return lambda text, *others: on_texts(F.make_valid_utf8(F.coalesce(text, F.lit(""))), *others)
+    return rows.withColumn("text", _readable("text")).mapInArrow(on_batches, schema)
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -42,22 +65,22 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         yield slice(start, end)
 
 
-def sliced(
-    batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches into `slices` of their column `text`."""
-    for batch in batches:
-        yield from (batch[part] for part in slices(batch["text"], slice_bytes))
-        _release_memory()
-
-
-def _release_memory() -> None:
-    """A worker outlives its task, and its allocators would keep what its largest batch needed."""
+def release_memory() -> None:
+    """Give freed memory back. A process outlives its task, and its allocators would keep it."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
         libc.malloc_trim(0)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _readable(text: Column | str) -> Column:
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets at which the texts start and end."""
     texts = texts.cast(pa.large_binary())
