@@ -52,7 +52,7 @@ class CrossPolytopeHash:
         codes, costs = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
         for number in range(self.hashes):
             rotated = self._rotated(vectors, np.random.default_rng([table, number]))
-            axes = np.argsort(-np.abs(rotated), axis=1, kind="stable")[:, :PROBES]
+            axes = _longest_axes(rotated)
             nearest = np.take_along_axis(rotated, axes, axis=1)
             vertices = 2 * axes + (nearest < 0)
             losses = np.square(np.abs(nearest[:, :1]) - np.abs(nearest))
@@ -89,6 +89,15 @@ def visits(visitors: np.ndarray, hosts: np.ndarray) -> np.ndarray:
     return (visitors == hosts[:, :1]).any(axis=1)
 
 
+def _longest_axes(rotated: np.ndarray) -> np.ndarray:
+    """The `PROBES` largest coordinates of each row in order, which is cheaper than sorting all."""
+    lengths, axes = np.abs(rotated), []
+    for _ in range(PROBES):
+        axes.append(lengths.argmax(axis=1))
+        lengths[np.arange(len(lengths)), axes[-1]] = -1
+    return np.column_stack(axes)
+
+
 def _pairs_at(cosine: float, width: int) -> tuple[np.ndarray, np.ndarray]:
     left, other = map(unit_rows, np.random.default_rng(0).normal(size=(2, _TRIAL_PAIRS, width)))
     across = unit_rows(other - left * (left * other).sum(axis=1, keepdims=True))

@@ -140,11 +140,21 @@ def _verify(
 ) -> pa.RecordBatch:
     ids, weights, bucket = (batch[name].to_numpy() for name in ("id", "weight", "bucket"))
     vectors = unit_rows(as_matrix(batch["vector"], family.width))
-    # Hashing again gives the same buckets, and costs less than shuffling them with every vector.
-    buckets = family.buckets(vectors)
+
+    def close(stored: slice, visiting: slice) -> np.ndarray:
+        different = ids[stored, None] != ids[visiting]
+        return (vectors[stored] @ vectors[visiting].T >= threshold) & different
+
+    # Most tiles hold strangers that met by chance. The others' vectors are hashed again, which
+    # gives the same buckets and costs less than shuffling those with every vector.
+    tiles = [tile for tile in tiles if close(*tile).any()]
+    buckets = np.zeros((len(ids), family.tables, PROBES), np.int64)
+    if rows := [row for stored, visiting in tiles for row in range(stored.start, visiting.stop)]:
+        buckets[rows] = family.buckets(vectors[rows])
+
     links, linked = np.zeros(len(ids), np.int64), ids.copy()
     for stored, visiting in tiles:
-        hosts, guests = np.nonzero(vectors[stored] @ vectors[visiting].T >= threshold)
+        hosts, guests = np.nonzero(close(stored, visiting))
         tile = slice(stored.start, visiting.stop)
         so_far = buckets[tile, : table_of(bucket[tile.start]) + 1]
         hosts, guests = _first_met(hosts, guests + visiting.start - tile.start, ids[tile], so_far)
