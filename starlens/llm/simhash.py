@@ -10,6 +10,7 @@ they are not paired: their remaining bits are cut and indexed in the same way.
 
 from collections.abc import Iterable
 from itertools import batched, islice, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -94,18 +95,20 @@ def without_near_duplicates(
 def close_pairs(
     prints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_limit: int = BUCKET_LIMIT
 ) -> DataFrame:
-    """Every pair of ids `a` < `b` whose fingerprints are within the distance, once or more often.
+    """Every pair of ids `a` < `b` whose fingerprints are within the distance, once or a few times.
 
     Args:
         prints: Distinct values of `fingerprint`, each with an `id`.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")
-    rows = prints.selectExpr("id", "fingerprint", "0L AS signature", f"{_ALL_BITS}L AS rest")
+    rows = prints.selectExpr(
+        "id", "fingerprint", "0L AS signature", "0L AS wildcards", f"{_ALL_BITS}L AS rest"
+    )
     rests, pairs = {_ALL_BITS}, []
     while True:
         variants = {rest: _variants(rest, max_distance) for rest in rests}
-        rests = {rest for choices in variants.values() for _, rest in choices}
+        rests = {variant.left_over for choices in variants.values() for variant in choices}
         signed = _signed(rows, variants)
         # With too few bits left to cut, a bucket is bounded by the values that they can take.
         crowded = f"count(*) > {bucket_limit} AND bit_count(first(rest)) > {max_distance}"
@@ -120,8 +123,16 @@ def close_pairs(
         rows = met.where("crowded")
 
 
-def _variants(rest: int, max_distance: int) -> list[tuple[int, int]]:
-    """Masks of bits on which a close pair may agree, each with the bits that are then left over."""
+class _Variant(NamedTuple):
+    """The bits on which a pair agrees, the one on which it must differ, and those left over."""
+
+    agreeing: int
+    differing: int
+    left_over: int
+
+
+def _variants(rest: int, max_distance: int) -> list[_Variant]:
+    """The ways in which a close pair can be close on a segment of the remaining bits."""
     bits = [bit for bit in range(64) if rest >> bit & 1]
     segments = [part.tolist() for part in np.array_split(bits, max_distance // 2 + 1)]
     variants = []
@@ -129,8 +140,10 @@ def _variants(rest: int, max_distance: int) -> list[tuple[int, int]]:
         whole = _mask(segment)
         # At an even distance, two differences in each other segment leave none for the last.
         exact = segment is segments[-1] and max_distance % 2 == 0
-        masks = [whole] if exact else [whole & ~_mask([wildcard]) for wildcard in segment]
-        variants += [(mask, rest & ~whole) for mask in masks]
+        first, *others = [0] if exact else [_mask([bit]) for bit in segment]
+        # A pair that agrees on the whole segment meets in every variant, but counts in the first.
+        variants.append(_Variant(whole & ~first, 0, rest & ~whole))
+        variants += [_Variant(whole & ~wildcard, wildcard, rest & ~whole) for wildcard in others]
     return variants
 
 
@@ -138,21 +151,23 @@ def _mask(bits: Iterable[int]) -> int:
     return sum(-(1 << 63) if bit == 63 else 1 << bit for bit in bits)
 
 
-def _signed(rows: DataFrame, variants: dict[int, list[tuple[int, int]]]) -> DataFrame:
+def _signed(rows: DataFrame, variants: dict[int, list[_Variant]]) -> DataFrame:
     cases = " ".join(
-        f"WHEN {rest}L THEN array({', '.join(f'({mask}L, {left}L)' for mask, left in choices)})"
+        f"WHEN {rest}L THEN array({', '.join('(%dL, %dL, %dL)' % choice for choice in choices)})"
         for rest, choices in variants.items()
     )
-    return rows.selectExpr("*", f"inline(CASE rest {cases} END) AS (mask, left_over)").selectExpr(
+    each = f"inline(CASE rest {cases} END) AS ({', '.join(_Variant._fields)})"
+    return rows.selectExpr("*", each).selectExpr(
         "id",
         "fingerprint",
-        "xxhash64(signature, mask, left_over, fingerprint & mask) AS signature",
+        "xxhash64(signature, agreeing, left_over, fingerprint & agreeing) AS signature",
+        "wildcards | differing AS wildcards",
         "left_over AS rest",
     )
 
 
 def _verified(signed: DataFrame, max_distance: int) -> DataFrame:
-    left = signed.selectExpr("signature", "id AS a", "fingerprint AS of_a")
+    left = signed.selectExpr("signature", "id AS a", "fingerprint AS of_a", "wildcards")
     right = signed.selectExpr("signature", "id AS b", "fingerprint AS of_b")
-    close = f"a < b AND bit_count(of_a ^ of_b) <= {max_distance}"
-    return left.join(right, "signature").where(close).select("a", "b")
+    close = f"bit_count(of_a ^ of_b) <= {max_distance} AND wildcards & ~(of_a ^ of_b) = 0"
+    return left.join(right, "signature").where(f"a < b AND {close}").select("a", "b")
