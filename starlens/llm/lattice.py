@@ -22,10 +22,10 @@ _PATH_SCORE = "state.settled[edge.stop - edge.length].score + edge.piece.score"
 
 # The edge's right half must be the best edge so far. Its left half must be the last symbol before
 # that for a while: still when the right half is ready, and until the merge has had its turn.
-_BEFORE_RIGHT = "state.settled[edge.stop - edge.piece.right].edge.piece"
+_BEFORE_RIGHT = "state.settled[edge.stop - state.edge.length].edge.piece"
 _MERGES_BEST = f"""state.edge.length = edge.piece.right
-    AND edge.piece.rank < get({_BEFORE_RIGHT}.waits_for, edge.length - edge.piece.right)
-    AND edge.piece.ready < get({_BEFORE_RIGHT}.grows_at, edge.length - edge.piece.right)"""
+    AND edge.piece.rank < get({_BEFORE_RIGHT}.waits_for, edge.length - state.edge.length)
+    AND edge.piece.ready < get({_BEFORE_RIGHT}.grows_at, edge.length - state.edge.length)"""
 
 _BACKTRACK = """aggregate(
     reverse(state.settled),

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from starlens.llm.texts import code_points, cut_strings, slices, utf8_bytes
+from starlens.llm.texts import cut_strings, offsets_of, slices
 
 SPACE = "▁"
 
@@ -85,16 +85,17 @@ class PieceModel:
         return self._word_processor.encode(word)
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
-        texts = pa.array(map(self.processor.normalize, texts.to_pylist()), pa.large_string())
-        points, offsets = code_points(texts)
+        normalized = list(map(self.processor.normalize, texts.cast(pa.binary()).to_pylist()))
+        joined, offsets = b"".join(normalized), offsets_of(list(map(len, normalized)))
         numbers, apart = self._neighbours
+        points = np.frombuffer(joined.decode().encode("utf-32-le"), "<u4")
         characters = numbers.take(points, mode="clip")
         cut = np.ones(len(points) + 1, bool)
         cut[1:-1] = apart.ravel().take(characters[:-1] * len(apart) + characters[1:])
-        cut[offsets] = True
-        data, offsets = utf8_bytes(texts)
+        data = np.frombuffer(joined, np.uint8)
         at_byte = np.append(data & 0xC0 != 0x80, True)
         at_byte[at_byte] = cut
+        at_byte[offsets] = True
         cuts = np.flatnonzero(at_byte)
         words = cut_strings(data, cuts).cast(pa.string())
         return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), words)

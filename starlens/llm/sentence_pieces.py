@@ -28,7 +28,7 @@ BROADCAST_BYTES = 96 << 20
 LONGEST_WORD = 128
 
 # Each slice of texts costs one pass over the broadcast words.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 8 << 20
 # Single characters go first, so that none has to be joined. A line break would be a hot key.
 _FREQUENCY = "IF(length(word) = 1, 64, int(log2(sum(uses))))"
 
@@ -82,8 +82,14 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     table = F.split(F.lit(",".join(surfaces)), ",")
     pieces = F.transform(ids, lambda id: F.get(table, id))
     digits = F.coalesce(F.array_join(pieces, "", surfaces[model.processor.unk_id()]), F.lit(""))
-    text = F.make_valid_utf8(F.unhex(digits).cast("string"))
-    return F.regexp_replace(text, r"\A ", "") if model.adds_space else text
+
+    def without_added_space(data: Column) -> Column:
+        added = (F.substring(data, 1, 1) == F.lit(b" ")) & model.adds_space
+        return F.substr(data, 1 + added.cast("int"))
+
+    # The one-item array lets the bytes be used twice without decoding them twice.
+    data = F.transform(F.array(F.unhex(digits)), without_added_space)[0]
+    return F.make_valid_utf8(data.cast("string"))
 
 
 def _count_words(model: PieceModel, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
