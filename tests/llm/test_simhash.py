@@ -60,8 +60,13 @@ def test_no_close_pair_is_missed_even_in_crowded_buckets(spark, distance, bucket
     prints = np.array(sorted(prints), np.uint64)
     rows = columns(spark, id=range(len(prints)), fingerprint=prints.view(np.int64))
     expected = np.argwhere(np.triu(distances(prints) <= distance, 1)).tolist()
-    found = rows_of(close_pairs(rows, distance, bucket_limit))
-    assert sorted(map(list, set(found))) == expected and len(found) <= 4 * len(expected)
+    found = close_pairs(rows, distance, bucket_limit).distinct()
+    assert sorted(map(list, rows_of(found))) == expected
+
+
+def test_a_pair_that_agrees_on_a_segment_counts_in_one_variant_of_it(spark):
+    rows = columns(spark, id=[1, 2], fingerprint=[0, 1 << 40])
+    assert rows_of(close_pairs(rows)) == [(1, 2)]
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
