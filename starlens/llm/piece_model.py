@@ -1,6 +1,5 @@
 """A SentencePiece model as a table of pieces, and the cutting of texts into independent words."""
 
-from collections.abc import Iterator
 from functools import cached_property
 from itertools import pairwise
 
@@ -8,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from starlens.llm.texts import cut_strings, offsets_of, slices
+from starlens.llm.texts import cut_strings, offsets_of, slices, utf8_bytes
 
 SPACE = "▁"
 
@@ -50,26 +49,20 @@ class PieceModel:
         except RuntimeError:
             return True
 
-    @property
-    def adds_space(self) -> bool:
-        """Whether every text gets a space in front."""
-        return self.processor.normalize("a").startswith(SPACE)
-
     def piece_table(self) -> pa.Table:
         """The pieces that text can match."""
         scores = {piece: self.processor.get_score(id) for piece, id in self._ids.items()}
         return (merge_table if self.merges_pairs else unigram_table)(self._ids, scores)
 
-    def surfaces(self) -> Iterator[bytes]:
-        """The bytes that each id decodes to."""
-        for id in range(self.processor.get_piece_size()):
-            piece = self.processor.id_to_piece(id)
-            if self.processor.is_byte(id):
-                yield bytes.fromhex(piece[3:-1])
-            elif self.processor.is_control(id) or self.processor.is_unknown(id):
-                yield self.processor.decode([id]).encode()
-            else:
-                yield piece.replace(SPACE, " ").encode()
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids, without the space that the model puts in front."""
+        flat = ids.flatten().fill_null(-1).to_numpy()
+        flat = np.where((flat >= 0) & (flat < len(self._surfaces)), flat, self.processor.unk_id())
+        data, starts = utf8_bytes(self._surfaces.take(flat))
+        bounds = starts[offsets_of(ids.value_lengths().fill_null(0))]
+        added = b" " if self.processor.normalize("a").startswith(SPACE) else b""
+        texts = (data[start:end].tobytes().removeprefix(added) for start, end in pairwise(bounds))
+        return pa.array(texts, pa.binary())
 
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Normalise texts, and cut between any two characters that are neighbours in no piece.
@@ -111,6 +104,19 @@ class PieceModel:
         ordinary = (id for id in range(len(model)) if not any(test(id) for test in special))
         return {model.id_to_piece(id): id for id in ordinary}
 
+    @cached_property
+    def _surfaces(self) -> pa.Array:
+        model = self.processor
+
+        def surface(id: int) -> bytes:
+            if model.is_byte(id):
+                return bytes.fromhex(model.id_to_piece(id)[3:-1])
+            if model.is_control(id) or model.is_unknown(id):
+                return model.decode([id]).encode()
+            return model.id_to_piece(id).replace(SPACE, " ").encode()
+
+        return pa.array(map(surface, range(len(model))), pa.large_binary())
+
     @cached_property
     def _neighbours(self) -> tuple[np.ndarray, np.ndarray]:
         """A number for each code point, and for two numbers whether no piece has them in a row."""

@@ -103,10 +103,8 @@ def sentence_piece_ids(
     """Each document's SentencePiece ids, and whether they decode to its text again."""
     model = PieceModel(read_tokenizer(SENTENCE_PIECE_FILE, tokenizer_dir))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    round_trip = sentence_pieces.decode("ids", model) == F.coalesce("text", F.lit(""))
-    return sentence_pieces.encode(docs, model).select(
-        "doc_id", "ids", F.size("ids").alias("n_tokens"), round_trip.alias("round_trip")
-    )
+    encoded = sentence_pieces.encode(docs, model)
+    return encoded.selectExpr("doc_id", "ids", "size(ids) AS n_tokens", "round_trip")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from starlens.llm.lattice import with_piece_ids
 from starlens.llm.piece_model import PieceModel
-from starlens.llm.texts import joined_lists, map_slices, offsets_of, release_memory, text_function
+from starlens.llm.texts import (
+    joined_lists,
+    map_slices,
+    offsets_of,
+    release_memory,
+    slices,
+    text_function,
+)
 from starlens.sources.scratch import materialize
 
 # The most bytes of words and their ids that are broadcast.
@@ -28,68 +35,71 @@ BROADCAST_BYTES = 96 << 20
 LONGEST_WORD = 128
 
 # Each slice of texts costs one pass over the broadcast words.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 # Single characters go first, so that none has to be joined. A line break would be a hot key.
 _FREQUENCY = "IF(length(word) = 1, 64, int(log2(sum(uses))))"
+_OWN_WORDS = "array<struct<word: string, ids: array<int>>>"
+_RESULT = "struct<ids: array<int>, round_trip: boolean>"
 
 
-def encode(
-    docs: DataFrame, model: PieceModel, name: str = "ids", broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """Add or replace a column with the ids that the model gives each whole `text`.
+def encode(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Add or replace the `ids` of each whole `text`, and `round_trip`: whether they decode to it.
 
     Every row stays, with its other columns. A null or empty text has no ids. A character that is no
     piece becomes its bytes or, if the model has none, the unknown id.
     """
-    count_words = partial(_count_words, model)
-    words, count = materialize(
-        map_slices(docs.select("text"), count_words, "word string, uses long", _SLICE_BYTES)
-        .where(F.length("word") <= LONGEST_WORD)
-        .groupBy("word")
-        .agg(F.expr(f"{_FREQUENCY} AS frequency"))
-    )
-    encoded = materialize(with_piece_ids(words, count, model.piece_table())).rows
+    encoded = _encoded_words(docs, model)
     rare = _greatest_rare_frequency(encoded, broadcast_bytes)
     frequent = encoded.where(F.col("frequency") > rare).select("word", "ids").toArrow()
     frequent = docs.sparkSession.sparkContext.broadcast(frequent)
     release_memory()
-    assemble = text_function(partial(_assemble, model, frequent), "array<int>", _SLICE_BYTES)
+    key, own, result = (f"_{uuid4().hex}" for _ in range(3))
     if rare < 0:
-        return docs.withColumn(name, assemble("text"))
-
-    key, own = f"_{uuid4().hex}", f"_{uuid4().hex}"
-    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    lacking = text_function(partial(_words_lacking, model, frequent), "array<string>", _SLICE_BYTES)
-    rare_words = (
-        keyed.select(key, F.explode_outer(lacking("text")).alias("word"))
-        .where(F.length("word").between(2, LONGEST_WORD))
-        .join(encoded.where(F.col("frequency") <= rare), "word")
-        .groupBy(key)
-        .agg(F.collect_set(F.struct("word", "ids")).alias(own))
-    )
-    joined = keyed.join(rare_words, key, "left")
-    return joined.withColumn(name, assemble("text", own)).drop(key, own)
+        docs = docs.withColumn(own, F.lit(None).cast(_OWN_WORDS))
+    else:
+        docs = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+        lacking = text_function(partial(_lacking, model, frequent), "array<string>", _SLICE_BYTES)
+        rare_words = (
+            docs.select(key, F.explode_outer(lacking("text")).alias("word"))
+            .where(F.length("word").between(2, LONGEST_WORD))
+            .join(encoded.where(F.col("frequency") <= rare), "word")
+            .groupBy(key)
+            .agg(F.collect_set(F.struct("word", "ids")).alias(own))
+        )
+        docs = docs.join(rare_words, key, "left")
+    assemble = text_function(partial(_assemble, model, frequent), _RESULT, _SLICE_BYTES)
+    docs = docs.withColumn(result, assemble("text", own))
+    columns = {name: F.col(result)[name] for name in ("ids", "round_trip")}
+    return docs.withColumns(columns).drop(key, own, result)
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
-    """The text of an array of ids, without the space that the model puts in front.
+    """The text of an array of ids.
 
     Null or no ids give empty text, and control ids give nothing. An id that is null or out of range
     decodes like the unknown id. Byte pieces that aren't valid UTF-8 give U+FFFD. As in the library,
     the character "▁" comes back as a space.
     """
-    surfaces = [surface.hex() for surface in model.surfaces()]
-    table = F.split(F.lit(",".join(surfaces)), ",")
-    pieces = F.transform(ids, lambda id: F.get(table, id))
-    digits = F.coalesce(F.array_join(pieces, "", surfaces[model.processor.unk_id()]), F.lit(""))
 
-    def without_added_space(data: Column) -> Column:
-        added = (F.substring(data, 1, 1) == F.lit(b" ")) & model.adds_space
-        return F.substr(data, 1 + added.cast("int"))
+    @F.arrow_udf("binary")
+    def to_bytes(lists: pa.Array) -> pa.Array:
+        return model.decode(lists)
+
+    return F.make_valid_utf8(to_bytes(ids).cast("string"))
 
-    # The one-item array lets the bytes be used twice without decoding them twice.
-    data = F.transform(F.array(F.unhex(digits)), without_added_space)[0]
-    return F.make_valid_utf8(data.cast("string"))
+
+def _encoded_words(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Each distinct `word` with its `ids`, and the logarithm of its uses as its `frequency`."""
+    count_words = partial(_count_words, model)
+    words, count = materialize(
+        map_slices(docs.select("text"), count_words, "word string, uses long", _SLICE_BYTES)
+        .where(F.length("word") <= LONGEST_WORD)
+        .groupBy("word")
+        .agg(F.expr(f"{_FREQUENCY} AS frequency"))
+    )
+    ids = F.col("ids").cast("array<short>" if len(model.processor) <= 1 << 15 else "array<int>")
+    encoded = materialize(with_piece_ids(words, count, model.piece_table())).rows
+    return encoded.withColumn("ids", ids)
 
 
 def _count_words(model: PieceModel, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -111,7 +121,7 @@ def _entries(frequent: Broadcast, words: pa.Array) -> pa.Table:
     return frequent.value.filter(pc.is_in(frequent.value["word"], words))
 
 
-def _words_lacking(model: PieceModel, frequent: Broadcast, texts: pa.Array) -> pa.Array:
+def _lacking(model: PieceModel, frequent: Broadcast, texts: pa.Array) -> pa.Array:
     words, offsets = model.split(texts)
     listed = pc.is_in(words.dictionary, _entries(frequent, words.dictionary)["word"])
     lacking = ~np.asarray(listed)[words.indices]
@@ -119,16 +129,19 @@ def _words_lacking(model: PieceModel, frequent: Broadcast, texts: pa.Array) -> p
     return pa.ListArray.from_arrays(offsets_of(lacking)[offsets], lacked)
 
 
-def _assemble(
-    model: PieceModel, frequent: Broadcast, texts: pa.Array, rare: pa.Array | None = None
-) -> pa.Array:
+def _assemble(model: PieceModel, frequent: Broadcast, texts: pa.Array, rare: pa.Array) -> pa.Array:
     words, offsets = model.split(texts)
     known = _entries(frequent, words.dictionary)
-    if rare is not None:
-        joined = pa.Table.from_arrays(rare.flatten().flatten(), schema=known.schema)
-        known = pa.concat_tables([known, joined])
+    joined = pa.Table.from_arrays(rare.flatten().flatten(), schema=known.schema)
+    known = pa.concat_tables([known, joined])
     others = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, known["word"])))
     others = [{"word": word, "ids": model.encode_word(word)} for word in others.to_pylist()]
     known = pa.concat_tables([known, pa.Table.from_pylist(others, known.schema)])
     places = pc.index_in(words.dictionary, known["word"]).take(words.indices)
-    return joined_lists(known["ids"].combine_chunks().take(places), offsets)
+    of_words, results = known["ids"].combine_chunks().cast(pa.list_(pa.int32())), []
+    for part in slices(texts):
+        bounds = offsets[part.start : part.stop + 1]
+        ids = joined_lists(of_words.take(places[bounds[0] : bounds[-1]]), bounds - bounds[0])
+        same = pc.equal(model.decode(ids), texts[part].cast(pa.binary()))
+        results.append(pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"]))
+    return pa.concat_arrays(results)

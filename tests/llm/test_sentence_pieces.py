@@ -78,11 +78,19 @@ def test_words_beyond_the_broadcast_are_joined(spark, model, nothing_is_small, b
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (3, "another"), (None, "no id")]
     docs = with_clashing_columns(frame_of(spark, "documents", rows))
     encoded = encode(docs, model, broadcast_bytes=broadcast_bytes)
-    assert encoded.columns == docs.columns
+    assert encoded.columns == [*docs.columns, "round_trip"]
+    decoded = rows_of(encoded.select(decode("ids", model), "text"))
+    assert all(text == (original or "") for text, original in decoded)
     expected = [(doc_id, model.processor.encode(text or ""), "word") for doc_id, text in rows]
     assert sorted(rows_of(encoded, "doc_id", "ids", "word"), key=str) == sorted(expected, key=str)
 
 
+def test_a_text_that_cannot_come_back_is_marked(spark, model):
+    encoded = encode(frame_of(spark, "documents", [(1, "a▁b"), (2, "a b")]), model)
+    assert plan_of(encoded).count("on_texts(") == 1
+    assert rows_of(encoded, "round_trip") == [(False,), (True,)]
+
+
 def test_odd_ids_decode_without_failing(spark, model):
     word = model.processor.encode("word")
     rows = columns(spark, ids=[None, [], [1, *word, 2], [*word, -1, None, 10**6], [*word, 258]])
