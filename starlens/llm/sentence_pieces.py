@@ -109,7 +109,8 @@ def _count_words(model: PieceModel, batch: pa.RecordBatch) -> Iterator[pa.Record
 
 def _greatest_rare_frequency(encoded: DataFrame, broadcast_bytes: int) -> int:
     """The greatest frequency class that doesn't fit in the broadcast any more, or -1."""
-    size = F.expr("sum(octet_length(word) + 4 * size(ids) + 8)")
+    id_bytes = 2 if dict(encoded.dtypes)["ids"] == "array<smallint>" else 4
+    size = F.expr(f"sum(octet_length(word) + {id_bytes} * size(ids) + 8)")
     classes = sorted(encoded.groupBy("frequency").agg(size).collect(), reverse=True)
     for (frequency, _), total in zip(classes, accumulate(size for _, size in classes)):
         if total > broadcast_bytes:
