@@ -72,17 +72,17 @@ def block_features(blocks: list[Block]) -> list[Item]:
     total, most = prose.total() or 1, max(prose.values(), default=0)
     titled = {block.element.container for block in blocks if block.element.block_tag == "h1"}
     paths = _region_paths(blocks)
-    marked = any("content" in path for path in paths)
-    features, previous = [], None
+    marked = ("content",) in (path for b, path in zip(blocks, paths) if b.element.block_tag != "h1")
     following = [prose[block.element.container] for block in blocks[1:]]
+    features, previous = [], None
     for (text, element, link_share), path, ahead in zip(blocks, paths, [*following, None]):
         nearest = path[-1] if path else "outside" if marked else "unmarked"
         own = [
             f"nearest:{nearest}",
-            f"path:{'>'.join(path[-2:])}",
+            f"path:{'>'.join(path[-2:])}, marked:{marked}",
             f"furniture:{any(region != 'content' for region in path)}",
             f"tag:{element.block_tag}",
-            f"headline:{element.block_tag == 'h1' and ahead == most}",
+            f"headline:{element.block_tag == 'h1' and ahead == most and not marked}",
             *(f"within:{name}" for name in sorted({*path, *element.block_tags} - _IMPLIED)),
         ]
         # Where no region is announced, the text itself must tell.
@@ -95,6 +95,7 @@ def block_features(blocks: list[Block]) -> list[Item]:
                 f"share:{round(5 * prose[element.container] / total)}",
                 f"densest:{prose[element.container] == most}",
                 f"titled:{element.container in titled}",
+                f"alone:{len(prose) == 1 and link_share < 0.5}",
             ]
         features.append(Item(own, tied=(element.container, path) == previous))
         previous = element.container, path

@@ -32,9 +32,13 @@ class Layout:
         body = self._article() if self._chance(0.95) else ""
         if self._style != "bare" and self._chance(0.3):
             body, after = f"<main>{body}{after}</main>", ""
+        if self._style == "semantic" and self._chance(0.3):
+            unnamed = f"<div>{self._filling('notice')}</div>"
+            body = self._random.choice([unnamed + body, body + unnamed])
         body = before + body + after + self._furniture(0.7, "footer")
-        if self._chance(0.03):
-            return f'<body {LABEL_ATTRIBUTE}="1">{self._random.choice(["", "<p>"])}{self._prose()}'
+        if self._chance(0.06):
+            note = self._random.choice([self._prose(), self._text(1, 5)])
+            return f'<body {LABEL_ATTRIBUTE}="1">{self._random.choice(["", "<p>", "<div>"])}{note}'
         if self._chance(0.05):
             body = f"<{self._random.choice(['form', 'header', 'table><tr><td'])}>{body}"
         return f'<html><body {LABEL_ATTRIBUTE}="0">{body}</body></html>'

@@ -31,6 +31,10 @@ PAGES = {
         {OTHER}</div></div><div id="sidebar"><p>{OTHER}</p></div></div>""",
     "bare": f"""<div>{LINKS}</div><div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></div>
         <div>&copy; 2020 The Site</div>""",
+    "with unnamed text around": f"""<div><p>{OTHER} {OTHER}</p></div><article><h1>Title</h1>
+        <p>{FIRST}</p><p>{SECOND}</p></article><div class="x1">{OTHER}</div>""",
+    "with a named title only": f"""<h1 class="post-title">Title</h1><p>{FIRST}</p><p>{SECOND}</p>
+        <footer><div class="content">{OTHER}</div></footer>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1><p>{FIRST}<p>{SECOND}</table>""",
     "in a form": f"""<form><nav>{LINKS}</nav><article><h1>Title</h1><p>{FIRST}<p>{SECOND}""",
     "with unseen text": f"""<title>Tab</title><script>let p = "</p><p>{OTHER}";</script></div>
@@ -79,6 +83,8 @@ def test_odd_pages_give_defined_texts(extract):
         "": "",
         f"<nav>{LINKS}</nav>": "",
         FIRST: FIRST,
+        "<p>Hello world</p>": "Hello world",
+        "<header><h1>The Site</h1></header><article><p>text</p></article>": "text",
         "<article><p>a&amp;b &lt;p&gt;\n\t&#x1F642;<b>c</b>d<br>e&nbsp; ": "a&b <p> 🙂cd e",
         "<article><![if x]><![broken <p>text</p></article>": "text",
         f"<article><p>&#{'9' * 5000}; &#{'0' * 5000}65; b&amp": "\ufffd A b&",
