@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.operators.frames import union_all
-from starlens.operators.joins import lookup
+from starlens.operators.joins import lookup, shuffle_partitions
 from starlens.operators.ranking import top_per_group
 from starlens.sources.scratch import materialize
 
@@ -62,15 +62,17 @@ def pairs_within(left: DataFrame, right: DataFrame, block_rows: int = BLOCK_ROWS
     if not count:
         return left.join(right, "group")
 
+    blocks = ["left_block", "right_block"]
+
     def in_blocks(rows: DataFrame, side: str, other: str) -> DataFrame:
         spread = lookup(rows, large, "group", "left").selectExpr(
             *rows.columns,
             f"pmod(hash({', '.join(rows.columns)}), nvl({side}_blocks, 1)) AS {side}_block",
             f"explode(sequence(0, greatest({other}_blocks - 1, 0))) AS {other}_block",
         )
-        return spread.hint("merge")
+        # Few rows make many pairs, so Spark must not merge these partitions for being small.
+        return spread.repartition(shuffle_partitions(rows), "group", *blocks)
 
-    blocks = ["left_block", "right_block"]
     left, right = in_blocks(left, "left", "right"), in_blocks(right, "right", "left")
     return left.join(right, ["group", *blocks]).drop(*blocks)
 

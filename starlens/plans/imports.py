@@ -74,6 +74,7 @@ def import_dumps(delivery: Delivery, store: TableStore) -> DataFrame:
 
     Nothing is published unless, for each dataset, the rows and rejects read back from the written
     files add up to its data lines. Returns these counts, which are kept as `import_summary`.
+    If files were skipped, which may be misnamed dumps, no filled table may end up empty.
     """
     outputs = {table: delivery.good_rows(name) for name, table in staged.DATASETS.items()}
     outputs[REJECTED_LINES] = delivery.rejected()
@@ -83,6 +84,10 @@ def import_dumps(delivery: Delivery, store: TableStore) -> DataFrame:
         unbalanced = tx.read(IMPORT_SUMMARY).where("data_lines != loaded_rows + rejected_lines")
         if datasets := unbalanced.collect():
             raise ReconciliationError(f"Lines were lost or doubled: {datasets}")
+        for table in staged.DATASETS.values():
+            if delivery.skipped_files and store.row_count(table) and not tx.row_count(table):
+                skipped = ", ".join(delivery.skipped_files)
+                raise ReconciliationError(f"Skipping {skipped} would leave {table.name} empty")
     return store.read(IMPORT_SUMMARY)
 
 

@@ -40,9 +40,10 @@ class Delivery:
     Methods that take datasets use all seven if none is given. Other datasets are ignored.
     """
 
-    def __init__(self, lines: DataFrame, name: str = "a delivery"):
+    def __init__(self, lines: DataFrame, name: str = "a delivery", skipped: Sequence[str] = ()):
         self.lines = lines
         self.name = name
+        self.skipped_files = skipped
 
     @classmethod
     def from_table(
@@ -56,8 +57,8 @@ class Delivery:
         """The delivery in a folder of plain or compressed files.
 
         A file's name starts with its dataset: `akas.tsv`, `akas-00017.tsv`, `title.akas.tsv.gz`,
-        `name.basics.tsv`. Other files are skipped with a warning. A `.tsv` file among them is an
-        error, as is a folder without any dump, since importing it would empty a staged table.
+        `name.basics.tsv`. Other files are skipped with a warning. A folder without any dump is an
+        error, since importing it would empty the staged tables.
         """
         text = spark.read.text(folder, lineSep="\n").selectExpr(
             "monotonically_increasing_id() AS line_id",
@@ -67,12 +68,14 @@ class Delivery:
             "_metadata.file_block_start AS block",
             "value AS line",
         )
-        _report_other_files(text.inputFiles())
+        names = sorted(path.rpartition("/")[2] for path in text.inputFiles())
+        if skipped := [name for name in names if not re.match(_DUMP_NAME, name.replace(".", "_"))]:
+            log.warning("Skipping files that are named after no dataset: %s", ", ".join(skipped))
         # Landing the lines as Parquet fixes their ids, and lets later passes skip other datasets.
         landed, size = materialize(text.where("dataset != ''"))
         if not size:
             raise MissingInputError(f"{folder} holds no dump files")
-        return cls(staged.DUMP_LINES.conform(_with_line_numbers(landed)), folder)
+        return cls(staged.DUMP_LINES.conform(_with_line_numbers(landed)), folder, skipped)
 
     def fingerprint(self) -> str:
         """The same for the same lines, wherever they lie. Without any, it is the name."""
@@ -134,15 +137,6 @@ class Delivery:
         return _with_fields(self.rejected(dataset)).selectExpr(value_sql("fields[0]", "string"))
 
 
-def _report_other_files(paths: Sequence[str]) -> None:
-    names = sorted(path.rpartition("/")[2] for path in paths)
-    others = [name for name in names if not re.match(_DUMP_NAME, name.replace(".", "_"))]
-    if misnamed := [name for name in others if ".tsv" in name]:
-        raise MissingInputError(f"These files are named after no dataset: {', '.join(misnamed)}")
-    if others:
-        log.warning("Skipping files that aren't dumps: %s", ", ".join(others))
-
-
 def _with_line_numbers(lines: DataFrame) -> DataFrame:
     """Number the lines of files that many tasks have read in blocks, each with consecutive ids."""
     blocks = (

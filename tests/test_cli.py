@@ -72,10 +72,12 @@ def test_a_folder_without_dumps_does_not_empty_the_staged_tables(spark, starlens
     assert not TableStore(spark, str(tmp_path / "staged")).has(staged.AKAS)
 
 
-def test_a_misnamed_dump_is_not_skipped_silently(starlens, tmp_path):
-    dumps = write_dumps(tmp_path / "dumps", {**FIRST_DELIVERY, "principals.tsv": []})
-    with pytest.raises(SystemExit, match="no dataset: principals.tsv"):
-        starlens("import-dumps", dumps, tmp_path / "staged")
+def test_a_misnamed_dump_is_reported_and_does_not_empty_its_table(starlens, tmp_path, caplog):
+    starlens("import-dumps", write_dumps(tmp_path / "first", FIRST_DELIVERY), tmp_path / "staged")
+    misnamed = {name.replace("title.pr", "pr"): lines for name, lines in FIRST_DELIVERY.items()}
+    with pytest.raises(SystemExit, match="leave title_principals empty"):
+        starlens("import-dumps", write_dumps(tmp_path / "later", misnamed), tmp_path / "staged")
+    assert "named after no dataset: principals.tsv" in caplog.text
 
 
 def test_files_are_not_appended_to_a_whole_import(spark, starlens, tmp_path):
