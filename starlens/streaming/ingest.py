@@ -39,23 +39,23 @@ def ingest_dump_lines(
             append_first_arrivals(tx, staged.DATASETS[dataset], rows, DUMP_STREAM)
 
         seen = batch.where("tally").selectExpr("dataset", "copies AS data_lines")
-        every_copy = Delivery(delivery.lines.selectExpr("*", "explode(sequence(1, copies))"))
+        bad = Delivery(delivery.lines.where("bad").selectExpr("*", "explode(sequence(1, copies))"))
         run_together(
             tx.spark,
             lambda: run_each(tx.spark, insert, staged.DATASETS),
-            lambda: tx.append(REJECTED_LINES, every_copy.rejected()),
+            lambda: tx.append(REJECTED_LINES, bad.rejected()),
             lambda: tx.replace(LINES_SEEN, added_up(tx, LINES_SEEN, seen)),
         )
 
     # A line counts twice: under its row's key, and in its batch's tally. A bad line has no key, so
     # it gets one that no other line and no other batch has.
-    batch = "string(unix_micros(current_timestamp()))"
-    own = f"coalesce(row_key, array({batch}, string(line_id), file_name, string(line_no), line))"
+    now = "string(unix_micros(current_timestamp()))"
+    own = f"coalesce(row_key, array({now}, string(line_id), file_name, string(line_no), line))"
     entries = (
         Delivery(lines)
         .keyed_lines()
-        .selectExpr("*", "explode(array(true, false)) AS tally")
-        .withColumn("row_key", F.expr(f"IF(tally, array({batch}), {own})"))
+        .selectExpr("*", "row_key IS NULL AS bad", "explode(array(true, false)) AS tally")
+        .withColumn("row_key", F.expr(f"IF(tally, array({now}), {own})"))
     )
     new = first_arrivals(entries, ["dataset", "tally", "row_key"])
     return start_stream(DUMP_STREAM, new, store, apply_batch, interval, stateful=True)
