@@ -5,7 +5,8 @@ if it lies near a boundary, to a few more. A query finds its centroids in an in-
 reads the lists whose distance is within a ratio of the least. That ratio is set by measuring recall
 against brute force on a sample of the queries, so it adapts to how clustered the data is.
 
-Lists meet their queries in bounded tiles, so neither a long list nor a popular one fills a task.
+Bundles of neighbouring lists meet their queries in bounded tiles, so neither a long list nor a
+popular one fills a task.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import sqrt
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.centroids import CentroidGraph, balanced_centroids
+from starlens.llm.list_search import (
+    BUNDLES,
+    FOUND,
+    MAX_BUNDLE_LISTS,
+    bundled,
+    points_of,
+    search,
+    search_tiles,
+)
+from starlens.llm.tables import spread
 from starlens.llm.texts import offsets_of
-from starlens.llm.tiles import BLOCK_ROWS, Tiles, map_tiles, tiled
+from starlens.llm.tiles import map_tiles, tiled
 from starlens.llm.training import bounded_sample
 from starlens.llm.vectors import as_matrix, rank_in_runs, unit_rows, usable_vectors, vector_function
 from starlens.operators.joins import lookup
@@ -41,12 +52,14 @@ TRIAL_QUERIES = 200
 # A vector is stored in up to so many lists, whose centroids are within this ratio of the nearest.
 REPLICAS = 4
 BOUNDARY_RATIO = 1.1
+# About so many vector components of either side make a tile: 32,768 vectors of 64 dimensions. Each
+# row is shuffled once per block of the other side, so tiles are as large as memory allows.
+TILE_VALUES = 1 << 21
 
 _SAMPLE_PER_LIST = 16
 _BEAM = 16
 _RATIOS = 1 + np.geomspace(0.005, 250, 90)
-_PAIRS_AT_ONCE = 16_384
-_FOUND = "query_id long, vec_id long, score double"
+_PLACES = f"struct<lists: array<long>, bundles: {BUNDLES}>"
 
 
 @dataclass(frozen=True)
@@ -67,11 +80,12 @@ class _Sphere:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector with the `lists` that hold it, and the graph of those lists."""
+    """Every usable vector with the `lists` and `bundles` that hold it, and the lists' graph."""
 
     postings: DataFrame
     graph: CentroidGraph
     sphere: _Sphere
+    bundle_lists: int
 
 
 def build_index(embeddings: DataFrame, sample_values: int = SAMPLE_VALUES) -> VectorIndex:
@@ -90,13 +104,17 @@ def build_index(embeddings: DataFrame, sample_values: int = SAMPLE_VALUES) -> Ve
     points = sphere.of_stored(as_matrix(sample.toArrow()["vector"], sphere.width))
     lists = max(1, min(round(4 * sqrt(count)), len(points) // _SAMPLE_PER_LIST))
     centroids = balanced_centroids(points, lists)
-    assign = partial(_lists_holding, sphere, CentroidGraph(centroids, np.arange(lists)))
-    holding = vector_function(assign, sphere.width, "array<long>")
-    postings = materialize(vectors.withColumn("lists", holding("vector"))).rows
+    cores = embeddings.sparkSession.sparkContext.defaultParallelism
+    bundles = max(cores, count * REPLICAS * sphere.width // TILE_VALUES)
+    bundle_lists = min(ceil(lists / bundles), MAX_BUNDLE_LISTS)
+    assign = partial(_places, sphere, CentroidGraph(centroids, np.arange(lists)), bundle_lists)
+    places = vector_function(assign, sphere.width, _PLACES)("vector")
+    placed = spread(vectors).withColumn("places", places)
+    postings = materialize(placed.select(*vectors.columns, "places.*")).rows
     # Queries see only lists with vectors of their own, so n lists hold n different vectors or more.
     homes = postings.selectExpr("lists[0]").distinct().collect()
     used = np.array(sorted(home for (home,) in homes) or [0])
-    return VectorIndex(postings, CentroidGraph(centroids[used], used), sphere)
+    return VectorIndex(postings, CentroidGraph(centroids[used], used), sphere, bundle_lists)
 
 
 def nearest_neighbours(
@@ -104,13 +122,16 @@ def nearest_neighbours(
     queries: DataFrame,
     count: int = NEIGHBOURS,
     recall: float = RECALL,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """The `count` best rows found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     The score is the exact inner product in double precision, and ties go to the lesser id. A query
     never finds its own id, and gets fewer rows only if the index has no more. Repeated rows count
     once. Queries are rows like those of `build_index`, and unusable ones get no result.
+
+    Args:
+        block_rows: The rows of either side of a tile; by default, those that hold `TILE_VALUES`.
     """
     sphere, beam = index.sphere, max(_BEAM, count + 1)
     vector = F.slice("vector", 1, sphere.width).alias("vector")
@@ -118,20 +139,27 @@ def nearest_neighbours(
     postings = _without_surplus_copies(index.postings, count + 1)
     probe = partial(_lists_probed, sphere, index.graph, beam)
     ratio = _least_ratio(probe, postings, queries, sphere.width, count, recall)
-    probed = vector_function(partial(probe, ratio), sphere.width, "array<long>")
-    probes = materialize(queries.withColumn("lists", probed("vector"))).rows
-    columns = "id", "vector", "explode(lists) AS bucket", "0 AS clique"
+    bundle_lists = index.bundle_lists
+    probed = vector_function(
+        lambda vectors: bundled(probe(ratio, vectors), bundle_lists), sphere.width, BUNDLES
+    )
+    probes = materialize(spread(queries).withColumn("bundles", probed("vector"))).rows
+    columns = "id", "vector", "inline(bundles)", "0 AS clique"
     stored = postings.selectExpr(*columns, "true AS stored")
     visiting = probes.selectExpr(*columns, "false AS stored")
-    search = partial(_search_tiles, width=sphere.width, count=count)
-    return _best(map_tiles(tiled(stored.union(visiting), block_rows), search, _FOUND), count)
+    tiles = tiled(stored.union(visiting), block_rows or ceil(TILE_VALUES / sphere.width))
+    compare = partial(search_tiles, width=sphere.width, count=count)
+    return _best(map_tiles(tiles.drop("bucket", "clique"), compare, FOUND), count)
 
 
-def _lists_holding(sphere: _Sphere, graph: CentroidGraph, vectors: np.ndarray) -> pa.Array:
+def _places(
+    sphere: _Sphere, graph: CentroidGraph, bundle_lists: int, vectors: np.ndarray
+) -> pa.Array:
     rows, lists, distances = graph.search(sphere.of_stored(vectors), _BEAM)
     rank = rank_in_runs(rows)
     holds = (rank < REPLICAS) & (distances <= BOUNDARY_RATIO * distances[rank == 0][rows])
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows[holds])), lists[holds])
+    lists = pa.ListArray.from_arrays(offsets_of(np.bincount(rows[holds])), lists[holds])
+    return pa.StructArray.from_arrays([lists, bundled(lists, bundle_lists)], ["lists", "bundles"])
 
 
 def _lists_probed(
@@ -153,15 +181,14 @@ def _least_ratio(
     probe, postings: DataFrame, queries: DataFrame, width: int, count: int, recall: float
 ) -> float:
     """The least ratio at which trial queries read a list of enough of their true neighbours."""
-    trials = bounded_sample(queries, "id", TRIAL_QUERIES).toArrow()
-    ids, vectors = trials["id"].to_numpy(), as_matrix(trials["vector"], width)
+    trials = points_of(bounded_sample(queries, "id", TRIAL_QUERIES).toArrow(), width)
+    ids, vectors, _ = trials
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stored = as_matrix(batch["vector"], width)
-            yield _search_block(ids, vectors, batch["id"].to_numpy(), stored, count)
+            yield search(trials, points_of(batch, width), count)
 
-    exact = _best(postings.select("id", "vector").mapInArrow(brute_force, _FOUND), count)
+    exact = _best(postings.select("id", "vector").mapInArrow(brute_force, FOUND), count)
     wanted = postings.join(F.broadcast(exact), F.expr("id = vec_id"))
     wanted = wanted.select("query_id", "vec_id", "lists").distinct().collect()
     for ratio in _RATIOS if wanted else ():
@@ -173,37 +200,6 @@ def _least_ratio(
     return _RATIOS[-1]
 
 
-def _search_tiles(batch: pa.RecordBatch, tiles: Tiles, width: int, count: int) -> pa.RecordBatch:
-    ids, vectors = batch["id"].to_numpy(), as_matrix(batch["vector"], width)
-    return pa.concat_batches([
-        _search_block(ids[visiting], vectors[visiting], ids[stored], vectors[stored], count)
-        for stored, visiting in tiles
-    ])
-
-
-def _search_block(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int
-) -> pa.RecordBatch:
-    """Each query's best rows of a block.
-
-    A matrix product rounds differently from place to place. So it only shortlists, and the scores
-    are summed again in order: the same pair then scores alike in every block, and copies tie.
-    """
-    other = query_ids[:, None] != ids
-    rough = np.where(other, queries @ vectors.T, -np.inf)
-    cut = max(len(ids) - count, 0)
-    rounding = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
-    least = np.partition(rough, cut, axis=1)[:, cut] - rounding
-    rows, columns = np.nonzero(other & (rough >= least[:, None]))
-    scores = np.zeros(len(rows))
-    for at in range(0, len(rows), _PAIRS_AT_ONCE):
-        part = slice(at, at + _PAIRS_AT_ONCE)
-        scores[part] = np.cumsum(queries[rows[part]] * vectors[columns[part]], axis=1)[:, -1]
-    best = np.lexsort((ids[columns], -scores, rows))[rank_in_runs(rows) < count]
-    found = query_ids[rows[best]], ids[columns[best]], scores[best]
-    return pa.record_batch(list(found), ["query_id", "vec_id", "score"])
-
-
 def _best(found: DataFrame, count: int) -> DataFrame:
     """Merge the blocks' rows. Each task keeps a query's best before they are shuffled."""
     rank = F.expr("dense_rank() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")

@@ -18,7 +18,7 @@ from starlens.llm.byte_pairs import BytePairEncoder, read_tokenizer
 from starlens.llm.embedding_duplicates import embedding_groups
 from starlens.llm.piece_model import PieceModel
 from starlens.llm.pii_patterns import PATTERN_KINDS
-from starlens.llm.tables import read_table
+from starlens.llm.tables import read_table, stored_table
 from starlens.llm.training import held_out
 
 # A document is taken as toxic, or as good, from this score on.
@@ -68,7 +68,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int = 20) -> DataFrame:
     """The nearest rows, by inner product, to each embedding whose id `query_every` divides."""
-    embeddings = read_table(spark, data_dir, "embeddings")
+    embeddings = stored_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % query_every == 0)
     return neighbours.nearest_neighbours(neighbours.build_index(embeddings), queries)
 

@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    return spread(stored_table(spark, data_dir, name))
+
+
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table in the splits of its files, for an operator that scans it several times."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def spread(stored: DataFrame) -> DataFrame:

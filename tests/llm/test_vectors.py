@@ -1,12 +1,14 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starlens.llm import embedding_duplicates, queries
+from starlens.llm import embedding_duplicates, neighbours, queries
 from starlens.llm.centroids import CentroidGraph, balanced_centroids
 from starlens.llm.cross_polytope import hadamard
 from starlens.llm.embedding_duplicates import embedding_groups
+from starlens.llm.list_search import Points, bundled, search
 from starlens.llm.neighbours import build_index, nearest_neighbours
 from starlens.llm.tiles import tiled
 from starlens.llm.vectors import unit_rows
@@ -83,6 +85,32 @@ def test_unusable_vectors_take_no_part_in_a_search(spark):
     assert sorted(rows_of(found)) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0)]
 
 
+def test_bundles_and_repeated_rows_change_no_result(spark, monkeypatch):
+    embeddings = embeddings_of(spark, np.random.default_rng(4).normal(size=(200, 8)))
+    queried = embeddings.where("vec_id % 20 = 0")
+    doubled = rows_of(nearest_neighbours(build_index(embeddings.union(embeddings)), queried))
+    monkeypatch.setattr(neighbours, "MAX_BUNDLE_LISTS", 1)
+    assert sorted(doubled) == sorted(rows_of(nearest_neighbours(build_index(embeddings), queried)))
+
+
+def test_lists_become_bits_of_their_bundles():
+    found = bundled(pa.array([[5, 0, 4, 2], [], [4], [125]]), 4).to_pylist()
+    found = [[tuple(entry.values()) for entry in row] for row in found]
+    assert found == [[(0, 0b101), (1, 0b11)], [], [(1, 0b1)], [(31, 0b10)]]
+
+
+def test_a_query_meets_exactly_the_vectors_of_its_lists():
+    random = np.random.default_rng(5)
+    bits = np.bitwise_or.reduce(1 << random.integers(0, 63, (2, 1500)))
+    points = Points(np.arange(1500), random.integers(-3, 4, (1500, 4)).astype(float), bits)
+    expected = []
+    for query, vector, own in zip(*points):
+        met = np.flatnonzero(((bits & own) != 0) & (points.ids != query))
+        best = sorted(zip(-points.vectors[met] @ vector, met))[:5]
+        expected += [(query, id, -score) for score, id in best]
+    assert [tuple(row.values()) for row in search(points, points, 5).to_pylist()] == expected
+
+
 def test_centroids_are_balanced_and_their_graph_finds_the_near_ones():
     random = np.random.default_rng(1)
     points = unit_rows(np.vstack([random.normal(centre, size=(4000, 8)) for centre in (0, 3)]))
