@@ -7,13 +7,14 @@ shuffle.
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.linear_chain import Item, LinearChain
-from starlens.llm.page_blocks import Block, leaf_blocks
+from starlens.llm.page_blocks import Block, Region, leaf_blocks
 from starlens.llm.page_layouts import Layout
 from starlens.llm.texts import text_function
 from starlens.llm.training import bounded_sample
@@ -25,6 +26,7 @@ LAYOUTS = 800
 
 # Pages may leave these elements out, so they say nothing.
 _IMPLIED = {"html", "body", "tbody"}
+_MAIN_PATHS = {("content",), ("content", "header")}
 _EXAMPLES = "number long, position long, features array<string>, tied boolean, label long"
 
 
@@ -66,9 +68,7 @@ def main_text(html: Column | str, model: LinearChain) -> Column:
 
 def block_features(blocks: list[Block]) -> list[Item]:
     """The features of each block of a page. It is tied to a sibling in the same regions."""
-    prose = Counter()
-    for text, element, link_share in blocks:
-        prose[element.container] += len(text) * (1 - link_share)
+    prose = _prose_by_container(blocks)
     total, most = prose.total() or 1, max(prose.values(), default=0)
     titled = {block.element.container for block in blocks if block.element.block_tag == "h1"}
     paths = _region_paths(blocks)
@@ -102,13 +102,53 @@ def block_features(blocks: list[Block]) -> list[Item]:
     return features
 
 
+def _prose_by_container(blocks: list[Block]) -> Counter:
+    prose = Counter()
+    for text, element, link_share in blocks:
+        prose[element.container] += len(text) * (1 - link_share)
+    return prose
+
+
 def _region_paths(blocks: list[Block]) -> list[tuple[str, ...]]:
-    """Each block's regions, without those that merely wrap a whole article, as some forms do."""
-    paths = [block.element.regions for block in blocks]
-    if not any("content" in e.regions or e.block_tag == "h1" for _, e, _ in blocks):
-        return paths
-    wrappers = set(paths[0]).intersection(*paths) - {"content", "comments"}
-    return [tuple(region for region in path if region not in wrappers) for path in paths]
+    """The kinds of each block's regions, without those that merely frame the article.
+
+    If an `article` element has both a headline and text, the content around it is such a frame too.
+    """
+    elements, wrappers = [block.element for block in blocks], _wrappers(blocks)
+    kinds = {
+        regions: tuple(region.kind for region in regions if region not in wrappers)
+        for regions in {element.regions for element in elements}
+    }
+    own = (e for e in elements if "article" in e.block_tags and kinds[e.regions] in _MAIN_PATHS)
+    framed = len({element.block_tag == "h1" for element in own}) == 2
+    return [
+        tuple(kind for kind in kinds[element.regions] if kind != "content")
+        if framed and "article" not in element.block_tags
+        else kinds[element.regions]
+        for element in elements
+    ]
+
+
+def _wrappers(blocks: list[Block]) -> set[Region]:
+    """Regions that sound like furniture but hold the article, such as a form or "sidebar-left".
+
+    They lie around the whole page or, if no article is free of furniture, around the headline that
+    has the most text.
+    """
+    elements = [block.element for block in blocks]
+    nestings = {element.regions for element in elements}
+    paths = {tuple(region.kind for region in regions) for regions in nestings}
+    stories = [(head, text) for head, text in pairwise(elements) if head.block_tag == "h1"]
+    if not stories and not any("content" in path for path in paths):
+        return set()
+    around = set.intersection(*map(set, nestings))
+    around = {region for region in around if region.kind != "comments"}
+    if stories and ("content",) not in paths and all(text.regions for _, text in stories):
+        prose = _prose_by_container(blocks)
+        head, text = max(stories, key=lambda story: prose[story[1].container])
+        if not any(prose[e.container] > prose[text.container] for e in elements if not e.regions):
+            around |= set(head.regions) & set(text.regions)
+    return {region for region in around if region.kind != "content"}
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,5 +168,5 @@ def _labels(blocks: list[Block]) -> list[bool]:
     if any(block.element.label is not None for block in blocks):
         return [bool(block.element.label) for block in blocks]
     if any(block.element.block_tags & {"article", "main"} for block in blocks):
-        return [path in (("content",), ("content", "header")) for path in _region_paths(blocks)]
+        return [path in _MAIN_PATHS for path in _region_paths(blocks)]
     return []

@@ -25,19 +25,27 @@ ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}}
 # The regions of a page, with the tags, ARIA roles and words of classes and ids that announce them.
 REGION_WORDS = {
     "comments": "comment comments disqus discussion replies reply respond",
-    "advert": "ad ads advert adverts advertisement advertising promo sponsor sponsored",
+    "advert": "ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice popup",
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar",
+    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags toolbar",
     "sidebar": "aside complementary recommended related share side sidebar social widget",
     "form": "button form login newsletter search signup subscribe",
     "footer": "contentinfo copyright foot footer legal",
     "header": "banner header masthead topbar",
     "content": "article content entry main post story",
 }
+# What such words are run together with, as in "sitefooter" and "commentlist".
+NAME_PREFIXES = "bottom global left main page right site top".split()
+NAME_SUFFIXES = "area banner bar block box links list section slot wrap wrapper".split()
+# Elements whose ids are anchors made of their own words, such as "related-work".
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # In a labelled page, this attribute is "1" around main text and "0" around other text within it.
 LABEL_ATTRIBUTE = "data-main-text"
 
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
+_COMPOUND = re.compile(
+    f"(?:{'|'.join(NAME_PREFIXES)})?({'|'.join(_REGION_OF)})(?:{'|'.join(NAME_SUFFIXES)})?"
+)
 # A name such as "has-sidebar" or "tag-social" stays whole, since it announces nothing.
 _NAME_WORD = re.compile(r"(?:category|has|no|tag|with)[-_]\S+|[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to convert thousands of digits. Eight are beyond Unicode already.
@@ -45,12 +53,19 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+class Region(NamedTuple):
+    """A kind of region, and the number of the element that announced it."""
+
+    kind: str
+    number: int
+
+
 class Element(NamedTuple):
     """An open element. All fields but the first two also cover its ancestors."""
 
     tag: str = ""
     depth: int = 0
-    regions: tuple[str, ...] = ()
+    regions: tuple[Region, ...] = ()
     block_tags: frozenset[str] = frozenset()
     block_tag: str = ""
     block_depth: int = 0
@@ -80,10 +95,20 @@ def leaf_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
-def _region(tag: str, names: str) -> str | None:
-    words = [tag] if tag in ("html", "body") else [tag, *_NAME_WORD.findall(names)]
-    announced = {_REGION_OF.get(word.lower()) for word in words}
-    return next((region for region in REGION_WORDS if region in announced), None)
+def _announced(tag: str, attrs: dict[str, str | None]) -> list[str]:
+    """The kinds of region that an element opens. An article stays one within any other kind."""
+    if "main" in (tag, attrs.get("role")):
+        return ["content"]
+    keys = ("class", "role") if tag in HEADING_TAGS else ("class", "id", "role")
+    names = "" if tag in ("html", "body") else " ".join(attrs.get(key) or "" for key in keys)
+    words = (_COMPOUND.fullmatch(word.lower()) for word in [tag, *_NAME_WORD.findall(names)])
+    kinds = {_REGION_OF[word[1]] for word in words if word}
+    first = [kind for kind in REGION_WORDS if kind in kinds][:1]
+    return [*first, "content"] if tag == "article" and first != ["content"] else first
+
+
+def _advert(element: Element) -> Region | None:
+    return next((region for region in element.regions if region.kind == "advert"), None)
 
 
 class _BlockParser(HTMLParser):
@@ -115,13 +140,25 @@ class _BlockParser(HTMLParser):
             if tag in BLOCK_TAGS and not element.unseen:
                 self.end_block()
             self._close_from(element.depth)
+        elif tag == "br":
+            self.handle_data(" ")
+        elif tag == "p" and not self._open[-1].unseen:
+            self.end_block()
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
             self._runs.append((data, self._open[-1]))
 
     def end_block(self) -> None:
-        runs, self._runs = self._runs, []
+        """Make a block of the text so far. An advert within its lines becomes one of its own."""
+        parts = {}
+        for run in self._runs:
+            parts.setdefault(_advert(run[1]), []).append(run)
+        self._runs = []
+        for runs in parts.values():
+            self._add_block(runs)
+
+    def _add_block(self, runs: list[tuple[str, Element]]) -> None:
         whole = "".join([data for data, _ in runs])
         if text := " ".join(whole.split()):
             around = min((e for data, e in runs if data.strip()), key=lambda e: e.depth)
@@ -135,12 +172,13 @@ class _BlockParser(HTMLParser):
     def _child(self, tag: str, attrs: dict[str, str | None]) -> Element:
         parent, depth = self._open[-1], len(self._open)
         own = {"tag": tag, "depth": depth}
-        if attrs or tag in _REGION_OF:
-            names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-            if region := _region(tag, names):
-                own["regions"] = (*(outer for outer in parent.regions if outer != region), region)
+        self._started += 1
+        # Within source code, a class such as "comment" only picks a colour.
+        in_code = tag not in BLOCK_TAGS and (parent.block_tag == "pre" or self._open_tags["code"])
+        if (attrs or tag in _REGION_OF) and not in_code and (kinds := _announced(tag, attrs)):
+            outer = (region for region in parent.regions if region.kind not in kinds)
+            own["regions"] = (*outer, *(Region(kind, self._started) for kind in kinds))
         if tag in BLOCK_TAGS:
-            self._started += 1
             own |= {"block_tags": parent.block_tags | {tag}, "block_tag": tag, "block_depth": depth}
             own |= {"block": self._started, "container": parent.block}
         if tag == "a":

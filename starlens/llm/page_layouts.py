@@ -33,16 +33,33 @@ class Layout:
         if self._style != "bare" and self._chance(0.3):
             body, after = f"<main>{body}{after}</main>", ""
         if self._style == "semantic" and self._chance(0.3):
-            unnamed = f"<div>{self._filling('notice')}</div>"
+            unnamed = self._unnamed()
             body = self._random.choice([unnamed + body, body + unnamed])
         body = before + body + after + self._furniture(0.7, "footer")
         if self._chance(0.06):
             note = self._random.choice([self._prose(), self._text(1, 5)])
             return f'<body {LABEL_ATTRIBUTE}="1">{self._random.choice(["", "<p>", "<div>"])}{note}'
+        if self._style == "bare" and self._chance(0.1):
+            return self._flat_page()
         if self._chance(0.05):
             body = f"<{self._random.choice(['form', 'header', 'table><tr><td'])}>{body}"
         return f'<html><body {LABEL_ATTRIBUTE}="0">{body}</body></html>'
 
+    def _flat_page(self) -> str:
+        """A page whose article and last line are all children of the body."""
+        text = "".join(f"<p>{self._prose()}</p>" for _ in range(self._random.randint(1, 6)))
+        menu = self._furniture(0.6, "menu")
+        last = self._region("footer", f"© {self._text(1, 8)}", main=False)
+        return f'<body {LABEL_ATTRIBUTE}="1">{menu}<h1>{self._text(1, 12)}</h1>{text}{last}'
+
+    def _unnamed(self) -> str:
+        """Furniture that only its place beside a marked article gives away."""
+        box, heading = self._random.choice(["div", "section"]), self._random.choice(["h2", "h3"])
+        title = f"<{heading}>{self._text(1, 4)}</{heading}>" if self._chance(0.5) else ""
+        line, prose = self._text(1, 12), f"<p>{self._prose()}</p>"
+        inner = self._random.choice([line, line + self._link(), prose, f"<div>{line}{prose}</div>"])
+        return f"<{box}>{title}{inner}</{box}>"
+
     def _article(self) -> str:
         title = f"<h1>{self._text(1, 12)}</h1>" if self._chance(0.85) else ""
         headed = self._style != "bare" and self._chance(0.3)
@@ -65,6 +82,7 @@ class Layout:
             f"<section><h3>{items[0]}</h3><p>{self._prose()}</p></section>",
             f"<blockquote><p>{self._prose()}</p></blockquote>",
             f"<pre>{items[0]}</pre>",
+            f"<figure><img><figcaption>{items[0]}</figcaption></figure>",
             f"<ul><li>{'<li>'.join(items)}</ul>",
             f"<ol><li>{'<li>'.join(items)}</ol>",
             f"<table><tr><td>{'<td>'.join(items)}</table>",
@@ -81,14 +99,16 @@ class Layout:
         prose = f"<p>{self._prose()}</p>" if self._style != "bare" else line
         tag = "article" if self._style == "semantic" else "div"
         replies = "".join(f"<{tag}>{link}<p>{self._prose()}</p></{tag}>" for link in links[:3])
+        teaser = self._region("content", heading + prose, main=False)
+        teaser = teaser if self._style != "bare" else line
         return self._random.choice({
             "menu": [menu],
             "header": [line + menu, f"<h1>{line}</h1>" if self._style != "bare" else line, prose],
             "comments": [heading + replies, replies, prose],
-            "sidebar": [heading + menu, heading + prose, prose],
+            "sidebar": [heading + menu, heading + prose, prose, teaser],
             "form": [f"<label>{line}</label><input><button>{self._text(1, 2)}</button>", prose],
-            "footer": [f"© {line}", menu + f"<p>© {line}</p>", prose],
-        }.get(region, [line, f"{line}.", line + links[0], prose]))
+            "footer": [f"© {line}", menu + f"<p>© {line}</p>", prose, teaser],
+        }.get(region, [line, f"{line}.", line + links[0], prose, teaser]))
 
     def _region(self, region: str, inner: str, main: bool) -> str:
         tag = self._random.choice(["div", "div", "section"])

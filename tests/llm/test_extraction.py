@@ -15,6 +15,8 @@ from tests.llm.corpus import frame_of, prose, stored_rows, with_clashing_columns
 
 FIRST, SECOND, OTHER = (prose(Random(seed), 45) for seed in range(3))
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/us">About</a></ul>'
+STORY = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>"
+MENU, FOOTER = f"<nav>{LINKS}</nav>", "<footer>&copy; The Site</footer>"
 
 # Pages made up for the test, each with the main text "Title", FIRST and SECOND.
 PAGES = {
@@ -40,6 +42,21 @@ PAGES = {
     "with unseen text": f"""<title>Tab</title><script>let p = "</p><p>{OTHER}";</script></div>
         <article><h1>Title</h1><!-- <p>{OTHER}</p> --><p>{FIRST}<style>p {{}}</style></p>
         <p hidden>{OTHER}</p><p style="display: none">{OTHER}<p>{SECOND}</article>""",
+    "open to comments": f'{MENU}<article class="post comments-open">{STORY}</article>{FOOTER}',
+    "in a wrapper with a sidebar": f"""{MENU}<div class="content-sidebar-wrap"><main>{STORY}</main>
+        <aside><p>{OTHER}</p></aside></div>{FOOTER}""",
+    "in a form between furniture": f'{MENU}<form><div class="content">{STORY}</div></form>{FOOTER}',
+    "with a long teaser": f"""<article>{STORY}</article>
+        <aside><article><h1>Other</h1><p>{OTHER} {OTHER} {OTHER}</p></article></aside>""",
+    "with unnamed replies": f"""<main><article>{STORY}</article>
+        <section><h2>Two responses</h2><div>Ann<p>{OTHER}</p></div>{LINKS}</section></main>""",
+    "with names run together": f"""<div id="cookiebanner">{OTHER}</div>
+        <div id="maincontent">{STORY}<ol class="commentlist"><li>{OTHER}</ol></div>""",
+    "with an advert in a line": f"""<article><h1>Title</h1>
+        <p>{FIRST[:20]}<span class="ad">Buy now.</span>{FIRST[20:]}<p>{SECOND}</article>""",
+    "with misleading names": f"""<article><h1 id="related-work">Title</h1><p>{FIRST}</p>
+        <pre><span class="token comment">{SECOND}</span></pre></article>""",
+    "flat": f"<body>{LINKS}{STORY}<div>&copy; The Site</div>",
 }
 
 
@@ -86,6 +103,7 @@ def test_odd_pages_give_defined_texts(extract):
         "<p>Hello world</p>": "Hello world",
         "<header><h1>The Site</h1></header><article><p>text</p></article>": "text",
         "<article><p>a&amp;b &lt;p&gt;\n\t&#x1F642;<b>c</b>d<br>e&nbsp; ": "a&b <p> 🙂cd e",
+        "<article>one</p>two</br>three</article>": "one\ntwo three",
         "<article><![if x]><![broken <p>text</p></article>": "text",
         f"<article><p>&#{'9' * 5000}; &#{'0' * 5000}65; b&amp": "\ufffd A b&",
         "<article><p>cut off" + "<a " * 50_000: "cut off",
