@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -51,7 +51,12 @@ _REPORT_PARAMETERS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+    run(command_parser("starlens", "A film and TV warehouse.", COMMANDS, _ARGUMENTS), argv)
+
+
+def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name, and show its result."""
+    arguments = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starlens").setLevel(logging.INFO)
 
@@ -65,10 +70,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(result)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starlens", description="A film and TV warehouse.")
+def command_parser(
+    program: str, description: str, commands: Iterable[Callable], arguments: Mapping[str, dict]
+) -> argparse.ArgumentParser:
+    """One subcommand per function of a session, with argparse settings by parameter name."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in commands:
         subparser = subparsers.add_parser(
             _dashed(command.__name__),
             help=command.__doc__,
@@ -78,12 +86,13 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
-            _add_argument(subparser, parameter)
+            _add_argument(subparser, parameter, arguments.get(parameter.name, {}))
     return parser
 
 
-def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    settings = _ARGUMENTS.get(parameter.name, {})
+def _add_argument(
+    parser: argparse.ArgumentParser, parameter: inspect.Parameter, settings: dict
+) -> None:
     if parameter.kind is parameter.VAR_KEYWORD:
         group = parser.add_argument_group("report parameters")
         for name, settings in _REPORT_PARAMETERS.items():
