@@ -31,12 +31,12 @@ class CentroidGraph:
     """Centroids linked to their nearest ones, and by a few long links that connect them all."""
 
     def __init__(self, centroids: np.ndarray, names: np.ndarray):
-        self._centroids, self._names = centroids.astype(np.float32), names
+        self.centroids, self.names = centroids.astype(np.float32), names
         count = len(centroids)
         links = min(_NEAR_LINKS, count - 1)
         near = [
-            np.argpartition(-some @ self._centroids.T, links, axis=1)[:, : links + 1].copy()
-            for some in np.split(self._centroids, range(_ROWS_AT_ONCE, count, _ROWS_AT_ONCE))
+            np.argpartition(-some @ self.centroids.T, links, axis=1)[:, : links + 1].copy()
+            for some in np.split(self.centroids, range(_ROWS_AT_ONCE, count, _ROWS_AT_ONCE))
         ]
         far = (np.arange(count)[:, None] + (1 << np.arange(0, count.bit_length(), 2))) % count
         self._links = np.hstack([np.vstack(near), far])
@@ -50,7 +50,7 @@ class CentroidGraph:
         All points advance together. A step follows the links of the centroids that have just joined
         a point's selection, until none joins. Returns rows, names and distances, nearest first.
         """
-        points, count = points.astype(np.float32), len(self._centroids)
+        points, count = points.astype(np.float32), len(self.centroids)
         seen = np.zeros(len(points) * count, bool)
         reach = np.full(len(points), np.inf)
         chosen, distances = np.zeros(0, np.int64), np.zeros(0)
@@ -73,10 +73,10 @@ class CentroidGraph:
             chosen, distances = chosen[stays], distances[stays]
             fresh = (rows[:, None] * count + self._links[joined]).ravel()
             fresh = np.unique(fresh[~seen[fresh]])
-        return chosen // count, self._names[chosen % count], distances
+        return chosen // count, self.names[chosen % count], distances
 
     def _distances(self, points: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         parts = (slice(at, at + _PAIRS_AT_ONCE) for at in range(0, len(rows), _PAIRS_AT_ONCE))
-        gaps = (points[rows[part]] - self._centroids[nodes[part]] for part in parts)
+        gaps = (points[rows[part]] - self.centroids[nodes[part]] for part in parts)
         squares = np.concatenate([np.einsum("ij,ij->i", gap, gap) for gap in gaps])
         return np.sqrt(squares) + _LEAST_DISTANCE

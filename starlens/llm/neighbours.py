@@ -19,7 +19,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm.centroids import CentroidGraph, balanced_centroids
@@ -33,7 +33,7 @@ from starlens.llm.list_search import (
     search_tiles,
 )
 from starlens.llm.tables import spread
-from starlens.llm.texts import offsets_of
+from starlens.llm.texts import matrix_rows, offsets_of
 from starlens.llm.tiles import map_tiles, tiled
 from starlens.llm.training import bounded_sample
 from starlens.llm.vectors import as_matrix, rank_in_runs, unit_rows, usable_vectors, vector_function
@@ -117,6 +117,25 @@ def build_index(embeddings: DataFrame, sample_values: int = SAMPLE_VALUES) -> Ve
     return VectorIndex(postings, CentroidGraph(centroids[used], used), sphere, bundle_lists)
 
 
+def write_index(index: VectorIndex, location: str) -> None:
+    """Keep an index in a new folder. Its centroids come last, so half an index can't be read."""
+    index.postings.write.parquet(f"{location}/postings")
+    centroids = pa.table({"list": index.graph.names, "point": matrix_rows(index.graph.centroids)})
+    settings = {"longest": F.lit(index.sphere.longest), "bundle_lists": F.lit(index.bundle_lists)}
+    centroids = index.postings.sparkSession.createDataFrame(centroids).withColumns(settings)
+    centroids.coalesce(1).write.parquet(f"{location}/centroids")
+
+
+def read_index(spark: SparkSession, location: str) -> VectorIndex:
+    """Open what `write_index` wrote. The sample that they were fitted on bounds the centroids."""
+    centroids = spark.read.parquet(f"{location}/centroids").toArrow().sort_by("list")
+    (first,) = centroids[:1].to_pylist()
+    width = len(first["point"])
+    graph = CentroidGraph(as_matrix(centroids["point"], width), centroids["list"].to_numpy())
+    postings = spark.read.parquet(f"{location}/postings")
+    return VectorIndex(postings, graph, _Sphere(width - 1, first["longest"]), first["bundle_lists"])
+
+
 def nearest_neighbours(
     index: VectorIndex,
     queries: DataFrame,
