@@ -112,6 +112,14 @@ def masked(text: Column | str, tagger: Tagger) -> Column:
     return F.when(F.isnotnull(text), text_function(mask_all, "string")(text))
 
 
+def with_masked_text(docs: DataFrame, tagger: Tagger) -> DataFrame:
+    """Every row with its `text` masked, and with its new length in any column `n_chars`."""
+    docs = docs.withColumn("text", masked("text", tagger))
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def _mask(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
