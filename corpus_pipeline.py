@@ -6,7 +6,6 @@ but the last return the columns that they got, and each turns an empty table int
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starlens.llm import pii, quality, queries, simhash, toxicity
 from starlens.llm.tables import spread
@@ -32,11 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put marks in place of personal data, and update any `n_chars`. A null text stays null."""
-    tagger = queries.personal_data_tagger(spark, data_dir)
-    docs = docs.withColumn("text", pii.masked("text", tagger))
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return pii.with_masked_text(docs, queries.personal_data_tagger(spark, data_dir))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
