@@ -21,6 +21,7 @@ GIVEN_NAMES = """Ahmed Alice Anna Barbara Carlos Carmen Charles Claire Daniel Da
 _OPENERS = "\"'([{<«‘“¿¡"
 _CLOSERS = "\"')]}>»’”.,;:!?"
 _POSSESSIVES = ("'s", "’s")
+_NAMED_MAILBOX = r"^(?P<given>\pL{2,})[._-](?P<family>\pL{2,})0*@"
 _ENDINGS = (".", ",", ":", ";", "!", "?", ")")
 _ENDING_KINDS = len(_ENDINGS) + 2
 # Shapes of words. A number's shape is `_NUMBER` plus its digits, counted up to `_MANY_DIGITS`.
@@ -110,11 +111,23 @@ class Mentions:
             *([shape[at], ending[at], shape[0]] for at in (-2, -1)),
             [shape[0], ending[0], shape[1]],
             [word[-1], numeric],
+            [word[-2], shape[-1]],
+            [(self._in_mailbox(), 2), (np.asarray(also_plain), 2)],
             [word[0]],
             [shape[0]],
             [(np.asarray(also_plain), 2), (same[-1], 2), (same[1], 2)],
         ]
 
+    def _in_mailbox(self) -> np.ndarray:
+        """Whether each node is part of an address such as jane.doe@example.com in its text."""
+        words, nodes = self._words, self._nodes
+        at = np.flatnonzero(words.each(pc.match_substring(self._forms, "@")))
+        mailboxes = pc.extract_regex(self._forms.take(words.index[at]), _NAMED_MAILBOX)
+        texts = np.tile(words.text[at][np.asarray(mailboxes.is_valid())], 2)
+        names = pa.concat_arrays(mailboxes.drop_null().flatten()).dictionary_encode()
+        name = pc.index_in(self._forms.take(words.index[nodes]), names.dictionary).fill_null(-1)
+        return np.isin(self.text << 32 | name.to_numpy(), texts << 32 | names.indices.to_numpy())
+
 
 def _first_equal(values: np.ndarray) -> np.ndarray:
     _, first, group = np.unique(values, return_index=True, return_inverse=True)

@@ -15,6 +15,7 @@ CUES = {
         "Mr. {}", "Mr {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Dr {}", "Prof. {}",
         "Herr {}", "Frau {}", "Monsieur {}", "Madame {}", "Señor {}", "Señora {}",
         "Dear {},", "Regards, {}.", "Sincerely, {}.", "Name: {}.", "Author: {}.", "Patient: {},",
+        "Hi {},", "Hello {},", "Best regards,\n{}\n", "From: {}\n", "To: {}\n", "Cc: {},",
         "contact {}", "signed by {}", "written by {}",
         "My name is {}", "my name is {}.", "Ich heiße {}.", "Je m'appelle {}.", "Me llamo {}.",
     ),
@@ -22,19 +23,25 @@ CUES = {
     "number": (
         "Phone: {}", "Tel. {}", "call {}", "call me at {}.", "mobile {}", "SSN {}", "SSN: {}.",
         "passport {}", "passport number {}", "account number {}", "my number is {}.",
+        "IBAN {}", "IBAN: {}.", "licence number {}", "license number {}", "phone {}.",
     ),
 }
 NEUTRAL = ("{}", "{}", "{},", "{}.", "({})", "{} said", "and {} was", "with {}", "is {}", "by {}")
+NEUTRAL += ("Then {} left", "Later {}", "But {}", "When {} came,", "Yesterday {}")
+# Phrases that look like cues but name nobody.
+IMPERSONAL = ("Contact Us", "Contact Support", "Dear Customer,", "Dear Sir,", "Hello World")
 
 # The parts that names and addresses are made up from.
 SYLLABLES = "ba ber ca do fa gar ka kov lin ma mül no pe ri son ta vic wa ya zo".split()
 STREETS = (
     "{number} {name} Street", "{number} {name} Road", "{number} {name} Avenue",
     "{number} {name} Lane", "{number} {name} Drive", "{number} {name} {name} Boulevard",
+    "{number} {name} St", "{number} {name} Rd", "{number} {name} Ave",
     "{number} Rue {name}", "Calle {name} {number}", "{name} Straße {number}",
 )
 # In these formats, # is a digit.
 PERSONAL_NUMBERS = ("###-##-####", "###-###-####", "###.###.####", "###-####", "C########", 9 * "#")
+PERSONAL_NUMBERS += ("DE" + 20 * "#",)
 OTHER_NUMBERS = ("#", "##", "###", "19##", "20##-##-##", "#.#", "#.#.#")
 OTHER_NUMBERS += tuple(digits * "#" for digits in (7, 9, 10, 16))
 OTHER_NAMES = ("{}", "{}", "{} {}", "The {}", "{} University", "New {}", "{} {} Inc", "{:.1}. {}")
@@ -90,8 +97,10 @@ class Planter:
             given, family = choose([choose(GIVEN_NAMES), self._name(), self._name()]), self._name()
             middle = choose(["", "", "", f" {self._name()[0]}."])
             full = choose([f"{given}{middle} {family}"] * 2 + [family])
-            again = [full, family, family, family, family.upper()]
+            again = [full, full.split()[0], family, family, family, family.upper()]
             frame = choose([frame, *NEUTRAL]) if full.split()[0] in GIVEN_NAMES else frame
+            if full != family and self._random.random() < 0.15:
+                return self._mailbox_owner(given, family)
         elif kind == "address":
             full = choose(STREETS).format(number=self._random.randint(1, 2000), name=self._name())
             again = [full]
@@ -101,10 +110,19 @@ class Planter:
         repeats = [(choose(NEUTRAL), choose(again), kind) for _ in range(choose(_REPEATS))]
         return [(frame, full, kind), *repeats]
 
+    def _mailbox_owner(self, given: str, family: str) -> list[Phrase]:
+        """A name that only an e-mail address gives away."""
+        choose = self._random.choice
+        address = f"{given}{choose('._')}{family}@example.com".lower()
+        names = [choose([f"{given} {family}", given, family]) for _ in range(1 + choose(_REPEATS))]
+        return [("{}", address, None), *((choose(NEUTRAL), name, "name") for name in names)]
+
     def _decoy(self) -> list[Phrase]:
         choose, name = self._random.choice, self._name()
         others = [choose(OTHER_NAMES).format(name, self._name()), self._number(OTHER_NUMBERS)]
         decoy = choose([*others, others[0], others[0].upper()])
+        if self._random.random() < 0.1:
+            return [("{}", choose(IMPERSONAL), None)]
         if self._random.random() < 0.1:
             return [("{}", choose([" ", " ", ", ", ". "]).join([name] * choose([3, 8])), None)]
         return [(choose(NEUTRAL), decoy, None) for _ in range(1 + choose(_REPEATS))]

@@ -85,6 +85,32 @@ def test_a_cue_does_not_reach_into_the_next_text(tagger):
     assert spans == [[("name", 8, 14)], []]
 
 
+@pytest.mark.parametrize(
+    ("text", "tagged"),
+    [
+        (
+            "Yesterday Dr. Amelia Okafor met the board. Soon Okafor left, and we thanked Amelia.",
+            ["Amelia Okafor", "Okafor", "Amelia"],
+        ),
+        (
+            "Write to zofia.wrobel@example.org today.\nZofia Wrobel runs the lab. Wrobel is away.",
+            ["Zofia Wrobel", "Wrobel"],
+        ),
+        ("Hi Tom, thanks for the note.\nBest regards,\nHelen Parker\n", ["Tom", "Helen Parker"]),
+        ("pay to IBAN DE00123456780000000000 soon", ["DE00123456780000000000"]),
+        ("See Figure 4 and Table 2. Contact Us for Terms and Conditions.", []),
+        ("The United Nations met in New York on Monday and sold 1200000 units in 2024.", []),
+    ],
+)
+def test_everyday_phrases_are_read_rightly(tagger, text, tagged):
+    assert [found for kind, found in found_in(tagger, text) if kind in pii.TAGGED_KINDS] == tagged
+
+
+def test_an_address_names_nobody_in_another_text(tagger):
+    texts = pa.array(["zofia.wrobel@example.org", "we saw Wrobel there"])
+    assert tagger.spans(texts) == [[("email", 0, 24)], []]
+
+
 def test_held_out_entities_are_found(tagger, medium_dir):
     passages = (text[:400] for (text,) in stored_rows(medium_dir, "documents", "text")[-300:])
     texts, truth = zip(*(Planter(10_000 + n).plant(text) for n, text in enumerate(passages)))
