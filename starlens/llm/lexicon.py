@@ -32,6 +32,10 @@ _DISGUISED = r"\pL[013457@$!*._]+\pL|^[013457]\pL{3}"
 _LONGEST_TERM = 64
 _LEAST_EVIDENCE = 3
 _LEAST_WEIGHT = 0.25
+# The odds that a term is abusive before any example is seen, and how often such a term is in a
+# clean example, compared with an ordinary one.
+_PRIOR_ODDS = 2e-4
+_CLEAN_USE = 0.15
 _ALL_WORDS = "all words"
 
 
@@ -95,11 +99,13 @@ def learn_lexicon(
 
 
 def _count_terms(batch: pa.RecordBatch, columns: list[str]) -> Iterator[pa.RecordBatch]:
-    """Per term and cell, the distinct words of each text that have the term."""
+    """Per term and cell, the words of each text that have it. A word's spellings count once."""
     words = Words(batch["text"])
     terms = Terms(words.vocabulary)
     text, entry, _ = words.distinct
-    cell = batch["cell"].to_numpy()[text]
+    word = terms.words.dictionary_encode().indices.to_numpy()[entry]
+    _, first = np.unique(text << 32 | word, return_index=True)
+    cell, entry = batch["cell"].to_numpy()[text[first]], entry[first]
     every_word = pa.repeat(_ALL_WORDS, len(words.vocabulary))
     for kind in (every_word, terms.words, *terms.stems):
         kind = kind.cast(pa.string()).dictionary_encode()
@@ -117,10 +123,15 @@ def _by_edition(counts: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _weights(counts: tuple[np.ndarray, ...], totals: tuple[np.ndarray, ...]) -> np.ndarray:
-    """How far Wilson's lower bound (z = 2) on a term's toxic share exceeds that of all words."""
+    """The probability that a term is abusive, times how far its toxic share exceeds the usual one.
+
+    Of a corpus's many rare terms, hundreds lie in three or four toxic examples by chance. The low
+    prior odds keep them out, so that they can't drown a language that has only a few examples.
+    """
     clean, toxic = counts
-    seen = clean + toxic
-    surely = (toxic + 2 - 2 * np.sqrt(toxic * clean / np.maximum(seen, 1) + 1)) / (seen + 4)
-    usual = totals[1] / (sum(totals) + 1)
-    weights = (surely - usual) / (1 - usual)
+    usual = (totals[1] + 1) / (sum(totals) + 2)
+    toxic_use = (1 - _CLEAN_USE * (1 - usual)) / usual
+    log_odds = np.log(_PRIOR_ODDS) + toxic * np.log(toxic_use) + clean * np.log(_CLEAN_USE)
+    abusive = np.exp(-np.logaddexp(0, -log_odds))
+    weights = abusive * ((toxic + usual) / (clean + toxic + 1) - usual) / (1 - usual)
     return np.where((weights >= _LEAST_WEIGHT) & (toxic >= _LEAST_EVIDENCE), weights, 0.0)

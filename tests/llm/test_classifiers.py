@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from starlens.llm import queries
-from starlens.llm.lexicon import Lexicon
+from starlens.llm.lexicon import Lexicon, learn_lexicon
 from starlens.llm.quality import QualityModel, document_statistics, fit_quality, quality_score
 from starlens.llm.toxicity import fit_toxicity, toxicity_features, with_toxicity, without_toxic
 from starlens.llm.training import bounded_sample, labelled_examples
@@ -120,6 +120,16 @@ def test_learned_disguised_and_seeded_insults_are_found(spark, toxicity_model):
     assert [score >= 0.3 for (score,) in rows_of(scored, "score")] == [True] * 4 + [False]
 
 
+def test_the_lexicon_leaves_out_terms_that_are_in_toxic_texts_by_chance(spark):
+    random, labels = Random(6), [int(n % 6 == 0) for n in range(180)]
+    added = {n: "grubnik" if n < 72 else "teapot, Teapot. TEAPOT!" for n in range(0, 90, 6)}
+    texts = [f"{prose(random)} {added.get(n, '')}" for n in range(180)]
+    examples = columns(spark, text=texts, label=labels, fold=[n // 6 % 2 for n in range(180)])
+    terms = pa.array(["grubnik", "teapot"], pa.large_string())
+    in_twelve, in_three = learn_lexicon(examples, folds=2).weights(terms)[:, -1]
+    assert in_twelve > 0.8 and in_three == 0
+
+
 def test_toxicity_keeps_odd_and_repeated_rows_with_their_columns(spark, toxicity_model):
     rows = [*enumerate(ODD_TEXTS), (1, ""), (None, "no id")]
     docs = with_clashing_columns(frame_of(spark, "documents", rows))
