@@ -4,19 +4,28 @@ Sets are grouped by one element, then by two, and so on, with rare elements firs
 stay together until their group is named by all that they share. Within that group the smallest sets
 are the most similar ones, so however large it is, only its first few are candidates. A set leaves
 the refinement, and is compared with its whole group, as soon as that is the cheaper way.
+
+Sets carry their elements along. A pair is thus scored in the task that forms it, and only each
+task's best pairs of a set are shuffled.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.operators.frames import union_all
 from starlens.operators.joins import lookup
+from starlens.operators.keys import with_places
 from starlens.operators.pairs import pairs_within
 from starlens.operators.ranking import top_per_group
 from starlens.sources.scratch import materialize
 
-# Refining by n further elements can take 2^n rows. Beyond this n, that exceeds any group's size.
-_MOST_FURTHER = 48
+# A set with more elements than this is not carried in one row, but joined element by element.
+MOST_CARRIED = 256
+
+# Shuffling a row to a finer group costs about as much as comparing so many pairs.
+_PAIRS_PER_ROW = 8
 
 
 def most_similar(members: DataFrame, top: int, min_shared: int) -> DataFrame:
@@ -29,65 +38,90 @@ def most_similar(members: DataFrame, top: int, min_shared: int) -> DataFrame:
     """
     members = materialize(members).rows
     sizes = materialize(members.groupBy("set").agg(F.expr("count(*) AS size"))).rows
-    candidates = _candidates(_by_first_element(members, sizes), top, min_shared)
-    pairs = candidates.where("one != other").selectExpr(
-        "least(one, other) AS small", "greatest(one, other) AS large"
-    )
-    pairs = materialize(pairs.distinct()).rows
-    counted = (
-        lookup(pairs.selectExpr("*", "small.set AS set"), members, "set")
-        .withColumn("set", F.col("large.set"))
-        .join(members, ["set", "element"], "left_semi")
-        .groupBy("small", "large")
-        .agg(F.expr("count(*) AS shared"))
-        .where(F.col("shared") >= min_shared)
-        .selectExpr(
-            "inline(array((small.set, large.set), (large.set, small.set))) AS (set, other)",
-            "shared",
-            "shared / (small.size + large.size - shared) AS similarity",
+    small, large = sizes.where(f"size <= {MOST_CARRIED}"), sizes.where(f"size > {MOST_CARRIED}")
+    pairs = list(_refined_pairs(materialize(_with_elements(members, small)).rows, top, min_shared))
+    if not large.isEmpty():
+        pairs.append(_joined_pairs(members, large, sizes).where(F.col("shared") >= min_shared))
+    directions = "slice(array((one.set, other.set), (other.set, one.set)), 1, IF(mirrored, 2, 1))"
+    scored = union_all(
+        found.selectExpr(
+            f"inline({directions}) AS (set, other)",
+            "bigint(shared) AS shared",
+            "shared / (one.size + other.size - shared) AS similarity",
         )
-    )
-    return top_per_group(counted, ["set"], [F.desc("similarity"), F.asc("other")], top)
+        for found in pairs
+    ).where("set != other")
+    return top_per_group(scored, ["set"], [F.desc("similarity"), F.asc("other")], top)
 
 
-def _by_first_element(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each set, as `one`, in the `group` of each element, with its `further`, commoner elements.
-
-    If those are too many to refine by, they are null.
-    """
+def _with_elements(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Sets as `one`, with those `elements` that others have too, as numbers from rare to common."""
     uses = members.groupBy("element").agg(F.expr("count(*) AS uses")).where("uses > 1")
-    shared = materialize(lookup(members, uses, "element")).rows
-    order = [F.desc("uses"), F.desc("element")]
-    commonest = (
-        top_per_group(shared, ["set"], order, _MOST_FURTHER)
-        .groupBy("set")
-        .agg(F.expr("sort_array(collect_list(struct(uses, element))).element AS commonest"))
-    )
-    at = "array_position(commonest, element)"
-    return lookup(shared, commonest.join(sizes, "set"), "set").selectExpr(
-        "array(element) AS group",
-        "struct(size, set) AS one",
-        f"IF({at} > 0, slice(commonest, {at} + 1, {_MOST_FURTHER}), NULL) AS further",
+    ranks = materialize(with_places(uses, "rank", "uses", "element").drop("uses")).rows
+    return (
+        lookup(lookup(members, ranks, "element"), sizes, "set", probe=members)
+        .groupBy("set", "size")
+        .agg(F.expr("sort_array(collect_list(rank)) AS elements"))
+        .selectExpr("struct(size, set) AS one", "elements")
     )
 
 
-def _candidates(rows: DataFrame, top: int, min_shared: int) -> DataFrame:
-    found = []
+def _refined_pairs(sets: DataFrame, top: int, min_shared: int) -> Iterator[DataFrame]:
+    """Candidates `one` and `other` with their `shared` count. If `mirrored`, they hold both ways.
+
+    In each group, a set has so many `further`, commoner elements left to be refined by.
+    """
+    rows, depth = sets.selectExpr("*", "array() AS group", "size(elements) AS further"), 0
     while True:
-        hopeful = f"further IS NULL OR size(group) + size(further) >= {min_shared}"
-        rows = materialize(rows.where(hopeful)).rows
-        crowds = rows.groupBy("group").agg(F.expr("count(*) AS crowd")).where("crowd > 1")
-        refines = F.expr(f"further IS NOT NULL AND crowd > {top} + pow(2, size(further))")
-        rows = materialize(lookup(rows, crowds, "group").withColumn("refines", refines)).rows
-        others, staying = rows.selectExpr("group", "one AS other"), rows.where("refines")
-        found.append(pairs_within(rows.where("NOT refines").select("group", "one"), others))
-        if staying.isEmpty():
-            return union_all(pairs.select("one", "other") for pairs in found)
-        enough = others.where(F.size("group") >= min_shared)
-        smallest = top_per_group(enough, ["group"], [F.col("other")], top + 1)
-        found.append(lookup(staying, smallest, "group"))
-        rows = staying.selectExpr("*", "posexplode(further) AS (at, element)").selectExpr(
-            "array_append(group, element) AS group",
+        depth += 1
+        rest = "slice(elements, size(elements) - further + 1, further)"
+        rows = rows.selectExpr("*", f"posexplode({rest}) AS (at, element)").selectExpr(
+            "concat(group, array(element)) AS group",
             "one",
-            f"slice(further, at + 2, {_MOST_FURTHER}) AS further",
+            "elements",
+            "further - at - 1 AS further",
         )
+        rows = rows.where(F.col("further") >= min_shared - depth)
+        crowds = rows.groupBy("group").agg(F.expr("count(*) AS crowd")).where("crowd > 1")
+        # Short of `min_shared`, one more step parts most pairs. Later, all subsets may be needed.
+        cost = f"{_PAIRS_PER_ROW} * further" if depth == min_shared - 1 else "pow(2, further)"
+        rows = lookup(rows, materialize(crowds).rows, "group")
+        rows = materialize(rows.withColumn("refines", F.expr(f"crowd > {top} + {cost}"))).rows
+
+        own = "group", "one", "elements"
+        others = rows.selectExpr("group", "one AS other", "elements AS its", "refines AS mirrored")
+        yield _counted(pairs_within(rows.where("NOT refines").select(*own), others), min_shared)
+        rows = rows.where("refines")
+        if rows.isEmpty():
+            return
+        if depth >= min_shared:
+            # Pairs with a set that has left are all known by now.
+            staying = others.where("mirrored").withColumn("mirrored", F.lit(False))
+            smallest = top_per_group(staying, ["group"], [F.col("other")], top + 1)
+            met = _counted(lookup(rows.select(*own), smallest, "group"), min_shared)
+            yield met.where(F.col("shared") == depth)
+
+
+def _counted(pairs: DataFrame, min_shared: int) -> DataFrame:
+    """Count what two sets share. They may meet in many groups; their rarest elements pick one."""
+    # Exploding a one-item array keeps the optimizer from intersecting anew for each condition.
+    return (
+        pairs.selectExpr("*", "explode(array(array_intersect(elements, its))) AS common")
+        .where(f"size(common) >= {min_shared} AND common[size(group) - 1] = element_at(group, -1)")
+        .selectExpr("one", "other", "size(common) AS shared", "mirrored")
+    )
+
+
+def _joined_pairs(members: DataFrame, large: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Like `_refined_pairs`, for each large set and all sets that it has an element of."""
+
+    def side(sets: DataFrame, name: str) -> DataFrame:
+        rows = lookup(members, sets, "set")
+        return materialize(rows.selectExpr("element AS group", f"struct(size, set) AS {name}")).rows
+
+    return (
+        pairs_within(side(large, "one"), side(sizes, "other"))
+        .groupBy("one", "other")
+        .agg(F.expr("count(*) AS shared"))
+        .withColumn("mirrored", F.col("other.size") <= MOST_CARRIED)
+    )
