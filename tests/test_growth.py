@@ -2,13 +2,16 @@
 
 import pytest
 
+from starlens.errors import ConstraintError
+from starlens.operators.constraints import verify
 from starlens.plans import facts, warehouse
 from starlens.plans.changes import compared, replace_rows
 from starlens.plans.merging import CREDIT_PLACES
 from starlens.schemas import star
+from starlens.schemas.table import Table
 from starlens.sources.scratch import materialize
 from tests.comparison import largest_task_share, rows_of
-from tests.tables import settings, title, write_tables
+from tests.tables import columns, settings, title, write_tables
 from tests.work import SMALL_TASKS, shuffled
 
 ROWS = 40_000
@@ -69,3 +72,19 @@ def test_credits_with_common_roles_skip_the_shuffle_by_role(spark, credits_dir,
     with shuffled(spark) as spelling:
         assert materialize(facts.spelled_out_credits(store, fact)).size == size == ROWS
     assert max(keying["rows"], spelling["rows"]) < 3 * ROWS
+
+
+def test_a_sound_table_is_verified_without_shuffling_its_keys(spark, nothing_is_small):
+    table = Table("wide", {"a": "string", "b": "string"}, key=("a", "b"))
+    rows = spark.range(ROWS).selectExpr("md5(string(id)) AS a", "sha(string(id)) AS b")
+    with shuffled(spark) as work:
+        verify(table, lambda _: rows)
+    assert work["bytes"] < 20 * ROWS
+
+
+def test_keys_with_one_hash_are_not_taken_for_repeats(spark, nothing_is_small):
+    table = Table("wide", {"a": "string", "b": "string"}, key=("a", "b"))
+    rows = columns(spark, a=["x", None], b=[None, "x"])
+    verify(table, lambda _: rows)
+    with pytest.raises(ConstraintError, match="2 repeated"):
+        verify(table, lambda _: rows.union(rows))
