@@ -11,7 +11,7 @@ from starlens.schemas import star
 from starlens.schemas.table import Table
 from starlens.sources.scratch import materialize
 from tests.comparison import largest_task_share, rows_of
-from tests.tables import columns, settings, title, write_tables
+from tests.tables import columns, frame, settings, title, write_tables
 from tests.work import SMALL_TASKS, shuffled
 
 ROWS = 40_000
@@ -88,3 +88,14 @@ def test_keys_with_one_hash_are_not_taken_for_repeats(spark, nothing_is_small):
     verify(table, lambda _: rows)
     with pytest.raises(ConstraintError, match="2 repeated"):
         verify(table, lambda _: rows.union(rows))
+
+
+def test_figures_per_title_shuffle_each_credit_once(spark, store):
+    titles = frame(spark, star.DIM_TITLE, [(n, f"t{n}") for n in range(ROWS // 8)])
+    with store.transaction() as tx:
+        tx.append(star.FACT_CREDITS, credit_fact(spark, role="id % 5"))
+        tx.append(star.DIM_TITLE, titles)
+    with shuffled(spark) as work:
+        figures = rows_of(warehouse.credits_per_title(store).drop("tconst"))
+    assert figures == [(8, 8, 5, 28)] * (ROWS // 8)
+    assert work["rows"] < 1.2 * ROWS
