@@ -5,13 +5,16 @@ from contextlib import closing
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.operators.joins import HotKeys, shuffle_partitions
+from starlens.operators.joins import HotKeys
 from starlens.sources.scratch import Materialized, materialize
 
 ITERATIONS = 20
 DAMPING = 0.85
 ITERATIONS_PER_CHECKPOINT = 4
+
+# A task adds up the shares for each receiver before they are shuffled, so large tasks send less.
 MIN_EDGES_PER_TASK = 100_000
+MAX_EDGES_PER_TASK = 4_000_000
 
 # Up to so many scores per task are joined from a hash table; more are sorted, which can spill.
 MAX_HASHED_NODES = 2_000_000
@@ -29,46 +32,60 @@ def person_scores(
     Args:
         edges: Distinct rows of `person` and `title`.
     """
-    [[nodes]] = edges.rows.selectExpr("count(DISTINCT person) + count(DISTINCT title)").collect()
-    even_share = 1 / max(nodes, 1)
     degree = F.expr("count(*) AS degree")
+    people, titles = (materialize(edges.rows.groupBy(x).agg(degree)) for x in ("person", "title"))
+    nodes = people.size + titles.size
+    even_share = 1 / max(nodes, 1)
     score = F.expr(f"{(1 - damping) * even_share}D + {damping}D * sum(share) AS score")
 
     with (
-        closing(_Direction(edges, nodes, "person", "title")) as forth,
-        closing(_Direction(edges, nodes, "title", "person")) as back,
+        closing(_Direction(edges, nodes, people.rows, "person", "title")) as forth,
+        closing(_Direction(edges, nodes, titles.rows, "title", "person")) as back,
     ):
         direction = back if iterations % 2 else forth
-        scores = edges.rows.groupBy(direction.sender).agg(degree, F.lit(even_share).alias("score"))
+        scores = direction.degrees.select(direction.sender, F.lit(even_share).alias("score"))
         for done in range(iterations):
             if done and done % ITERATIONS_PER_CHECKPOINT == 0:
                 scores = materialize(scores).rows
-            scores = direction.send(scores).groupBy(direction.receiver).agg(degree, score)
+            scores = direction.send(scores).groupBy(direction.receiver).agg(score)
             direction = back if direction is forth else forth
-        return materialize(scores).rows
+        return materialize(people.rows.join(scores, "person")).rows
 
 
 class _Direction:
     """The edges, partitioned by sender and cached, so that an iteration doesn't shuffle them.
 
-    The edges of hubs are spread over many tasks. A lost partition is rebuilt from the edge files.
+    So are the senders' degrees, so nothing but scores travels. The edges of hubs are spread
+    over many tasks. A lost partition is rebuilt from the edge files.
     """
 
-    def __init__(self, edges: Materialized, nodes: int, sender: str, receiver: str):
-        self.sender, self.receiver = sender, receiver
+    def __init__(
+        self, edges: Materialized, nodes: int, degrees: DataFrame, sender: str, receiver: str
+    ):
+        self.degrees, self.sender, self.receiver = degrees, sender, receiver
         self._hubs = HotKeys.of(edges.rows, [sender])
-        self._tasks = min(shuffle_partitions(edges.rows), edges.size // MIN_EDGES_PER_TASK + 2)
+        cores = edges.rows.sparkSession.sparkContext.defaultParallelism
+        busy = min(cores, edges.size // MIN_EDGES_PER_TASK + 2)
+        self._tasks = max(busy, edges.size // MAX_EDGES_PER_TASK + 1)
         self._strategy = "shuffle_hash" if nodes <= self._tasks * MAX_HASHED_NODES else "merge"
-        self._edges = self._partitioned(self._hubs.spread(edges.rows)).persist()
+        self._degrees = self._partitioned(self._hubs.replicate(degrees)).persist()
+        placed = self._partitioned(self._hubs.spread(edges.rows))
+        # In this order a sender's equal shares are sent side by side, where they compress.
+        self._edges = placed.sortWithinPartitions(*self._hubs.join_columns).persist()
+        # Spark relies on the partitioning of a cache only once it is filled.
+        for cached in (self._degrees, self._edges):
+            cached.count()
 
     def send(self, scores: DataFrame) -> DataFrame:
         """Give each edge an equal `share` of its sender's score."""
-        shares = self._hubs.replicate(scores.selectExpr(self.sender, "score / degree AS share"))
-        placed = self._partitioned(shares).hint(self._strategy)
-        return self._edges.join(placed, self._hubs.join_columns)
+        on = self._hubs.join_columns
+        placed = self._partitioned(self._hubs.replicate(scores)).hint(self._strategy)
+        shares = self._degrees.join(placed, on).selectExpr(*on, "score / degree AS share")
+        return self._edges.join(shares.hint(self._strategy), on)
 
     def close(self) -> None:
         self._edges.unpersist()
+        self._degrees.unpersist()
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self._tasks, *self._hubs.join_columns)

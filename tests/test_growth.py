@@ -3,6 +3,7 @@
 import pytest
 
 from starlens.errors import ConstraintError
+from starlens.network import influence
 from starlens.operators.constraints import verify
 from starlens.plans import facts, warehouse
 from starlens.plans.changes import compared, replace_rows
@@ -99,3 +100,13 @@ def test_figures_per_title_shuffle_each_credit_once(spark, store):
         figures = rows_of(warehouse.credits_per_title(store).drop("tconst"))
     assert figures == [(8, 8, 5, 28)] * (ROWS // 8)
     assert work["rows"] < 1.2 * ROWS
+
+
+def test_many_shuffle_partitions_do_not_make_ranking_send_a_row_per_edge(spark, monkeypatch):
+    monkeypatch.setattr(influence, "MIN_EDGES_PER_TASK", 100)
+    monkeypatch.setattr(influence.HotKeys, "of", lambda _, key: influence.HotKeys(key, (), 1))
+    edges = materialize(spark.range(ROWS).selectExpr("id % 200 AS person", "id DIV 200 AS title"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}), shuffled(spark) as work:
+        scores = rows_of(influence.person_scores(edges, 4), "degree", "score")
+    assert scores == [(200, pytest.approx(1 / 400))] * 200
+    assert work["rows"] < 2.4 * ROWS
