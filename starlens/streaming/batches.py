@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starlens.schemas.table import Table
+from starlens.session import DEFAULTS, STATE_STORE_SETTING
 from starlens.sources.files import Folder
 from starlens.sources.scratch import materialize, scratch_scope
 from starlens.sources.store import TableStore, Transaction
@@ -44,8 +45,11 @@ def start_stream(
     Args:
         interval: How often to look for new files, such as "1 minute". Without it, the stream
             works off what has arrived and ends.
-        stateful: The rows are an aggregation, of which a batch has the groups that it touched.
+        stateful: The rows come from keyed state, such as the groups that a batch touched. Unless
+            the session names a state store, the state is kept on disk and not on the heap.
     """
+    if stateful and rows.sparkSession.conf.get(STATE_STORE_SETTING, None) is None:
+        rows.sparkSession.conf.set(STATE_STORE_SETTING, DEFAULTS[STATE_STORE_SETTING])
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         published = store.progress(name)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starlens.concurrency import run_each, run_together
 from starlens.operators.frames import literal_rows, union_all
-from starlens.operators.joins import lookup
+from starlens.operators.joins import KeySample, split_lookup
 from starlens.plans import dimensions, facts
 from starlens.plans.changes import insert_absent
 from starlens.plans.warehouse import built_in_run
@@ -96,7 +96,8 @@ def ingest_credits(
         keyed = facts.credit_facts(batch, facts.dimensions_for(batch, tx).get)
         append_first_arrivals(tx, star.FACT_CREDITS, keyed, name)
 
-    new = first_arrivals(credits, staged.TITLE_PRINCIPALS.key)
+    # Credits with one key are copies, so the state needs only the key, and no sort to pick a row.
+    new = credits.dropDuplicates(list(staged.TITLE_PRINCIPALS.key))
     return start_stream(name, new, store, apply_batch, interval, stateful=True)
 
 
@@ -104,8 +105,9 @@ def credits_per_category(tables: TableView) -> DataFrame:
     """The `roles`, `fact_rows` and different `people` of each category in the warehouse."""
     roles = tables.read_or_empty(star.DIM_ROLE).select("role_key", "category")
     fact = tables.read_or_empty(star.FACT_CREDITS).select("role_key", "person_key")
+    categorised = split_lookup(fact, roles, ["role_key"], KeySample(fact, ["role_key"]))
     return (
-        union_all([roles, lookup(fact, roles, "role_key").drop("role_key")])
+        union_all([roles, categorised.drop("role_key")])
         .groupBy("category")
         .agg(
             F.expr("count(role_key) AS roles"),

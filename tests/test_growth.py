@@ -8,9 +8,11 @@ from starlens.operators.constraints import verify
 from starlens.plans import facts, warehouse
 from starlens.plans.changes import compared, replace_rows
 from starlens.plans.merging import CREDIT_PLACES
-from starlens.schemas import star
+from starlens.schemas import staged, star
 from starlens.schemas.table import Table
 from starlens.sources.scratch import materialize
+from starlens.streaming.batches import arriving_rows
+from starlens.streaming.ingest import ingest_credits
 from tests.comparison import largest_task_share, rows_of
 from tests.tables import columns, frame, settings, title, write_tables
 from tests.work import SMALL_TASKS, shuffled
@@ -91,6 +93,20 @@ def test_keys_with_one_hash_are_not_taken_for_repeats(spark, nothing_is_small):
         verify(table, lambda _: rows.union(rows))
 
 
+def test_the_credit_stream_keeps_only_keys_and_keeps_them_on_disk(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    sources = facts.fact_sources(session, awkward_dir)
+    store = warehouse.scratch_star(session, sources, [star.DIM_TITLE, star.DIM_PERSON])
+    table = staged.TITLE_PRINCIPALS
+    credits = arriving_rows(session, f"{awkward_dir}/{table.name}.parquet", table)
+    stream = ingest_credits(credits, store)
+    stream.awaitTermination()
+    [state] = stream.lastProgress.stateOperators
+    assert state.operatorName == "dedupe"
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+
+
 def test_figures_per_title_shuffle_each_credit_once(spark, store):
     titles = frame(spark, star.DIM_TITLE, [(n, f"t{n}") for n in range(ROWS // 8)])
     with store.transaction() as tx:
