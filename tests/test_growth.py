@@ -44,7 +44,8 @@ def credits_dir(tmp_path_factory):
 
 @pytest.fixture(autouse=True)
 def few_salts(monkeypatch):
-    """In tables this small, a thousand replicas of each hot key would outnumber the rows."""
+    """In tables this small, a sample mistakes keys for hot, and replicas outnumber the rows."""
+    monkeypatch.setattr("starlens.operators.joins.PROBE_FRACTION", 1.0)
     monkeypatch.setattr("starlens.operators.joins.MIN_SALTS", 1)
 
 
