@@ -61,7 +61,7 @@ def fact_row_outcomes(sources: SourceTables) -> DataFrame:
 
     credits = sources[source.TITLE_PRINCIPALS].select("tconst", "ordering", "nconst")
     per_person = (
-        lookup(credits, titles.drop("start_year"), "tconst", "left")
+        lookup(credits, titles.drop("start_year"), "tconst", "left", sized=True)
         .groupBy(*credits.columns, "has_title")
         .agg(F.expr("count(*) - 1 AS repeats"))
         .groupBy("nconst", "has_title")

@@ -8,6 +8,7 @@ from starlens.operators.constraints import verify
 from starlens.plans import facts, warehouse
 from starlens.plans.changes import compared, replace_rows
 from starlens.plans.merging import CREDIT_PLACES
+from starlens.quality.references import fact_row_outcomes
 from starlens.schemas import staged, star
 from starlens.schemas.table import Table
 from starlens.sources.scratch import materialize
@@ -119,6 +120,14 @@ def test_figures_per_title_shuffle_each_credit_once(spark, store):
     assert work["rows"] < 1.2 * ROWS
 
 
+def test_many_credits_are_reconciled_in_tasks_that_follow_their_size(spark, credits_dir):
+    tiny_tasks = SMALL_TASKS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    with settings(spark, tiny_tasks), shuffled(spark) as work:
+        outcomes = rows_of(fact_row_outcomes(facts.fact_sources(spark, credits_dir)))
+    assert (star.FACT_CREDITS.name, "loaded", ROWS) in outcomes
+    assert work["most_tasks"] > 8
+
+
 def test_many_shuffle_partitions_do_not_make_ranking_send_a_row_per_edge(spark, monkeypatch):
     monkeypatch.setattr(influence, "MIN_EDGES_PER_TASK", 100)
     monkeypatch.setattr(influence.HotKeys, "of", lambda _, key: influence.HotKeys(key, (), 1))
