@@ -25,10 +25,12 @@ class CreditGraph:
         titles = catalogue.titles.select("title_key", (-1 - number).alias("title"))
         people = catalogue.people.withColumn("person", number)
         titles, self._people = run_each(people.sparkSession, checkpoint, [titles, people])
-        credits = catalogue.credits_in(titles).select("person_key", "title")
+        credits = lookup(catalogue.credits, titles, "title_key", sized=True)
+        # Repeats go here, where they can use the partitioning of the title join.
+        credits = credits.select("title_key", "person_key", "title").distinct()
         numbers = self._people.select("person_key", "person")
         edges = lookup(credits, numbers, "person_key", probe=catalogue.credits)
-        self._edges = materialize(edges.select("person", "title").distinct())
+        self._edges = materialize(edges.select("person", "title"))
 
     def components(self) -> DataFrame:
         """Each credited person's community, named after its least `nconst`, and its size."""

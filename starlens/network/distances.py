@@ -14,7 +14,8 @@ from starlens.operators.joins import (
 )
 from starlens.sources.scratch import Materialized, materialize
 
-# Spent edges are dropped once a step starts from at least one person per this many edges.
+# Spent edges are dropped once a step starts from at least one person per this many edges, or has
+# to shuffle them anyway.
 EDGES_PER_PERSON_TO_PRUNE = 100
 
 # Sorting the edges costs about as much as so many steps that scan them.
@@ -74,10 +75,15 @@ def hop_distances(edges: Materialized, starts: DataFrame) -> DataFrame:
 def _step(edges: Materialized, people: DataFrame, count: int) -> tuple[DataFrame, Materialized]:
     """All who share a title with the people, and the edges that later steps still need."""
     titles = measured(lookup(edges.rows, people, "person", "left_semi").select("title").distinct())
-    met = lookup(edges.rows, titles, "title", "left_semi").select("person").distinct()
-    if count * EDGES_PER_PERSON_TO_PRUNE >= edges.size and not fits_broadcast(edges.rows):
-        edges = materialize(lookup(edges.rows, titles, "title", "left_anti"))
-    return met, edges
+    if fits_broadcast(edges.rows) or (
+        count * EDGES_PER_PERSON_TO_PRUNE < edges.size and fits_broadcast(titles)
+    ):
+        return lookup(edges.rows, titles, "title", "left_semi").select("person").distinct(), edges
+    # One join gives both: of a spent edge, only the person is kept.
+    marked = lookup(edges.rows, titles.withColumn("spent", F.lit(True)), "title", "left")
+    marked = materialize(marked.selectExpr("person", "IF(spent, NULL, title) AS title")).rows
+    met, left = marked.where("title IS NULL"), marked.where("title IS NOT NULL")
+    return met.select("person").distinct(), Materialized(left, left.count())
 
 
 class _SortedEdges:

@@ -3,7 +3,7 @@
 import pytest
 
 from starlens.errors import ConstraintError
-from starlens.network import influence
+from starlens.network import distances, influence
 from starlens.operators.constraints import verify
 from starlens.plans import facts, warehouse
 from starlens.plans.changes import compared, replace_rows
@@ -136,3 +136,11 @@ def test_many_shuffle_partitions_do_not_make_ranking_send_a_row_per_edge(spark,
         scores = rows_of(influence.person_scores(edges, 4), "degree", "score")
     assert scores == [(200, pytest.approx(1 / 400))] * 200
     assert work["rows"] < 2.4 * ROWS
+
+
+def test_a_wide_step_of_a_search_shuffles_the_edges_once_by_title(spark, nothing_is_small):
+    edges = materialize(credit_fact(spark).selectExpr("person_key person", "title_key title"))
+    with shuffled(spark) as work:
+        met, left = distances._step(edges, spark.range(400).toDF("person"), 400)
+        assert met.count() > 400 and 0 < left.size < ROWS
+    assert work["rows"] < 3 * ROWS
