@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.ratings import mean_rating
-from starlens.operators.joins import shuffle_partitions
+from starlens.operators.joins import HotKeys, in_sized_tasks, shuffle_partitions
 from starlens.operators.ranking import top_per_group
 from starlens.reports.catalogue import Catalogue
 from starlens.sources.scratch import checkpoint, materialize
 
 SEGMENTS = 8
 
+# A task sorts the careers of the people behind at most about so many works.
+WORKS_PER_TASK = 8_000_000
+
 # The credit categories that make up each craft. All other categories count as one more craft.
 CRAFTS = {
     "acting": ("actor", "actress"),
@@ -58,9 +61,10 @@ def career_segments(catalogue: Catalogue, segments: int = SEGMENTS, seed: int =
     numbered from 1 by falling size. `segment_label` names what marks one, and `distance` tells how
     far a person lies from its centre.
     """
-    works = materialize(_works(catalogue)).rows
+    works, count = materialize(_works(catalogue))
     genres = materialize(_genre_parts(works)).rows
-    careers = checkpoint(_careers(works, genres, catalogue.people))
+    tasks = max(shuffle_partitions(works), count // WORKS_PER_TASK)
+    careers = checkpoint(_careers(works, genres, catalogue.people, tasks))
     points = careers.withColumn("point", _point(careers))
     if not careers.isEmpty():
         points = points.withColumn("features", array_to_vector(F.col("point")))
@@ -95,12 +99,16 @@ def _works(catalogue: Catalogue) -> DataFrame:
     )
     numbered = enumerate(CRAFTS.values(), start=1)
     cases = " ".join(f"WHEN '{name}' THEN {number}" for number, names in numbered for name in names)
-    return (
+    works = (
         catalogue.categorised_credits_in(titles)
         .groupBy("person_key", *titles.columns)
         .agg(F.expr(f"bit_or(shiftleft(1, CASE category {cases} ELSE 0 END)) AS crafts"))
         .drop("title_key")
     )
+    # With each person's works together, a task that sums them up holds only its share of people.
+    busy = HotKeys.of(catalogue.credits, ["person_key"])
+    [together] = in_sized_tasks(busy.join_columns, busy.spread(works))
+    return together.select(*works.columns)
 
 
 def _genre_parts(works: DataFrame) -> DataFrame:
@@ -112,18 +120,15 @@ def _genre_parts(works: DataFrame) -> DataFrame:
     )
 
 
-def _careers(works: DataFrame, genres: DataFrame, people: DataFrame) -> DataFrame:
+def _careers(works: DataFrame, genres: DataFrame, people: DataFrame, tasks: int) -> DataFrame:
     """One row per person, whose `mix` has the shares of the crafts and then the genres."""
     # A title in which someone has several crafts is shared evenly between them.
     crafts = (f"avg(bit_get(crafts, {n}) / bit_count(crafts))" for n in range(len(CRAFTS) + 1))
-    signed = (f"sum(parts * (2 * bit_get(code, {n}) - 1))" for n in range(GENRE_DIMENSIONS))
-    directions = (
-        genres.withColumn("code", F.xxhash64("genre"))
-        .groupBy("person_key")
-        .agg(F.expr(f"array({', '.join(signed)}) AS direction"))
-    )
-    direction = f"coalesce(direction, array_repeat(0L, {GENRE_DIMENSIONS}))"
-    shares = f"transform({direction}, x -> x / titles / {_TITLE_PARTS} / sqrt({GENRE_DIMENSIONS}))"
+    # A person's few genres travel as a list, and become a direction only after the last shuffle.
+    listed = F.expr("collect_list(struct(xxhash64(genre) AS code, parts)) AS genres")
+    signed = "aggregate(genres, 0L, (total, x) -> total + x.parts * (2 * bit_get(x.code, n) - 1))"
+    share = f"coalesce({signed}, 0L) / titles / {_TITLE_PARTS} / sqrt({GENRE_DIMENSIONS})"
+    shares = f"transform(sequence(0, {GENRE_DIMENSIONS - 1}), n -> {share})"
     return (
         works.groupBy("person_key")
         .agg(
@@ -133,13 +138,13 @@ def _careers(works: DataFrame, genres: DataFrame, people: DataFrame) -> DataFram
             F.expr("max(start_year) AS last_year"),
             mean_rating().alias("mean_rating"),
         )
-        .join(directions, "person_key", "left")
-        .withColumn("mix", F.expr(f"concat(mix, {shares})"))
-        .drop("direction")
+        .join(genres.groupBy("person_key").agg(listed), "person_key", "left")
         .join(people, "person_key")
         # The start centres are drawn by position, so a fixed order makes them repeatable.
-        .repartition(shuffle_partitions(works), "nconst")
+        .repartition(tasks, "nconst")
         .sortWithinPartitions("nconst")
+        .withColumn("mix", F.expr(f"concat(mix, {shares})"))
+        .drop("genres")
     )
 
 

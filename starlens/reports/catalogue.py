@@ -205,7 +205,7 @@ class SourceCatalogue(Catalogue):
 
 
 def _joining(table: DataFrame, key: str) -> Join:
-    return lambda credits: lookup(credits, table, key)
+    return lambda credits: lookup(credits, table, key, sized=True)
 
 
 def _only(rows: DataFrame, categories: tuple[str, ...]) -> DataFrame:

@@ -3,12 +3,14 @@
 import pytest
 
 from starlens.errors import ConstraintError
+from starlens.models import careers
 from starlens.network import distances, influence
 from starlens.operators.constraints import verify
 from starlens.plans import facts, warehouse
 from starlens.plans.changes import compared, replace_rows
 from starlens.plans.merging import CREDIT_PLACES
 from starlens.quality.references import fact_row_outcomes
+from starlens.reports.catalogue import open_catalogue
 from starlens.schemas import staged, star
 from starlens.schemas.table import Table
 from starlens.sources.scratch import materialize
@@ -144,3 +146,10 @@ def test_a_wide_step_of_a_search_shuffles_the_edges_once_by_title(spark, nothing
         met, left = distances._step(edges, spark.range(400).toDF("person"), 400)
         assert met.count() > 400 and 0 < left.size < ROWS
     assert work["rows"] < 3 * ROWS
+
+
+def test_a_task_sums_up_the_works_of_only_its_share_of_people(spark, credits_dir):
+    with settings(spark, SMALL_TASKS):
+        works = careers._works(open_catalogue(spark, credits_dir))
+        assert works.selectExpr("person_key", "spark_partition_id()").distinct().count() < 5100
+        assert largest_task_share(works) < 0.25
