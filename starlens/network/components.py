@@ -30,16 +30,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame) -> DataFrame:
-    lesser = "IF(xxhash64(a) < xxhash64(b), a, b)"
+    lesser = "IF(hash(a) < hash(b), a, b)"
     pointers = measured(
         edges.selectExpr("explode(array(a, b)) AS node", f"{lesser} AS candidate")
         .groupBy("node")
-        .agg(F.expr("min_by(candidate, xxhash64(candidate)) AS nearest"))
+        .agg(F.expr("min_by(candidate, hash(candidate)) AS nearest"))
     )
     return lookup(pointers, pointers.toDF("nearest", "leader"), "nearest").drop("nearest")
 
 
 def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     merged = lookup(edges, leaders.toDF("a", "x"), "a").drop("a")
-    merged = lookup(merged, leaders.toDF("b", "y"), "b", probe=edges)
+    merged = lookup(merged, leaders.toDF("b", "y"), "b", probe=edges, sized=True)
     return merged.where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()

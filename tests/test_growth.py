@@ -5,6 +5,7 @@ import pytest
 from starlens.errors import ConstraintError
 from starlens.models import careers
 from starlens.network import distances, influence
+from starlens.network.collaboration import CreditGraph
 from starlens.operators.constraints import verify
 from starlens.plans import facts, warehouse
 from starlens.plans.changes import compared, replace_rows
@@ -153,3 +154,10 @@ def test_a_task_sums_up_the_works_of_only_its_share_of_people(spark, credits_dir
         works = careers._works(open_catalogue(spark, credits_dir))
         assert works.selectExpr("person_key", "spark_partition_id()").distinct().count() < 5100
         assert largest_task_share(works) < 0.25
+
+
+def test_the_graph_takes_two_shuffles_of_the_credits(spark, credits_dir, nothing_is_small):
+    with shuffled(spark) as work:
+        graph = CreditGraph(open_catalogue(spark, credits_dir))
+    assert work["rows"] < 2.6 * ROWS
+    assert set(rows_of(graph.components(), "component_id", "component_size")) == {("n0", 4999)}
