@@ -8,7 +8,7 @@ from tests.tables import columns
 from tests.work import shuffled
 
 
-def test_pairs_that_share_too_little_are_not_shuffled(spark):
+def test_pairs_that_share_too_little_are_not_shuffled(spark, nothing_is_small):
     grid = spark.range(3600).selectExpr(
         "id AS set",
         "explode(transform(sequence(0, 6), n -> 61 * n + (id % 61 + id DIV 61 * n) % 61)) element",
