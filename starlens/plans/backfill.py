@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from starlens.concurrency import run_each, run_together
+from starlens.operators.joins import measured
 from starlens.operators.keys import latest_per_key
 from starlens.plans import dimensions, facts
 from starlens.plans.changes import insert_absent
@@ -37,9 +38,11 @@ def backfill_credits(sources: SourceTables, delivery: Delivery, store: TableStor
         )
         ids = (tx.read(table).select(*table.key) for table in (star.DIM_TITLE, star.DIM_PERSON))
         rechecked = materialize(with_waits_for(waiting, *ids)).rows
+        ready = measured(rechecked.where("waits_for IS NULL"))
+        keyed = facts.credit_facts(ready, facts.dimensions_for(ready, tx).get)
         recovered, remaining = run_together(
             store.spark,
-            lambda: insert_absent(tx, star.FACT_CREDITS, facts.credit_facts(waiting, tx.read)),
+            lambda: insert_absent(tx, star.FACT_CREDITS, keyed),
             lambda: tx.replace(WAITING_CREDITS, rechecked.where("waits_for IS NOT NULL")),
         )
     log.info("Recovered %d credits; %d still wait", recovered.rows, remaining.rows)
